@@ -94,23 +94,21 @@ def touch_stream_daily_sources(spark: SparkSession, folder: str, out: str | None
                                source: str | None = None, max_late_days: int = 30) -> DataFrame:
     """Daily touch counts by source from the touch stream, late rows dropped, copies once.
 
-    Repeated deliveries are dropped in the stream with state bounded by a
-    watermark on arrival time; accepted rows land in a ledger keyed by batch,
-    and the daily counts are taken over the ledger with one row per touch_id,
-    so a batch replayed after a restart adds nothing.
+    Each micro-batch drops its own repeated deliveries and lands the accepted
+    rows in a ledger tagged with the batch id; the daily counts are taken over
+    the ledger with one row per touch_id, so copies that arrive in different
+    batches, and batches replayed after a restart, add nothing. The stream keeps
+    no per-key state, so nothing is lost if feed files arrive out of order.
     """
     root = output_root(spark, folder, out)
     src = source or table_path(folder, "touches")
     ledger = f"{root}/touch_ledger-{hashlib.sha1(src.encode()).hexdigest()[:10]}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("arrived").withColumn("batch_id", F.lit(batch_id)) \
+        batch.dropDuplicates(["touch_id"]).withColumn("batch_id", F.lit(batch_id)) \
             .write.mode("append").parquet(ledger)
 
-    rows = (accepted_touches(_stream(spark, src), max_late_days)
-            .withColumn("arrived", F.col("received_at").cast("timestamp"))
-            .withWatermark("arrived", f"{max_late_days} days")
-            .dropDuplicatesWithinWatermark(["touch_id"]))
+    rows = accepted_touches(_stream(spark, src), max_late_days)
     q = (rows.writeStream.option("checkpointLocation", _checkpoint(root, "touches", src))
          .foreachBatch(land).trigger(availableNow=True).start())
     q.awaitTermination()
