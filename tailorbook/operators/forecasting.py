@@ -63,7 +63,8 @@ def seasonality_index(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def ols(df: DataFrame, target: str, terms: list[str]):
     """Least squares of target on the given term columns (include a constant term yourself).
 
-    Returns (coefficients, inverse of X'X, residual variance, n) from one Spark aggregate.
+    Returns (coefficients, inverse of X'X, residual variance, n) from one Spark aggregate,
+    or None when there are no rows.
     """
     k = len(terms)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(target) * F.col(target)).alias("yy")]
@@ -74,7 +75,7 @@ def ols(df: DataFrame, target: str, terms: list[str]):
     r = df.agg(*aggs).first()
     n = int(r["n"])
     if n == 0:
-        raise ValueError("no rows to fit")
+        return None
     xtx = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
@@ -144,7 +145,11 @@ def fabric_demand_forecast(orders: DataFrame, lines: DataFrame, products: DataFr
     train = (m.join(p, ["fabric", "mi"]).join(y, ["fabric", "mi"])
              .withColumn("cal", (F.col("mi") % 12 + 1).cast("int")).join(season, "cal"))
     train = _with_terms(train)
-    beta, inv, s2, n = ols(train, "metres", MONTHLY_TERMS)
+    fitted = ols(train, "metres", MONTHLY_TERMS)
+    if fitted is None:
+        return orders.sparkSession.createDataFrame(
+            [], "fabric string, forecast double, lower double, upper double")
+    beta, inv, s2, n = fitted
     t = t_quantile(0.5 + level / 2, max(n - len(MONTHLY_TERMS), 1), orders.sparkSession)
     target = (p.filter(F.col("mi") == cut).join(y.filter(F.col("mi") == cut), ["fabric", "mi"])
               .withColumn("cal", F.lit(as_of.month)).join(season, "cal"))
@@ -170,6 +175,10 @@ def demand_tree_model(orders: DataFrame, lines: DataFrame, products: DataFrame,
     from pyspark.ml.regression import DecisionTreeRegressor
 
     s = weekly_fabric_series(orders, lines, products)
+    if s.limit(1).count() == 0:
+        return s.select("fabric", "year", "week", "prev_metres", "metres",
+                        F.lit(None).cast("double").alias("prediction"),
+                        F.lit(None).cast("double").alias("residual"))
     feats = VectorAssembler(inputCols=["prev_metres"], outputCol="features").transform(s)
     model = DecisionTreeRegressor(featuresCol="features", labelCol="metres", maxDepth=max_depth,
                                   seed=seed).fit(feats)
@@ -188,7 +197,8 @@ def recursive_weekly_forecast(orders: DataFrame, lines: DataFrame, products: Dat
     actual metres of the following three weeks.
     """
     s = weekly_fabric_series(orders, lines, products).withColumn("one", F.lit(1.0))
-    (a, b), _, _, _ = ols(s, "metres", ["one", "prev_metres"])
+    fitted = ols(s, "metres", ["one", "prev_metres"])
+    (a, b) = fitted[0] if fitted is not None else (0.0, 0.0)
     w = material_demand(orders, lines, products, "week").withColumn(
         "wi", F.col("year") * 53 + F.col("week") - 1)
     firsts = w.withColumn("start", F.make_date("year", F.lit(1), F.lit(1))) \
