@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tailorbook import config
 from tailorbook.functions import columns as C
+from tailorbook.operators import relational as R
 from tailorbook.operators import sales as S
 
 
@@ -69,16 +70,16 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
     """Per sold line: purchase number overall and for the product, first/last dates, lifetime value.
 
     Ranks are taken over distinct orders (and distinct (product, order) pairs),
-    which are far fewer rows than lines; results are joined back by key.
+    which are far fewer rows than lines, with a skew-safe positioning that
+    spreads a hot customer over many tasks; results are joined back by key.
     """
     sl = S.sold_lines(orders, lines, rate=rate).filter(F.col("customer").isNotNull())
     od = sl.select("customer", "order_id", "completed_at").distinct()
-    w = Window.partitionBy("customer").orderBy("completed_at", "order_id")
-    od = od.withColumn("purchase_no", F.dense_rank().over(w).cast("int")).drop("completed_at")
+    od = R.ordered_positions(od, ["customer"], ["completed_at", "order_id"],
+                             position="purchase_no").drop("completed_at")
     po = sl.select("customer", "product_id", "order_id", "completed_at").distinct()
-    wp = Window.partitionBy("customer", "product_id").orderBy("completed_at", "order_id")
-    po = po.withColumn("product_purchase_no", F.dense_rank().over(wp).cast("int")) \
-        .drop("completed_at")
+    po = R.ordered_positions(po, ["customer", "product_id"], ["completed_at", "order_id"],
+                             position="product_purchase_no").drop("completed_at")
     cust = sl.groupBy("customer").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -110,9 +111,9 @@ def purchase_intervals(orders: DataFrame) -> DataFrame:
     """Mean days from first to second order, and between later orders, at order grain."""
     o = S.sold_orders(orders).filter(F.col("customer").isNotNull()) \
         .select("customer", "order_id", "completed_at", "order_date")
-    w = Window.partitionBy("customer").orderBy("completed_at", "order_id")
-    o = o.withColumns({"n": F.row_number().over(w),
-                       "gap": F.datediff("order_date", F.lag("order_date").over(w))})
+    o = R.ordered_positions(o, ["customer"], ["completed_at", "order_id"], carry=["order_date"],
+                            position="n")
+    o = o.withColumn("gap", F.datediff("order_date", "prev_order_date"))
     gaps = o.filter(F.col("n") >= 2).withColumn(
         "kind", F.when(F.col("n") == 2, "first_to_second").otherwise("later"))
     return gaps.groupBy("kind").agg(

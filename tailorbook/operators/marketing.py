@@ -81,8 +81,9 @@ def last_touch_attribution(orders: DataFrame, touches: DataFrame,
     """Orders and USD revenue per month and source of each order's latest sourced touch.
 
     Order touches are reduced per order. Visits are matched to a user's orders
-    with an as-of window over the user's merged time line (visits sort before an
-    order at the same instant), which is linear in the user's rows.
+    with an as-of lookup over the user's merged time line (visits sort before an
+    order at the same instant), linear in the user's rows and spread over tasks
+    even for a user with a large share of the visits.
     """
     o = _purchased(orders).select("order_id", "user_id", "completed_at", "total", "currency")
     t = unique_touches(touches).withColumn("source", C.source_label("utm_source", None)) \
@@ -97,10 +98,8 @@ def last_touch_attribution(orders: DataFrame, touches: DataFrame,
     events = o.filter(F.col("user_id").isNotNull()).select(
         "user_id", F.col("completed_at").alias("ts"), F.lit(1).alias("kind"),
         F.lit(None).cast(visits.schema["visit"].dataType).alias("visit"), "order_id")
-    w = (Window.partitionBy("user_id").orderBy("ts", "kind", F.col("visit.source"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    asof = (visits.unionByName(events)
-            .withColumn("by_user", F.last("visit", ignorenulls=True).over(w))
+    timeline = visits.unionByName(events).withColumn("vsrc", F.col("visit.source"))
+    asof = (R.running_last(timeline, ["user_id"], ["ts", "kind", "vsrc"], "visit", "by_user")
             .filter(F.col("kind") == 1).select("order_id", "by_user"))
     j = o.join(ot, "order_id", "left").join(asof, "order_id", "left")
     best = F.greatest("by_order", "by_user")
@@ -188,11 +187,19 @@ def touch_paths(touches: DataFrame, orders: DataFrame) -> DataFrame:
          .join(buyers, "user_id", "left_semi")
          .select("user_id", F.struct("created_at", "touch_id",
                                      C.source_label("utm_source").alias("s")).alias("t")))
-    g = t.groupBy("user_id").agg(F.array_sort(F.collect_list("t")).alias("ts"))
-    g = g.select("user_id", F.array_join(F.transform("ts", lambda x: x["s"]), " > ").alias("path"),
-                 F.size("ts").cast("bigint").alias("touches"),
-                 C.days_between(F.element_at("ts", -1)["created_at"],
-                                F.element_at("ts", 1)["created_at"]).alias("span_days"))
+    # Partial paths are built per (user, day), then the day paths of each user
+    # are joined in day order, so a user with many touches is spread over tasks.
+    r = t.withColumn("day", F.to_date("t.created_at"))
+    parts = r.groupBy("user_id", "day").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list("t")), lambda x: x["s"]), " > ")
+        .alias("part"),
+        F.count(F.lit(1)).alias("n"), F.min("t.created_at").alias("first_at"),
+        F.max("t.created_at").alias("last_at"))
+    g = parts.groupBy("user_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("day", "part"))),
+                                 lambda x: x["part"]), " > ").alias("path"),
+        F.sum("n").cast("bigint").alias("touches"),
+        C.days_between(F.max("last_at"), F.min("first_at")).alias("span_days"))
     return g.filter(F.col("span_days") > 0)
 
 

@@ -86,3 +86,75 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "occurrences"
 def date_spine(spark, start, end, name: str = "day") -> DataFrame:
     """One row per calendar day from start to end inclusive."""
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))
+
+
+
+def _bucket(order_by, bucket):
+    if bucket is not None:
+        return bucket
+    first = order_by[0]
+    return F.to_date(F.col(first) if isinstance(first, str) else first)
+
+
+def ordered_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                      carry: Sequence[str] = (), bucket: Column | None = None,
+                      position: str = "position") -> DataFrame:
+    """Position of each row within its key by the given (unique) ordering, and the
+    previous row's values of the ``carry`` columns as ``prev_<col>``.
+
+    Skew-safe replacement for ``row_number()`` / ``lag()`` over
+    ``Window.partitionBy(keys)``: rows are numbered within (key, bucket), where
+    the bucket is a deterministic, order-preserving function of the ordering
+    (by default the day of the first order column), so a key holding a large
+    share of the rows is spread over many tasks. A small table of per-(key,
+    bucket) counts and last values supplies the offset and the previous value
+    across bucket borders.
+    """
+    keys, order_by = list(keys), list(order_by)
+    r = df.withColumn("_b", _bucket(order_by, bucket))
+    local = Window.partitionBy(*keys, "_b").orderBy(*order_by)
+    r = r.withColumn("_local", F.row_number().over(local))
+    for c in carry:
+        r = r.withColumn(f"prev_{c}", F.lag(c).over(local))
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if carry:
+        aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), F.col("_local")).alias("_last"))
+    per_b = r.groupBy(*keys, "_b").agg(*aggs)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_b = per_b.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    if carry:
+        per_b = per_b.withColumn("_carried", F.last("_last", ignorenulls=True).over(before))
+    per_b = per_b.drop("_cnt", "_last")
+    j = r.join(per_b, [*keys, "_b"])
+    j = j.withColumn(position, (F.col("_local") + F.col("_offset")).cast("int"))
+    for c in carry:
+        j = j.withColumn(f"prev_{c}", F.when(F.col("_local") == 1, F.col(f"_carried.{c}"))
+                         .otherwise(F.col(f"prev_{c}")))
+    return j.drop("_b", "_local", "_offset", *(["_carried"] if carry else []))
+
+
+def running_last(df: DataFrame, keys: Sequence[str], order_by: Sequence, value: str,
+                 name: str, bucket: Column | None = None) -> DataFrame:
+    """The latest non-null ``value`` at or before each row within its key (an as-of lookup).
+
+    Skew-safe form of ``last(value, ignorenulls) over (partition by keys order by ...)``:
+    the value is carried forward within (key, bucket), with the bucket an
+    order-preserving function of the ordering (by default the day of the first
+    order column); the last value of earlier buckets of the same key comes from
+    a small per-(key, bucket) table.
+    """
+    keys = list(keys)
+    r = df.withColumn("_b", _bucket(order_by, bucket))
+    local = (Window.partitionBy(*keys, "_b").orderBy(*order_by)
+             .rowsBetween(Window.unboundedPreceding, 0))
+    r = r.withColumn("_local_last", F.last(value, ignorenulls=True).over(local))
+    order_struct = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"o{i}")
+                              for i, c in enumerate(order_by)])
+    per_b = r.groupBy(*keys, "_b").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), order_struct)).alias("_b_last"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_b = per_b.withColumn("_carried", F.last("_b_last", ignorenulls=True).over(before)) \
+        .drop("_b_last")
+    j = r.join(per_b, [*keys, "_b"])
+    return j.withColumn(name, F.coalesce("_local_last", "_carried")) \
+        .drop("_b", "_local_last", "_carried")
