@@ -23,7 +23,11 @@ ACTIONS_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("action_type", T.StringType()), T.StructField("value", T.StringType())]))
 
 
-def unique_touches(touches: DataFrame) -> DataFrame:
+def unique_touches(touches: DataFrame, condition=None) -> DataFrame:
+    """One row per touch_id. Copies are identical rows, so the optional filter is
+    applied first, where it can be pushed into the scan."""
+    if condition is not None:
+        touches = touches.filter(condition)
     return touches.dropDuplicates(["touch_id"])
 
 
@@ -86,13 +90,17 @@ def last_touch_attribution(orders: DataFrame, touches: DataFrame,
     even for a user with a large share of the visits.
     """
     o = _purchased(orders).select("order_id", "user_id", "completed_at", "total", "currency")
-    t = unique_touches(touches).withColumn("source", C.source_label("utm_source", None)) \
-        .filter(F.col("source").isNotNull())
-    ot = (t.filter(F.col("touch_type") == "order").select("order_id", "created_at", "source")
+    sourced = C.source_label("utm_source", None).isNotNull()
+    t_order = unique_touches(touches, sourced & (F.col("touch_type") == "order")) \
+        .withColumn("source", C.source_label("utm_source", None))
+    t_visit = unique_touches(touches, sourced & (F.col("touch_type") == "visit")
+                             & F.col("user_id").isNotNull()) \
+        .withColumn("source", C.source_label("utm_source", None))
+    ot = (t_order.select("order_id", "created_at", "source")
           .join(o.select("order_id", "completed_at"), "order_id")
           .filter(F.col("created_at") <= F.col("completed_at"))
           .groupBy("order_id").agg(F.max(F.struct("created_at", "source")).alias("by_order")))
-    visits = t.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull()).select(
+    visits = t_visit.select(
         "user_id", F.col("created_at").alias("ts"), F.lit(0).alias("kind"),
         F.struct("created_at", "source").alias("visit"), F.lit(None).cast("bigint").alias("order_id"))
     events = o.filter(F.col("user_id").isNotNull()).select(
@@ -111,9 +119,8 @@ def last_touch_attribution(orders: DataFrame, touches: DataFrame,
 
 def first_touch_attribution(orders: DataFrame, touches: DataFrame) -> DataFrame:
     """Paid orders placed on a later day, credited to the user's earliest lettered-source visit."""
-    lettered = (unique_touches(touches)
-                .filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull()
-                        & F.col("utm_source").rlike("[A-Za-z]")))
+    lettered = unique_touches(touches, (F.col("touch_type") == "visit") & F.col("user_id").isNotNull()
+                              & F.col("utm_source").rlike("[A-Za-z]"))
     first_at = lettered.groupBy("user_id").agg(F.min("created_at").alias("visit_at"))
     # Ties on the first instant go to the greatest source.
     v = (lettered.select("user_id", F.col("created_at").alias("visit_at"), "utm_source")
@@ -129,10 +136,10 @@ def first_touch_attribution(orders: DataFrame, touches: DataFrame) -> DataFrame:
 
 def _first_touch_times(orders: DataFrame, touches: DataFrame) -> DataFrame:
     """Per purchased order, the earliest of its order touches and its user's visits, any time."""
-    t = unique_touches(touches)
-    by_order = (t.filter(F.col("touch_type") == "order").groupBy("order_id")
+    # Minimums are unchanged by identical copies, so no de-duplication is needed.
+    by_order = (touches.filter(F.col("touch_type") == "order").groupBy("order_id")
                 .agg(F.min("created_at").alias("t_order")))
-    by_user = (t.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
+    by_user = (touches.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
                .groupBy("user_id").agg(F.min("created_at").alias("t_user")))
     o = _purchased(orders).select("order_id", "user_id", "completed_at")
     return (o.join(by_order, "order_id", "left").join(by_user, "user_id", "left")
@@ -157,7 +164,8 @@ def sales_cycle_buckets(orders: DataFrame, touches: DataFrame) -> DataFrame:
 
 def label_touches(touches: DataFrame, rules=config.TOUCH_COHORT_RULES) -> DataFrame:
     text = C.utm_text("utm_source", "utm_medium", "utm_campaign")
-    return unique_touches(touches).withColumn("cohort", C.keyword_label(text, rules)) \
+    # Earliest-touch minimums are unchanged by identical copies; no de-duplication needed.
+    return touches.withColumn("cohort", C.keyword_label(text, rules)) \
         .filter(F.col("cohort").isNotNull())
 
 
@@ -183,7 +191,7 @@ def touch_paths(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """Per ordering user, the time-ordered source path, its length and span in days."""
     buyers = orders.filter(F.col("completed_at").isNotNull() & F.col("user_id").isNotNull()) \
         .select("user_id").distinct()
-    t = (unique_touches(touches).filter(F.col("user_id").isNotNull())
+    t = (unique_touches(touches, F.col("user_id").isNotNull())
          .join(buyers, "user_id", "left_semi")
          .select("user_id", F.struct("created_at", "touch_id",
                                      C.source_label("utm_source").alias("s")).alias("t")))
@@ -257,8 +265,8 @@ def campaign_products(ads: DataFrame, max_products: int = 7) -> DataFrame:
 
 
 def referrer_domains(touches: DataFrame, source: str = "google") -> DataFrame:
-    v = unique_touches(touches).filter((F.col("touch_type") == "visit")
-                                       & (C.source_label("utm_source", None) == F.lit(source)))
+    v = unique_touches(touches, (F.col("touch_type") == "visit")
+                       & (C.source_label("utm_source", None) == F.lit(source)))
     ref = F.nullif(F.trim("referrer"), F.lit(""))
     scheme = F.try_parse_url(ref, F.lit("PROTOCOL"))
     host = F.try_parse_url(ref, F.lit("HOST"))

@@ -144,8 +144,9 @@ def product_page_traffic(touches: DataFrame, as_of: dt.date = config.DEFAULT_AS_
                          start_days: int = 120, end_days: int = 30) -> DataFrame:
     """Visit sessions per product page in [as_of - 120, as_of - 30), from the path's trailing id."""
     lo, hi = as_of - dt.timedelta(days=start_days), as_of - dt.timedelta(days=end_days)
-    v = (touches.filter(F.col("touch_type") == "visit").dropDuplicates(["touch_id"])
-         .filter((F.to_date("created_at") >= F.lit(lo)) & (F.to_date("created_at") < F.lit(hi)))
+    v = (touches.filter((F.col("touch_type") == "visit") & (F.col("created_at") >= F.lit(lo))
+                        & (F.col("created_at") < F.lit(hi)))
+         .dropDuplicates(["touch_id"])
          .withColumn("product_id", F.regexp_extract("landing_path", r"-(\d+)$", 1)))
     return (v.filter(F.col("product_id") != "")
             .groupBy(F.col("product_id").cast("bigint").alias("product_id"))
