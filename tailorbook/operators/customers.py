@@ -173,3 +173,28 @@ def ltv_by_city(orders: DataFrame, lines: DataFrame, k: int = 5,
             .groupBy("city", F.to_date(F.date_trunc("quarter", "first_order_date")).alias("quarter"))
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.avg(F.coalesce("ltv", F.lit(0.0))).alias("mean_ltv")))
+
+
+def monthly_repeat_rate(orders: DataFrame, lines: DataFrame, shipments: DataFrame,
+                        since: dt.date = dt.date(2018, 1, 1),
+                        rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per ship month: revenue by engagement level, share of customers who ever repeat,
+    and orders and customers past their first order."""
+    lv = engagement_levels(orders, lines, since).select("customer", "level")
+    fo = first_orders(orders).select("customer", "first_order_id")
+    sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
+          .filter(F.col("customer").isNotNull())
+          .join(S.order_ship_dates(shipments), "order_id")
+          .join(lv, "customer", "left").join(fo, "customer", "left")
+          .withColumn("ship_month", C.year_month("ship_date")))
+    later = F.col("order_id") != F.col("first_order_id")
+    g = sl.groupBy("ship_month").agg(
+        F.sum(F.when(F.col("level") == "new", F.col("value_usd"))).alias("new_usd"),
+        F.sum(F.when(F.col("level") == "repeat", F.col("value_usd"))).alias("repeat_usd"),
+        F.sum(F.when(F.col("level") == "recent repeat", F.col("value_usd"))).alias("recent_repeat_usd"),
+        F.count_distinct("customer").alias("customers"),
+        F.count_distinct(F.when(F.col("level") != "new", F.col("customer"))).alias("ever_repeat"),
+        F.count_distinct(F.when(later, F.col("order_id"))).alias("later_orders"),
+        F.count_distinct(F.when(later, F.col("customer"))).alias("later_customers"))
+    return g.withColumn("ever_repeat_share", C.ratio("ever_repeat", "customers")).fillna(
+        0.0, ["new_usd", "repeat_usd", "recent_repeat_usd"])

@@ -337,3 +337,32 @@ def board_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame,
             F.col("net_usd") - F.col("refunds_usd") - F.col("cogs_usd") - F.col("spend_usd"),
             F.col("net_usd") - F.col("refunds_usd")),
     })
+
+
+def demand_kpis_monthly_by_cohort(orders: DataFrame, lines: DataFrame, touches: DataFrame,
+                                  rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed gross, net, orders and units per order month and purchase-occasion cohort."""
+    from tailorbook.operators import marketing as MK
+
+    coh = MK.order_cohorts(orders, touches)
+    sl = S.sold_lines(orders, lines, rate=rate).filter("confirmed").join(coh, "order_id", "left") \
+        .withColumn("cohort", F.coalesce("cohort", F.lit("Not Assigned")))
+    return sl.groupBy("order_month", "cohort").agg(
+        F.sum("gross_usd").alias("gross_usd"), F.sum("sales_usd").alias("net_usd"),
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("customized"), F.col("quantity")).otherwise(0)).cast("bigint")
+        .alias("customized_units"))
+
+
+def order_revenue_recognised(orders: DataFrame, shipments: DataFrame, payments: DataFrame,
+                             rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Recognised-basis revenue: confirmed orders in USD by last ship date (else completion + 10)."""
+    o = S.sold_orders(orders).filter("confirmed")
+    p = (payments.filter(F.col("state") == "completed").groupBy("order_id")
+         .agg(F.sum("amount").alias("received")))
+    j = o.join(S.order_ship_dates(shipments), "order_id", "left").join(p, "order_id", "left")
+    j = j.withColumn("recognised", F.coalesce("ship_date", F.date_add(F.to_date("completed_at"), 10)))
+    return j.groupBy(C.year_month("recognised").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(C.usd("total", "currency", rate)).alias("revenue_usd"),
+        F.coalesce(F.sum(C.usd("received", "currency", rate)), F.lit(0.0)).alias("payments_usd"))

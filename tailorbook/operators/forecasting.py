@@ -219,3 +219,34 @@ def recursive_weekly_forecast(orders: DataFrame, lines: DataFrame, products: Dat
                       F.col("metres").alias("start_metres"), total.alias("forecast"),
                       sum((F.coalesce(F.col(f"a{k}"), F.lit(0.0)) for k in range(1, steps + 1)),
                           F.lit(0.0)).alias("actual_next"))
+
+
+def seasonality_zscore(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each calendar month's mean within-year z-score of confirmed units."""
+    m = monthly_units(orders, lines)
+    w = Window.partitionBy("year")
+    z = m.withColumn("z", (F.col("units") - F.avg("units").over(w)) / F.stddev_samp("units").over(w))
+    return z.groupBy(F.col("month").cast("int").alias("month")).agg(F.avg("z").alias("mean_z"))
+
+
+def compare_models(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                   tiles: int = 5) -> DataFrame:
+    """In-sample MSE and RMSE of weekly fabric models per fabric-volume quintile, with the winner.
+
+    Models: last week's value, the pooled one-lag linear model, and each fabric's mean.
+    """
+    s = weekly_fabric_series(orders, lines, products).withColumn("one", F.lit(1.0))
+    fitted = ols(s, "metres", ["one", "prev_metres"])
+    a, b = fitted[0] if fitted is not None else (0.0, 0.0)
+    vol = s.groupBy("fabric").agg(F.sum("metres").alias("v"), F.avg("metres").alias("fabric_mean"))
+    vol = vol.withColumn("quintile", F.ntile(tiles).over(Window.orderBy(F.desc("v"), "fabric")))
+    j = s.join(vol, "fabric").withColumns({
+        "last_value": F.col("prev_metres"),
+        "linear": F.lit(float(a)) + F.lit(float(b)) * F.col("prev_metres"),
+        "fabric_mean": F.col("fabric_mean")})
+    long = j.select("quintile", "metres", "last_value", "linear", "fabric_mean").unpivot(
+        ["quintile", "metres"], ["last_value", "linear", "fabric_mean"], "model", "prediction")
+    g = long.groupBy("quintile", "model").agg(
+        F.avg((F.col("metres") - F.col("prediction")) ** 2).alias("mse"), F.count(F.lit(1)).alias("n"))
+    best = F.min("mse").over(Window.partitionBy("quintile"))
+    return g.withColumns({"rmse": F.sqrt("mse"), "winner": F.col("mse") == best})

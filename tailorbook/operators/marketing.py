@@ -289,3 +289,52 @@ def ad_yoy_monthly(ads: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF,
 
 def duplicate_touch_ids(touches: DataFrame) -> DataFrame:
     return R.duplicate_keys(touches, ["touch_id"])
+
+
+def cohort_order_mix(orders: DataFrame, touches: DataFrame) -> DataFrame:
+    """Distinct purchased orders per completion month and named cohort, with the month share."""
+    coh = order_cohorts(orders, touches, default=None).filter(F.col("cohort").isNotNull())
+    o = _purchased(orders).select("order_id", C.year_month("completed_at").alias("month"))
+    g = o.join(coh, "order_id").groupBy("month", "cohort").agg(F.count(F.lit(1)).alias("orders"))
+    return R.share_of_total(g, "orders", ["month"])
+
+
+# Channel segments as (name, include pattern, exclude pattern) over lower-cased UTM text.
+DEFAULT_SEGMENTS = (
+    ("Bridal", r"bridal|wedding|bride", r"guest|bridesmaid|bridal.party"),
+    ("Bridesmaid", r"bridesmaid|bridal.party", None),
+    ("Prom", r"prom|formal", None),
+    ("Paid social", r"paid_social|facebook|instagram|tiktok|fb", None),
+    ("Search", r"cpc|google|bing", None),
+)
+
+
+def segment_conversion(touches: DataFrame, segments=DEFAULT_SEGMENTS) -> DataFrame:
+    """Touches, order touches and their ratio per month and channel segment."""
+    text = C.utm_text("utm_source", "utm_medium", "utm_campaign")
+    names = []
+    for name, inc, exc in segments:
+        cond = text.rlike(inc)
+        if exc:
+            cond = cond & ~text.rlike(exc)
+        names.append(F.when(cond, F.lit(name)))
+    t = unique_touches(touches).withColumn("segment", F.explode(
+        F.filter(F.array(*names), lambda x: x.isNotNull())))
+    g = t.groupBy(C.year_month("created_at").alias("month"), "segment").agg(
+        F.count(F.lit(1)).alias("touches"),
+        F.count_if(F.col("touch_type") == "order").alias("order_touches"))
+    return g.withColumn("order_rate", C.ratio("order_touches", "touches"))
+
+
+PAID_MEDIA = r"cpc|paid|display|ppc"
+
+
+def traffic_kpis(touches: DataFrame) -> DataFrame:
+    """Sessions (visits), transactions (order touches) and conversion per month and channel."""
+    t = unique_touches(touches).withColumn(
+        "channel", F.when(F.lower(F.coalesce("utm_medium", F.lit(""))).rlike(PAID_MEDIA), "Paid")
+        .otherwise("Organic & Direct"))
+    g = t.groupBy(C.year_month("created_at").alias("month"), "channel").agg(
+        F.count_if(F.col("touch_type") == "visit").alias("sessions"),
+        F.count_if(F.col("touch_type") == "order").alias("transactions"))
+    return g.withColumn("conversion", C.ratio("transactions", "sessions"))

@@ -209,3 +209,61 @@ def product_cull(products: DataFrame, orders: DataFrame, lines: DataFrame, retur
     owner = (F.when(F.col("sessions") > merch_sessions, "Merchandising")
              .when(F.col("sessions") >= 1, "Marketing"))
     return j.filter(F.col("net_units") <= max_units).withColumn("owner", owner)
+
+
+def style_tier_stats(ranks: DataFrame) -> DataFrame:
+    """Per quarter and decile of the quarterly style ranks: count, total, best, worst, mean,
+    deviation, quartiles and share of the quarter's net units."""
+    g = ranks.groupBy("quarter", "decile").agg(
+        F.count(F.lit(1)).alias("styles"), F.sum("net_units").alias("net_units"),
+        F.max("net_units").alias("best"), F.min("net_units").alias("worst"),
+        F.avg("net_units").alias("mean"), F.stddev_samp("net_units").alias("sd"),
+        F.percentile("net_units", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    g = g.select("quarter", "decile", "styles", "net_units", "best", "worst", "mean", "sd",
+                 F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return R.share_of_total(g, "net_units", ["quarter"])
+
+
+def collection_comparison(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                          shipments: DataFrame, returns: DataFrame,
+                          rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Shipped confirmed lines per collection: mean weekly units, net sales, ASP and the
+    margin after actual refunds and cost."""
+    sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
+          .join(S.order_ship_dates(shipments), "order_id")
+          .join(products.select("product_id", "collection", "unit_cost"), "product_id", "left")
+          .join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
+          .withColumn("cogs", S.manufacturing_cost() + S.processing_cost()))
+    g = sl.groupBy(F.coalesce("collection", F.lit("No collection")).alias("collection")).agg(
+        F.sum("quantity").cast("bigint").alias("units"), F.sum("sales_usd").alias("net_usd"),
+        F.coalesce(F.sum("refunds_usd"), F.lit(0.0)).alias("refunds_usd"),
+        F.sum("cogs").alias("cogs_usd"),
+        ((F.datediff(F.max("ship_date"), F.min("ship_date")) / 7).cast("int") + 1).alias("weeks"))
+    return g.withColumns({
+        "mean_weekly_units": F.col("units") / F.col("weeks"),
+        "asp": C.ratio("net_usd", "units"),
+        "margin": C.ratio(F.col("net_usd") - F.col("refunds_usd") - F.col("cogs_usd"),
+                          F.col("net_usd") - F.col("refunds_usd"))})
+
+
+def make_time_curve(orders: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Median order-to-ship days per product and month, against the previous month's units
+    (cuts 25, 50) and the units made before the month (cuts 0, 10, 25, 50)."""
+    sl = (S.sold_lines(orders, lines).filter("confirmed")
+          .join(S.order_ship_dates(shipments), "order_id")
+          .withColumn("days", F.datediff("ship_date", "order_date"))
+          .withColumn("month", F.to_date(F.date_trunc("month", "order_date"))))
+    g = sl.groupBy("product_id", "month").agg(
+        F.median("days").cast("double").alias("median_days"),
+        F.sum("quantity").cast("bigint").alias("units"))
+    prev = g.select("product_id", F.add_months("month", 1).alias("month"),
+                    F.col("units").alias("prev_units"))
+    w = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    j = g.join(prev, ["product_id", "month"], "left") \
+        .withColumn("made_before", F.coalesce(F.sum("units").over(w), F.lit(0)))
+    pu = F.coalesce("prev_units", F.lit(0))
+    mb = F.col("made_before")
+    return j.withColumns({
+        "prev_units_band": F.when(pu < 25, "<25").when(pu <= 50, "25-50").otherwise(">50"),
+        "made_before_band": F.when(mb == 0, "0").when(mb <= 10, "1-10").when(mb <= 25, "11-25")
+        .when(mb <= 50, "26-50").otherwise(">50")})

@@ -82,3 +82,12 @@ def completeness(df: DataFrame, keys, checks: dict) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(c).alias(n) for n, c in checks.items()]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def order_completeness(orders: DataFrame) -> DataFrame:
+    """Per completion month: completed orders against those with an e-mail, city and country."""
+    o = orders.filter(F.col("completed_at").isNotNull())
+    return completeness(o.withColumn("month", C.year_month("completed_at")), ["month"], {
+        "with_email": C.customer_key("email").isNotNull(),
+        "with_city": F.nullif(F.trim("ship_city"), F.lit("")).isNotNull(),
+        "with_country": F.col("ship_country").isNotNull()})

@@ -333,3 +333,60 @@ REFERENCE_SQL = {
     "return_reason_labels": RETURN_REASON_LABELS,
     "factory_performance": FACTORY_PERFORMANCE,
 }
+
+ORDER_REVENUE_RECOGNISED = "WITH" + SOLD_ORDERS_CTE + """,
+sh AS (SELECT order_id, CAST(max(shipped_at) AS DATE) AS ship_date FROM shipments
+       WHERE state = 'shipped' AND shipped_at IS NOT NULL GROUP BY order_id),
+p AS (SELECT order_id, sum(amount) AS received FROM payments WHERE state = 'completed' GROUP BY order_id)
+SELECT strftime(coalesce(sh.ship_date, CAST(CAST(so.completed_at AS DATE) + INTERVAL 10 DAY AS DATE)), '%Y-%m') AS month,
+  count(*) AS orders,
+  sum(CAST(total AS DOUBLE) * CASE WHEN upper(currency) = 'AUD' THEN 0.74 ELSE 1 END) AS revenue_usd,
+  coalesce(sum(CAST(received AS DOUBLE) * CASE WHEN upper(currency) = 'AUD' THEN 0.74 ELSE 1 END), 0) AS payments_usd
+FROM so LEFT JOIN sh USING (order_id) LEFT JOIN p USING (order_id)
+WHERE confirmed GROUP BY 1"""
+
+TRAFFIC_KPIS = """
+WITH t AS (SELECT DISTINCT ON (touch_id) * FROM touches)
+SELECT strftime(created_at, '%Y-%m') AS month,
+  CASE WHEN regexp_matches(lower(coalesce(utm_medium, '')), 'cpc|paid|display|ppc') THEN 'Paid'
+       ELSE 'Organic & Direct' END AS channel,
+  count(*) FILTER (WHERE touch_type = 'visit') AS sessions,
+  count(*) FILTER (WHERE touch_type = 'order') AS transactions,
+  (count(*) FILTER (WHERE touch_type = 'order'))::DOUBLE / NULLIF(count(*) FILTER (WHERE touch_type = 'visit'), 0) AS conversion
+FROM t GROUP BY 1, 2"""
+
+ORDER_COMPLETENESS = """
+SELECT strftime(completed_at, '%Y-%m') AS month, count(*) AS rows,
+  count(*) FILTER (WHERE NULLIF(lower(trim(email)), '') IS NOT NULL) AS with_email,
+  count(*) FILTER (WHERE NULLIF(trim(ship_city), '') IS NOT NULL) AS with_city,
+  count(*) FILTER (WHERE ship_country IS NOT NULL) AS with_country
+FROM shop_orders WHERE completed_at IS NOT NULL GROUP BY 1"""
+
+PAYMENT_RECONCILIATION = """
+WITH ch AS (SELECT substr(response_code, 1, 24) AS code_prefix, count(*) AS charges, sum(amount) AS charged
+            FROM processor_refunds WHERE lower(kind) = 'charge' GROUP BY 1),
+st AS (SELECT substr(response_code, 1, 24) AS code_prefix, count(*) AS payments, sum(amount) AS paid
+       FROM payments WHERE state = 'completed' AND response_code IS NOT NULL GROUP BY 1)
+SELECT code_prefix, coalesce(charges, 0) AS charges, charged, coalesce(payments, 0) AS payments, paid,
+  coalesce(charged, 0) - coalesce(paid, 0) AS difference,
+  CASE WHEN charges IS NULL THEN 'missing_charge' WHEN payments IS NULL THEN 'absent_in_store'
+       WHEN charges > 1 THEN 'duplicate_charge' ELSE 'matched' END AS status
+FROM ch FULL JOIN st USING (code_prefix)"""
+
+ORDER_REFUND_SUMMARY = "WITH" + SOLD_LINES_CTE + """,
+r AS (SELECT line_id, bool_or(acceptance_status IS NOT NULL) AS requested, bool_or(refund_amount IS NOT NULL) AS processed,
+        min(requested_at) AS requested_at, max(refunded_at) AS refunded_at,
+        sum(refund_amount / 100.0 * CASE WHEN upper(order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END) AS refund_usd
+      FROM returns GROUP BY line_id)
+SELECT order_id, coalesce(bool_or(requested), false) AS requested, coalesce(bool_or(processed), false) AS processed,
+  min(requested_at) AS first_requested_at, max(refunded_at) AS last_refunded_at,
+  sum(CAST(price * quantity * fx AS DOUBLE)) AS order_value_usd, coalesce(sum(refund_usd), 0) AS recorded_refund_usd
+FROM sl LEFT JOIN r USING (line_id) GROUP BY order_id"""
+
+REFERENCE_SQL.update({
+    "order_revenue_recognised": ORDER_REVENUE_RECOGNISED,
+    "traffic_kpis": TRAFFIC_KPIS,
+    "order_completeness": ORDER_COMPLETENESS,
+    "payment_reconciliation": PAYMENT_RECONCILIATION,
+    "order_refund_summary": ORDER_REFUND_SUMMARY,
+})

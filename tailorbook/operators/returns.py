@@ -212,3 +212,71 @@ def key_coverage(orders: DataFrame, returns: DataFrame) -> DataFrame:
                  F.col("r_m").alias("matched"), (F.col("r_n") - F.col("r_m")).alias("unmatched")),
         F.struct(F.lit("orders").alias("side"), F.col("o_n").alias("distinct_keys"),
                  F.col("o_m").alias("matched"), (F.col("o_n") - F.col("o_m")).alias("unmatched")))))
+
+
+def return_details(returns: DataFrame, lines: DataFrame, orders: DataFrame,
+                   shipments: DataFrame, rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Return and exchange requests with reason, amounts, personalization and dates."""
+    ln = lines.select("line_id", "order_id", "product_id", "quantity", "size",
+                      C.usd("price", "currency", rate).alias("price_usd"),
+                      C.has_customization("customization_value_ids").alias("customized"))
+    o = orders.select("order_id", "number", "completed_at")
+    r = (returns.filter(F.col("acceptance_status").isNotNull())
+         .join(ln, "line_id", "left").join(o, "order_id", "left")
+         .join(S.order_ship_dates(shipments), "order_id", "left"))
+    return r.select(
+        "return_id", "line_id", "order_id", "number", "product_id", "size", "customized",
+        F.lower(F.trim("requested_action")).alias("requested_action"), "acceptance_status",
+        S.return_reason().alias("reason"), "price_usd",
+        C.usd(F.col("refund_amount") / 100, "order_paid_currency", rate).alias("refund_usd"),
+        F.to_date("completed_at").alias("ordered_on"), F.col("ship_date").alias("shipped_on"),
+        F.to_date("requested_at").alias("requested_on"), F.to_date("refunded_at").alias("refunded_on"))
+
+
+def order_refund_summary(orders: DataFrame, lines: DataFrame, returns: DataFrame,
+                         rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per sold order: requested and processed flags, dates, original value and recorded refund.
+
+    Returns are reduced to one row per line before they meet the order's lines,
+    so a line with two returns is not counted twice.
+    """
+    per_line = returns.groupBy("line_id").agg(
+        F.bool_or(F.col("acceptance_status").isNotNull()).alias("requested"),
+        F.bool_or(F.col("refund_amount").isNotNull()).alias("processed"),
+        F.min("requested_at").alias("requested_at"), F.max("refunded_at").alias("refunded_at"),
+        F.sum(C.usd(F.col("refund_amount") / 100, "order_paid_currency", rate)).alias("refund_usd"))
+    sl = S.sold_lines(orders, lines, rate=rate).join(per_line, "line_id", "left")
+    return sl.groupBy("order_id").agg(
+        F.coalesce(F.bool_or("requested"), F.lit(False)).alias("requested"),
+        F.coalesce(F.bool_or("processed"), F.lit(False)).alias("processed"),
+        F.min("requested_at").alias("first_requested_at"), F.max("refunded_at").alias("last_refunded_at"),
+        F.sum("value_usd").alias("order_value_usd"),
+        F.coalesce(F.sum("refund_usd"), F.lit(0.0)).alias("recorded_refund_usd"))
+
+
+def reconcile_payments(feed: DataFrame, payments: DataFrame) -> DataFrame:
+    """Processor charges against completed store payments on the first 24 characters of the code."""
+    ch = (feed.filter(F.lower("kind") == "charge")
+          .groupBy(F.substring("response_code", 1, PREFIX_LEN).alias("code_prefix"))
+          .agg(F.count(F.lit(1)).alias("charges"), F.sum("amount").alias("charged")))
+    st = (payments.filter((F.col("state") == "completed") & F.col("response_code").isNotNull())
+          .groupBy(F.substring("response_code", 1, PREFIX_LEN).alias("code_prefix"))
+          .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid")))
+    j = ch.join(st, "code_prefix", "full")
+    status = (F.when(F.col("charges").isNull(), "missing_charge")
+              .when(F.col("payments").isNull(), "absent_in_store")
+              .when(F.col("charges") > 1, "duplicate_charge").otherwise("matched"))
+    return j.select("code_prefix", F.coalesce("charges", F.lit(0)).alias("charges"),
+                    F.col("charged").cast("decimal(38,4)").alias("charged"),
+                    F.coalesce("payments", F.lit(0)).alias("payments"),
+                    F.col("paid").cast("decimal(38,4)").alias("paid"),
+                    (F.coalesce("charged", F.lit(0)) - F.coalesce("paid", F.lit(0)))
+                    .cast("decimal(38,4)").alias("difference"),
+                    status.alias("status"))
+
+
+def reconciled_returns_monthly(reconciled: DataFrame) -> DataFrame:
+    """USD refunds of reconciled refund codes per estimated ship month and match status."""
+    return reconciled.groupBy(C.year_month("ship_date").alias("ship_month"), "match_status").agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.sum("amount_usd").cast("decimal(38,6)").alias("amount_usd"))

@@ -403,3 +403,82 @@ def style_cohort_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ST.approx_order_value_quantiles(Store(spark, folder).orders)
+
+
+# Further reports of the shop's own analyses
+def cohort_order_mix(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MK.cohort_order_mix(s.orders, s.touches)
+
+
+def segment_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.segment_conversion(Store(spark, folder).touches)
+
+
+def traffic_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return MK.traffic_kpis(Store(spark, folder).touches)
+
+
+def demand_kpis_monthly_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return FI.demand_kpis_monthly_by_cohort(s.orders, s.lines, s.touches)
+
+
+def order_revenue_recognised(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return FI.order_revenue_recognised(s.orders, s.shipments, s.payments)
+
+
+def return_details(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return RT.return_details(s.returns, s.lines, s.orders, s.shipments)
+
+
+def order_refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return RT.order_refund_summary(s.orders, s.lines, s.returns)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return RT.reconcile_payments(s.refund_feed, s.payments)
+
+
+def reconciled_returns_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return RT.reconciled_returns_monthly(
+        RT.reconcile_refunds(s.refund_feed, s.orders, s.payments, s.returns, s.shipments))
+
+
+def monthly_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return CU.monthly_repeat_rate(s.orders, s.lines, s.shipments)
+
+
+def style_tier_stats(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.style_tier_stats(MD.quarterly_style_ranks(s.orders, s.lines, s.returns))
+
+
+def collection_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.collection_comparison(s.orders, s.lines, s.products, s.shipments, s.returns)
+
+
+def make_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.make_time_curve(s.orders, s.lines, s.shipments)
+
+
+def order_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.order_completeness(Store(spark, folder).orders)
+
+
+def seasonality_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return FC.seasonality_zscore(s.orders, s.lines)
+
+
+def forecast_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return FC.compare_models(s.orders, s.lines, s.products)
