@@ -390,3 +390,217 @@ REFERENCE_SQL.update({
     "payment_reconciliation": PAYMENT_RECONCILIATION,
     "order_refund_summary": ORDER_REFUND_SUMMARY,
 })
+
+SHIP_CTE = """
+sh AS (SELECT order_id, CAST(max(shipped_at) AS DATE) AS ship_date FROM shipments
+       WHERE state = 'shipped' AND shipped_at IS NOT NULL GROUP BY order_id)"""
+
+REQ_CTE = """
+req AS (SELECT DISTINCT line_id FROM returns WHERE acceptance_status IS NOT NULL)"""
+
+REFUND_CTE = """
+rf AS (SELECT line_id, sum(refund_amount / 100.0 * CASE WHEN upper(order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END) AS refunds
+       FROM returns WHERE refund_amount IS NOT NULL GROUP BY line_id)"""
+
+LINE_STATUS = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + """,
+r AS (SELECT line_id, bool_or(acceptance_status IS NOT NULL) AS requested, bool_or(refund_amount IS NOT NULL) AS returned,
+        arg_max(refund_amount / 100.0 * CASE WHEN upper(order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END,
+                (refunded_at, return_id)) FILTER (WHERE refund_amount IS NOT NULL) AS refund_usd
+      FROM returns GROUP BY line_id)
+SELECT line_id,
+  CASE WHEN state = 'canceled' THEN 'Canceled' WHEN coalesce(returned, false) THEN 'Returned'
+       WHEN coalesce(requested, false) THEN 'Refund Requested' WHEN ship_date IS NOT NULL THEN 'Shipped'
+       ELSE 'Paid' END AS status,
+  coalesce(requested, false) AS requested, coalesce(returned, false) AS returned, refund_usd
+FROM sl LEFT JOIN r USING (line_id) LEFT JOIN sh USING (order_id)"""
+
+SHIPPED_ACTUALS_MONTHLY = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + "," + REFUND_CTE + """,
+x AS (SELECT strftime(ship_date, '%Y-%m') AS ship_month, quantity,
+        CAST((price + (item_total - ps) / n) * fx AS DOUBLE) AS gross,
+        coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30 + 2.5 AS cogs,
+        refunds
+      FROM sl JOIN sh USING (order_id) LEFT JOIN products p USING (product_id) LEFT JOIN rf USING (line_id)
+      WHERE confirmed)
+SELECT ship_month, sum(gross) AS gross_usd, sum(quantity) AS units, sum(cogs) AS cogs_usd,
+  coalesce(sum(refunds), 0) AS refunds_usd,
+  coalesce(sum(refunds), 0) / NULLIF(sum(gross), 0) AS return_rate,
+  (sum(gross) - sum(cogs) - coalesce(sum(refunds), 0)) / NULLIF(sum(gross) - coalesce(sum(refunds), 0), 0) AS margin
+FROM x GROUP BY 1"""
+
+CUSTOMER_CONTRIBUTION = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + "," + REQ_CTE + """,
+x AS (SELECT strftime(order_date, '%Y-%m') AS order_month,
+        CAST((price + (total - ps) / n) * fx AS DOUBLE) AS net, req.line_id IS NOT NULL AS requested,
+        coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30 AS cogs
+      FROM sl JOIN sh USING (order_id) LEFT JOIN products p USING (product_id) LEFT JOIN req USING (line_id)
+      WHERE confirmed)
+SELECT order_month, sum(net) AS net_usd, 0.9 * coalesce(sum(net) FILTER (WHERE requested), 0) AS est_returns_usd,
+  sum(cogs) AS cogs_usd,
+  (sum(net) - 0.9 * coalesce(sum(net) FILTER (WHERE requested), 0) - sum(cogs))
+    / NULLIF(sum(net) - 0.9 * coalesce(sum(net) FILTER (WHERE requested), 0), 0) AS margin
+FROM x GROUP BY 1"""
+
+CONTRIBUTION_MARGIN_MONTHLY = "WITH" + SOLD_LINES_CTE + "," + REFUND_CTE + """,
+x AS (SELECT strftime(order_date, '%Y-%m') AS month, sum(CAST((price + (total - ps) / n) * fx AS DOUBLE)) AS net_usd,
+        coalesce(sum(refunds), 0) AS refunds_usd,
+        sum(coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30) AS cogs_usd,
+        count(DISTINCT order_id) AS orders
+      FROM sl LEFT JOIN products p USING (product_id) LEFT JOIN rf USING (line_id) WHERE confirmed GROUP BY 1),
+s AS (SELECT strftime(date_start, '%Y-%m') AS month, sum(CAST(spend AS DOUBLE)) * 0.74 AS spend_usd FROM ad_insights GROUP BY 1),
+j AS (SELECT coalesce(x.month, s.month) AS month, coalesce(net_usd, 0) AS net_usd, coalesce(refunds_usd, 0) AS refunds_usd,
+        coalesce(cogs_usd, 0) AS cogs_usd, coalesce(spend_usd, 0) AS spend_usd, coalesce(orders, 0) AS orders
+      FROM x FULL JOIN s USING (month))
+SELECT *, (net_usd - refunds_usd - cogs_usd - spend_usd) / NULLIF(net_usd - refunds_usd, 0) AS margin,
+  spend_usd / NULLIF(orders, 0) AS cac FROM j"""
+
+DEMAND_RETURNS_MONTHLY = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,
+m AS (SELECT DISTINCT strftime(order_date, '%Y-%m') AS order_month FROM sl WHERE confirmed),
+st AS (SELECT strftime(sl.order_date, '%Y-%m') AS order_month,
+         sum(abs(r.refund_amount / 100.0 * CASE WHEN upper(r.order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END)) AS v
+       FROM returns r JOIN sl USING (line_id) WHERE r.refund_amount IS NOT NULL GROUP BY 1),
+es AS (SELECT strftime(order_date, '%Y-%m') AS order_month, 0.9 * sum(CAST(price * fx AS DOUBLE)) AS v
+       FROM sl WHERE confirmed AND line_id IN (SELECT line_id FROM req) GROUP BY 1)
+SELECT m.order_month, CASE WHEN m.order_month >= '2018-11' THEN 'estimated' ELSE 'settled' END AS basis,
+  coalesce(CASE WHEN m.order_month >= '2018-11' THEN es.v ELSE st.v END, 0) AS returns_usd
+FROM m LEFT JOIN st USING (order_month) LEFT JOIN es USING (order_month)"""
+
+MONTHLY_RETURN_RATES = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + "," + REQ_CTE + "," + REFUND_CTE + """,
+x AS (SELECT strftime(ship_date, '%Y-%m') AS ship_month, CAST(price * quantity * fx AS DOUBLE) AS v,
+        req.line_id IS NOT NULL AS requested, refunds, ship_date
+      FROM sl JOIN sh USING (order_id) LEFT JOIN req USING (line_id) LEFT JOIN rf USING (line_id) WHERE confirmed)
+SELECT ship_month, sum(v) AS gross_usd, coalesce(sum(v) FILTER (WHERE requested), 0) AS requested_usd,
+  coalesce(sum(refunds), 0) AS refunded_usd,
+  coalesce(sum(v) FILTER (WHERE requested), 0) / NULLIF(sum(v), 0) AS requested_rate,
+  coalesce(sum(refunds), 0) / NULLIF(sum(v), 0) AS refunded_rate,
+  sum(coalesce(refunds, CASE WHEN requested AND ship_date >= DATE '2018-10-03' THEN 0.65 * v END, 0)) AS estimated_usd
+FROM x GROUP BY 1"""
+
+RETURN_REASON_MIX = """
+WITH r AS (SELECT DISTINCT line_id, replace(trim(reason_category), '_', ' ') AS t FROM returns WHERE acceptance_status IS NOT NULL),
+c AS (SELECT line_id, CASE WHEN t IS NULL OR t = '' OR lower(t) IN ('n/a', 'na', 'none', 'no reason', 'other')
+                           THEN 'No reason' ELSE upper(t[1]) || lower(t[2:]) END AS reason FROM r),
+d AS (SELECT DISTINCT line_id, CASE reason WHEN 'Poor quality or faulty' THEN 'Poor quality'
+        WHEN 'Looks different to image shown on the website' THEN 'Looks different' ELSE reason END AS reason FROM c),
+g AS (SELECT reason, count(*) AS lines,
+        sum(CAST(l.price AS DOUBLE) * CASE WHEN upper(l.currency) = 'AUD' THEN 0.74 ELSE 1 END) AS value_usd
+      FROM d LEFT JOIN order_lines l USING (line_id) GROUP BY reason),
+k AS (SELECT CASE WHEN row_number() OVER (ORDER BY lines DESC, reason) <= 9 THEN reason ELSE 'Other reasons' END AS reason,
+        lines, value_usd FROM g)
+SELECT reason, sum(lines) AS lines, sum(value_usd) AS value_usd, sum(lines)::DOUBLE / (SELECT sum(lines) FROM g) AS share
+FROM k GROUP BY reason"""
+
+FIT_RETURN_RATES = "WITH" + SOLD_LINES_CTE + """,
+f AS (SELECT line_id, bool_or(reason_category = 'too_long') AS tl, bool_or(reason_category = 'too_short') AS ts
+      FROM returns GROUP BY line_id),
+len AS (SELECT product_id, (list_filter(list_transform(taxons, lambda x: lower(x)),
+                 lambda x: x IN ('mini', 'knee', 'petti', 'midi', 'ankle', 'maxi', 'long')))[1] AS length FROM products),
+x AS (SELECT CASE WHEN lower(trim(height)) IN ('petite', 'standard', 'tall') THEN lower(trim(height)) END AS height,
+        len.length, quantity, coalesce(tl, false) AS tl, coalesce(ts, false) AS ts
+      FROM sl LEFT JOIN len USING (product_id) LEFT JOIN f USING (line_id) WHERE confirmed)
+SELECT height, length, sum(quantity) AS units, sum(CASE WHEN tl THEN quantity ELSE 0 END) AS too_long_units,
+  sum(CASE WHEN ts THEN quantity ELSE 0 END) AS too_short_units,
+  sum(CASE WHEN tl THEN quantity ELSE 0 END)::DOUBLE / NULLIF(sum(quantity), 0) AS too_long_share,
+  sum(CASE WHEN ts THEN quantity ELSE 0 END)::DOUBLE / NULLIF(sum(quantity), 0) AS too_short_share
+FROM x GROUP BY 1, 2"""
+
+REFUND_DISCREPANCIES = """
+WITH s AS (SELECT refund_ref AS code, sum(refund_amount) / 100.0 AS store FROM returns WHERE refund_ref IS NOT NULL GROUP BY 1),
+p AS (SELECT response_code AS code, sum(abs(amount)) AS proc FROM processor_refunds WHERE lower(kind) = 'refund' GROUP BY 1),
+j AS (SELECT round_even(store, 0) AS s, round_even(proc, 0) AS p FROM s JOIN p USING (code)),
+c AS (SELECT CASE WHEN s = p THEN 'equal' WHEN s = 2 * p THEN 'double' ELSE 'other' END AS class FROM j)
+SELECT class, count(*) AS pairs, count(*)::DOUBLE / (SELECT count(*) FROM c) AS share FROM c GROUP BY class"""
+
+TOP_CUSTOMIZATIONS = "WITH" + SOLD_ORDERS_CTE + """,
+i AS (SELECT DISTINCT l.line_id, CAST(unnest(regexp_extract_all(l.customization_value_ids, '(?m)^\\s*-\\s*(\\d+)\\s*$', 1)) AS BIGINT) AS customization_id
+      FROM order_lines l JOIN so USING (order_id) WHERE so.confirmed),
+g AS (SELECT customization_id, count(DISTINCT line_id) AS lines FROM i GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY lines DESC) AS INTEGER) AS rank FROM g)
+SELECT * FROM r WHERE rank <= 10"""
+
+SALES_BY_COUNTRY_TOP5 = "WITH" + SOLD_LINES_CTE + """,
+g AS (SELECT coalesce(ship_country, 'Unknown') AS country, sum(CAST(price * quantity * fx AS DOUBLE)) AS sales_usd
+      FROM sl WHERE confirmed GROUP BY 1),
+k AS (SELECT CASE WHEN row_number() OVER (ORDER BY sales_usd DESC, country) <= 5 THEN country ELSE 'Other' END AS country, sales_usd FROM g)
+SELECT country, sum(sales_usd) AS sales_usd, sum(sales_usd) / (SELECT sum(sales_usd) FROM g) AS share FROM k GROUP BY 1"""
+
+PRODUCT_PAGE_TRAFFIC = """
+WITH v AS (SELECT DISTINCT ON (touch_id) * FROM touches
+           WHERE touch_type = 'visit' AND CAST(created_at AS DATE) >= DATE '2018-09-03' AND CAST(created_at AS DATE) < DATE '2018-12-02')
+SELECT CAST(regexp_extract(landing_path, '-(\\d+)$', 1) AS BIGINT) AS product_id, count(*) AS sessions
+FROM v WHERE regexp_matches(landing_path, '-\\d+$') GROUP BY 1"""
+
+FIRST_TOUCH_ATTRIBUTION = """
+WITH v AS (SELECT DISTINCT ON (touch_id) * FROM touches
+           WHERE touch_type = 'visit' AND user_id IS NOT NULL AND regexp_matches(utm_source, '[A-Za-z]')),
+f AS (SELECT user_id, arg_min(utm_source, (created_at, -1)) AS ign, min(created_at) AS visit_at FROM v GROUP BY 1),
+fs AS (SELECT f.user_id, f.visit_at, max(v.utm_source) AS utm_source FROM f JOIN v ON v.user_id = f.user_id AND v.created_at = f.visit_at GROUP BY 1, 2),
+o AS (SELECT * FROM shop_orders WHERE completed_at IS NOT NULL AND payment_state = 'paid' AND user_id IS NOT NULL)
+SELECT strftime(fs.visit_at, '%Y-%m') AS touch_month, fs.utm_source, count(*) AS orders, sum(o.total) AS revenue,
+  avg(date_diff('day', CAST(fs.visit_at AS DATE), CAST(o.completed_at AS DATE))) AS mean_days
+FROM o JOIN fs USING (user_id) WHERE CAST(o.completed_at AS DATE) > CAST(fs.visit_at AS DATE) GROUP BY 1, 2"""
+
+SALES_CYCLE_BUCKETS = """
+WITH o AS (SELECT * FROM shop_orders WHERE completed_at IS NOT NULL AND state IN ('complete', 'awaiting_return', 'returned')),
+bo AS (SELECT order_id, min(created_at) AS t FROM touches WHERE touch_type = 'order' GROUP BY 1),
+bu AS (SELECT user_id, min(created_at) AS t FROM touches WHERE touch_type = 'visit' AND user_id IS NOT NULL GROUP BY 1),
+x AS (SELECT epoch(o.completed_at - least(coalesce(bo.t, bu.t), coalesce(bu.t, bo.t))) / 86400.0 AS days
+      FROM o LEFT JOIN bo USING (order_id) LEFT JOIN bu USING (user_id) WHERE bo.t IS NOT NULL OR bu.t IS NOT NULL),
+b AS (SELECT CASE WHEN days < 1 THEN '<1' WHEN days <= 7 THEN '1-7' WHEN days <= 14 THEN '8-14' WHEN days <= 30 THEN '15-30'
+                  WHEN days <= 60 THEN '31-60' ELSE '>60' END AS bucket FROM x)
+SELECT bucket, count(*) AS orders, count(*)::DOUBLE / (SELECT count(*) FROM b) AS share FROM b GROUP BY 1"""
+
+RECOVER_REFUND_AMOUNTS = "WITH" + SHIP_CTE + """,
+r AS (SELECT r.line_id, CAST(replace(regexp_extract(comments, '\\$\\s?(\\d[\\d,]*(?:\\.\\d+)?)', 1), ',', '') AS DECIMAL(20, 4)) AS amount
+      FROM returns r WHERE refund_amount IS NULL AND regexp_matches(comments, '\\$\\s?\\d'))
+SELECT coalesce(strftime(sh.ship_date, '%Y-%m'), 'unknown') AS ship_month, count(*) AS rows,
+  sum(CAST(round(amount * 100, 0) AS BIGINT)) AS cents
+FROM r LEFT JOIN order_lines l USING (line_id) LEFT JOIN sh USING (order_id) GROUP BY 1"""
+
+MAKE_TIME_BY_PRODUCT = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + """
+SELECT product_id, strftime(order_date, '%Y-%m') AS month, count(*) AS lines,
+  quantile_cont(date_diff('day', order_date, ship_date), 0.5) AS median_days
+FROM sl JOIN sh USING (order_id) WHERE confirmed GROUP BY 1, 2"""
+
+PURCHASE_INTERVALS = "WITH" + SOLD_ORDERS_CTE + """,
+o AS (SELECT customer, order_date, row_number() OVER (PARTITION BY customer ORDER BY completed_at, order_id) AS n,
+        date_diff('day', lag(order_date) OVER (PARTITION BY customer ORDER BY completed_at, order_id), order_date) AS gap
+      FROM so WHERE customer IS NOT NULL)
+SELECT CASE WHEN n = 2 THEN 'first_to_second' ELSE 'later' END AS kind, count(DISTINCT customer) AS customers,
+  count(*) AS gaps, avg(gap) AS mean_days
+FROM o WHERE n >= 2 GROUP BY 1"""
+
+ENGAGEMENT_LEVELS = "WITH" + SOLD_LINES_CTE + """,
+k AS (SELECT customer, product_id, arg_max(order_id, (completed_at, order_id)) AS oid,
+        arg_max(order_date, (completed_at, order_id)) AS od
+      FROM sl WHERE confirmed AND customer IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT customer, count(DISTINCT oid) AS n_orders, count(DISTINCT oid) FILTER (WHERE od >= DATE '2018-01-01') AS n_recent
+      FROM k GROUP BY 1)
+SELECT *, CASE WHEN n_recent >= 2 THEN 'recent repeat' WHEN n_orders >= 2 THEN 'repeat' ELSE 'new' END AS level FROM g"""
+
+RETURN_TIMING_DECILES = "WITH" + SHIP_CTE + """,
+d AS (SELECT date_diff('day', sh.ship_date, CAST(r.refunded_at AS DATE)) AS days
+      FROM returns r JOIN order_lines l USING (line_id) JOIN sh USING (order_id)
+      WHERE r.refunded_at IS NOT NULL AND r.refund_amount IS NOT NULL),
+q AS (SELECT quantile_cont(days, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS qs FROM d)
+SELECT CAST(round(0.1 * i, 1) AS DOUBLE) AS p, qs[i] AS days_at FROM q, range(1, 11) t(i)"""
+
+REFERENCE_SQL.update({
+    "line_status": LINE_STATUS,
+    "shipped_actuals_monthly": SHIPPED_ACTUALS_MONTHLY,
+    "customer_contribution": CUSTOMER_CONTRIBUTION,
+    "contribution_margin_monthly": CONTRIBUTION_MARGIN_MONTHLY,
+    "demand_returns_monthly": DEMAND_RETURNS_MONTHLY,
+    "monthly_return_rates": MONTHLY_RETURN_RATES,
+    "return_reason_mix": RETURN_REASON_MIX,
+    "fit_return_rates": FIT_RETURN_RATES,
+    "refund_discrepancies": REFUND_DISCREPANCIES,
+    "top_customizations": TOP_CUSTOMIZATIONS,
+    "sales_by_country_top5": SALES_BY_COUNTRY_TOP5,
+    "product_page_traffic": PRODUCT_PAGE_TRAFFIC,
+    "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION,
+    "sales_cycle_buckets": SALES_CYCLE_BUCKETS,
+    "recover_refund_amounts": RECOVER_REFUND_AMOUNTS,
+    "make_time_by_product": MAKE_TIME_BY_PRODUCT,
+    "purchase_intervals": PURCHASE_INTERVALS,
+    "engagement_levels": ENGAGEMENT_LEVELS,
+    "return_timing_deciles": RETURN_TIMING_DECILES,
+})

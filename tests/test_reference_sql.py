@@ -12,7 +12,8 @@ KEY_COLUMNS = {
     "currency_summary": 2, "order_revenue_cash_basis": 2, "promotion_costs_yearly": 2,
     "conversion_funnel_monthly": 2, "ad_action_totals": 2, "weekly_sales_yoy": 2,
     "material_demand_weekly": 3, "factory_performance": 2, "headline_kpis": None,
-    "traffic_kpis": 2,
+    "traffic_kpis": 2, "first_touch_attribution": 2, "make_time_by_product": 2,
+    "fit_return_rates": 2,
 }
 
 
