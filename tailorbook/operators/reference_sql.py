@@ -604,3 +604,211 @@ REFERENCE_SQL.update({
     "engagement_levels": ENGAGEMENT_LEVELS,
     "return_timing_deciles": RETURN_TIMING_DECILES,
 })
+
+DAILY_KPIS = "WITH" + SOLD_LINES_CTE + """,
+first_o AS (SELECT customer, arg_min(order_id, (completed_at, order_id)) AS first_id, min(order_date) AS first_date
+            FROM so WHERE customer IS NOT NULL GROUP BY 1),
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM sl WHERE confirmed),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS order_date FROM bounds),
+dem AS (SELECT order_date, sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS gross_usd, count(DISTINCT order_id) AS orders,
+          sum(quantity) AS units FROM sl WHERE confirmed GROUP BY 1),
+nw AS (SELECT first_date AS order_date, count(*) AS new_customers FROM first_o GROUP BY 1),
+rp AS (SELECT so.order_date, count(DISTINCT so.customer) AS repeat_customers FROM so JOIN first_o USING (customer)
+       WHERE so.confirmed AND so.order_id <> first_o.first_id GROUP BY 1),
+rf AS (SELECT sl.order_date, sum(CAST(r.refund_amount AS DECIMAL(20, 0)) / 100
+          * CASE WHEN upper(r.order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END) AS refunds_usd
+       FROM returns r JOIN sl USING (line_id) WHERE r.refund_amount IS NOT NULL GROUP BY 1),
+np AS (SELECT f.first_date AS order_date,
+         100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS nps
+       FROM survey_responses s JOIN first_o f ON NULLIF(lower(trim(s.email)), '') = f.customer
+       WHERE s.score IS NOT NULL GROUP BY 1)
+SELECT order_date, coalesce(gross_usd, 0) AS gross_usd, coalesce(orders, 0) AS orders, coalesce(units, 0) AS units,
+  coalesce(new_customers, 0) AS new_customers, coalesce(repeat_customers, 0) AS repeat_customers,
+  coalesce(refunds_usd, 0) AS refunds_usd, coalesce(nps, 0) AS nps
+FROM days LEFT JOIN dem USING (order_date) LEFT JOIN nw USING (order_date) LEFT JOIN rp USING (order_date)
+  LEFT JOIN rf USING (order_date) LEFT JOIN np USING (order_date)"""
+
+SALES_CONCENTRATION_QUINTILES = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,
+sold AS (SELECT year(order_date) AS year, product_id,
+           sum(CASE WHEN line_id IN (SELECT line_id FROM req) THEN 0 ELSE 1 END) AS net_units
+         FROM sl WHERE confirmed GROUP BY 1, 2),
+zero AS (SELECT y.year, p.product_id, 0 AS net_units FROM (SELECT DISTINCT year FROM sold) y,
+           (SELECT product_id FROM products WHERE deleted_at IS NULL AND NOT hidden) p
+         WHERE NOT EXISTS (SELECT 1 FROM sold s WHERE s.year = y.year AND s.product_id = p.product_id)),
+a AS (SELECT * FROM sold UNION ALL SELECT * FROM zero),
+q AS (SELECT *, ntile(5) OVER (PARTITION BY year ORDER BY net_units DESC, product_id) AS quintile FROM a),
+g AS (SELECT CAST(year AS INTEGER) AS year, CAST(quintile AS INTEGER) AS quintile, count(*) AS products,
+        sum(net_units) AS net_units FROM q GROUP BY 1, 2)
+SELECT *, net_units::DOUBLE / NULLIF(sum(net_units) OVER (PARTITION BY year), 0) AS share FROM g"""
+
+QUARTERLY_STYLE_RANKS = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,
+q AS (SELECT CAST(date_trunc('quarter', order_date) AS DATE) AS quarter, product_id,
+        sum(CASE WHEN line_id IN (SELECT line_id FROM req) THEN 0 ELSE 1 END) AS net_units
+      FROM sl WHERE confirmed AND order_date < DATE '2018-12-02' GROUP BY 1, 2)
+SELECT q.quarter, q.product_id, q.net_units,
+  CAST(dense_rank() OVER (PARTITION BY q.quarter ORDER BY q.net_units DESC) AS INTEGER) AS rank,
+  CAST(ntile(10) OVER (PARTITION BY q.quarter ORDER BY q.net_units DESC, q.product_id) AS INTEGER) AS decile,
+  p.net_units AS prev_net_units
+FROM q LEFT JOIN q p ON p.product_id = q.product_id AND p.quarter = CAST(q.quarter - INTERVAL 3 MONTH AS DATE)"""
+
+LTV_BY_CITY = "WITH" + SOLD_LINES_CTE + """,
+f AS (SELECT customer, arg_min(order_id, (completed_at, order_id)) AS first_id, min(order_date) AS first_date,
+        arg_min_null(ship_city, (completed_at, order_id)) AS raw_city
+      FROM so WHERE customer IS NOT NULL GROUP BY 1),
+fc AS (SELECT *, (SELECT string_agg(upper(w[1]) || lower(w[2:]), ' ') FROM unnest(string_split(trim(raw_city), ' ')) t(w)) AS city
+       FROM f WHERE raw_city IS NOT NULL),
+pc AS (SELECT sl.customer, sum(CAST(price * quantity * fx AS DOUBLE)) AS ltv,
+         sum(CASE WHEN sl.order_id <> fc.first_id THEN CAST(price * quantity * fx AS DOUBLE) END) AS rep
+       FROM sl JOIN fc USING (customer) WHERE confirmed GROUP BY 1),
+cu AS (SELECT fc.customer, fc.city, fc.first_date, pc.ltv, pc.rep FROM fc LEFT JOIN pc USING (customer)),
+top AS (SELECT city FROM (SELECT city, sum(rep) AS r FROM cu GROUP BY city) WHERE r IS NOT NULL ORDER BY r DESC, city LIMIT 5)
+SELECT city, CAST(date_trunc('quarter', first_date) AS DATE) AS quarter, count(*) AS customers, avg(coalesce(ltv, 0)) AS mean_ltv
+FROM cu WHERE city IN (SELECT city FROM top) GROUP BY 1, 2"""
+
+PRODUCT_CULL = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,
+live AS (SELECT * FROM products WHERE NOT hidden AND available_on IS NOT NULL
+           AND (deleted_at IS NULL OR deleted_at > TIMESTAMP '2019-01-01')),
+fs AS (SELECT product_id, min(completed_at) AS first_sale FROM sl GROUP BY 1),
+el AS (SELECT live.* FROM live LEFT JOIN fs USING (product_id)
+       WHERE least(available_on, coalesce(first_sale, available_on)) < TIMESTAMP '2018-09-03'),
+wl AS (SELECT product_id, sum(CASE WHEN line_id IN (SELECT line_id FROM req) THEN 0 ELSE 1 END) AS net_units
+       FROM sl WHERE confirmed AND CAST(completed_at AS DATE) >= DATE '2018-09-03'
+         AND CAST(completed_at AS DATE) < DATE '2018-12-02' GROUP BY 1),
+tr AS (SELECT CAST(regexp_extract(landing_path, '-(\\d+)$', 1) AS BIGINT) AS product_id, count(*) AS sessions
+       FROM (SELECT DISTINCT ON (touch_id) * FROM touches WHERE touch_type = 'visit'
+               AND CAST(created_at AS DATE) >= DATE '2018-09-03' AND CAST(created_at AS DATE) < DATE '2018-12-02')
+       WHERE regexp_matches(landing_path, '-\\d+$') GROUP BY 1),
+x AS (SELECT el.product_id, el.style_number, coalesce(wl.net_units, 0) AS net_units, coalesce(tr.sessions, 0) AS sessions
+      FROM el LEFT JOIN wl USING (product_id) LEFT JOIN tr USING (product_id))
+SELECT *, CASE WHEN sessions > 500 THEN 'Merchandising' WHEN sessions >= 1 THEN 'Marketing' END AS owner
+FROM x WHERE net_units <= 3"""
+
+RETURNS_RECONCILIATION = "WITH" + SHIP_CTE + """,
+rf AS (SELECT response_code, CAST(sum(abs(amount * CASE WHEN upper(trim(currency)) = 'AUD' THEN 0.74 ELSE 1 END)) AS DECIMAL(38, 6)) AS amount_usd,
+         max(event_date) AS refund_date, count(*) AS rows
+       FROM processor_refunds WHERE lower(kind) = 'refund' GROUP BY 1),
+refs AS (SELECT DISTINCT refund_ref AS code, 'item_return' AS source, o.order_id, 1 AS prio
+         FROM returns r LEFT JOIN shop_orders o ON o.number = r.order_number WHERE refund_ref IS NOT NULL
+         UNION
+         SELECT DISTINCT response_code, CASE WHEN source_type = 'card' THEN 'card' ELSE 'wallet' END, order_id,
+           CASE WHEN source_type = 'card' THEN 2 ELSE 3 END FROM payments WHERE response_code IS NOT NULL),
+ex AS (SELECT rf.response_code, arg_min_null(refs.order_id, (refs.prio, coalesce(refs.order_id, 4611686018427387904))) AS order_id,
+         arg_min_null(refs.source, (refs.prio, coalesce(refs.order_id, 4611686018427387904))) AS source
+       FROM rf JOIN refs ON refs.code = rf.response_code GROUP BY 1),
+px AS (SELECT rf.response_code, arg_min_null(refs.order_id, (refs.prio, coalesce(refs.order_id, 4611686018427387904))) AS order_id,
+         arg_min_null(refs.source, (refs.prio, coalesce(refs.order_id, 4611686018427387904))) AS source
+       FROM rf JOIN refs ON substr(refs.code, 1, 24) = substr(rf.response_code, 1, 24)
+       WHERE rf.response_code NOT IN (SELECT response_code FROM ex) GROUP BY 1),
+m AS (SELECT *, 'exact' AS match_status FROM ex UNION ALL SELECT *, 'prefix' FROM px)
+SELECT rf.response_code, rf.amount_usd, rf.refund_date, rf.rows, m.order_id, m.source,
+  coalesce(m.match_status, 'unmatched') AS match_status,
+  CASE WHEN m.match_status IS NULL THEN CAST(rf.refund_date - INTERVAL 35 DAY AS DATE)
+       ELSE coalesce(sh.ship_date, CAST(rf.refund_date - INTERVAL 45 DAY AS DATE)) END AS ship_date
+FROM rf LEFT JOIN m USING (response_code) LEFT JOIN sh ON sh.order_id = m.order_id"""
+
+COHORT_ASSIGNMENT = """
+WITH t AS (SELECT *, lower(concat_ws(' ', coalesce(utm_source, ''), coalesce(utm_medium, ''), coalesce(utm_campaign, ''))) AS x FROM touches),
+l AS (SELECT *, CASE WHEN x LIKE '%formal%' OR x LIKE '%prom%' THEN 'Prom'
+                     WHEN x LIKE '%bridal party%' OR x LIKE '%bridal\\_party%' ESCAPE '\\' OR x LIKE '%bridesmaid%' THEN 'Bridesmaid'
+                     WHEN x LIKE '%contemporary%' OR x LIKE '%cocktail%' OR x LIKE '%wedding guest%' OR x LIKE '%wedding\\_guest%' ESCAPE '\\' THEN 'Contemporary'
+                     WHEN x LIKE '%wedding%' OR x LIKE '%bridal%' THEN 'Bridal' END AS cohort FROM t),
+o AS (SELECT order_id, user_id FROM shop_orders WHERE completed_at IS NOT NULL),
+c AS (SELECT o.order_id, l.cohort, l.created_at, l.touch_id FROM o JOIN l ON l.touch_type = 'order' AND l.order_id = o.order_id
+        WHERE l.cohort IS NOT NULL
+      UNION ALL
+      SELECT o.order_id, l.cohort, l.created_at, l.touch_id FROM o JOIN l ON l.touch_type = 'visit' AND l.user_id = o.user_id
+        WHERE l.cohort IS NOT NULL)
+SELECT o.order_id, coalesce((SELECT arg_min(c.cohort, (c.created_at, c.touch_id)) FROM c WHERE c.order_id = o.order_id), 'Not Assigned') AS cohort
+FROM o"""
+
+STYLE_RANKING_DASHBOARD = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """
+SELECT product_id, any_value(p.style_number) AS style_number, sum(quantity) AS units, count(*) AS lines,
+  sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS gross_usd,
+  CAST(sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS DOUBLE) / count(*) AS mean_line_usd,
+  CAST(coalesce(sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) FILTER (WHERE line_id IN (SELECT line_id FROM req)), 0) AS DOUBLE)
+    / NULLIF(CAST(sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS DOUBLE), 0) AS request_rate,
+  sum(CASE WHEN regexp_matches(coalesce(customization_value_ids, ''), '[1-9]') THEN quantity ELSE 0 END)::DOUBLE
+    / NULLIF(sum(quantity), 0) AS customized_rate
+FROM sl LEFT JOIN products p USING (product_id) WHERE confirmed AND price > 0 GROUP BY product_id"""
+
+AD_PURCHASES = """(SELECT coalesce(sum(CAST(x.value AS BIGINT)), 0) FROM unnest(CAST(json(actions) AS STRUCT(action_type VARCHAR, value VARCHAR)[])) t(x)
+   WHERE x.action_type = 'purchase')"""
+
+AD_KPIS_BY_ATTRIBUTE = """
+WITH a AS (SELECT string_split(ad_name, '_') AS parts, spend, reach, clicks, coalesce(""" + AD_PURCHASES + """, 0) AS purchases FROM ad_insights),
+g AS (SELECT parts[9] AS value, sum(spend) AS spend, sum(reach) AS reach, sum(clicks) AS clicks, sum(purchases) AS purchases
+      FROM a GROUP BY 1)
+SELECT *, clicks::DOUBLE / NULLIF(reach, 0) AS ctr, spend::DOUBLE / NULLIF(clicks, 0) AS cpc,
+  spend::DOUBLE / NULLIF(purchases, 0) AS cpp FROM g WHERE spend > 0"""
+
+AD_YOY_MONTHLY = """
+WITH a AS (SELECT date_start, spend, clicks, coalesce(""" + AD_PURCHASES + """, 0) AS purchases FROM ad_insights
+           WHERE date_start < DATE '2018-12-08'),
+g AS (SELECT CAST(year(date_start) AS INTEGER) AS year, CAST(month(date_start) AS INTEGER) AS month, sum(spend) AS spend,
+        sum(clicks) AS clicks, sum(purchases) AS purchases FROM a GROUP BY 1, 2)
+SELECT *, spend::DOUBLE / NULLIF(clicks, 0) AS cpc, spend::DOUBLE / NULLIF(purchases, 0) AS cpp,
+  purchases::DOUBLE / NULLIF(clicks, 0) AS purchases_per_click FROM g"""
+
+CAMPAIGN_PRODUCTS = """
+WITH a AS (SELECT ad_id, string_split(ad_name, '_') AS parts FROM ad_insights),
+p AS (SELECT ad_id, CASE WHEN len(parts) >= 15 THEN array_to_string(parts[15:], '_') END AS prod FROM a),
+e AS (SELECT ad_id, unnest((string_split(prod, '-'))[1:7]) AS piece FROM p WHERE prod IS NOT NULL)
+SELECT DISTINCT ad_id, CAST(piece AS BIGINT) AS product_id FROM e WHERE regexp_full_match(piece, '\\d+')"""
+
+LINE_PERSONALIZATION_FLAGS = """
+SELECT line_id, coalesce(regexp_matches(customization_value_ids, '[1-9]'), false) AS customized, making_option,
+  lower(trim(color)) AS color_clean FROM order_lines"""
+
+PRODUCT_LENGTH_TAGS = """
+WITH t AS (SELECT product_id, list_transform(taxons, lambda x: lower(x)) AS tags FROM products)
+SELECT product_id,
+  (list_filter(tags, lambda x: x IN ('mini', 'knee', 'petti', 'midi', 'ankle', 'maxi', 'long')))[1] AS length,
+  CASE WHEN len(list_filter(tags, lambda x: x IN ('mini', 'knee', 'petti'))) > 0
+            AND len(list_filter(tags, lambda x: x IN ('midi', 'ankle', 'maxi', 'long'))) = 0 THEN 'Short'
+       WHEN len(list_filter(tags, lambda x: x IN ('midi', 'ankle', 'maxi', 'long'))) > 0
+            AND len(list_filter(tags, lambda x: x IN ('mini', 'knee', 'petti'))) = 0 THEN 'Long'
+       ELSE 'Not Specified' END AS length_class,
+  list_contains(tags, 'bridal') AS is_bridal, list_contains(tags, 'evening') AS is_evening,
+  list_contains(tags, 'cocktail') AS is_cocktail, list_contains(tags, 'skirt') AS is_skirt,
+  list_contains(tags, 'jumpsuit') AS is_jumpsuit
+FROM t"""
+
+LINE_CUSTOMIZATION_IDS = """
+SELECT DISTINCT line_id, CAST(unnest(regexp_extract_all(customization_value_ids, '(?m)^\\s*-\\s*(\\d+)\\s*$', 1)) AS BIGINT) AS customization_id
+FROM order_lines WHERE customization_value_ids IS NOT NULL"""
+
+ORDER_PAYMENT_SUMMARY = """
+WITH o AS (SELECT order_id FROM shop_orders WHERE completed_at IS NOT NULL),
+p AS (SELECT order_id, count(*) AS payments, sum(amount) AS paid_amount FROM payments WHERE state = 'completed' GROUP BY 1),
+l AS (SELECT line_id, order_id, count(*) OVER (PARTITION BY order_id) AS n FROM order_lines JOIN o USING (order_id))
+SELECT line_id, order_id, coalesce(payments, 0) AS payments, paid_amount, coalesce(payments, 0)::DOUBLE / n AS line_payment_share
+FROM l LEFT JOIN p USING (order_id)"""
+
+PAYMENT_STATE_AUDIT = """
+WITH p AS (SELECT order_id, sum(amount) FILTER (WHERE state = 'completed') AS completed_sum,
+             count(*) FILTER (WHERE state = 'completed') AS n_completed,
+             array_to_string(list_sort(list_distinct(list(state))), ',') AS states FROM payments GROUP BY 1),
+x AS (SELECT o.order_id, o.payment_state, p.states, p.completed_sum,
+        CASE WHEN coalesce(o.payment_state = 'paid', false) AND coalesce(p.n_completed, 0) = 0 THEN 'paid_without_payment'
+             WHEN NOT coalesce(o.payment_state = 'paid', false) AND p.completed_sum >= o.total THEN 'unpaid_with_payment' END AS issue
+      FROM shop_orders o LEFT JOIN p USING (order_id) WHERE o.completed_at IS NOT NULL)
+SELECT * FROM x WHERE issue IS NOT NULL"""
+
+REFERENCE_SQL.update({
+    "daily_kpis": DAILY_KPIS,
+    "sales_concentration_quintiles": SALES_CONCENTRATION_QUINTILES,
+    "quarterly_style_ranks": QUARTERLY_STYLE_RANKS,
+    "ltv_by_city": LTV_BY_CITY,
+    "product_cull": PRODUCT_CULL,
+    "returns_reconciliation": RETURNS_RECONCILIATION,
+    "cohort_assignment": COHORT_ASSIGNMENT,
+    "style_ranking_dashboard": STYLE_RANKING_DASHBOARD,
+    "ad_kpis_by_attribute": AD_KPIS_BY_ATTRIBUTE,
+    "ad_yoy_monthly": AD_YOY_MONTHLY,
+    "campaign_products": CAMPAIGN_PRODUCTS,
+    "line_personalization_flags": LINE_PERSONALIZATION_FLAGS,
+    "product_length_tags": PRODUCT_LENGTH_TAGS,
+    "line_customization_ids": LINE_CUSTOMIZATION_IDS,
+    "order_payment_summary": ORDER_PAYMENT_SUMMARY,
+    "payment_state_audit": PAYMENT_STATE_AUDIT,
+})

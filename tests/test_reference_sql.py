@@ -3,7 +3,7 @@
 import pytest
 
 from tailorbook.operators.reference_sql import REFERENCE_SQL
-from tailorbook.plans import reports
+from tailorbook.plans import refresh, reports
 
 from helpers import assert_same_rows, duckdb_conn, rows_of_duckdb, rows_of_spark
 
@@ -13,7 +13,13 @@ KEY_COLUMNS = {
     "conversion_funnel_monthly": 2, "ad_action_totals": 2, "weekly_sales_yoy": 2,
     "material_demand_weekly": 3, "factory_performance": 2, "headline_kpis": None,
     "traffic_kpis": 2, "first_touch_attribution": 2, "make_time_by_product": 2,
-    "fit_return_rates": 2,
+    "fit_return_rates": 2, "sales_concentration_quintiles": 2, "quarterly_style_ranks": 2,
+    "ltv_by_city": 2, "ad_yoy_monthly": 2, "campaign_products": 2, "line_customization_ids": 2,
+}
+
+# Reports that publish a table take the folder to write into.
+WRITES = {"daily_kpis": refresh.daily_kpis_published, "product_cull": refresh.product_cull_export,
+          "returns_reconciliation": refresh.returns_reconciliation,
 }
 
 
@@ -23,8 +29,8 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, data_dir, con, name):
-    df = getattr(reports, name)(spark, data_dir)
+def test_matches_reference_sql(spark, data_dir, con, name, out_dir):
+    df = WRITES[name](spark, data_dir, out_dir) if name in WRITES else getattr(reports, name)(spark, data_dir)
     cols, got = rows_of_spark(df)
     want = rows_of_duckdb(con, REFERENCE_SQL[name], cols)
     assert_same_rows(got, want, KEY_COLUMNS.get(name, 1))
