@@ -25,13 +25,14 @@ def sold_orders(orders: DataFrame, zone: str = config.BUSINESS_ZONE) -> DataFram
 
 
 def sold_lines(orders: DataFrame, lines: DataFrame, *, rate: float = config.AUD_TO_USD,
-               zone: str = config.BUSINESS_ZONE) -> DataFrame:
+               zone: str = config.BUSINESS_ZONE, keep: tuple = ()) -> DataFrame:
     """Lines of sold orders with order attributes and revenue allocated per line.
 
     With n lines in the order and S the sum of their unit prices:
     gross = price + (item_total - S) / n and sales = price + (total - S) / n,
     in the order currency and in USD; ``adj_pct`` is adjustment_total / item_total
-    and ``adjustments_usd`` = gross_usd * adj_pct.
+    and ``adjustments_usd`` = gross_usd * adj_pct. ``keep`` names extra columns of
+    ``lines`` to carry along.
     """
     o = sold_orders(orders, zone).select(
         "order_id", "number", "state", "payment_state", "shipment_state", "customer",
@@ -39,7 +40,7 @@ def sold_lines(orders: DataFrame, lines: DataFrame, *, rate: float = config.AUD_
         "adjustment_total", "total", "ship_city", "ship_country", "completed_at",
         "order_date", "confirmed")
     ln = lines.select("line_id", "order_id", "product_id", "quantity", "price", "size",
-                      "color", "height", "customization_value_ids", "making_option")
+                      "color", "height", "customization_value_ids", "making_option", *keep)
     w = Window.partitionBy("order_id")
     j = ln.join(o, "order_id").withColumns({
         "n_lines": F.count(F.lit(1)).over(w),
@@ -70,15 +71,31 @@ def line_revenue_allocation(orders: DataFrame, lines: DataFrame,
 ADJUSTMENT_KINDS = {"tax": "Tax", "shipping": "Shipping", "promotion": "Promotion"}
 
 
-def order_adjustments(adjustments: DataFrame) -> DataFrame:
+def _coupon_label():
+    return F.regexp_replace(F.replace(F.col("label"), F.lit("Promotion "), F.lit("")), r"[()]", "")
+
+
+def _is_coupon():
+    return ((F.col("originator_type") == "Promotion") & F.col("eligible")
+            & F.col("label").isNotNull())
+
+
+def order_adjustments(adjustments: DataFrame, with_coupons: bool = False) -> DataFrame:
     """Per order, eligible non-zero adjustments summed into tax, shipping, promotion and other.
 
     A kind with no qualifying row is null; "other" is a manual credit (null originator).
+    With ``with_coupons`` the order's coupon text is computed in the same aggregate.
     """
-    a = adjustments.filter(F.col("eligible") & (F.col("amount") != 0))
-    aggs = [F.sum(F.when(F.col("originator_type") == v, F.col("amount"))).alias(k)
+    q = F.col("eligible") & (F.col("amount") != 0)
+    aggs = [F.sum(F.when(q & (F.col("originator_type") == v), F.col("amount"))).alias(k)
             for k, v in ADJUSTMENT_KINDS.items()]
-    aggs.append(F.sum(F.when(F.col("originator_type").isNull(), F.col("amount"))).alias("other"))
+    aggs.append(F.sum(F.when(q & F.col("originator_type").isNull(), F.col("amount"))).alias("other"))
+    if with_coupons:
+        coupons = F.array_join(F.array_sort(F.collect_set(F.when(_is_coupon(), _coupon_label()))), " ")
+        aggs.append(F.nullif(coupons, F.lit("")).alias("coupons"))
+        a = adjustments.filter(q | _is_coupon())
+    else:
+        a = adjustments.filter(q)
     return a.groupBy("order_id").agg(*aggs)
 
 
@@ -95,13 +112,8 @@ def line_adjustment_allocation(orders: DataFrame, lines: DataFrame, adjustments:
 
 def order_coupons(adjustments: DataFrame) -> DataFrame:
     """An order's eligible promotion codes, cleaned, distinct, sorted and space-joined."""
-    cleaned = F.regexp_replace(F.replace(F.col("label"), F.lit("Promotion "), F.lit("")),
-                               r"[()]", "")
-    return (adjustments
-            .filter((F.col("originator_type") == "Promotion") & F.col("eligible")
-                    & F.col("label").isNotNull())
-            .groupBy("order_id")
-            .agg(F.array_join(F.array_sort(F.collect_set(cleaned)), " ").alias("coupons")))
+    return (adjustments.filter(_is_coupon()).groupBy("order_id")
+            .agg(F.array_join(F.array_sort(F.collect_set(_coupon_label())), " ").alias("coupons")))
 
 
 def order_payment_summary(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -133,8 +145,10 @@ def line_personalization_flags(lines: DataFrame) -> DataFrame:
         F.lower(F.trim("color")).alias("color_clean"))
 
 
-def product_length_tags(products: DataFrame) -> DataFrame:
-    """Length tag, Short/Long class and style flags from a product's category tags."""
+def product_length_tags(products: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Length tag, Short/Long class and style flags from a product's category tags.
+
+    ``keep`` names further product columns to carry along."""
     tags = F.transform("taxons", lambda t: F.lower(t))
     lengths = F.filter(tags, lambda t: t.isin(*config.LENGTH_TAGS))
     has_short = F.exists(tags, lambda t: t.isin(*config.SHORT_LENGTHS))
@@ -146,7 +160,7 @@ def product_length_tags(products: DataFrame) -> DataFrame:
         return F.coalesce(F.array_contains(tags, word), F.lit(False))
 
     return products.select(
-        "product_id", F.get(lengths, 0).alias("length"), cls.alias("length_class"),
+        "product_id", *keep, F.get(lengths, 0).alias("length"), cls.alias("length_class"),
         flag("bridal").alias("is_bridal"), flag("evening").alias("is_evening"),
         flag("cocktail").alias("is_cocktail"), flag("skirt").alias("is_skirt"),
         flag("jumpsuit").alias("is_jumpsuit"))
@@ -274,20 +288,20 @@ def sales_fact(orders: DataFrame, lines: DataFrame, products: DataFrame,
     Children are reduced to order or line grain first; line-keyed joins come
     before order-keyed ones so the order-keyed window and joins share a shuffle.
     """
-    sl = sold_lines(orders, lines, rate=rate)
-    adj = order_adjustments(adjustments)
+    # Line-keyed join first; then one shuffle on order_id serves the order join,
+    # the allocation window and every order-keyed join that follows.
+    returned = lines.join(line_returns(returns, rate), "line_id", "left")
+    sl = sold_lines(orders, returned, rate=rate,
+                    keep=("requested", "refunded", "refund_usd", "refunds_usd"))
+    adj = order_adjustments(adjustments, with_coupons=True)
     pay = (payments.filter(F.col("state") == "completed").groupBy("order_id")
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_amount")))
-    coupons = order_coupons(adjustments)
-    prod = products.select("product_id", "style_number", "factory_name", "collection",
-                           "unit_cost", "taxons")
-    tags = product_length_tags(products).select("product_id", "length", "length_class")
+    prod = product_length_tags(
+        products, keep=("style_number", "factory_name", "collection", "unit_cost"))
     label, us = normalize_size()
-    j = (sl.join(line_returns(returns, rate), "line_id", "left")
-         .join(adj, "order_id", "left").join(pay, "order_id", "left")
-         .join(coupons, "order_id", "left")
+    j = (sl.join(adj, "order_id", "left").join(pay, "order_id", "left")
          .join(order_ship_dates(shipments), "order_id", "left")
-         .join(prod, "product_id", "left").join(tags, "product_id", "left"))
+         .join(prod, "product_id", "left"))
     if require_payment:
         j = j.filter(F.col("payments") > 0)
 
