@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailorbook import config
@@ -165,10 +165,8 @@ def ltv_by_city(orders: DataFrame, lines: DataFrame, k: int = 5,
                     .alias("repeat_usd")))
     cust = fo.join(per_cust, "customer", "left")
     cities = cust.groupBy("city").agg(F.sum("repeat_usd").alias("repeat_usd"))
-    top = (cities.filter(F.col("repeat_usd").isNotNull())
-           .withColumn("r", F.row_number().over(
-               Window.orderBy(F.desc("repeat_usd"), F.asc("city"))))
-           .filter(F.col("r") <= k).select("city"))
+    top = R.top_k(cities.filter(F.col("repeat_usd").isNotNull()),
+                  [F.desc("repeat_usd"), F.asc("city")], k).select("city")
     return (cust.join(F.broadcast(top), "city")
             .groupBy("city", F.to_date(F.date_trunc("quarter", "first_order_date")).alias("quarter"))
             .agg(F.count(F.lit(1)).alias("customers"),

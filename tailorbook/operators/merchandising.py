@@ -104,23 +104,56 @@ def _net_line_units(orders: DataFrame, lines: DataFrame, returns: DataFrame) ->
             .withColumn("net", F.when(F.col("req"), 0).otherwise(1)))
 
 
+def tile_totals(hist: DataFrame, keys: list[str], value: str, count: str,
+                tiles: int) -> DataFrame:
+    """Per key and tile: the rows and the summed value of ``ntile(tiles)`` over
+    the value descending, worked out from a histogram of the value.
+
+    ``hist`` holds one row per (keys, value) with how many rows carry it. Rows
+    with an equal value are interchangeable for the totals, so each value is a
+    run of ranks and each tile takes its overlap with the run. Tiles follow
+    ntile: equal sizes, the first N mod tiles one larger. The histogram has
+    one row per distinct value, so the windows below stay small however many
+    rows the key holds.
+    """
+    w = Window.partitionBy(*keys)
+    upto = w.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, 0)
+    h = hist.withColumns({"_end": F.sum(count).over(upto), "_total": F.sum(count).over(w)})
+    h = h.withColumn("_start", F.col("_end") - F.col(count) + 1)
+    t = h.withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
+    base = F.floor(F.col("_total") / tiles)
+    rem = F.col("_total") % tiles
+    t_start = (F.col("tile") - 1) * base + F.least(F.col("tile") - 1, rem) + 1
+    t_end = t_start + base + F.when(F.col("tile") <= rem, 1).otherwise(0) - 1
+    overlap = F.greatest(F.lit(0), F.least("_end", t_end) - F.greatest("_start", t_start) + 1)
+    t = t.withColumn("_overlap", overlap).filter(F.col("_overlap") > 0)
+    return t.groupBy(*keys, F.col("tile").cast("int").alias("tile")).agg(
+        F.sum("_overlap").cast("bigint").alias("rows"),
+        F.sum(F.col("_overlap") * F.col(value)).cast("bigint").alias(value))
+
+
 def sales_concentration(orders: DataFrame, lines: DataFrame, products: DataFrame,
                         returns: DataFrame, tiles: int = 5) -> DataFrame:
-    """Yearly share of net units held by each fifth of products, live unsold ones as zero."""
+    """Yearly share of net units held by each fifth of products, live unsold ones as zero.
+
+    Live products without sales in a year are counted, not listed: the year's
+    zero run grows by the live total less the live products that sold.
+    """
     nl = _net_line_units(orders, lines, returns).withColumn("year", F.year("order_date"))
     sold = nl.groupBy("year", "product_id").agg(F.sum("net").cast("bigint").alias("net_units"))
-    # The years with sales are a handful of calendar values; each live product is
-    # expanded over them so unsold products compete with zero units.
-    years = sorted(r["year"] for r in sold.select("year").distinct().collect())
     live = products.filter(F.col("deleted_at").isNull() & ~F.col("hidden")).select("product_id")
-    zero = (live.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
-            .join(sold, ["year", "product_id"], "left_anti")
-            .withColumn("net_units", F.lit(0).cast("bigint")))
-    allp = sold.unionByName(zero)
-    w = Window.partitionBy("year").orderBy(F.desc("net_units"), F.asc("product_id"))
-    q = allp.withColumn("quintile", F.ntile(tiles).over(w))
-    g = q.groupBy("year", "quintile").agg(F.count(F.lit(1)).alias("products"),
-                                          F.sum("net_units").cast("bigint").alias("net_units"))
+    live_total = live.agg(F.count(F.lit(1))).scalar()
+    live_sold = sold.join(live, "product_id", "left_semi").groupBy("year") \
+        .agg(F.count(F.lit(1)).alias("live_sold"))
+    hist = sold.groupBy("year", "net_units").agg(F.count(F.lit(1)).alias("n"))
+    idle = (hist.select("year").distinct().join(live_sold, "year", "left")
+            .select("year", F.lit(0).cast("bigint").alias("net_units"),
+                    (live_total - F.coalesce("live_sold", F.lit(0))).alias("n")))
+    hist = hist.unionByName(idle).groupBy("year", "net_units").agg(F.sum("n").alias("n")) \
+        .filter(F.col("n") > 0)
+    g = tile_totals(hist, ["year"], "net_units", "n", tiles) \
+        .select("year", F.col("tile").alias("quintile"), F.col("rows").alias("products"),
+                "net_units")
     return g.withColumn("share", C.ratio("net_units", F.sum("net_units").over(
         Window.partitionBy("year"))))
 

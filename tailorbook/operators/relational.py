@@ -42,21 +42,46 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def top_k_other(df: DataFrame, dim: str, value: str, k: int, label: str = "Other") -> DataFrame:
+def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
+    """The first k rows by the ordering (which should end in a unique column).
+
+    Planned as a distributed top-k: each task keeps its own k best rows and
+    only those are merged, so no task sorts the whole input.
+    """
+    return df.orderBy(*order_by).limit(k)
+
+
+def top_k_other(df: DataFrame, dim: str, value: str | Sequence[str], k: int,
+                label: str = "Other") -> DataFrame:
     """Keep the k largest values of a dimension (ties by name) and fold the rest into one label.
 
-    ``df`` is already aggregated to one row per dimension value.
+    ``df`` is already aggregated to one row per dimension value; ``value`` names
+    the ranking measure first, then any further measures to sum. The k winners
+    are found with a distributed top-k and broadcast (k rows) to relabel.
     """
-    w = Window.orderBy(F.desc(value), F.asc(dim))
-    ranked = df.withColumn("_r", F.row_number().over(w))
-    relabeled = ranked.withColumn(dim, F.when(F.col("_r") <= k, F.col(dim)).otherwise(F.lit(label)))
-    return relabeled.groupBy(dim).agg(F.sum(value).alias(value))
+    values = [value] if isinstance(value, str) else list(value)
+    top = top_k(df, [F.desc(values[0]), F.asc(dim)], k).select(
+        F.col(dim).alias("_top"), F.lit(True).alias("_hit"))
+    marked = df.join(F.broadcast(top), df[dim].eqNullSafe(top["_top"]), "left")
+    relabeled = marked.withColumn(dim, F.when(F.col("_hit"), F.col(dim)).otherwise(F.lit(label)))
+    return relabeled.groupBy(dim).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
-    """Rows whose rank (1 + number of rows with a larger value) is at most k."""
-    ranked = df.withColumn("rank", F.rank().over(Window.orderBy(F.desc(value))).cast("int"))
-    return ranked.filter(F.col("rank") <= k)
+    """Rows whose rank (1 + number of rows with a larger value) is at most k.
+
+    The k-th largest value is the cut: rows at or above it are exactly those
+    ranked k or better. Ranks come from the (at most k) distinct values above
+    the cut, so no step sorts the whole input in one task.
+    """
+    cut = top_k(df.select(value).filter(F.col(value).isNotNull()), [F.desc(value)], k) \
+        .agg(F.min(value).alias("_cut"))
+    kept = df.join(F.broadcast(cut), F.col(value) >= F.col("_cut")).drop("_cut")
+    counts = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(value, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1)
+                          .cast("int").alias("rank"))
+    return kept.join(F.broadcast(ranks), value)
 
 
 def share_of_total(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "share"):

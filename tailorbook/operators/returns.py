@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailorbook import config
@@ -55,12 +55,8 @@ def return_reason_mix(lines: DataFrame, returns: DataFrame, keep: int = 9,
                "line_id", "left"))
     g = r.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"),
                                 F.sum("price_usd").alias("value_usd"))
-    w = Window.orderBy(F.desc("lines"), F.asc("reason"))
-    g = g.withColumn("reason", F.when(F.row_number().over(w) <= keep, F.col("reason"))
-                     .otherwise(F.lit("Other reasons")))
-    g = g.groupBy("reason").agg(F.sum("lines").cast("bigint").alias("lines"),
-                                F.sum("value_usd").alias("value_usd"))
-    return R.share_of_total(g, "lines")
+    g = R.top_k_other(g, "reason", ["lines", "value_usd"], keep, "Other reasons")
+    return R.share_of_total(g.withColumn("lines", F.col("lines").cast("bigint")), "lines")
 
 
 def fit_return_rates(orders: DataFrame, lines: DataFrame, products: DataFrame,

@@ -40,3 +40,42 @@ def test_running_last_equals_window(spark):
     cols = ["k", "id", "last_v"]
     assert got.count() == df.count()
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+
+
+def _scores(spark):
+    rnd = random.Random(5)
+    rows = []
+    # Keys of 1 to 4 rows (fewer rows than tiles), a key of many ties, and mixed keys.
+    for k, n in [(1, 1), (2, 3), (3, 4), (4, 57), (5, 400), (6, 1200)]:
+        for i in range(n):
+            v = 1 if k == 5 else (0 if rnd.random() < 0.3 else rnd.randint(0, 12))
+            rows.append((k, i, v))
+    return spark.createDataFrame(rows, "k long, id long, v long")
+
+
+def test_tile_totals_equal_ntile(spark):
+    from tailorbook.operators.merchandising import tile_totals
+
+    df = _scores(spark)
+    hist = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    got = tile_totals(hist, ["k"], "v", "n", 5)
+    w = Window.partitionBy("k").orderBy(F.desc("v"), F.asc("id"))
+    want = (df.withColumn("tile", F.ntile(5).over(w).cast("int")).groupBy("k", "tile")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("v").cast("bigint").alias("v")))
+    cols = ["k", "tile", "rows", "v"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert want.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_top_k_with_ties_keeps_the_cut(spark):
+    rows = [(i, v) for i, v in enumerate([9, 9, 7, 5, 5, 5, 3, 1, None])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    got = {(r["id"], r["rank"]) for r in R.top_k_with_ties(df, "v", 4).collect()}
+    assert got == {(0, 1), (1, 1), (2, 3), (3, 4), (4, 4), (5, 4)}
+
+
+def test_top_k_other_folds_the_rest(spark):
+    rows = [("a", 5.0), ("b", 5.0), ("c", 4.0), (None, 9.0), ("d", 1.0)]
+    df = spark.createDataFrame(rows, "dim string, x double")
+    got = {r["dim"]: r["x"] for r in R.top_k_other(df, "dim", "x", 2, "Other").collect()}
+    assert got == {None: 9.0, "a": 5.0, "Other": 10.0}
