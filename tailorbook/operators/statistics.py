@@ -36,24 +36,42 @@ def binomial_log_pmf(k: Column, n: Column, p: Column) -> Column:
     return comb + kk * F.log(p) + (nn - kk) * F.log1p(-p)
 
 
+# Outcomes further than sqrt(_TAIL * n) from the mean have probability below
+# exp(-2 * _TAIL) = exp(-746) (Hoeffding), which is 0.0 in double precision.
+_TAIL = 373.0
+
+
 def binomial_test(groups: DataFrame, successes: str, trials: str, baseline: Column,
                   keys: list[str], tolerance: float = 1e-7) -> DataFrame:
     """Exact two-sided binomial p-value of each group against a baseline rate.
 
     The p-value sums the probabilities of every outcome k in 0..n no likelier
-    than the observed one (times 1 + tolerance). Outcomes are generated with a
-    range join on k <= n, so work is linear in the total trials and spread over
-    all tasks; the handful of groups is the broadcast side.
+    than the observed one (times 1 + tolerance). Only outcomes within
+    sqrt(373 n) of the mean n p are generated: every other one has a probability
+    that rounds to 0.0 in double precision, so the sum is the same as over all
+    of 0..n while the work per group is O(sqrt n). Outcomes come from a range
+    join on the offset within each group's window, spread over all tasks; the
+    groups are the broadcast side, so callers pass a bounded set of groups (a
+    fixed list of sizes, for instance).
     """
     spark = groups.sparkSession
     g = groups.withColumn("p0", baseline)
     interior = (F.col("p0") > 0) & (F.col("p0") < 1)
     g = g.withColumn("obs", F.when(interior, binomial_log_pmf(F.col(successes), F.col(trials),
                                                               F.col("p0"))))
-    max_n = g.agg(F.max(trials)).first()[0] or 0
-    ks = spark.range(0, int(max_n) + 1).withColumnRenamed("id", "k")
-    gi = g.filter(interior).select(*keys, trials, "p0", "obs")
-    pairs = ks.join(F.broadcast(gi), F.col("k") <= F.col(trials))
+    n = F.col(trials)
+    mean = n.cast("double") * F.col("p0")
+    spread = F.ceil(F.sqrt(n.cast("double") * F.lit(_TAIL))).cast("long") + 1
+    lo = F.greatest(F.lit(0).cast("long"), F.floor(mean).cast("long") - spread)
+    hi = F.least(n.cast("long"), F.ceil(mean).cast("long") + spread)
+    gi = (g.filter(interior)
+          .select(*keys, trials, "p0", "obs", lo.alias("lo"), (hi - lo).alias("width")))
+    max_width = gi.agg(F.max("width")).first()[0]
+    if max_width is None:
+        max_width = -1
+    offsets = spark.range(0, int(max_width) + 1).withColumnRenamed("id", "j")
+    pairs = offsets.join(F.broadcast(gi), F.col("j") <= F.col("width")) \
+        .withColumn("k", F.col("lo") + F.col("j"))
     lp = binomial_log_pmf(F.col("k"), F.col(trials), F.col("p0"))
     # Compare in log space: P(k) <= P(obs) * (1 + tol)  <=>  lp <= obs + log1p(tol).
     sums = (pairs.filter(lp <= F.col("obs") + F.lit(math.log1p(tolerance)))

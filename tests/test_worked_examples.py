@@ -155,6 +155,24 @@ def test_binomial_test_matches_brute_force(spark):
         assert got[name] == pytest.approx(_brute_binomial(k, n, 11678 / 29789), rel=1e-9)
 
 
+def _brute_binomial_log(k, n, p):
+    def lp(j):
+        return (math.lgamma(n + 1) - math.lgamma(j + 1) - math.lgamma(n - j + 1)
+                + j * math.log(p) + (n - j) * math.log1p(-p))
+    cut = lp(k) + math.log1p(1e-7)
+    return math.fsum(math.exp(lp(j)) for j in range(n + 1) if lp(j) <= cut)
+
+
+def test_binomial_test_large_groups_match_full_enumeration(spark):
+    # Large groups: only a window around the mean is generated, the full sum is the reference.
+    cases = (("near", 78500, 200000), ("tail", 76000, 200000), ("high", 81500, 200000))
+    g = spark.createDataFrame(list(cases), "size string, successes long, trials long")
+    p = 11678 / 29789
+    got = {r["size"]: r.p_value for r in ST.binomial_test(g, "successes", "trials", F.lit(p), ["size"]).collect()}
+    for name, k, n in cases:
+        assert got[name] == pytest.approx(_brute_binomial_log(k, n, p), rel=1e-9)
+
+
 def _brute_dbscan(points, eps, min_pts):
     ids = list(points)
     nb = {i: [j for j in ids if math.dist(points[i], points[j]) <= eps] for i in ids}
