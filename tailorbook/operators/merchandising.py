@@ -164,13 +164,11 @@ def quarterly_style_ranks(orders: DataFrame, lines: DataFrame, returns: DataFram
     nl = _net_line_units(orders, lines, returns).filter(F.col("order_date") < F.lit(cutoff))
     q = nl.groupBy(F.to_date(F.date_trunc("quarter", "order_date")).alias("quarter"), "product_id") \
         .agg(F.sum("net").cast("bigint").alias("net_units"))
-    w = Window.partitionBy("quarter").orderBy(F.desc("net_units"), F.asc("product_id"))
     prev = q.select(F.add_months("quarter", 3).alias("quarter"), "product_id",
                     F.col("net_units").alias("prev_net_units"))
-    return (q.withColumns({"rank": F.dense_rank().over(
-        Window.partitionBy("quarter").orderBy(F.desc("net_units"))).cast("int"),
-        "decile": F.ntile(10).over(w).cast("int")})
-        .join(prev, ["quarter", "product_id"], "left"))
+    ranked = R.ranks_and_tiles(q, ["quarter"], "net_units", "product_id", 10, "rank", "decile")
+    return ranked.join(prev, ["quarter", "product_id"], "left").select(
+        "quarter", "product_id", "net_units", "rank", "decile", "prev_net_units")
 
 
 def product_page_traffic(touches: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF,

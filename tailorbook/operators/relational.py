@@ -183,3 +183,34 @@ def running_last(df: DataFrame, keys: Sequence[str], order_by: Sequence, value:
     j = r.join(per_b, [*keys, "_b"])
     return j.withColumn(name, F.coalesce("_local_last", "_carried")) \
         .drop("_b", "_local_last", "_carried")
+
+
+def ranks_and_tiles(df: DataFrame, keys: Sequence[str], value: str, tie: str, tiles: int,
+                    rank: str = "rank", tile: str = "tile") -> DataFrame:
+    """Per row: the dense rank of ``value`` (descending) within its key, and its
+    ``ntile(tiles)`` by ``value`` descending, then ``tie`` ascending.
+
+    Skew-safe form of those two windows over ``Window.partitionBy(keys)``. The
+    rows ahead of a value and the dense rank come from a histogram of the
+    distinct values (one row per value), and the position within a run of
+    equal values from ``ordered_positions`` with buckets of ``tie``, so neither
+    a key nor a run of ties is sorted in one task. ``tie`` must be an integer
+    column that is unique within the key.
+    """
+    keys = list(keys)
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    by_value = Window.partitionBy(*keys).orderBy(F.desc(value))
+    hist = hist.withColumns({
+        "_before": F.coalesce(F.sum("_n").over(
+            by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_total": F.sum("_n").over(Window.partitionBy(*keys)),
+        rank: F.row_number().over(by_value).cast("int")}).drop("_n")
+    pos = ordered_positions(df, [*keys, value], [tie], bucket=F.shiftright(F.col(tie), 12),
+                            position="_pos")
+    j = pos.join(hist, [*keys, value])
+    r = F.col("_before") + F.col("_pos")
+    base = F.floor(F.col("_total") / tiles)
+    rem = F.col("_total") % tiles
+    big = rem * (base + 1)
+    t = F.when(r <= big, F.ceil(r / (base + 1))).otherwise(rem + F.ceil((r - big) / base))
+    return j.withColumn(tile, t.cast("int")).drop("_before", "_total", "_pos")

@@ -79,3 +79,23 @@ def test_top_k_other_folds_the_rest(spark):
     df = spark.createDataFrame(rows, "dim string, x double")
     got = {r["dim"]: r["x"] for r in R.top_k_other(df, "dim", "x", 2, "Other").collect()}
     assert got == {None: 9.0, "a": 5.0, "Other": 10.0}
+
+
+def test_ranks_and_tiles_equal_dense_rank_and_ntile(spark):
+    rnd = random.Random(11)
+    rows = []
+    for k in range(1, 5):
+        for i in range(rnd.randint(1, 900)):
+            # Ids cross several id buckets; most rows of key 4 tie on one value.
+            pid = k * 100000 + i * 37
+            v = 1 if (k == 4 and rnd.random() < 0.8) else rnd.randint(0, 15)
+            rows.append((k, pid, v))
+    df = spark.createDataFrame(rows, "k long, pid long, v long")
+    got = R.ranks_and_tiles(df, ["k"], "v", "pid", 10, "rank", "decile")
+    w = Window.partitionBy("k").orderBy(F.desc("v"), F.asc("pid"))
+    want = df.withColumns({
+        "rank": F.dense_rank().over(Window.partitionBy("k").orderBy(F.desc("v"))).cast("int"),
+        "decile": F.ntile(10).over(w).cast("int")})
+    cols = ["k", "pid", "v", "rank", "decile"]
+    assert got.count() == df.count()
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
