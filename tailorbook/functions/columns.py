@@ -111,3 +111,24 @@ def keyword_label(text: Column, rules) -> Column:
 def utm_text(*cols: str | Column) -> Column:
     """UTM fields joined by spaces and lower-cased, nulls as empty text."""
     return F.lower(F.concat_ws(" ", *[F.coalesce(col(c), F.lit("")) for c in cols]))
+
+
+def classify(rules, default=None) -> Column:
+    """A label ladder: the first (condition, label) pair whose condition holds wins."""
+    out = None
+    for cond, label in rules:
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out if default is None else out.otherwise(F.lit(default))
+
+
+# Date layouts met in exports and typed-in fields, tried in this order: ISO,
+# month-first with four- and two-digit years, day-first, compact.
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy", "M/d/yy", "d.M.yyyy", "yyyyMMdd")
+
+
+def parse_dates(text: str | Column, formats=DATE_FORMATS) -> Column:
+    """Date from text: the first layout that parses wins. A year below 100 (a
+    two-digit year read by a four-digit layout) is taken as 2000 + year."""
+    t = F.trim(col(text))
+    d = F.coalesce(*[F.try_to_date(t, f) for f in formats])
+    return F.when(F.year(d) < 100, F.add_months(d, 12 * 2000)).otherwise(d)

@@ -84,6 +84,39 @@ def top_k_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     return kept.join(F.broadcast(ranks), value)
 
 
+def top_k_drilldown(df: DataFrame, dim: str, value: str, k: int,
+                    by: Sequence[str]) -> DataFrame:
+    """The k largest values of ``dim`` by total ``value`` (ties by name), each
+    split by the ``by`` columns. The k leaders are broadcast (k rows)."""
+    totals = df.groupBy(dim).agg(F.sum(value).alias(value))
+    top = top_k(totals, [F.desc(value), F.asc(dim)], k).select(dim)
+    return (df.join(F.broadcast(top), dim, "left_semi")
+            .groupBy(dim, *by).agg(F.sum(value).alias(value)))
+
+
+def sample_n(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:
+    """A repeatable sample of exactly n rows (all rows when there are fewer).
+
+    Rows are ranked by a seeded hash of their unique ``key`` and the first n
+    kept, with a distributed top-n, so the same seed gives the same rows on
+    any cluster layout.
+    """
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    return top_k(df.withColumn("_h", h), [F.col("_h"), F.col(key)], n).drop("_h")
+
+
+def regex_join(left: DataFrame, right: DataFrame, keys: Sequence[str], text: str,
+               pattern: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` whose residual is a pattern held on the right side:
+    a row matches when ``text`` (left) matches ``pattern`` (right) anywhere, and a
+    null pattern matches anything. The equi keys drive the shuffle."""
+    cond = [left[k] == right[k] for k in keys]
+    cond.append(right[pattern].isNull() | F.coalesce(
+        F.regexp_like(left[text], right[pattern]), F.lit(False)))
+    out = left.join(right, cond, how)
+    return out.drop(*[right[k] for k in keys])
+
+
 def share_of_total(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "share"):
     w = Window.partitionBy(*keys)
     return df.withColumn(name, F.try_divide(F.col(value).cast("double"),

@@ -36,3 +36,59 @@ def flatten_json_records(df: DataFrame, column: str, schema: T.DataType,
     """Parse a JSON text column and pick nested fields by dotted path."""
     parsed = df.withColumn("_j", F.from_json(F.col(column), schema))
     return parsed.select(*[F.col(f"_j.{p}").alias(n) for n, p in fields.items()])
+
+
+def read_export_folder(spark: SparkSession, path: str, schema: T.StructType,
+                       skip_lines: int = 0, file_col: str = "file") -> DataFrame:
+    """Stack every CSV file under a folder, each with ``skip_lines`` lines of
+    preamble before its header, and tag each row with its file name.
+
+    Each file is read whole (exports are bounded pages), split into lines, and
+    the lines after the preamble and header are parsed against ``schema`` by
+    position; blank lines are dropped. Values are typed by the schema, so a
+    caller that needs lenient number or date parsing reads strings and types
+    them with :func:`read_typed_csv`-style rules.
+    """
+    raw = (spark.read.text(path, wholetext=True)
+           .select(F.col("_metadata.file_name").alias(file_col), "value"))
+    lines = raw.select(file_col, F.posexplode(F.split("value", r"\r?\n")).alias("n", "line"))
+    body = lines.filter((F.col("n") > skip_lines) & (F.trim("line") != ""))
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parsed = body.select(file_col, F.from_csv("line", F.lit(ddl)).alias("r"))
+    return parsed.select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields], file_col)
+
+
+# Layout of one landed web-analytics report page (JSON).
+REPORT_PAGE_SCHEMA = T.StructType([
+    T.StructField("columnHeader", T.StructType([
+        T.StructField("dimensions", T.ArrayType(T.StringType())),
+        T.StructField("metricHeader", T.StructType([
+            T.StructField("metricHeaderEntries", T.ArrayType(T.StructType([
+                T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])))]))])),
+    T.StructField("data", T.StructType([
+        T.StructField("rows", T.ArrayType(T.StructType([
+            T.StructField("dimensions", T.ArrayType(T.StringType())),
+            T.StructField("metrics", T.ArrayType(T.StructType([
+                T.StructField("values", T.ArrayType(T.StringType()))])))])))]))])
+
+
+def flatten_report_pages(pages: DataFrame, column: str, dimensions: list[str],
+                         metrics: list[str]) -> DataFrame:
+    """Landed report pages (one JSON document per row) to one row per report
+    row: the named dimensions as text and the named metrics as integers.
+
+    Names are matched against the page's headers without their ``prefix:``
+    part, so columns are found by name whatever order the page lists them in.
+    """
+    p = pages.select(F.from_json(F.col(column), REPORT_PAGE_SCHEMA).alias("p"))
+    dim_names = F.transform("p.columnHeader.dimensions", lambda d: F.element_at(F.split(d, ":"), -1))
+    met_names = F.transform("p.columnHeader.metricHeader.metricHeaderEntries",
+                            lambda m: F.element_at(F.split(m["name"], ":"), -1))
+    rows = p.select(dim_names.alias("dn"), met_names.alias("mn"),
+                    F.explode("p.data.rows").alias("r"))
+    dims = [F.get(F.col("r.dimensions"), F.array_position("dn", F.lit(d)).cast("int") - 1).alias(d)
+            for d in dimensions]
+    mets = [F.get(F.get(F.col("r.metrics"), 0)["values"],
+                  F.array_position("mn", F.lit(m)).cast("int") - 1).try_cast("bigint").alias(m)
+            for m in metrics]
+    return rows.select(*dims, *mets)
