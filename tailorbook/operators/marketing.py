@@ -338,3 +338,17 @@ def traffic_kpis(touches: DataFrame) -> DataFrame:
         F.count_if(F.col("touch_type") == "visit").alias("sessions"),
         F.count_if(F.col("touch_type") == "order").alias("transactions"))
     return g.withColumn("conversion", C.ratio("transactions", "sessions"))
+
+
+def collection_share_by_cohort(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                               touches: DataFrame) -> DataFrame:
+    """Each collection's share of confirmed units within each purchase-occasion cohort
+    (products without a collection as 'No collection')."""
+    coh = order_cohorts(orders, touches)
+    sl = (S.sold_lines(orders, lines).filter("confirmed")
+          .join(coh, "order_id", "left")
+          .join(products.select("product_id", "collection"), "product_id", "left"))
+    g = sl.groupBy(F.coalesce("cohort", F.lit("Not Assigned")).alias("cohort"),
+                   F.coalesce("collection", F.lit("No collection")).alias("collection")) \
+        .agg(F.sum("quantity").cast("bigint").alias("units"))
+    return R.share_of_total(g, "units", ["cohort"])

@@ -298,3 +298,73 @@ def make_time_curve(orders: DataFrame, lines: DataFrame, shipments: DataFrame) -
         "prev_units_band": F.when(pu < 25, "<25").when(pu <= 50, "25-50").otherwise(">50"),
         "made_before_band": F.when(mb == 0, "0").when(mb <= 10, "1-10").when(mb <= 25, "11-25")
         .when(mb <= 50, "26-50").otherwise(">50")})
+
+
+def colour_sales(orders: DataFrame, lines: DataFrame, k: int = 10,
+                 rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed lines, units and USD sales per colour (trimmed, lower case; missing
+    as 'unknown'). The k colours on most lines keep their name (ties by name), the
+    rest fold into 'Other'; share is each row's part of all lines."""
+    colour = F.coalesce(F.nullif(F.lower(F.trim("color")), F.lit("")), F.lit("unknown"))
+    sl = S.sold_lines(orders, lines, rate=rate).filter("confirmed").withColumn("colour", colour)
+    g = sl.groupBy("colour").agg(F.count(F.lit(1)).alias("lines"),
+                                 F.sum("quantity").cast("bigint").alias("units"),
+                                 F.sum("value_usd").alias("sales_usd"))
+    folded = R.top_k_other(g, "colour", ["lines", "units", "sales_usd"], k, "Other")
+    return R.share_of_total(folded, "lines").select("colour", "lines", "units", "sales_usd", "share")
+
+
+def collection_sales_by_year(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                             k: int = 10, rate: float = config.AUD_TO_USD) -> DataFrame:
+    """The k collections with most confirmed USD sales overall, split by order year,
+    with the launch year taken from the collection name ('YYYY - Name')."""
+    sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
+          .join(products.select("product_id", "collection"), "product_id")
+          .filter(F.col("collection").isNotNull())
+          .select("collection", F.year("order_date").alias("year"),
+                  F.col("value_usd").alias("sales_usd")))
+    d = R.top_k_drilldown(sl, "collection", "sales_usd", k, ["year"])
+    return d.select("collection", F.substring("collection", 1, 4).try_cast("int").alias("launch_year"),
+                    "year", "sales_usd")
+
+
+def customization_trend_weekly(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per year and 7-day week block: confirmed units, physically customized units and
+    their share, labelled by the week's last order date."""
+    sl = S.sold_lines(orders, lines).filter("confirmed")
+    g = sl.groupBy(F.year("order_date").alias("year"), C.week_block("order_date").alias("week")).agg(
+        F.max("order_date").alias("week_end"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(F.col("customized"), F.col("quantity")).otherwise(0)).cast("bigint")
+        .alias("customized_units"))
+    return g.withColumn("share", C.ratio("customized_units", "units"))
+
+
+def dormant_products(products: DataFrame, orders: DataFrame, lines: DataFrame,
+                     as_of: dt.date = config.DEFAULT_AS_OF, idle_days: int = 90) -> DataFrame:
+    """Products live on as_of with no sale since as_of - idle_days: their last sale
+    date (null if never sold) and the days since it."""
+    last = (lines.select("order_id", "product_id")
+            .join(S.sold_orders(orders).select("order_id", "order_date"), "order_id")
+            .groupBy("product_id").agg(F.max("order_date").alias("last_sale")))
+    cutoff = F.lit(as_of - dt.timedelta(days=idle_days))
+    live = products.filter(is_live(products, as_of)).select("product_id", "style_number")
+    return (live.join(last, "product_id", "left")
+            .filter(F.col("last_sale").isNull() | (F.col("last_sale") < cutoff))
+            .select("product_id", "style_number", "last_sale",
+                    F.datediff(F.lit(as_of), "last_sale").alias("idle_days")))
+
+
+def customization_margin_yearly(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                                rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per order year, customized against plain confirmed lines: lines, units, gross
+    USD, cost (manufacturing, else the default, plus card processing, per line) and
+    the margin (gross - cost) / gross."""
+    sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
+          .join(products.select("product_id", "unit_cost"), "product_id", "left")
+          .withColumn("cost", S.manufacturing_cost() + S.processing_cost()))
+    kind = F.when(F.col("customized"), F.lit("Customized")).otherwise(F.lit("Plain"))
+    g = sl.groupBy(F.year("order_date").alias("year"), kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("gross_usd").alias("gross_usd"), F.sum("cost").alias("cost_usd"))
+    return g.withColumn("margin", C.ratio(F.col("gross_usd") - F.col("cost_usd"), "gross_usd"))

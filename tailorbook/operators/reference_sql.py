@@ -812,3 +812,63 @@ REFERENCE_SQL.update({
     "order_payment_summary": ORDER_PAYMENT_SUMMARY,
     "payment_state_audit": PAYMENT_STATE_AUDIT,
 })
+
+CUSTOMIZED_SQL = "regexp_matches(coalesce(customization_value_ids, ''), '[1-9]')"
+
+COLOUR_SALES_TOP10 = "WITH" + SOLD_LINES_CTE + """,
+c AS (SELECT coalesce(nullif(lower(trim(color)), ''), 'unknown') AS colour, count(*) AS lines,
+        sum(quantity) AS units, sum(CAST(price * quantity * fx AS DOUBLE)) AS sales_usd
+      FROM sl WHERE confirmed GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY lines DESC, colour) AS rk FROM c),
+f AS (SELECT CASE WHEN rk <= 10 THEN colour ELSE 'Other' END AS colour, sum(lines) AS lines,
+        sum(units) AS units, sum(sales_usd) AS sales_usd FROM r GROUP BY 1)
+SELECT colour, lines, units, sales_usd, lines::DOUBLE / sum(lines) OVER () AS share FROM f"""
+
+COLLECTION_SALES_BY_YEAR = "WITH" + SOLD_LINES_CTE + """,
+x AS (SELECT p.collection, year(sl.order_date) AS year, CAST(sl.price * sl.quantity * sl.fx AS DOUBLE) AS v
+      FROM sl JOIN products p USING (product_id) WHERE sl.confirmed AND p.collection IS NOT NULL),
+t AS (SELECT collection FROM x GROUP BY 1 ORDER BY sum(v) DESC, collection LIMIT 10)
+SELECT collection, TRY_CAST(substr(collection, 1, 4) AS INTEGER) AS launch_year, year, sum(v) AS sales_usd
+FROM x WHERE collection IN (SELECT collection FROM t) GROUP BY collection, launch_year, year"""
+
+CUSTOMIZATION_TREND_WEEKLY = "WITH" + SOLD_LINES_CTE + """
+SELECT year(order_date) AS year, CAST(floor((dayofyear(order_date) - 1) / 7) + 1 AS INTEGER) AS week,
+  max(order_date) AS week_end, sum(quantity) AS units,
+  sum(CASE WHEN """ + CUSTOMIZED_SQL + """ THEN quantity ELSE 0 END) AS customized_units,
+  sum(CASE WHEN """ + CUSTOMIZED_SQL + """ THEN quantity ELSE 0 END)::DOUBLE / NULLIF(sum(quantity), 0) AS share
+FROM sl WHERE confirmed GROUP BY 1, 2"""
+
+DORMANT_PRODUCTS = "WITH" + SOLD_ORDERS_CTE + """,
+last AS (SELECT l.product_id, max(o.order_date) AS last_sale FROM order_lines l JOIN so o USING (order_id) GROUP BY 1)
+SELECT p.product_id, p.style_number, last.last_sale, date_diff('day', last.last_sale, DATE '2019-01-01') AS idle_days
+FROM products p LEFT JOIN last USING (product_id)
+WHERE NOT p.hidden AND p.available_on IS NOT NULL AND p.available_on < TIMESTAMP '2019-01-02'
+  AND (p.deleted_at IS NULL OR p.deleted_at >= TIMESTAMP '2019-01-02')
+  AND (last.last_sale IS NULL OR last.last_sale < DATE '2018-10-03')"""
+
+CUSTOMIZATION_MARGIN_YEARLY = "WITH" + SOLD_LINES_CTE + """,
+x AS (SELECT year(order_date) AS year,
+        CASE WHEN """ + CUSTOMIZED_SQL + """ THEN 'Customized' ELSE 'Plain' END AS kind, quantity,
+        CAST((price + (item_total - ps) / n) * fx AS DOUBLE) AS gross_usd,
+        coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30 AS cost
+      FROM sl LEFT JOIN products p USING (product_id) WHERE confirmed)
+SELECT year, kind, count(*) AS lines, sum(quantity) AS units, sum(gross_usd) AS gross_usd, sum(cost) AS cost_usd,
+  (sum(gross_usd) - sum(cost)) / NULLIF(sum(gross_usd), 0) AS margin
+FROM x GROUP BY 1, 2"""
+
+COLLECTION_SHARE_BY_COHORT = "WITH" + SOLD_LINES_CTE + """,
+coh AS (""" + COHORT_ASSIGNMENT + """),
+g AS (SELECT coalesce(coh.cohort, 'Not Assigned') AS cohort, coalesce(p.collection, 'No collection') AS collection,
+        sum(sl.quantity) AS units
+      FROM sl LEFT JOIN coh USING (order_id) LEFT JOIN products p USING (product_id)
+      WHERE sl.confirmed GROUP BY 1, 2)
+SELECT cohort, collection, units, units::DOUBLE / NULLIF(sum(units) OVER (PARTITION BY cohort), 0) AS share FROM g"""
+
+REFERENCE_SQL.update({
+    "colour_sales_top10": COLOUR_SALES_TOP10,
+    "collection_sales_by_year": COLLECTION_SALES_BY_YEAR,
+    "customization_trend_weekly": CUSTOMIZATION_TREND_WEEKLY,
+    "dormant_products": DORMANT_PRODUCTS,
+    "customization_margin_yearly": CUSTOMIZATION_MARGIN_YEARLY,
+    "collection_share_by_cohort": COLLECTION_SHARE_BY_COHORT,
+})

@@ -482,3 +482,34 @@ def seasonality_zscore(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return FC.compare_models(s.orders, s.lines, s.products)
+
+
+# Sales breakdowns, customization and catalogue activity
+def colour_sales_top10(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.colour_sales(s.orders, s.lines)
+
+
+def collection_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.collection_sales_by_year(s.orders, s.lines, s.products)
+
+
+def customization_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.customization_trend_weekly(s.orders, s.lines)
+
+
+def dormant_products(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.dormant_products(s.products, s.orders, s.lines)
+
+
+def customization_margin_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.customization_margin_yearly(s.orders, s.lines, s.products)
+
+
+def collection_share_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MK.collection_share_by_cohort(s.orders, s.lines, s.products, s.touches)

@@ -104,3 +104,30 @@ def test_all_reports_run_on_odd_rows(spark, odd):
     for name, fn in inspect.getmembers(reports, inspect.isfunction):
         if fn.__module__ == reports.__name__:
             fn(spark, odd).collect()
+
+
+def test_dormant_products_against_pandas(spark, odd):
+    import datetime as dt
+
+    from tailorbook.operators import merchandising as MD
+    from tailorbook.sources.tables import Store
+
+    as_of, idle = dt.date(2018, 12, 31), 25
+    p, o, ln = load(odd, "products"), load(odd, "shop_orders"), load(odd, "order_lines")
+    o = o[o.completed_at.notna() & o.state.isin(SOLD)]
+    local = (o.completed_at.dt.tz_localize("UTC").dt.tz_convert("America/Los_Angeles").dt.date)
+    o = o.assign(order_date=local)
+    last = ln.merge(o[["order_id", "order_date"]], on="order_id").groupby("product_id").order_date.max()
+    end = pd.Timestamp(as_of + dt.timedelta(days=1))
+    live = p[~p.hidden & p.available_on.notna() & (p.available_on < end)
+             & (p.deleted_at.isna() | (p.deleted_at >= end))]
+    cutoff = as_of - dt.timedelta(days=idle)
+    want = {}
+    for r in live.itertuples():
+        ls = last.get(r.product_id)
+        if ls is None or ls < cutoff:
+            want[r.product_id] = (ls, None if ls is None else (as_of - ls).days)
+    s = Store(spark, odd)
+    got = {r.product_id: (r.last_sale, r.idle_days)
+           for r in MD.dormant_products(s.products, s.orders, s.lines, as_of, idle).collect()}
+    assert want and got == want

@@ -15,6 +15,8 @@ KEY_COLUMNS = {
     "traffic_kpis": 2, "first_touch_attribution": 2, "make_time_by_product": 2,
     "fit_return_rates": 2, "sales_concentration_quintiles": 2, "quarterly_style_ranks": 2,
     "ltv_by_city": 2, "ad_yoy_monthly": 2, "campaign_products": 2, "line_customization_ids": 2,
+    "collection_sales_by_year": 3, "customization_trend_weekly": 2, "customization_margin_yearly": 2,
+    "collection_share_by_cohort": 2,
 }
 
 # Reports that publish a table take the folder to write into.
