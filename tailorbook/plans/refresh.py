@@ -21,7 +21,7 @@ from tailorbook.operators import merchandising as MD
 from tailorbook.operators import quality as QA
 from tailorbook.operators import returns as RT
 from tailorbook.operators import sales as S
-from tailorbook.sources import publish
+from tailorbook.sources import publish, tuning
 from tailorbook.sources.tables import Store
 
 
@@ -39,10 +39,21 @@ def build_sales_fact(store: Store) -> DataFrame:
                         s.returns)
 
 
+# Nominal number of order months, for sizing files per month.
+FACT_MONTHS = 36
+
+
 def sales_fact_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Rebuild the line-level sales fact and publish it partitioned by order month."""
+    """Rebuild the line-level sales fact and publish it partitioned by order month.
+
+    Rows are shuffled on (order month, a hash bucket of the line id), so a month
+    is written by as many tasks as its size needs (one file each, about
+    ``tuning.FILE_BYTES``) rather than by one task per month.
+    """
     root = output_root(spark, folder, out)
-    fact = build_sales_fact(Store(spark, folder)).repartition("order_month")
+    buckets = tuning.files_per_group(tuning.input_bytes(spark, folder), FACT_MONTHS)
+    fact = build_sales_fact(Store(spark, folder))
+    fact = fact.repartition("order_month", F.pmod(F.xxhash64("line_id"), F.lit(buckets)))
     path = publish.publish_table(fact, root, "sales_fact", partition_by=["order_month"])
     return spark.read.parquet(path)
 
@@ -141,6 +152,8 @@ def hourly_kpi_refresh(spark: SparkSession, folder: str, out: str | None = None,
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H")
     runs = f"{root}/_runs/{run_id}"
     store = Store(spark, folder)
+    tuning.configure(spark, folder)
+    buckets = tuning.files_per_group(tuning.input_bytes(spark, folder), FACT_MONTHS)
 
     def step(name, build, **kw):
         marker = f"{runs}/{name}"
@@ -152,7 +165,8 @@ def hourly_kpi_refresh(spark: SparkSession, folder: str, out: str | None = None,
 
     done = {}
     plan = [
-        ("sales_fact", lambda: build_sales_fact(store).repartition("order_month"),
+        ("sales_fact", lambda: build_sales_fact(store).repartition(
+            "order_month", F.pmod(F.xxhash64("line_id"), F.lit(buckets))),
          {"partition_by": ["order_month"]}),
         ("kpi_daily", lambda: fact_daily(spark.read.parquet(done["sales_fact"])), {}),
         ("kpi_monthly", lambda: fact_monthly(spark.read.parquet(done["sales_fact"])), {}),

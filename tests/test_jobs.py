@@ -99,3 +99,14 @@ def test_purge_keeps_every_other_row(spark, data_dir, out_dir):
     empty = s.orders.filter(F.col("completed_at").isNull()).join(lines, "order_id", "left_anti")
     assert kept.count() == s.orders.count() - empty.count()
     assert kept.join(empty, "order_id", "left_semi").count() == 0
+
+
+def test_tuning_sizes_partitions_and_files(spark, data_dir):
+    from tailorbook.sources import tuning
+
+    nbytes = tuning.input_bytes(spark, data_dir)
+    assert nbytes > 0
+    assert tuning.shuffle_partitions(0, 8) == 16
+    assert tuning.shuffle_partitions(100 * 2 ** 40, 8000) == 200_000
+    assert tuning.files_per_group(10 * 2 ** 30, 10) == 2
+    assert tuning.files_per_group(1, 36) == 1
