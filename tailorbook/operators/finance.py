@@ -366,3 +366,26 @@ def order_revenue_recognised(orders: DataFrame, shipments: DataFrame, payments:
         F.count(F.lit(1)).alias("orders"),
         F.sum(C.usd("total", "currency", rate)).alias("revenue_usd"),
         F.coalesce(F.sum(C.usd("received", "currency", rate)), F.lit(0.0)).alias("payments_usd"))
+
+
+# Label values the board statement shows under another name.
+MATRIX_RELABEL = {"Bridal": "Bridesmaid"}
+
+
+def kpi_matrix(ledger: DataFrame, months: list[str],
+               relabel: dict[str, str] | None = None) -> DataFrame:
+    """The ledger as a statement: one row per label (a, b, c, d) in statement order,
+    one column per listed month ('YYYY-MM', named m<YYYY>_<MM>), empty cells null.
+
+    The months are given, so the pivot needs no pass to find them. Label values
+    in ``relabel`` (by default Bridal shown as Bridesmaid) are renamed.
+    """
+    mapping = MATRIX_RELABEL if relabel is None else relabel
+    led = ledger.filter(F.col("month").isin(*months))
+    if mapping:
+        m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+        led = led.withColumns({c: F.coalesce(F.try_element_at(m, F.col(c)), F.col(c))
+                               for c in ("a", "b", "c", "d")})
+    wide = led.groupBy("line", "a", "b", "c", "d").pivot("month", months).agg(F.sum("value"))
+    return wide.select("line", "a", "b", "c", "d",
+                       *[F.col(f"`{mo}`").alias("m" + mo.replace("-", "_")) for mo in months])

@@ -513,3 +513,9 @@ def customization_margin_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def collection_share_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return MK.collection_share_by_cohort(s.orders, s.lines, s.products, s.touches)
+
+
+def kpi_matrix(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    """The board ledger for one calendar year, one column per month."""
+    months = [f"{year}-{m:02d}" for m in range(1, 13)]
+    return FI.kpi_matrix(kpi_ledger(spark, folder), months)

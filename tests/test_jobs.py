@@ -110,3 +110,31 @@ def test_tuning_sizes_partitions_and_files(spark, data_dir):
     assert tuning.shuffle_partitions(100 * 2 ** 40, 8000) == 200_000
     assert tuning.files_per_group(10 * 2 ** 30, 10) == 2
     assert tuning.files_per_group(1, 36) == 1
+
+
+def test_kpi_matrix_round_trips_to_the_ledger(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tailorbook.operators import finance as FI
+    from tailorbook.plans import reports
+
+    months = [f"2018-{m:02d}" for m in range(1, 13)]
+    ledger = reports.kpi_ledger(spark, data_dir).filter(F.col("month").isin(*months))
+    wide = FI.kpi_matrix(ledger, months, relabel={})
+    back = wide.unpivot(["line", "a", "b", "c", "d"], ["m" + m.replace("-", "_") for m in months],
+                        "month", "value").filter(F.col("value").isNotNull()) \
+        .withColumn("month", F.regexp_replace(F.substring("month", 2, 7), "_", "-"))
+    cols = ["line", "a", "b", "c", "d", "month", "value"]
+    assert back.select(cols).exceptAll(ledger.select(cols)).count() == 0
+    assert ledger.select(cols).exceptAll(back.select(cols)).count() == 0
+    assert wide.count() == ledger.select("line").distinct().count()
+
+
+def test_kpi_matrix_relabels(spark):
+    from tailorbook.operators import finance as FI
+
+    led = spark.createDataFrame([("Cohort", "Units", "Bridal", None, "2018-01", 3.0, 7),
+                                 ("Cohort", "Units", "Prom", None, "2018-02", 4.0, 8)],
+                                "a string, b string, c string, d string, month string, value double, line int")
+    got = {(r["c"], r["m2018_01"], r["m2018_02"]) for r in FI.kpi_matrix(led, ["2018-01", "2018-02"]).collect()}
+    assert got == {("Bridesmaid", 3.0, None), ("Prom", None, 4.0)}
