@@ -368,3 +368,13 @@ def customization_margin_yearly(orders: DataFrame, lines: DataFrame, products: D
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum("gross_usd").alias("gross_usd"), F.sum("cost").alias("cost_usd"))
     return g.withColumn("margin", C.ratio(F.col("gross_usd") - F.col("cost_usd"), "gross_usd"))
+
+
+def ship_time_histogram(orders: DataFrame, shipments: DataFrame, width: int = 7) -> DataFrame:
+    """Confirmed shipped orders per bin of days from order date to ship date (bins of
+    ``width`` days), with each bin's share and the cumulative share."""
+    o = (S.sold_orders(orders).filter("confirmed").select("order_id", "order_date")
+         .join(S.order_ship_dates(shipments), "order_id")
+         .withColumn("days", F.datediff("ship_date", "order_date")))
+    return R.histogram(o, "days", width, "orders").select(
+        F.col("bin").alias("days_from"), "orders", "share", "cumulative_share")

@@ -872,3 +872,30 @@ REFERENCE_SQL.update({
     "customization_margin_yearly": CUSTOMIZATION_MARGIN_YEARLY,
     "collection_share_by_cohort": COLLECTION_SHARE_BY_COHORT,
 })
+
+SHIP_TIME_HISTOGRAM = "WITH" + SOLD_ORDERS_CTE + """,
+sh AS (SELECT order_id, CAST(max(shipped_at) AS DATE) AS ship_date FROM shipments
+       WHERE state = 'shipped' AND shipped_at IS NOT NULL GROUP BY order_id),
+d AS (SELECT CAST(floor(date_diff('day', so.order_date, sh.ship_date) / 7) * 7 AS BIGINT) AS days_from
+      FROM so JOIN sh USING (order_id) WHERE so.confirmed),
+g AS (SELECT days_from, count(*) AS orders FROM d GROUP BY 1)
+SELECT days_from, orders, orders::DOUBLE / sum(orders) OVER () AS share,
+  sum(orders) OVER (ORDER BY days_from ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE
+    / sum(orders) OVER () AS cumulative_share
+FROM g"""
+
+RETURN_REQUEST_RATES_YEARLY = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,
+x AS (SELECT year(order_date) AS year, quantity, CAST(price * quantity * fx AS DOUBLE) AS v,
+        line_id IN (SELECT line_id FROM req) AS r FROM sl WHERE confirmed)
+SELECT year, count(*) AS lines, count(*) FILTER (WHERE r) AS requested_lines, sum(quantity) AS units,
+  sum(CASE WHEN r THEN quantity ELSE 0 END) AS requested_units, sum(v) AS value_usd,
+  coalesce(sum(v) FILTER (WHERE r), 0) AS requested_usd,
+  (count(*) FILTER (WHERE r))::DOUBLE / count(*) AS line_rate,
+  sum(CASE WHEN r THEN quantity ELSE 0 END)::DOUBLE / NULLIF(sum(quantity), 0) AS unit_rate,
+  coalesce(sum(v) FILTER (WHERE r), 0) / NULLIF(sum(v), 0) AS value_rate
+FROM x GROUP BY 1"""
+
+REFERENCE_SQL.update({
+    "ship_time_histogram": SHIP_TIME_HISTOGRAM,
+    "return_request_rates_yearly": RETURN_REQUEST_RATES_YEARLY,
+})

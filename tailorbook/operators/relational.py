@@ -117,6 +117,20 @@ def regex_join(left: DataFrame, right: DataFrame, keys: Sequence[str], text: str
     return out.drop(*[right[k] for k in keys])
 
 
+def histogram(df: DataFrame, value: str, width: float, count: str = "rows") -> DataFrame:
+    """Rows per fixed-width bin of ``value`` (bin = floor(value / width) * width; nulls
+    skipped), with each bin's share and the cumulative share up to it. The
+    aggregate is partial per task; the running share is over the bins only."""
+    b = (F.floor(F.col(value) / F.lit(width)) * F.lit(width)).alias("bin")
+    if float(width).is_integer():
+        b = b.cast("bigint").alias("bin")
+    g = df.filter(F.col(value).isNotNull()).groupBy(b).agg(F.count(F.lit(1)).alias(count))
+    upto = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(count).over(Window.partitionBy())
+    return g.withColumns({"share": F.col(count) / total,
+                          "cumulative_share": F.sum(count).over(upto) / total})
+
+
 def share_of_total(df: DataFrame, value: str, keys: Sequence[str] = (), name: str = "share"):
     w = Window.partitionBy(*keys)
     return df.withColumn(name, F.try_divide(F.col(value).cast("double"),

@@ -276,3 +276,22 @@ def reconciled_returns_monthly(reconciled: DataFrame) -> DataFrame:
     return reconciled.groupBy(C.year_month("ship_date").alias("ship_month"), "match_status").agg(
         F.count(F.lit(1)).alias("refunds"),
         F.sum("amount_usd").cast("decimal(38,6)").alias("amount_usd"))
+
+
+def return_request_rates_yearly(orders: DataFrame, lines: DataFrame, returns: DataFrame,
+                                rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per order year over confirmed lines: lines, units and USD value, the parts with a
+    return request, and the requested share of each."""
+    sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
+          .join(CU.requested_lines(returns).withColumn("req", F.lit(True)), "line_id", "left"))
+    req = F.coalesce(F.col("req"), F.lit(False))
+    g = sl.groupBy(F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(req).alias("requested_lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.when(req, F.col("quantity")).otherwise(0)).cast("bigint").alias("requested_units"),
+        F.sum("value_usd").alias("value_usd"),
+        F.coalesce(F.sum(F.when(req, F.col("value_usd"))), F.lit(0.0)).alias("requested_usd"))
+    return g.withColumns({
+        "line_rate": C.ratio("requested_lines", "lines"),
+        "unit_rate": C.ratio("requested_units", "units"),
+        "value_rate": C.ratio("requested_usd", "value_usd")})

@@ -519,3 +519,13 @@ def kpi_matrix(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """The board ledger for one calendar year, one column per month."""
     months = [f"{year}-{m:02d}" for m in range(1, 13)]
     return FI.kpi_matrix(kpi_ledger(spark, folder), months)
+
+
+def ship_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.ship_time_histogram(s.orders, s.shipments)
+
+
+def return_request_rates_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return RT.return_request_rates_yearly(s.orders, s.lines, s.returns)

@@ -99,3 +99,10 @@ def test_ranks_and_tiles_equal_dense_rank_and_ntile(spark):
     cols = ["k", "pid", "v", "rank", "decile"]
     assert got.count() == df.count()
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+
+
+def test_histogram_bins_shares_and_running_share(spark):
+    df = spark.createDataFrame([(v,) for v in [0, 1, 6, 7, 13, 14, -1, None]], "x int")
+    got = {r["bin"]: (r["rows"], r["share"], r["cumulative_share"])
+           for r in R.histogram(df, "x", 7).collect()}
+    assert got == {-7: (1, 1 / 7, 1 / 7), 0: (3, 3 / 7, 4 / 7), 7: (2, 2 / 7, 6 / 7), 14: (1, 1 / 7, 1.0)}
