@@ -352,3 +352,26 @@ def collection_share_by_cohort(orders: DataFrame, lines: DataFrame, products: Da
                    F.coalesce("collection", F.lit("No collection")).alias("collection")) \
         .agg(F.sum("quantity").cast("bigint").alias("units"))
     return R.share_of_total(g, "units", ["cohort"])
+
+
+def nps_by_cohort(surveys: DataFrame, orders: DataFrame, touches: DataFrame,
+                  min_respondents: int = 50) -> DataFrame:
+    """The board's NPS per year of first order and purchase-occasion cohort of that
+    order: each person counts once, with their latest scored answer, and the score
+    is given only where more than ``min_respondents`` people answered."""
+    from tailorbook.operators import customers as CU
+
+    fo = CU.first_orders(orders).select("customer", "first_order_date", "first_order_id")
+    coh = order_cohorts(orders, touches).withColumnRenamed("order_id", "first_order_id")
+    latest = (surveys.filter(F.col("score").isNotNull())
+              .withColumn("customer", C.customer_key("email")).filter(F.col("customer").isNotNull())
+              .groupBy("customer")
+              .agg(F.max_by("score", F.struct("answered_at", "response_id")).alias("score")))
+    people = latest.join(fo, "customer").join(coh, "first_order_id", "left")
+    g = people.groupBy(F.year("first_order_date").alias("year"),
+                       F.coalesce("cohort", F.lit("Not Assigned")).alias("cohort")).agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.count_if(F.col("score") >= 9).alias("promoters"),
+        F.count_if(F.col("score") <= 6).alias("detractors"))
+    nps = F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("respondents")
+    return g.withColumn("nps", F.when(F.col("respondents") > min_respondents, nps))

@@ -899,3 +899,16 @@ REFERENCE_SQL.update({
     "ship_time_histogram": SHIP_TIME_HISTOGRAM,
     "return_request_rates_yearly": RETURN_REQUEST_RATES_YEARLY,
 })
+
+NPS_BY_COHORT = "WITH" + SOLD_ORDERS_CTE + """,
+fo AS (SELECT customer, min(order_date) AS first_date, arg_min(order_id, (completed_at, order_id)) AS first_id
+       FROM so WHERE customer IS NOT NULL GROUP BY customer),
+coh AS (""" + COHORT_ASSIGNMENT + """),
+s AS (SELECT NULLIF(lower(trim(email)), '') AS customer, arg_max(score, (answered_at, response_id)) AS score
+      FROM survey_responses WHERE score IS NOT NULL AND NULLIF(lower(trim(email)), '') IS NOT NULL GROUP BY 1),
+g AS (SELECT year(fo.first_date) AS year, coalesce(coh.cohort, 'Not Assigned') AS cohort, count(*) AS respondents,
+        count(*) FILTER (WHERE score >= 9) AS promoters, count(*) FILTER (WHERE score <= 6) AS detractors
+      FROM s JOIN fo USING (customer) LEFT JOIN coh ON coh.order_id = fo.first_id GROUP BY 1, 2)
+SELECT *, CASE WHEN respondents > 50 THEN 100.0 * (promoters - detractors) / respondents END AS nps FROM g"""
+
+REFERENCE_SQL.update({"nps_by_cohort": NPS_BY_COHORT})

@@ -529,3 +529,8 @@ def ship_time_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def return_request_rates_yearly(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return RT.return_request_rates_yearly(s.orders, s.lines, s.returns)
+
+
+def nps_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MK.nps_by_cohort(s.surveys, s.orders, s.touches)
