@@ -378,3 +378,38 @@ def ship_time_histogram(orders: DataFrame, shipments: DataFrame, width: int = 7)
          .withColumn("days", F.datediff("ship_date", "order_date")))
     return R.histogram(o, "days", width, "orders").select(
         F.col("bin").alias("days_from"), "orders", "share", "cumulative_share")
+
+
+# Material roles of a product's bill of materials, in statement order.
+MATERIAL_ROLES = ("main", "lining", "contrast", "trim")
+
+
+def _has_role(role: str):
+    return lambda x: x["role"] == F.lit(role)
+
+
+def product_fabrics(products: DataFrame) -> DataFrame:
+    """Per product, each material role's fabrics (in list order, comma-joined, null
+    when none is named) and metres per unit (summed, missing usage as 0).
+
+    Worked out per row with array functions on the materials list, so it needs
+    no shuffle."""
+    out = [F.col("product_id")]
+    for role in MATERIAL_ROLES:
+        mats = F.filter("materials", _has_role(role))
+        fabrics = F.nullif(F.array_join(F.transform(mats, lambda x: x["fabric"]), ", "), F.lit(""))
+        metres = F.aggregate(mats, F.lit(0.0), lambda acc, x: acc + F.coalesce(x["usage_m"], F.lit(0.0)))
+        out += [fabrics.alias(f"{role}_fabric"), metres.alias(f"{role}_m")]
+    return products.select(*out)
+
+
+def catalog_launches(products: DataFrame, start: dt.date = dt.date(2018, 1, 1),
+                     end: dt.date = dt.date(2018, 6, 30)) -> DataFrame:
+    """Products first available between start and end (inclusive, by date): style,
+    name, collection, factory, cost, length tag and fabrics per material role."""
+    day = F.to_date("available_on")
+    launched = products.filter(day.between(F.lit(start), F.lit(end)))
+    tags = S.product_length_tags(launched).select("product_id", "length", "length_class")
+    return (launched.select("product_id", "style_number", "name", "collection", "factory_name",
+                            "unit_cost", day.alias("available_on"))
+            .join(tags, "product_id").join(product_fabrics(launched), "product_id"))

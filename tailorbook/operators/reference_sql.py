@@ -912,3 +912,20 @@ g AS (SELECT year(fo.first_date) AS year, coalesce(coh.cohort, 'Not Assigned') A
 SELECT *, CASE WHEN respondents > 50 THEN 100.0 * (promoters - detractors) / respondents END AS nps FROM g"""
 
 REFERENCE_SQL.update({"nps_by_cohort": NPS_BY_COHORT})
+
+
+def _role_sql(role: str) -> str:
+    mats = f"list_filter(materials, lambda x: x.role = '{role}')"
+    return (f"NULLIF(array_to_string(list_filter(list_transform({mats}, lambda x: x.fabric), lambda f: f IS NOT NULL), ', '), '') AS {role}_fabric, "
+            f"coalesce(list_sum(list_transform({mats}, lambda x: coalesce(x.usage_m, 0.0))), 0.0) AS {role}_m")
+
+
+CATALOG_LAUNCHES = """
+WITH l AS (SELECT * FROM products WHERE CAST(available_on AS DATE) BETWEEN DATE '2018-01-01' AND DATE '2018-06-30'),
+t AS (""" + PRODUCT_LENGTH_TAGS.replace("FROM products", "FROM l") + """)
+SELECT l.product_id, style_number, name, collection, factory_name, unit_cost,
+  CAST(available_on AS DATE) AS available_on, t.length, t.length_class,
+  """ + ", ".join(_role_sql(r) for r in ("main", "lining", "contrast", "trim")) + """
+FROM l JOIN t USING (product_id)"""
+
+REFERENCE_SQL.update({"catalog_launches": CATALOG_LAUNCHES})

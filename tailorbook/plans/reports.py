@@ -534,3 +534,7 @@ def return_request_rates_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def nps_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return MK.nps_by_cohort(s.surveys, s.orders, s.touches)
+
+
+def catalog_launches(spark: SparkSession, folder: str) -> DataFrame:
+    return MD.catalog_launches(Store(spark, folder).products)
