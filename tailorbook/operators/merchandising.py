@@ -413,3 +413,26 @@ def catalog_launches(products: DataFrame, start: dt.date = dt.date(2018, 1, 1),
     return (launched.select("product_id", "style_number", "name", "collection", "factory_name",
                             "unit_cost", day.alias("available_on"))
             .join(tags, "product_id").join(product_fabrics(launched), "product_id"))
+
+
+def units_by_size_height(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Confirmed lines and units per height and size (values outside the allowed
+    levels as 'Unknown'), with each cell's share of all units and the size's US
+    number for ordering."""
+    label, us = S.normalize_size()
+    sl = S.sold_lines(orders, lines).filter("confirmed")
+    g = sl.groupBy(F.coalesce(S.normalize_height(), F.lit("Unknown")).alias("height"),
+                   F.coalesce(label, F.lit("Unknown")).alias("size"), us.alias("us_size")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"))
+    return R.share_of_total(g, "units")
+
+
+def units_by_length_year(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Confirmed units per order year and product length tag ('Not Specified' when the
+    product has none), with the tag's share of the year's units."""
+    tags = S.product_length_tags(products).select("product_id", "length")
+    sl = S.sold_lines(orders, lines).filter("confirmed").join(tags, "product_id", "left")
+    g = sl.groupBy(F.year("order_date").alias("year"),
+                   F.coalesce("length", F.lit("Not Specified")).alias("length")).agg(
+        F.sum("quantity").cast("bigint").alias("units"))
+    return R.share_of_total(g, "units", ["year"])

@@ -929,3 +929,26 @@ SELECT l.product_id, style_number, name, collection, factory_name, unit_cost,
 FROM l JOIN t USING (product_id)"""
 
 REFERENCE_SQL.update({"catalog_launches": CATALOG_LAUNCHES})
+
+# The allowed size labels: US sizes 0 to 22 in steps of 2, each with its AU size (US + 4).
+SIZE_LABELS_SQL = ", ".join(f"'US{n}/AU{n + 4}'" for n in range(0, 23, 2))
+
+UNITS_BY_SIZE_HEIGHT = "WITH" + SOLD_LINES_CTE + """,
+x AS (SELECT CASE WHEN lower(trim(height)) IN ('petite', 'standard', 'tall') THEN lower(trim(height)) ELSE 'Unknown' END AS height,
+        CASE WHEN trim(size) IN (""" + SIZE_LABELS_SQL + """) THEN trim(size) ELSE 'Unknown' END AS size,
+        CASE WHEN trim(size) IN (""" + SIZE_LABELS_SQL + """) THEN CAST(regexp_extract(trim(size), '^US(\\d+)/', 1) AS INTEGER) END AS us_size,
+        quantity
+      FROM sl WHERE confirmed),
+g AS (SELECT height, size, us_size, count(*) AS lines, sum(quantity) AS units FROM x GROUP BY 1, 2, 3)
+SELECT *, units::DOUBLE / sum(units) OVER () AS share FROM g"""
+
+UNITS_BY_LENGTH_YEAR = "WITH" + SOLD_LINES_CTE + """,
+t AS (""" + PRODUCT_LENGTH_TAGS + """),
+g AS (SELECT year(order_date) AS year, coalesce(t.length, 'Not Specified') AS length, sum(quantity) AS units
+      FROM sl LEFT JOIN t USING (product_id) WHERE confirmed GROUP BY 1, 2)
+SELECT *, units::DOUBLE / sum(units) OVER (PARTITION BY year) AS share FROM g"""
+
+REFERENCE_SQL.update({
+    "units_by_size_height": UNITS_BY_SIZE_HEIGHT,
+    "units_by_length_year": UNITS_BY_LENGTH_YEAR,
+})

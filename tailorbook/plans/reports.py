@@ -538,3 +538,13 @@ def nps_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_launches(spark: SparkSession, folder: str) -> DataFrame:
     return MD.catalog_launches(Store(spark, folder).products)
+
+
+def units_by_size_height(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.units_by_size_height(s.orders, s.lines)
+
+
+def units_by_length_year(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.units_by_length_year(s.orders, s.lines, s.products)

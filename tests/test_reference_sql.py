@@ -16,7 +16,8 @@ KEY_COLUMNS = {
     "fit_return_rates": 2, "sales_concentration_quintiles": 2, "quarterly_style_ranks": 2,
     "ltv_by_city": 2, "ad_yoy_monthly": 2, "campaign_products": 2, "line_customization_ids": 2,
     "collection_sales_by_year": 3, "customization_trend_weekly": 2, "customization_margin_yearly": 2,
-    "collection_share_by_cohort": 2, "nps_by_cohort": 2,
+    "collection_share_by_cohort": 2, "nps_by_cohort": 2, "units_by_size_height": 2,
+    "units_by_length_year": 2,
 }
 
 # Reports that publish a table take the folder to write into.
