@@ -139,6 +139,8 @@ def scored_responses(surveys: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def nps_monthly(surveys: DataFrame, orders: DataFrame) -> DataFrame:
+    """Net promoter score per month of the respondent's first sold order: responses, promoters
+    (9-10) and detractors (0-6)."""
     s = scored_responses(surveys, orders).withColumn("month", C.year_month("first_order_date"))
     return nps_scores(s, "month")
 

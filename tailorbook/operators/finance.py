@@ -93,6 +93,8 @@ def shipped_lines(orders: DataFrame, lines: DataFrame, shipments: DataFrame,
 def shipped_actuals_monthly(orders: DataFrame, lines: DataFrame, products: DataFrame,
                             shipments: DataFrame, returns: DataFrame,
                             rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed shipped sales per ship month: gross, units, cost of goods, refunds, return
+    rate and margin."""
     sl = _costed(shipped_lines(orders, lines, shipments, rate), products, packaging=True)
     sl = sl.join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
     g = sl.groupBy("ship_month").agg(
@@ -107,6 +109,7 @@ def shipped_actuals_monthly(orders: DataFrame, lines: DataFrame, products: DataF
 
 def currency_summary(orders: DataFrame, lines: DataFrame, shipments: DataFrame,
                      rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed shipped gross in USD and in AUD, and units, per ship month and order currency."""
     sl = shipped_lines(orders, lines, shipments, rate)
     g = sl.groupBy("ship_month", F.col("order_currency").alias("currency")).agg(
         F.sum("gross_local").alias("gross_local"), F.sum("quantity").cast("bigint").alias("units"))
@@ -122,6 +125,8 @@ def currency_summary(orders: DataFrame, lines: DataFrame, shipments: DataFrame,
 def customer_contribution(orders: DataFrame, lines: DataFrame, products: DataFrame,
                           shipments: DataFrame, returns: DataFrame,
                           rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Shipped sales per order month, returns estimated as 0.9 of requested sales, and the
+    margin after returns and cost."""
     sl = _costed(shipped_lines(orders, lines, shipments, rate), products)
     sl = sl.join(CU.requested_lines(returns).withColumn("req", F.lit(True)), "line_id", "left")
     g = sl.groupBy("order_month").agg(
@@ -149,6 +154,8 @@ def order_revenue_cash_basis(orders: DataFrame, payments: DataFrame) -> DataFram
 
 
 def promotion_costs_yearly(orders: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Per year and promotion label over paid orders: promotion totals and orders given away at
+    zero total."""
     o = orders.filter(F.col("completed_at").isNotNull() & (F.col("payment_state") == "paid")) \
         .select("order_id", F.year("completed_at").alias("year"), "total")
     a = adjustments.filter((F.col("originator_type") == "Promotion") & F.col("eligible"))
@@ -167,6 +174,8 @@ def monthly_ad_spend(ads: DataFrame, rate: float = config.AUD_TO_USD) -> DataFra
 def contribution_margin_monthly(orders: DataFrame, lines: DataFrame, products: DataFrame,
                                 returns: DataFrame, ads: DataFrame,
                                 rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per order month: margin after refunds, cost of goods and ad spend, and ad spend per
+    order."""
     sl = _costed(S.sold_lines(orders, lines, rate=rate).filter("confirmed"), products)
     sl = sl.join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
     g = sl.groupBy(F.col("order_month").alias("month")).agg(

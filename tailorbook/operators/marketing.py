@@ -152,6 +152,8 @@ SALES_CYCLE_BUCKETS = (("<1", 1, False), ("1-7", 7, True), ("8-14", 14, True),
 
 
 def sales_cycle_buckets(orders: DataFrame, touches: DataFrame) -> DataFrame:
+    """Purchased orders bucketed by fractional days from the user's first touch to the
+    purchase."""
     o = _first_touch_times(orders, touches).withColumn(
         "days", C.days_between("completed_at", "first_touch"))
     b = None
@@ -232,6 +234,8 @@ def action_value(actions: str, action_type: str):
 
 
 def ad_kpis_by_attribute(ads: DataFrame, attribute: str = "theme") -> DataFrame:
+    """Spend, reach, clicks and purchases per value of one ad-name attribute, with click-
+    through rate and cost per click and per purchase."""
     idx = config.AD_NAME_PARTS.index(attribute)
     parts = F.split("ad_name", "_", len(config.AD_NAME_PARTS))
     a = ads.withColumns({"value": F.get(parts, idx), "purchases": action_value("actions", "purchase")})
@@ -244,6 +248,8 @@ def ad_kpis_by_attribute(ads: DataFrame, attribute: str = "theme") -> DataFrame:
 
 
 def ad_action_totals(ads: DataFrame) -> DataFrame:
+    """Per day and ad: purchases and cart adds read from the insight's JSON actions, beside
+    reach, impressions, spend and clicks."""
     a = ads.withColumns({
         "impr": F.regexp_replace("impressions", r'[",]', "").try_cast("bigint"),
         "purchases": action_value("actions", "purchase"),
@@ -257,6 +263,8 @@ def ad_action_totals(ads: DataFrame) -> DataFrame:
 
 
 def campaign_products(ads: DataFrame, max_products: int = 7) -> DataFrame:
+    """Distinct (ad, product id) pairs from the hyphen-joined product list that ends each ad
+    name."""
     parts = F.split("ad_name", "_", len(config.AD_NAME_PARTS))
     pieces = F.slice(F.split(F.get(parts, len(config.AD_NAME_PARTS) - 1), "-"), 1, max_products)
     e = ads.select("ad_id", F.explode(pieces).alias("p"))
@@ -265,6 +273,7 @@ def campaign_products(ads: DataFrame, max_products: int = 7) -> DataFrame:
 
 
 def referrer_domains(touches: DataFrame, source: str = "google") -> DataFrame:
+    """Visits per referrer origin (scheme and host) and day for one traffic source."""
     v = unique_touches(touches, (F.col("touch_type") == "visit")
                        & (C.source_label("utm_source", None) == F.lit(source)))
     ref = F.nullif(F.trim("referrer"), F.lit(""))
@@ -278,6 +287,8 @@ def referrer_domains(touches: DataFrame, source: str = "google") -> DataFrame:
 
 def ad_yoy_monthly(ads: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF,
                    ignore_days: int = 24) -> DataFrame:
+    """Per year and month: ad spend, clicks, purchases, cost per click and per purchase,
+    leaving out the last days before a cut-off."""
     a = ads.filter(F.col("date_start") < F.lit(as_of - dt.timedelta(days=ignore_days))) \
         .withColumn("purchases", action_value("actions", "purchase"))
     g = a.groupBy(F.year("date_start").alias("year"), F.month("date_start").alias("month")).agg(
@@ -288,6 +299,7 @@ def ad_yoy_monthly(ads: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF,
 
 
 def duplicate_touch_ids(touches: DataFrame) -> DataFrame:
+    """Touch ids logged more than once, with how many times."""
     return R.duplicate_keys(touches, ["touch_id"])
 
 

@@ -60,6 +60,8 @@ def headline_kpis(orders: DataFrame, lines: DataFrame,
 
 def sales_by_country(orders: DataFrame, lines: DataFrame, k: int = 5,
                      rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed USD sales per ship country (missing as 'Unknown'); the k largest keep their
+    name, the rest fold into 'Other'."""
     sl = S.sold_lines(orders, lines, rate=rate).filter("confirmed") \
         .withColumn("country", F.coalesce("ship_country", F.lit("Unknown")))
     by = sl.groupBy("country").agg(F.sum("value_usd").alias("sales_usd"))
@@ -69,6 +71,8 @@ def sales_by_country(orders: DataFrame, lines: DataFrame, k: int = 5,
 
 def weekly_sales_yoy(orders: DataFrame, lines: DataFrame,
                      rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Confirmed units and USD sales per year and 7-day week block, with the change against the
+    same block a year before."""
     sl = S.sold_lines(orders, lines, rate=rate).filter("confirmed")
     g = sl.groupBy(F.year("order_date").alias("year"), C.week_block("order_date").alias("week")) \
         .agg(F.sum("quantity").cast("bigint").alias("units"), F.sum("value_usd").alias("sales_usd"))
@@ -89,6 +93,7 @@ def top_customizations(orders: DataFrame, lines: DataFrame, k: int = 10) -> Data
 
 
 def monthly_customization_share(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order month: confirmed units, physically customized units and their share."""
     sl = S.sold_lines(orders, lines).filter("confirmed")
     g = sl.groupBy(F.col("order_month").alias("month")).agg(
         F.sum("quantity").cast("bigint").alias("units"),
@@ -160,6 +165,8 @@ def sales_concentration(orders: DataFrame, lines: DataFrame, products: DataFrame
 
 def quarterly_style_ranks(orders: DataFrame, lines: DataFrame, returns: DataFrame,
                           as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per quarter, each selling product's net units (lines with a return request count 0),
+    dense rank, decile and the previous quarter's net units."""
     cutoff = as_of - dt.timedelta(days=30)
     nl = _net_line_units(orders, lines, returns).filter(F.col("order_date") < F.lit(cutoff))
     q = nl.groupBy(F.to_date(F.date_trunc("quarter", "order_date")).alias("quarter"), "product_id") \
@@ -185,6 +192,8 @@ def product_page_traffic(touches: DataFrame, as_of: dt.date = config.DEFAULT_AS_
 
 
 def product_first_last_sale(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product: first and last sale date, lines sold, and days from creation to the first
+    sale."""
     sl = S.sold_lines(orders, lines).filter("confirmed")
     g = sl.groupBy("product_id").agg(F.min("order_date").alias("first_sale"),
                                      F.max("order_date").alias("last_sale"),
@@ -210,6 +219,8 @@ def is_live(products: DataFrame, on: dt.date):
 
 
 def catalog_live_on_date(products: DataFrame, on: dt.date = dt.date(2018, 6, 30)) -> DataFrame:
+    """Products live on a date (visible, available, not yet deleted) with style, collection,
+    factory and cost."""
     return products.filter(is_live(products, on)).select(
         "product_id", "style_number", "collection", "factory_name", "unit_cost")
 

@@ -28,6 +28,8 @@ CARRIER_PATTERNS = (r"^1Z[0-9A-Za-z]+$", r"^TRK[0-9]+$")
 
 
 def shipment_audit(shipments: DataFrame, patterns=CARRIER_PATTERNS) -> DataFrame:
+    """Shipped orders whose ship date is missing or whose tracking code is empty or fits no
+    carrier pattern."""
     s = shipments.filter(F.col("state") == "shipped")
     t = F.col("tracking")
     fits = None
@@ -66,6 +68,8 @@ def purge_empty_carts(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def order_status_counts(orders: DataFrame, returns: DataFrame) -> DataFrame:
+    """Paid orders per derived status: the shipment state unless canceled; canceled orders as
+    Returned or Canceled."""
     paid = orders.filter(F.col("payment_state") == "paid")
     has_ret = returns.select(F.col("order_number").alias("number")).distinct() \
         .withColumn("has_return", F.lit(True))

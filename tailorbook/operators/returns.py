@@ -20,6 +20,8 @@ PREFIX_LEN = 24
 def monthly_return_rates(orders: DataFrame, lines: DataFrame, shipments: DataFrame,
                          returns: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF,
                          recent_days: int = 90, rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per ship month: shipped, requested and refunded line values, their rates over gross, and
+    an estimate for months still settling."""
     sl = FI.shipped_lines(orders, lines, shipments, rate).join(
         S.line_returns(returns, rate).select("line_id", "requested", "refunds_usd"), "line_id", "left")
     req = F.coalesce("requested", F.lit(False))
@@ -38,6 +40,8 @@ def monthly_return_rates(orders: DataFrame, lines: DataFrame, shipments: DataFra
 
 def return_rate_by_product(orders: DataFrame, lines: DataFrame, returns: DataFrame,
                            min_lines: int = 20) -> DataFrame:
+    """Share of each product's sold lines with a return request, for products with enough
+    lines."""
     sl = S.sold_lines(orders, lines).filter("confirmed") \
         .join(CU.requested_lines(returns).withColumn("req", F.lit(1)), "line_id", "left")
     g = sl.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"),
@@ -61,6 +65,8 @@ def return_reason_mix(lines: DataFrame, returns: DataFrame, keep: int = 9,
 
 def fit_return_rates(orders: DataFrame, lines: DataFrame, products: DataFrame,
                      returns: DataFrame) -> DataFrame:
+    """Per height and product length: units sold, units returned as too long or too short, and
+    their shares."""
     fit = returns.groupBy("line_id").agg(
         F.bool_or(F.col("reason_category") == "too_long").alias("too_long"),
         F.bool_or(F.col("reason_category") == "too_short").alias("too_short"))
@@ -95,6 +101,8 @@ def unify_processor_refunds(feed: DataFrame) -> DataFrame:
 
 
 def refund_discrepancies(returns: DataFrame, feed: DataFrame) -> DataFrame:
+    """How often the store's recorded refund equals the processor's amount, twice it, or
+    neither, to the dollar."""
     store = (returns.filter(F.col("refund_ref").isNotNull())
              .groupBy(F.col("refund_ref").alias("code"))
              .agg(F.sum(F.col("refund_amount").cast("decimal(20,0)") / 100).alias("store")))
@@ -109,6 +117,7 @@ def refund_discrepancies(returns: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def return_timing_deciles(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Deciles of days from shipment to refund over refunded lines."""
     r = (returns.filter(F.col("refunded_at").isNotNull() & F.col("refund_amount").isNotNull())
          .join(lines.select("line_id", "order_id"), "line_id")
          .join(S.order_ship_dates(shipments), "order_id")
@@ -120,6 +129,8 @@ def return_timing_deciles(lines: DataFrame, shipments: DataFrame, returns: DataF
 
 
 def duplicate_charges(feed: DataFrame, payments: DataFrame) -> DataFrame:
+    """Processor charge codes charged more than once, the amount beyond one charge, and whether
+    the store knows the code."""
     c = feed.filter(F.lower("kind") == "charge").withColumn(
         "code_prefix", F.substring("response_code", 1, PREFIX_LEN))
     g = c.groupBy("code_prefix").agg(

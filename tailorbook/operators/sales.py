@@ -63,6 +63,8 @@ def sold_lines(orders: DataFrame, lines: DataFrame, *, rate: float = config.AUD_
 
 def line_revenue_allocation(orders: DataFrame, lines: DataFrame,
                             rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Each sold line's gross and net USD revenue, order-level extras spread evenly over the
+    order's lines, and its adjustments."""
     return sold_lines(orders, lines, rate=rate).select(
         "line_id", "order_id", "order_date", "gross_usd", "sales_usd", "adj_pct",
         "adjustments_usd")
@@ -138,6 +140,7 @@ def line_customization_ids(lines: DataFrame) -> DataFrame:
 
 
 def line_personalization_flags(lines: DataFrame) -> DataFrame:
+    """Per line: whether it is physically customized, its making option and its cleaned colour."""
     return lines.select(
         "line_id",
         C.has_customization("customization_value_ids").alias("customized"),
@@ -177,6 +180,7 @@ def return_reason(reason: str = "reason_category"):
 
 
 def return_reason_labels(returns: DataFrame) -> DataFrame:
+    """Each return row's reason cleaned into a readable label, placeholders as 'No reason'."""
     return returns.select("return_id", return_reason().alias("reason"))
 
 
@@ -197,6 +201,8 @@ def normalize_height(height: str = "height"):
 
 
 def line_size_normalization(lines: DataFrame) -> DataFrame:
+    """Each line's allowed size label, its US size number and its allowed height (null outside
+    the levels)."""
     label, us = normalize_size()
     return lines.select("line_id", label.alias("size_label"), us.alias("us_size"),
                         normalize_height().alias("height"))
@@ -209,6 +215,8 @@ def order_ship_dates(shipments: DataFrame) -> DataFrame:
 
 
 def line_ship_dates(orders: DataFrame, lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Each sold line's ship date from its order's shipments, and the estimate falling back to
+    the order date plus ten days."""
     o = sold_orders(orders).select("order_id", "order_date")
     j = (lines.select("line_id", "order_id").join(o, "order_id")
          .join(order_ship_dates(shipments), "order_id", "left"))
@@ -246,6 +254,8 @@ def line_returns(returns: DataFrame, rate: float = config.AUD_TO_USD) -> DataFra
 
 def line_status(orders: DataFrame, lines: DataFrame, returns: DataFrame,
                 shipments: DataFrame, rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Each sold line's status by precedence Canceled, Returned, Refund Requested, Shipped,
+    Paid, with its USD refund."""
     o = sold_orders(orders).select("order_id", "state")
     j = (lines.select("line_id", "order_id").join(o, "order_id")
          .join(order_ship_dates(shipments), "order_id", "left")

@@ -182,6 +182,8 @@ def dbscan(points: DataFrame, id_col: str, dims: list[str], eps: float, min_poin
 
 def style_cohort_clusters(orders: DataFrame, lines: DataFrame, touches: DataFrame,
                           eps: float = 0.14, min_points: int = 5) -> DataFrame:
+    """DBSCAN clusters (eps 0.14, 5 points; noise as 0) of products by their unit shares across
+    the Prom, Contemporary and Bridal cohorts."""
     shares = style_cohort_shares(orders, lines, touches)
     dims = ["prom_share", "contemporary_share", "bridal_share"]
     return dbscan(shares, "product_id", dims, eps, min_points).select("product_id", *dims, "cluster")
