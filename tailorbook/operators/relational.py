@@ -36,10 +36,19 @@ def facet_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None
     return df if cond is None else df.filter(cond)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by the given ordering (which should end in a unique key)."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+               latest: bool = False) -> DataFrame:
+    """One row per key: the first (or with ``latest`` the last) by the given
+    columns, which should end in a unique one.
+
+    An aggregate rather than a window: each task keeps its best row per key
+    before the shuffle, so a key holding many rows costs no big sort.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    pick = F.max_by if latest else F.min_by
+    row = pick(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_by]))
+    return df.groupBy(*keys).agg(row.alias("_r")).select(*keys, *[F.col(f"_r.{c}") for c in rest])
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:

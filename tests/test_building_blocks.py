@@ -77,3 +77,33 @@ def test_sample_n_is_exact_and_repeatable(spark):
     c = sorted(r["k"] for r in R.sample_n(df, 100, 7, "k").collect())
     assert len(a) == 100 and len(set(a)) == 100 and a == b and a != c
     assert R.sample_n(df.limit(10), 100, 42, "k").count() == 10
+
+
+def test_keep_first_and_latest(spark):
+    rows = [(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 5, None), (2, 4, "x")]
+    df = spark.createDataFrame(rows, "k int, t int, v string")
+    first = {r["k"]: (r["t"], r["v"]) for r in R.keep_first(df, ["k"], ["t"]).collect()}
+    last = {r["k"]: (r["t"], r["v"]) for r in R.keep_first(df, ["k"], ["t"], latest=True).collect()}
+    assert first == {1: (1, "a"), 2: (4, "x")} and last == {1: (3, "c"), 2: (5, None)}
+
+
+def test_average_rank_splits_ties(spark):
+    df = spark.createDataFrame([("g", v) for v in [10, 20, 20, 30, 30, 30]], "g string, v int")
+    got = sorted((r["v"], r["rank"]) for r in R.average_rank(df, ["g"], F.col("v")).collect())
+    assert got == [(10, 1.0), (20, 2.5), (20, 2.5), (30, 5.0), (30, 5.0), (30, 5.0)]
+
+
+def test_date_spine_is_inclusive(spark):
+    got = [r["day"] for r in R.date_spine(spark, dt.date(2018, 2, 27), dt.date(2018, 3, 2)).collect()]
+    assert got == [dt.date(2018, 2, 27), dt.date(2018, 2, 28), dt.date(2018, 3, 1), dt.date(2018, 3, 2)]
+
+
+def test_flatten_json_records_picks_nested_fields(spark):
+    # Made-up landed survey records.
+    docs = [(json.dumps({"answer": {"email": "A@x.test", "score": 9}, "id": 1}),), (None,)]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("answer", T.StructType([
+        T.StructField("email", T.StringType()), T.StructField("score", T.IntegerType())]))])
+    df = spark.createDataFrame(docs, "body string")
+    got = [tuple(r) for r in files.flatten_json_records(
+        df, "body", schema, {"email": "answer.email", "score": "answer.score"}).collect()]
+    assert got == [("A@x.test", 9), (None, None)]

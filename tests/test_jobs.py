@@ -138,3 +138,11 @@ def test_kpi_matrix_relabels(spark):
                                 "a string, b string, c string, d string, month string, value double, line int")
     got = {(r["c"], r["m2018_01"], r["m2018_02"]) for r in FI.kpi_matrix(led, ["2018-01", "2018-02"]).collect()}
     assert got == {("Bridesmaid", 3.0, None), ("Prom", None, 4.0)}
+
+
+def test_published_versions_read_newest(spark, out_dir):
+    from tailorbook.sources import publish
+
+    publish.publish_table(spark.range(3), out_dir, "t")
+    publish.publish_table(spark.range(5), out_dir, "t")
+    assert publish.read_published(spark, out_dir, "t").count() == 5
