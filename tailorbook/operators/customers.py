@@ -71,7 +71,9 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
 
     Ranks are taken over distinct orders (and distinct (product, order) pairs),
     which are far fewer rows than lines, with a skew-safe positioning that
-    spreads a hot customer over many tasks; results are joined back by key.
+    spreads a hot customer over many tasks. Customer totals are joined at order
+    grain; lines then join on order keys only, so no line-level join is keyed
+    on a customer and a hot customer's lines spread like any others.
     """
     sl = S.sold_lines(orders, lines, rate=rate).filter(F.col("customer").isNotNull())
     od = sl.select("customer", "order_id", "completed_at").distinct()
@@ -79,14 +81,15 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
                              position="purchase_no").drop("completed_at")
     po = sl.select("customer", "product_id", "order_id", "completed_at").distinct()
     po = R.ordered_positions(po, ["customer", "product_id"], ["completed_at", "order_id"],
-                             position="product_purchase_no").drop("completed_at")
+                             position="product_purchase_no")
     cust = sl.groupBy("customer").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.sum("value_usd").alias("lifetime_usd"))
+    od = od.join(cust, "customer").drop("customer")
     return (sl.select("line_id", "customer", "order_id", "product_id")
-            .join(od, ["customer", "order_id"]).join(po, ["customer", "product_id", "order_id"])
-            .join(cust, "customer")
+            .join(od, "order_id")
+            .join(po.select("order_id", "product_id", "product_purchase_no"), ["order_id", "product_id"])
             .select("line_id", "customer", "purchase_no", "product_purchase_no",
                     "first_order_date", "last_order_date", "lifetime_usd"))
 

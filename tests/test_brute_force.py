@@ -92,9 +92,17 @@ def test_purchase_history(spark, odd):
     life = ln.assign(v=ln.price.astype(float) * ln.quantity
                      * ln.currency_o.map(lambda c: 0.74 if str(c).upper() == "AUD" else 1.0)) \
         .groupby("customer").v.sum()
+    prod_rank = (ln[["customer", "product_id", "order_id", "completed_at"]].drop_duplicates()
+                 .sort_values(["customer", "product_id", "completed_at", "order_id"]))
+    prod_rank["product_purchase_no"] = prod_rank.groupby(["customer", "product_id"]).cumcount() + 1
+    ln = ln.merge(prod_rank[["order_id", "product_id", "product_purchase_no"]], on=["order_id", "product_id"])
+    first = ln.groupby("customer").order_date.min()
+    last = ln.groupby("customer").order_date.max()
     for r in ln.itertuples():
         g = got[r.line_id]
         assert g.purchase_no == r.purchase_no
+        assert g.product_purchase_no == r.product_purchase_no
+        assert (g.first_order_date, g.last_order_date) == (first[r.customer], last[r.customer])
         assert g.lifetime_usd == pytest.approx(life[r.customer])
 
 
