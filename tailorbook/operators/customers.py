@@ -49,13 +49,26 @@ def first_orders(orders: DataFrame) -> DataFrame:
         F.min_by("ship_city", F.struct("completed_at", "order_id")).alias("first_ship_city"))
 
 
+def to_orders(orders: DataFrame, per_customer: DataFrame, how: str = "left") -> DataFrame:
+    """Per-customer columns carried onto each of the customer's sold orders
+    (``order_id`` plus those columns).
+
+    Line-grain reports join these on ``order_id``, the key their lines are
+    already partitioned by for revenue allocation, rather than on the customer:
+    the customer-keyed join happens at order grain, and a customer holding a
+    large share of the lines never puts them all in one task.
+    """
+    o = S.sold_orders(orders).filter(F.col("customer").isNotNull()).select("order_id", "customer")
+    return o.join(per_customer, "customer", how).drop("customer")
+
+
 def new_vs_repeat(orders: DataFrame, lines: DataFrame, returns: DataFrame,
                   grain: str = "month") -> DataFrame:
     """Distinct new and repeat customers per period among confirmed, unrequested lines."""
     acq = first_orders(orders).select("customer", "first_order_date")
     sl = (S.sold_lines(orders, lines).filter("confirmed").filter(F.col("customer").isNotNull())
           .join(requested_lines(returns), "line_id", "left_anti")
-          .join(acq, "customer", "left"))
+          .join(to_orders(orders, acq), "order_id", "left"))
     period = C.year_month("order_date") if grain == "month" else F.col("order_date")
     is_new = F.col("first_order_date").isNull() | (F.col("order_date") <= F.col("first_order_date"))
     g = sl.groupBy(period.alias(grain)).agg(
@@ -163,7 +176,8 @@ def ltv_by_city(orders: DataFrame, lines: DataFrame, k: int = 5,
         .filter(F.col("city").isNotNull())
     sl = S.sold_lines(orders, lines, rate=rate).filter("confirmed") \
         .filter(F.col("customer").isNotNull())
-    per_cust = (sl.join(fo.select("customer", "first_order_id"), "customer")
+    per_cust = (sl.join(to_orders(orders, fo.select("customer", "first_order_id"), "inner"),
+                        "order_id")
                 .groupBy("customer").agg(
                     F.sum("value_usd").alias("ltv"),
                     F.sum(F.when(F.col("order_id") != F.col("first_order_id"), F.col("value_usd")))
@@ -188,7 +202,7 @@ def monthly_repeat_rate(orders: DataFrame, lines: DataFrame, shipments: DataFram
     sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed")
           .filter(F.col("customer").isNotNull())
           .join(S.order_ship_dates(shipments), "order_id")
-          .join(lv, "customer", "left").join(fo, "customer", "left")
+          .join(to_orders(orders, fo.join(lv, "customer", "left")), "order_id", "left")
           .withColumn("ship_month", C.year_month("ship_date")))
     later = F.col("order_id") != F.col("first_order_id")
     g = sl.groupBy("ship_month").agg(

@@ -309,7 +309,7 @@ def board_scorecard(orders: DataFrame, lines: DataFrame, products: DataFrame,
     sl = _costed(shipped_lines(orders, lines, shipments, rate), products)
     sl = sl.join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
     fo = CU.first_orders(orders).select("customer", "first_order_id")
-    sl = sl.join(fo, "customer", "left")
+    sl = sl.join(CU.to_orders(orders, fo), "order_id", "left")
 
     def period(c):
         d = F.to_date(F.concat(c, F.lit("-01")))
