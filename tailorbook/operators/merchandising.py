@@ -447,3 +447,14 @@ def units_by_length_year(orders: DataFrame, lines: DataFrame, products: DataFram
                    F.coalesce("length", F.lit("Not Specified")).alias("length")).agg(
         F.sum("quantity").cast("bigint").alias("units"))
     return R.share_of_total(g, "units", ["year"])
+
+
+def customization_option_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Confirmed lines carrying customization ids, per number of distinct ids on the
+    line: lines, share and cumulative share."""
+    conf = S.sold_orders(orders).filter("confirmed").select("order_id")
+    n = F.size(C.customization_ids("customization_value_ids"))
+    sl = (lines.join(conf, "order_id", "left_semi").select(n.alias("options"))
+          .filter(F.col("options") > 0))
+    return R.histogram(sl, "options", 1, "lines").select(
+        F.col("bin").alias("options"), "lines", "share", "cumulative_share")

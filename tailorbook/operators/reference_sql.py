@@ -952,3 +952,13 @@ REFERENCE_SQL.update({
     "units_by_size_height": UNITS_BY_SIZE_HEIGHT,
     "units_by_length_year": UNITS_BY_LENGTH_YEAR,
 })
+
+CUSTOMIZATION_OPTION_COUNTS = "WITH" + SOLD_ORDERS_CTE + """,
+x AS (SELECT len(list_distinct(regexp_extract_all(customization_value_ids, '(?m)^\\s*-\\s*(\\d+)\\s*$', 1)::BIGINT[])) AS options
+      FROM order_lines WHERE order_id IN (SELECT order_id FROM so WHERE confirmed) AND customization_value_ids IS NOT NULL),
+g AS (SELECT options, count(*) AS lines FROM x WHERE options > 0 GROUP BY 1)
+SELECT options, lines, lines::DOUBLE / sum(lines) OVER () AS share,
+  sum(lines) OVER (ORDER BY options ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE / sum(lines) OVER () AS cumulative_share
+FROM g"""
+
+REFERENCE_SQL.update({"customization_option_counts": CUSTOMIZATION_OPTION_COUNTS})

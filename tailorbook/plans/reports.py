@@ -548,3 +548,8 @@ def units_by_size_height(spark: SparkSession, folder: str) -> DataFrame:
 def units_by_length_year(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return MD.units_by_length_year(s.orders, s.lines, s.products)
+
+
+def customization_option_counts(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.customization_option_counts(s.orders, s.lines)
