@@ -146,3 +146,17 @@ def test_published_versions_read_newest(spark, out_dir):
     publish.publish_table(spark.range(3), out_dir, "t")
     publish.publish_table(spark.range(5), out_dir, "t")
     assert publish.read_published(spark, out_dir, "t").count() == 5
+
+
+def test_tuning_configure_sets_adaptive_execution(spark, data_dir):
+    from tailorbook.sources import tuning
+
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    applied = tuning.configure(spark, data_dir)
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(tuning.PARTITION_BYTES)
+    if before is None:
+        assert int(applied[key]) >= tuning.MIN_PARTITIONS
+    else:
+        assert key not in applied and spark.conf.get(key) == before
