@@ -18,12 +18,18 @@ from tailorbook.operators import sales as S
 def style_ranking(orders: DataFrame, lines: DataFrame, products: DataFrame, returns: DataFrame,
                   start: dt.date | None = None, end: dt.date | None = None,
                   ship_countries: Sequence[str] = (), collections: Sequence[str] = (),
-                  rate: float = config.AUD_TO_USD) -> DataFrame:
-    """The dashboard's style ranking on the lines its slicer keeps."""
+                  tags: Sequence[str] = (), search: str | None = None,
+                  styles: Sequence[str] = (), rate: float = config.AUD_TO_USD) -> DataFrame:
+    """The dashboard's style ranking on the lines its slicer keeps: order dates, ship
+    countries, collections, category tags (any of them), a search in the product
+    name, and picked style numbers narrowing further."""
     sl = (S.sold_lines(orders, lines, rate=rate).filter("confirmed").filter(F.col("price") > 0)
-          .join(products.select("product_id", "style_number", "collection"), "product_id", "left"))
-    sl = R.facet_filter(sl, selections={"ship_country": ship_countries, "collection": collections},
-                        ranges={"order_date": (start, end)})
+          .join(products.select("product_id", "style_number", "collection", "name", "taxons"),
+                "product_id", "left"))
+    sl = R.facet_filter(sl, selections={"ship_country": ship_countries, "collection": collections,
+                                        "style_number": styles},
+                        ranges={"order_date": (start, end)}, search={"name": search},
+                        tags={"taxons": tags})
     sl = sl.join(CU.requested_lines(returns).withColumn("req", F.lit(True)), "line_id", "left")
     value = C.usd_decimal(F.col("price") * F.col("quantity"), "order_currency", rate)
     g = sl.groupBy("product_id").agg(

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 def facet_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None,
                  ranges: Mapping[str, tuple] | None = None,
-                 flags: Sequence[str] = ()) -> DataFrame:
+                 flags: Sequence[str] = (), search: Mapping[str, str] | None = None,
+                 tags: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """The dashboard slicer: a conjunction of only the predicates actually supplied.
 
     An empty selection keeps every row, nulls included; a non-empty one keeps
     only listed values. A range bound that is None is open; a closed range
-    drops nulls. A ticked flag requires the column to be true.
+    drops nulls. A ticked flag requires the column to be true. A search text
+    keeps rows whose column contains it, ignoring case; tags keep rows whose
+    array column holds any of the picked tags, ignoring case. Every predicate
+    is a plain column expression, so it reaches the scan where it can.
     """
     cond: Column | None = None
 
@@ -33,6 +37,13 @@ def facet_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None
             add(F.col(name) <= F.lit(hi))
     for name in flags:
         add(F.col(name))
+    for name, text in (search or {}).items():
+        if text:
+            add(F.coalesce(F.contains(F.lower(F.col(name)), F.lit(text.strip().lower())), F.lit(False)))
+    for name, picked in (tags or {}).items():
+        if picked:
+            wanted = [t.strip().lower() for t in picked]
+            add(F.coalesce(F.exists(name, lambda t: F.lower(t).isin(*wanted)), F.lit(False)))
     return df if cond is None else df.filter(cond)
 
 

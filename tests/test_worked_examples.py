@@ -240,3 +240,37 @@ def test_top_countries_fold_other(spark):
     r = {x.country: x.sales_usd for x in MD.sales_by_country(
         spark.createDataFrame(o, ORDER_COLS), spark.createDataFrame(l, LINE_COLS)).collect()}
     assert r == {"US": 600, "AU": 500, "Unknown": 400, "GB": 300, "NZ": 200, "Other": 200}
+
+
+def test_slicer_search_and_tags(spark):
+    from tailorbook.operators.relational import facet_filter
+
+    df = spark.createDataFrame([(1, "Ava Maxi Gown", ["Maxi", "bridal"]), (2, "Bea mini", ["mini"]),
+                                (3, None, None), (4, "ava", [])], "id int, name string, taxons array<string>")
+
+    def ids(d):
+        return sorted(r.id for r in d.collect())
+
+    assert ids(facet_filter(df, search={"name": " AVA "})) == [1, 4]
+    assert ids(facet_filter(df, tags={"taxons": ["maxi", "MINI"]})) == [1, 2]
+    assert ids(facet_filter(df, search={"name": ""}, tags={"taxons": []})) == [1, 2, 3, 4]
+
+
+def test_style_ranking_slicer_matches_sql(spark, data_dir):
+    from helpers import assert_same_rows, duckdb_conn, rows_of_duckdb, rows_of_spark
+
+    from tailorbook.operators import merchandising as MD
+    from tailorbook.operators.reference_sql import STYLE_RANKING_DASHBOARD
+    from tailorbook.sources.tables import Store
+
+    s = Store(spark, data_dir)
+    df = MD.style_ranking(s.orders, s.lines, s.products, s.returns, tags=["maxi", "Midi"], search="e")
+    sql = STYLE_RANKING_DASHBOARD.replace(
+        "WHERE confirmed AND price > 0",
+        "WHERE confirmed AND price > 0 AND list_has_any(list_transform(p.taxons, lambda x: lower(x)), ['maxi', 'midi'])"
+        " AND contains(lower(p.name), 'e')")
+    assert sql != STYLE_RANKING_DASHBOARD
+    cols, got = rows_of_spark(df)
+    want = rows_of_duckdb(duckdb_conn(data_dir), sql, cols)
+    assert got and len(got) < len(rows_of_duckdb(duckdb_conn(data_dir), STYLE_RANKING_DASHBOARD, cols))
+    assert_same_rows(got, want, 1)
