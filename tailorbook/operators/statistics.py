@@ -39,6 +39,8 @@ def binomial_log_pmf(k: Column, n: Column, p: Column) -> Column:
 # Outcomes further than sqrt(_TAIL * n) from the mean have probability below
 # exp(-2 * _TAIL) = exp(-746) (Hoeffding), which is 0.0 in double precision.
 _TAIL = 373.0
+# Outcomes per generated chunk: the unit of work a large group is split into.
+_CHUNK = 1 << 16
 
 
 def binomial_test(groups: DataFrame, successes: str, trials: str, baseline: Column,
@@ -49,12 +51,12 @@ def binomial_test(groups: DataFrame, successes: str, trials: str, baseline: Colu
     than the observed one (times 1 + tolerance). Only outcomes within
     sqrt(373 n) of the mean n p are generated: every other one has a probability
     that rounds to 0.0 in double precision, so the sum is the same as over all
-    of 0..n while the work per group is O(sqrt n). Outcomes come from a range
-    join on the offset within each group's window, spread over all tasks; the
-    groups are the broadcast side, so callers pass a bounded set of groups (a
-    fixed list of sizes, for instance).
+    of 0..n while the work per group is O(sqrt n). Each group's window is cut
+    into chunks of _CHUNK outcomes; the chunk rows are shuffled by (group,
+    chunk) before they expand, so one very large group spreads over many tasks
+    and nothing is broadcast or read back to the driver, however many groups
+    there are.
     """
-    spark = groups.sparkSession
     g = groups.withColumn("p0", baseline)
     interior = (F.col("p0") > 0) & (F.col("p0") < 1)
     g = g.withColumn("obs", F.when(interior, binomial_log_pmf(F.col(successes), F.col(trials),
@@ -64,14 +66,14 @@ def binomial_test(groups: DataFrame, successes: str, trials: str, baseline: Colu
     spread = F.ceil(F.sqrt(n.cast("double") * F.lit(_TAIL))).cast("long") + 1
     lo = F.greatest(F.lit(0).cast("long"), F.floor(mean).cast("long") - spread)
     hi = F.least(n.cast("long"), F.ceil(mean).cast("long") + spread)
-    gi = (g.filter(interior)
-          .select(*keys, trials, "p0", "obs", lo.alias("lo"), (hi - lo).alias("width")))
-    max_width = gi.agg(F.max("width")).first()[0]
-    if max_width is None:
-        max_width = -1
-    offsets = spark.range(0, int(max_width) + 1).withColumnRenamed("id", "j")
-    pairs = offsets.join(F.broadcast(gi), F.col("j") <= F.col("width")) \
-        .withColumn("k", F.col("lo") + F.col("j"))
+    chunks = (g.filter(interior)
+              .select(*keys, trials, "p0", "obs", lo.alias("lo"), hi.alias("hi"))
+              .withColumn("chunk", F.explode(F.sequence(
+                  F.lit(0).cast("long"), F.floor((F.col("hi") - F.col("lo")) / _CHUNK).cast("long"))))
+              .repartition(*[F.col(c) for c in keys], F.col("chunk")))
+    first = F.col("lo") + F.col("chunk") * _CHUNK
+    pairs = chunks.withColumn("k", F.explode(F.sequence(
+        first, F.least(F.col("hi"), first + F.lit(_CHUNK - 1)))))
     lp = binomial_log_pmf(F.col("k"), F.col(trials), F.col("p0"))
     # Compare in log space: P(k) <= P(obs) * (1 + tol)  <=>  lp <= obs + log1p(tol).
     sums = (pairs.filter(lp <= F.col("obs") + F.lit(math.log1p(tolerance)))

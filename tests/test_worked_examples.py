@@ -173,6 +173,17 @@ def test_binomial_test_large_groups_match_full_enumeration(spark):
         assert got[name] == pytest.approx(_brute_binomial_log(k, n, p), rel=1e-9)
 
 
+def test_binomial_test_small_chunks_give_the_same_sums(spark, monkeypatch):
+    # Windows cut into many small chunks (as a very large group would be) sum to the same p-values.
+    monkeypatch.setattr(ST, "_CHUNK", 997)
+    cases = (("near", 78500, 200000), ("tail", 76000, 200000), ("b", 3, 10), ("c", 0, 7))
+    g = spark.createDataFrame(list(cases), "size string, successes long, trials long")
+    p = 11678 / 29789
+    got = {r["size"]: r.p_value for r in ST.binomial_test(g, "successes", "trials", F.lit(p), ["size"]).collect()}
+    for name, k, n in cases:
+        assert got[name] == pytest.approx(_brute_binomial_log(k, n, p), rel=1e-9)
+
+
 def _brute_dbscan(points, eps, min_pts):
     ids = list(points)
     nb = {i: [j for j in ids if math.dist(points[i], points[j]) <= eps] for i in ids}
