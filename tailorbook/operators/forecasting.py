@@ -117,14 +117,22 @@ def _month_index(d):
 
 def fabric_monthly_features(orders: DataFrame, lines: DataFrame, products: DataFrame,
                             as_of: dt.date, min_year_metres: float = 500.0) -> DataFrame:
-    """Monthly metres per fabric before as_of's month with last month, last year and the index."""
+    """Monthly metres per fabric before as_of's month with last month, last year and the index.
+
+    The monthly table (fabrics x months) and the seasonality index (12 rows) are
+    checkpointed once, so the fit and the forecast month read them instead of
+    scanning the sold lines again each.
+    """
+    from tailorbook.sources import publish
+
     u = fabric_use(orders, lines, products).withColumn("mi", _month_index(F.col("order_date")))
     cut = as_of.year * 12 + as_of.month - 1
     m = u.filter(F.col("mi") < cut).groupBy("fabric", "mi").agg(F.sum("metres").alias("metres"))
     big = (m.groupBy("fabric", F.floor(F.col("mi") / 12).alias("y")).agg(F.sum("metres").alias("ym"))
            .filter(F.col("ym") > min_year_metres).select("fabric").distinct())
-    m = m.join(big, "fabric", "left_semi")
-    season = seasonality_index(orders, lines).select(F.col("month").alias("cal"), F.col("index").alias("d"))
+    m = publish.cut_lineage(m.join(big, "fabric", "left_semi"))
+    season = publish.cut_lineage(seasonality_index(orders, lines).select(
+        F.col("month").alias("cal"), F.col("index").alias("d")))
     p = m.select("fabric", (F.col("mi") + 1).alias("mi"), F.col("metres").alias("p"))
     y = m.select("fabric", (F.col("mi") + 12).alias("mi"), F.col("metres").alias("y"))
     return m, p, y, season, cut
