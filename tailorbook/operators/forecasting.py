@@ -168,10 +168,19 @@ def fabric_demand_forecast(orders: DataFrame, lines: DataFrame, products: DataFr
                          (fit + half).alias("upper"))
 
 
-def weekly_fabric_series(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def weekly_demand(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly metres per fabric with a running week index ``wi``, checkpointed once:
+    the weekly models read it for the fit, the lagged series and the forecast."""
+    from tailorbook.sources import publish
+
+    return publish.cut_lineage(material_demand(orders, lines, products, "week").withColumn(
+        "wi", F.col("year") * 53 + F.col("week") - 1))
+
+
+def weekly_fabric_series(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                         weekly: DataFrame | None = None) -> DataFrame:
     """Weekly metres per fabric with the previous week's metres (consecutive weeks of a year)."""
-    w = material_demand(orders, lines, products, "week").withColumn(
-        "wi", F.col("year") * 53 + F.col("week") - 1)
+    w = weekly if weekly is not None else weekly_demand(orders, lines, products)
     prev = w.select("fabric", (F.col("wi") + 1).alias("wi"), F.col("metres").alias("prev_metres"))
     return w.join(prev, ["fabric", "wi"])
 
@@ -204,11 +213,10 @@ def recursive_weekly_forecast(orders: DataFrame, lines: DataFrame, products: Dat
     f2 = a + b * f1, f3 = a + b * f2; ``forecast`` is their sum, set beside the
     actual metres of the following three weeks.
     """
-    s = weekly_fabric_series(orders, lines, products).withColumn("one", F.lit(1.0))
+    w = weekly_demand(orders, lines, products)
+    s = weekly_fabric_series(orders, lines, products, w).withColumn("one", F.lit(1.0))
     fitted = ols(s, "metres", ["one", "prev_metres"])
     (a, b) = fitted[0] if fitted is not None else (0.0, 0.0)
-    w = material_demand(orders, lines, products, "week").withColumn(
-        "wi", F.col("year") * 53 + F.col("week") - 1)
     firsts = w.withColumn("start", F.make_date("year", F.lit(1), F.lit(1))) \
         .withColumn("first_day", F.date_add("start", (F.col("week") - 1) * 7)) \
         .filter((F.dayofmonth("first_day") <= 7) | (F.col("week") == 1))
