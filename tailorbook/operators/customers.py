@@ -16,6 +16,7 @@ from tailorbook import config
 from tailorbook.functions import columns as C
 from tailorbook.operators import relational as R
 from tailorbook.operators import sales as S
+from tailorbook.sources import publish
 
 
 def requested_lines(returns: DataFrame) -> DataFrame:
@@ -88,7 +89,10 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
     grain; lines then join on order keys only, so no line-level join is keyed
     on a customer and a hot customer's lines spread like any others.
     """
-    sl = S.sold_lines(orders, lines, rate=rate).filter(F.col("customer").isNotNull())
+    # The order-line join feeds four branches; it runs once into a narrow staged table.
+    sl = publish.stage(S.sold_lines(orders, lines, rate=rate).filter(F.col("customer").isNotNull())
+                       .select("line_id", "customer", "order_id", "product_id", "completed_at",
+                               "order_date", "value_usd"))
     od = sl.select("customer", "order_id", "completed_at").distinct()
     od = R.ordered_positions(od, ["customer"], ["completed_at", "order_id"],
                              position="purchase_no").drop("completed_at")

@@ -38,6 +38,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared working folder and read it back.
+
+    For a large intermediate that several branches of one plan read: it is
+    computed in a single pass (a checkpoint of an unpersisted plan computes it
+    again to write it), columnar and compressed, and the read-back plan starts
+    at the files, so a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
