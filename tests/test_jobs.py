@@ -160,3 +160,16 @@ def test_tuning_configure_sets_adaptive_execution(spark, data_dir):
         assert int(applied[key]) >= tuning.MIN_PARTITIONS
     else:
         assert key not in applied and spark.conf.get(key) == before
+
+
+def test_stage_round_trips_exactly_under_the_working_folder(spark):
+    from tailorbook.sources import publish
+
+    df = spark.createDataFrame(
+        [(1, "a", 1.5), (1, "a", 1.5), (2, None, None), (None, "c", -0.0)],
+        "id int, name string, value double")
+    staged = publish.stage(df)
+    assert staged.schema == df.schema
+    assert sorted(map(tuple, staged.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    files = staged.inputFiles()
+    assert files and all(publish.work_dir(spark) in f for f in files)
