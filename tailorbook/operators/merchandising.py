@@ -13,6 +13,7 @@ from tailorbook.functions import columns as C
 from tailorbook.operators import customers as CU
 from tailorbook.operators import relational as R
 from tailorbook.operators import sales as S
+from tailorbook.sources import publish
 
 
 def style_ranking(orders: DataFrame, lines: DataFrame, products: DataFrame, returns: DataFrame,
@@ -151,7 +152,9 @@ def sales_concentration(orders: DataFrame, lines: DataFrame, products: DataFrame
     zero run grows by the live total less the live products that sold.
     """
     nl = _net_line_units(orders, lines, returns).withColumn("year", F.year("order_date"))
-    sold = nl.groupBy("year", "product_id").agg(F.sum("net").cast("bigint").alias("net_units"))
+    # One row per (year, product), read by two branches: built once.
+    sold = publish.cut_lineage(
+        nl.groupBy("year", "product_id").agg(F.sum("net").cast("bigint").alias("net_units")))
     live = products.filter(F.col("deleted_at").isNull() & ~F.col("hidden")).select("product_id")
     live_total = live.agg(F.count(F.lit(1))).scalar()
     live_sold = sold.join(live, "product_id", "left_semi").groupBy("year") \
