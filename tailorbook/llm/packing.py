@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tailorbook.llm.tokens import Encoder
+from tailorbook.llm.tokens import encoder
 from tailorbook.sources.publish import stage
 
 # A source gets a queue of its own from this share of all text; smaller ones share queue 0. So there are
@@ -31,7 +31,7 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: dict[str, int], end_id: i
     """(doc_id, queue, task, before, ids) for each document: its ids with ``end_id``, and how many tokens of
     its queue the same task has made before it."""
     def run(batches):
-        encode, made, task = Encoder(tokenizer), {}, TaskContext.get().partitionId()
+        encode, made, task = encoder(tokenizer), {}, TaskContext.get().partitionId()
         end = np.array([end_id], encode.code).tobytes()
         for whole in batches:
             for i in range(0, len(whole), 1024):

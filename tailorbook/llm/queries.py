@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailorbook.llm import decontaminate, line_dedup, packing, quality_rules, simhash
+from tailorbook.llm import (
+    decontaminate, language, licenses, line_dedup, packing, quality_rules, simhash, substring_dedup, toxicity,
+    training_order)
 from tailorbook.sources.tables import read_table
 
 
@@ -44,3 +46,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = packing.pack(read_table(spark, folder, "documents"), word_tokenizer(), length=4096, end_id=2)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that repeat, and a hash of the rest."""
+    return substring_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
+
+
+def held_out() -> Column:
+    """One document in five, by a checksum of its id, is held out from all training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labelled documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "passages")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license statements in every document."""
+    return licenses.license_scan(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learnt from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, docs.where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as sequences of 2048 token ids in training order, one partition per shard."""
+    return training_order.training_order(read_table(spark, folder, "documents"), word_tokenizer(), length=2048)

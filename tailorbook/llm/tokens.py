@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
+from functools import cache
 
-# Distinct words whose ids a task remembers; beyond that it starts afresh.
-KNOWN_WORDS = 400_000
+import numpy as np
+
+# Distinct words whose ids a worker remembers; beyond that it starts afresh.
+KNOWN_WORDS = 700_000
 # Texts that are split into words at a time.
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 256
 
 
 class Encoder:
     """Encodes texts with a ``tokenizers`` file, without special tokens, as packed unsigned integers.
 
-    If the tokenizer drops white space, no token spans words, so each distinct word is encoded once and
-    its ids are remembered. Other tokenizers get whole texts. Results are the same either way.
+    Some tokenizers drop white space and mark the last token of a word. With those, no token spans words, so
+    each distinct word is encoded once and its ids are remembered, and new words are encoded many at a time.
+    Other tokenizers get whole texts. Results are the same either way.
     """
 
     def __init__(self, path: str):
@@ -24,12 +29,51 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.by_word = self._encode([" a  b\nc "])[0] == b"".join(self._encode(["a", "b", "c"]))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        mark = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        a, b, c, comma = self._encode(["a", "b", "c", ","])
+        self.by_word = bool(mark) and self._encode([" A  b\nc, "])[0] == a + b + c + comma
+        if self.by_word:
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _learn_letters(self, words: list[str]) -> None:
+        """Remember the ids of new words that hold letters only: they are encoded as one text and cut at word ends."""
+        for i in range(0, len(words), 2048):
+            part = words[i: i + 2048]
+            ids = np.frombuffer(self._encode([" ".join(part)])[0], self.code)
+            ends = (np.flatnonzero(self.last[ids]) + 1) * ids.itemsize
+            if len(ends) != len(part):
+                self.known.update(zip(part, self._encode(part)))
+                continue
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist()):
+                self.known[word] = packed[start:end]
+                start = end
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words. Case doesn't count, and a comma or full stop after letters stands alone."""
+        known, letters, ended, others = self.known, set(), [], []
+        for word in words:
+            stem = word[:-1] if word[-1] in ",." else word
+            if stem.isalpha():
+                stem = stem.lower() if stem.isascii() else stem
+                if stem not in known:
+                    letters.add(stem)
+                if stem != word:
+                    ended.append((word, stem))
+            else:
+                others.append(word)
+        self._learn_letters(list(letters))
+        known.update(zip(others, self._encode(others)))
+        marks = {"," : self._encode([","])[0], ".": self._encode(["."])[0]}
+        for word, stem in ended:
+            known[word] = known[stem] + marks.get(word[-1], b"")
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, 2 bytes each for vocabularies of up to 65,536 ids, else 4; null: none."""
         out = []
@@ -38,10 +82,20 @@ class Encoder:
             if not self.by_word:
                 out += self._encode(part)
                 continue
-            split = [text.replace("\n", " ").split(" ") for text in part]
             if len(self.known) > KNOWN_WORDS:
-                self.known = {}
-            new = list(set().union(*split) - self.known.keys())
-            self.known.update(zip(new, self._encode(new)))
-            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
+                self.known = {"": b""}
+            split = [text.replace("\n", " ").split(" ") for text in part]
+            found = [list(map(self.known.get, words)) for words in split]
+            gaps = [[k for k, ids in enumerate(ids_of) if ids is None] for ids_of in found]
+            self._learn({words[k] for words, at in zip(split, gaps) for k in at})
+            for words, ids_of, at in zip(split, found, gaps):
+                for k in at:
+                    ids_of[k] = self.known[words[k]]
+                out.append(b"".join(ids_of))
         return out
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """The worker's encoder for a tokenizer file; it keeps what it knows from task to task."""
+    return Encoder(path)
