@@ -118,12 +118,23 @@ def learn(labelled: DataFrame) -> Model:
     return Model(scores.astype(np.float32), tail_rate(scores, frequency))
 
 
+def joint_evidence(single: np.ndarray) -> float:
+    """-log of the chance that a clean text has segments like these, from the normalised scores of each.
+
+    The r best together have a tail of exp(-sum) * sum^(r-1) / (r! (r-1)!); the most telling r counts.
+    """
+    total = np.cumsum(np.sort(single)[::-1])
+    r = np.arange(1, len(total) + 1)
+    log_factorial = np.cumsum(np.log(r))
+    joint = total - (r - 1) * np.log(np.maximum(total, 1)) + 2 * log_factorial - np.log(r)
+    return float(np.max(joint, initial=total[0], where=total > r))  # the tail only holds for large sums
+
+
 def passages(docs: DataFrame, model: Model, *, most_by_chance: float = 0.01) -> DataFrame:
     """(doc_id, n_words, evidence, passages) for each row of ``docs`` (doc_id, text).
 
     ``passages`` lists the significant segments (first_word, n_words, evidence): those that a clean text of this
-    length holds fewer than ``most_by_chance`` times. ``evidence`` is the log of the summed likelihoods of all
-    segments, less that of the text's length, as in the distribution of the largest of many scores.
+    length holds fewer than ``most_by_chance`` times. ``evidence`` joins that of all segments.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
@@ -137,9 +148,9 @@ def passages(docs: DataFrame, model: Model, *, most_by_chance: float = 0.01) ->
             for text in batch.column("text"):
                 own = buckets(text.as_py())
                 length = np.log(own.shape[1] + 1)
-                marks = [(rate * gain - length, a, b) for gain, a, b in segments(scores[own].mean(axis=0, dtype=float))]
+                marks = [(rate * gain - length, a, b) for gain, a, b in segments(scores[own].max(axis=0).astype(float))]
                 sizes.append(own.shape[1])
-                evidence.append(float(np.logaddexp.reduce([m[0] for m in marks])) if marks else -length)
+                evidence.append(joint_evidence(np.array([m[0] for m in marks])) if marks else -length)
                 found.append([{"first_word": a, "n_words": b - a, "evidence": e} for e, a, b in marks
                               if e > -np.log(most_by_chance)])
             yield pa.RecordBatch.from_arrays(
