@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailorbook.llm.hashing import mix, word_hashes
+from tailorbook.llm.text import small_batches
 from tailorbook.sources.publish import stage
 
 # The shortest length to compare, in words; shorter parts repeat by chance.
@@ -58,8 +59,8 @@ def _candidates(state: DataFrame, size: int, window: int) -> DataFrame:
     """(hash, key, pos): the part of each open window, once."""
     def run(batches):
         for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch, found = whole.slice(i, 512), []
+            for i in range(0, len(whole), 256):
+                batch, found = whole.slice(i, 256), []
                 for key, text, open_ in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "open"))):
                     runs, at = parts(word_hashes(text.encode()), size, window)
                     at = np.unique(at[_windows(open_, len(at))])
@@ -93,8 +94,8 @@ def _narrow(state: DataFrame, size: int, window: int) -> DataFrame:
 
     def run(batches):
         for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch = whole.slice(i, 512)
+            for i in range(0, len(whole), 256):
+                batch = whole.slice(i, 256)
                 out = {c: batch.column(c).to_pylist() for c in ("text", "open", "n_words", "n_removed", "kept_sha256")}
                 for row, (text, open_, unique) in enumerate(zip(out["text"], out["open"], batch.column("unique"))):
                     if text is None:
@@ -135,6 +136,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast("binary").alias("open"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in (
             ("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"))))
-    for size in lengths(window):
-        state = stage(_narrow(state, size, window))
+    with small_batches(docs.sparkSession):
+        for size in lengths(window):
+            state = stage(_narrow(state, size, window))
     return state.select("doc_id", "n_words", "n_removed", "kept_sha256")

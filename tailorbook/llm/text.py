@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ASCII white space, the separators between words.
@@ -37,3 +39,15 @@ def flagged(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     key = fresh(docs, "flagged_id")
     ids = ids.toDF(key)
     return docs.join(ids, docs["doc_id"] == ids[key], how)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Jobs started inside send texts to Python in batches of ``rows``, which bounds the memory of long texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
