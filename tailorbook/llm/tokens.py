@@ -37,15 +37,20 @@ class Encoder:
             vocabulary = self.tokenizer.get_vocab()
             self.last = np.zeros(max(vocabulary.values()) + 1, bool)
             self.last[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+            # Words of a to z alone need no normalising, so a copy of the tokenizer only splits them at blanks.
+            plain = json.loads(self.tokenizer.to_str()) | {
+                "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+            self.plain = Tokenizer.from_str(json.dumps(plain))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, x.ids).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], plain: bool = False) -> list[bytes]:
+        tokenizer = self.plain if plain else self.tokenizer
+        return [array(self.code, x.ids).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn_letters(self, words: list[str]) -> None:
         """Remember the ids of new words that hold letters only: they are encoded as one text and cut at word ends."""
         for i in range(0, len(words), 2048):
             part = words[i: i + 2048]
-            ids = np.frombuffer(self._encode([" ".join(part)])[0], self.code)
+            ids = np.frombuffer(self._encode([" ".join(part)], plain=part[0].isascii())[0], self.code)
             ends = (np.flatnonzero(self.last[ids]) + 1) * ids.itemsize
             if len(ends) != len(part):
                 self.known.update(zip(part, self._encode(part)))
@@ -68,7 +73,8 @@ class Encoder:
                     ended.append((word, stem))
             else:
                 others.append(word)
-        self._learn_letters(list(letters))
+        self._learn_letters([x for x in letters if x.isascii()])
+        self._learn_letters([x for x in letters if not x.isascii()])
         known.update(zip(others, self._encode(others)))
         marks = {"," : self._encode([","])[0], ".": self._encode(["."])[0]}
         for word, stem in ended:
