@@ -42,7 +42,7 @@ def word_scores(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """
     both = toxic + clean
     prior = (both + 0.01) * toxic.sum() / max(1, both.sum())
-    odds = lambda n: np.log(n + prior) - np.log(np.maximum(n.sum() + prior.sum() - n - prior, 1e-9))
+    odds = lambda n: np.log(n + prior + 1e-9) - np.log(np.maximum(n.sum() + prior.sum() - n - prior, 1e-9))
     change = odds(toxic) - odds(clean)
     error = np.sqrt(1 / (toxic + prior + 1e-9) + 1 / (clean + prior + 1e-9))
     return np.sign(change) * np.maximum(np.abs(change) - DOUBT * error, 0)
@@ -190,6 +190,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, *, train_rows: int = 50_000) ->
     Null and empty texts have no words and get a low score. Labels without an id or a value are left out. Without
     both toxic and clean labels, all scores are 0.5. Repeated rows are scored each.
     """
+    docs = docs.select("doc_id", "text")
     labels = (labels.select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int"))
               .where("label_id is not null and toxic in (0, 1)").dropDuplicates(["label_id"]))
     sample = labels.orderBy(F.xxhash64("label_id"), "label_id").limit(train_rows)
