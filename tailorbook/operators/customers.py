@@ -83,7 +83,8 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
                      rate: float = config.AUD_TO_USD) -> DataFrame:
     """Per sold line: purchase number overall and for the product, first/last dates, lifetime value.
 
-    Ranks are taken over distinct orders (and distinct (product, order) pairs),
+    Ranks and dates are taken over all sold orders, those without lines included (products: over
+    distinct (product, order) pairs),
     which are far fewer rows than lines, with a skew-safe positioning that
     spreads a hot customer over many tasks. Customer totals are joined at order
     grain; lines then join on order keys only, so no line-level join is keyed
@@ -93,16 +94,16 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
     sl = publish.stage(S.sold_lines(orders, lines, rate=rate).filter(F.col("customer").isNotNull())
                        .select("line_id", "customer", "order_id", "product_id", "completed_at",
                                "order_date", "value_usd"))
-    od = sl.select("customer", "order_id", "completed_at").distinct()
+    sold = S.sold_orders(orders).filter(F.col("customer").isNotNull())
+    od = sold.select("customer", "order_id", "completed_at")
     od = R.ordered_positions(od, ["customer"], ["completed_at", "order_id"],
                              position="purchase_no").drop("completed_at")
     po = sl.select("customer", "product_id", "order_id", "completed_at").distinct()
     po = R.ordered_positions(po, ["customer", "product_id"], ["completed_at", "order_id"],
                              position="product_purchase_no")
-    cust = sl.groupBy("customer").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.sum("value_usd").alias("lifetime_usd"))
+    dates = sold.groupBy("customer").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
+    cust = dates.join(sl.groupBy("customer").agg(F.sum("value_usd").alias("lifetime_usd")), "customer")
     od = od.join(cust, "customer").drop("customer")
     return (sl.select("line_id", "customer", "order_id", "product_id")
             .join(od, "order_id")

@@ -81,7 +81,10 @@ def ols(df: DataFrame, target: str, terms: list[str]):
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = r[f"xx{i}_{j}"]
     xty = np.array([r[f"xy{i}"] for i in range(k)])
-    inv = np.linalg.pinv(xtx)
+    # Terms are brought to one scale first, so that small ones don't vanish beside large ones.
+    scale = np.sqrt(np.diag(xtx))
+    scale[scale == 0] = 1.0
+    inv = np.linalg.pinv(xtx / np.outer(scale, scale)) / np.outer(scale, scale)
     beta = inv @ xty
     sse = float(r["yy"] - 2 * beta @ xty + beta @ xtx @ beta)
     dof = max(n - k, 1)

@@ -122,8 +122,8 @@ def style_cohort_shares(orders: DataFrame, lines: DataFrame, touches: DataFrame)
                                     for n in names])
 
 
-def dbscan(points: DataFrame, id_col: str, dims: list[str], eps: float, min_points: int,
-           max_rounds: int = 100) -> DataFrame:
+def dbscan(points: DataFrame, id_col: str, dims: list[str], eps: float,
+           min_points: int) -> DataFrame:
     """DBSCAN clusters of points in Euclidean space (cluster 0 is noise).
 
     Identical points are merged into weighted points first. Neighbours are found
@@ -159,7 +159,7 @@ def dbscan(points: DataFrame, id_col: str, dims: list[str], eps: float, min_poin
              .join(core.withColumnRenamed("pid", "dst"), "dst", "left_semi").select("src", "dst"))
     edges = publish.cut_lineage(edges)
     labels = core.withColumn("label", F.col("pid"))
-    for _ in range(max_rounds):
+    while True:
         cand = (edges.join(labels.withColumnRenamed("pid", "src"), "src")
                 .groupBy(F.col("dst").alias("pid")).agg(F.min("label").alias("cand")))
         new = (labels.join(cand, "pid", "left")

@@ -3,8 +3,9 @@
 The merge is associative, commutative and idempotent (flags are OR-ed, the
 latest refund is a maximum, the last event a greatest), so batches may arrive
 in any order and a batch applied twice changes nothing. Each applied batch is
-committed with a marker after its state version is published; a restarted job
-skips committed batches and continues from the newest state.
+committed with a marker after its state version is published. The marker names
+the batch's contents, so a restarted job skips what it has merged, while a batch
+that new or changed rows have reached since is merged again.
 """
 
 from __future__ import annotations
@@ -55,14 +56,17 @@ def line_refund_upsert(spark: SparkSession, folder: str, out: str | None = None,
     root = output_root(spark, folder, out)
     commits = f"{root}/{STATE}/_commits"
     returns = Store(spark, folder).returns
+    number = F.pmod(F.xxhash64("return_id"), F.lit(batches))
+    contents = {r.batch: f"{r.rows}-{r.sum & (2 ** 64 - 1):016x}" for r in returns.groupBy(number.alias("batch")).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*returns.columns)).alias("sum")).collect()}
     applied = 0
     for b in (order if order is not None else range(batches)):
         if stop_after is not None and applied >= stop_after:
             break
-        marker = f"{commits}/batch-{b}-of-{batches}"
+        marker = f"{commits}/batch-{b}-of-{batches}-{contents.get(b, 'empty')}"
         if publish.exists(spark, marker):
             continue
-        part = returns.filter(F.pmod(F.xxhash64("return_id"), F.lit(batches)) == b)
+        part = returns.filter(number == b)
         current = publish.latest_version(spark, root, STATE)
         state = spark.read.parquet(current) if current else None
         merged = merge_refund_state(state, refund_state(part))

@@ -63,7 +63,7 @@ def daily_kpis_published(spark: SparkSession, folder: str, out: str | None = Non
     s = Store(spark, folder)
     root = output_root(spark, folder, out)
     df = FI.daily_kpis(s.orders, s.lines, s.returns, s.surveys)
-    return spark.read.parquet(publish.publish_table(df.coalesce(1), root, "daily_kpis"))
+    return spark.read.parquet(publish.publish_table(df.repartition(1), root, "daily_kpis"))
 
 
 CULL_SCHEMA = T.StructType([
@@ -78,7 +78,7 @@ def product_cull_export(spark: SparkSession, folder: str, out: str | None = None
     s = Store(spark, folder)
     root = output_root(spark, folder, out)
     df = MD.product_cull(s.products, s.orders, s.lines, s.returns, s.touches, as_of)
-    path = publish.export_csv(df.coalesce(1), root, "product_cull")
+    path = publish.export_csv(df.repartition(1), root, "product_cull")
     return spark.read.schema(CULL_SCHEMA).option("header", True).csv(path)
 
 
@@ -108,7 +108,7 @@ def purge_empty_carts(spark: SparkSession, folder: str, out: str | None = None)
     report = (orders.agg(F.count(F.lit(1)).alias("before"))
               .join(survivors.agg(F.count(F.lit(1)).alias("after")), how="inner")
               .select("before", "after", (F.col("before") - F.col("after")).alias("removed")))
-    publish.publish_table(report.coalesce(1), root, "purge_report")
+    publish.publish_table(report.repartition(1), root, "purge_report")
     return survivors.select("order_id", "number", "state", "completed_at")
 
 
@@ -139,17 +139,30 @@ def fact_monthly(fact: DataFrame) -> DataFrame:
         F.sum(F.coalesce("refunds_usd", F.lit(0.0))).alias("refunds_usd"))
 
 
+FINISHED = "_finished"
+
+
+def open_run(spark: SparkSession, root: str, hour: str) -> str:
+    """The hour's run that a stop left unfinished, or else a new one, which sees the current input."""
+    run, number = hour, 1
+    while publish.exists(spark, f"{root}/_runs/{run}/{FINISHED}"):
+        number += 1
+        run = f"{hour}-{number}"
+    return run
+
+
 def hourly_kpi_refresh(spark: SparkSession, folder: str, out: str | None = None,
                        run_id: str | None = None, stop_after: str | None = None) -> DataFrame:
     """Rebuild the fact, derive and publish daily and monthly KPIs and the touch points.
 
     Each step writes a marker ``<root>/_runs/<run_id>/<step>`` when its table is
     published. Starting the same run again skips finished steps and reads their
-    published tables. ``stop_after`` ends the run after the named step (used to
+    published tables. Without a ``run_id``, a run stopped within this hour goes on; a
+    finished one is followed by a new run. ``stop_after`` ends the run after the named step (used to
     exercise resuming). Returns one row per published table with its path and rows.
     """
     root = output_root(spark, folder, out)
-    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H")
+    run_id = run_id or open_run(spark, root, dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H"))
     runs = f"{root}/_runs/{run_id}"
     store = Store(spark, folder)
     tuning.configure(spark, folder)
@@ -179,6 +192,8 @@ def hourly_kpi_refresh(spark: SparkSession, folder: str, out: str | None = None,
         done[name] = step(name, build, **kw)
         if stop_after == name:
             break
+    else:
+        publish.touch(spark, f"{runs}/{FINISHED}")
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table"), F.lit(p).alias("path"), "rows")
              for n, p in done.items()]

@@ -18,9 +18,8 @@ from tailorbook.sources.tables import STORE_TABLES, table_path
 # Target bytes per shuffle partition and per scan split, and per written file.
 PARTITION_BYTES = 128 * 1024 * 1024
 FILE_BYTES = 512 * 1024 * 1024
-# Bounds on the initial shuffle partition count.
+# The least initial shuffle partition count.
 MIN_PARTITIONS = 8
-MAX_PARTITIONS = 200_000
 
 
 def input_bytes(spark: SparkSession, folder: str, tables=STORE_TABLES) -> int:
@@ -39,7 +38,7 @@ def input_bytes(spark: SparkSession, folder: str, tables=STORE_TABLES) -> int:
 def shuffle_partitions(nbytes: int, cores: int) -> int:
     """Enough partitions for PARTITION_BYTES each, at least two waves of the cores."""
     want = math.ceil(nbytes / PARTITION_BYTES)
-    return int(min(MAX_PARTITIONS, max(MIN_PARTITIONS, 2 * cores, want)))
+    return int(max(MIN_PARTITIONS, 2 * cores, want))
 
 
 def files_per_group(nbytes: int, groups: int) -> int:

@@ -83,7 +83,7 @@ def test_purchase_history(spark, odd):
     o["order_date"] = local.dt.date
     ln = lines.merge(o[["order_id", "customer", "completed_at", "order_date", "currency"]],
                      on="order_id", suffixes=("", "_o"))
-    orders_rank = (ln[["customer", "order_id", "completed_at"]].drop_duplicates()
+    orders_rank = (o[["customer", "order_id", "completed_at"]]
                    .sort_values(["customer", "completed_at", "order_id"]))
     orders_rank["purchase_no"] = orders_rank.groupby("customer").cumcount() + 1
     got = {x.line_id: x for x in reports.purchase_history(spark, odd).collect()}
@@ -96,8 +96,8 @@ def test_purchase_history(spark, odd):
                  .sort_values(["customer", "product_id", "completed_at", "order_id"]))
     prod_rank["product_purchase_no"] = prod_rank.groupby(["customer", "product_id"]).cumcount() + 1
     ln = ln.merge(prod_rank[["order_id", "product_id", "product_purchase_no"]], on=["order_id", "product_id"])
-    first = ln.groupby("customer").order_date.min()
-    last = ln.groupby("customer").order_date.max()
+    first = o.groupby("customer").order_date.min()
+    last = o.groupby("customer").order_date.max()
     for r in ln.itertuples():
         g = got[r.line_id]
         assert g.purchase_no == r.purchase_no

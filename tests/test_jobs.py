@@ -29,6 +29,20 @@ def test_refund_upsert_any_order_repeats_and_restart(spark, data_dir, out_dir):
     assert sorted(_rows(again, cols)) == want
 
 
+def test_refund_upsert_merges_rows_that_land_after_a_run(spark, data_dir, out_dir):
+    """Half of the returns are held back at first, as if they landed late."""
+    returns = Store(spark, data_dir).returns
+    folder = f"{out_dir}/in"
+    early = F.col("requested_at") < "2018-07-01"
+    returns.filter(early).write.parquet(f"{folder}/returns.parquet")
+    incremental.line_refund_upsert(spark, folder, f"{out_dir}/out")
+    returns.filter(~early).write.mode("append").parquet(f"{folder}/returns.parquet")
+    spark.catalog.refreshByPath(f"{folder}/returns.parquet")
+    got = incremental.line_refund_upsert(spark, folder, f"{out_dir}/out")
+    want = incremental.refund_view(incremental.refund_state(returns))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_refund_state_matches_line_returns(spark, data_dir):
     r = Store(spark, data_dir).returns
     a = incremental.refund_view(incremental.refund_state(r)).select("line_id", "refund_cents")
@@ -107,7 +121,7 @@ def test_tuning_sizes_partitions_and_files(spark, data_dir):
     nbytes = tuning.input_bytes(spark, data_dir)
     assert nbytes > 0
     assert tuning.shuffle_partitions(0, 8) == 16
-    assert tuning.shuffle_partitions(100 * 2 ** 40, 8000) == 200_000
+    assert tuning.shuffle_partitions(100 * 2 ** 40, 8000) == 819_200
     assert tuning.files_per_group(10 * 2 ** 30, 10) == 2
     assert tuning.files_per_group(1, 36) == 1
 

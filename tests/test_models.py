@@ -75,3 +75,14 @@ def test_approx_quantiles_rank_within_one_percent(spark, data_dir):
             lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_least_squares_does_not_depend_on_units(spark):
+    import numpy as np
+    from tailorbook.operators import forecasting
+
+    rows = [(1.0, float(x), float(z), 3.0 + 2.0 * x - 0.5 * z) for x, z in zip(range(1, 40), np.random.default_rng(1).integers(0, 50, 39).tolist())]
+    for factor in (1.0, 100.0, 1e6):
+        df = spark.createDataFrame([(c, x * factor, z * factor, y * factor) for c, x, z, y in rows], "one double, x double, z double, y double")
+        beta = forecasting.ols(df, "y", ["one", "x", "z"])[0]
+        assert np.allclose(beta, [3.0 * factor, 2.0, -0.5], rtol=1e-4)
