@@ -67,7 +67,7 @@ def has_customization(ids_text: str | Column) -> Column:
 def customization_ids(ids_text: str | Column) -> Column:
     """Every integer item of a YAML list such as '---\\n- 1023\\n- 2045\\n'."""
     found = F.regexp_extract_all(col(ids_text), F.lit(r"(?m)^\s*-\s*(\d+)\s*$"), 1)
-    return F.array_distinct(F.transform(found, lambda x: x.cast("bigint")))
+    return F.array_distinct(F.transform(found, lambda x: x.try_cast("bigint")))
 
 
 def source_label(utm_source: str | Column, empty_as: str | None = "direct") -> Column:

@@ -55,12 +55,12 @@ def to_orders(orders: DataFrame, per_customer: DataFrame, how: str = "left") ->
     (``order_id`` plus those columns).
 
     Line-grain reports join these on ``order_id``, the key their lines are
-    already partitioned by for revenue allocation, rather than on the customer:
-    the customer-keyed join happens at order grain, and a customer holding a
-    large share of the lines never puts them all in one task.
+    already partitioned by for revenue allocation, rather than on the customer.
+    The customer-keyed join happens at order grain and spreads hot customers, so
+    one that holds a large share of the orders never puts them all in one task.
     """
     o = S.sold_orders(orders).filter(F.col("customer").isNotNull()).select("order_id", "customer")
-    return o.join(per_customer, "customer", how).drop("customer")
+    return R.join_per_key(o, per_customer, "customer", "order_id", how).drop("customer")
 
 
 def new_vs_repeat(orders: DataFrame, lines: DataFrame, returns: DataFrame,
@@ -104,7 +104,7 @@ def purchase_history(orders: DataFrame, lines: DataFrame,
     dates = sold.groupBy("customer").agg(
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
     cust = dates.join(sl.groupBy("customer").agg(F.sum("value_usd").alias("lifetime_usd")), "customer")
-    od = od.join(cust, "customer").drop("customer")
+    od = R.join_per_key(od, cust, "customer", "order_id", "inner").drop("customer")
     return (sl.select("line_id", "customer", "order_id", "product_id")
             .join(od, "order_id")
             .join(po.select("order_id", "product_id", "product_purchase_no"), ["order_id", "product_id"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailorbook import config
 from tailorbook.functions import columns as C
 from tailorbook.operators import customers as CU
+from tailorbook.operators import relational as R
 from tailorbook.operators import sales as S
 
 
@@ -175,14 +176,16 @@ def contribution_margin_monthly(orders: DataFrame, lines: DataFrame, products: D
                                 returns: DataFrame, ads: DataFrame,
                                 rate: float = config.AUD_TO_USD) -> DataFrame:
     """Per order month: margin after refunds, cost of goods and ad spend, and ad spend per
-    order."""
+    order. Orders count whether or not they have lines."""
     sl = _costed(S.sold_lines(orders, lines, rate=rate).filter("confirmed"), products)
     sl = sl.join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
     g = sl.groupBy(F.col("order_month").alias("month")).agg(
         F.sum("sales_usd").alias("net_usd"),
         F.coalesce(F.sum("refunds_usd"), F.lit(0.0)).alias("refunds_usd"),
-        F.sum("cogs_usd").alias("cogs_usd"), F.count_distinct("order_id").alias("orders"))
-    j = g.join(monthly_ad_spend(ads, rate), "month", "full")
+        F.sum("cogs_usd").alias("cogs_usd"))
+    placed = (S.sold_orders(orders).filter("confirmed").groupBy(C.year_month("order_date").alias("month"))
+              .agg(F.count_distinct("order_id").alias("orders")))
+    j = g.join(monthly_ad_spend(ads, rate), "month", "full").join(placed, "month", "left")
     j = j.select("month", *[F.coalesce(c, F.lit(0.0)).alias(c)
                             for c in ("net_usd", "refunds_usd", "cogs_usd", "spend_usd")],
                  F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
@@ -194,19 +197,22 @@ def contribution_margin_monthly(orders: DataFrame, lines: DataFrame, products: D
 
 def daily_kpis(orders: DataFrame, lines: DataFrame, returns: DataFrame, surveys: DataFrame,
                rate: float = config.AUD_TO_USD) -> DataFrame:
-    """The wide daily board table, one row for every date from first to last confirmed order."""
+    """The wide daily board table, one row for every date from first to last confirmed order.
+
+    Orders count whether or not they have lines."""
     sl = S.sold_lines(orders, lines, rate=rate)
     conf = sl.filter("confirmed")
     demand = conf.groupBy("order_date").agg(
         F.sum(C.usd_decimal(F.col("price") * F.col("quantity"), "order_currency", rate))
         .alias("gross_usd"),
-        F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"))
+    placed = S.sold_orders(orders).filter("confirmed")
+    counts = placed.groupBy("order_date").agg(F.count_distinct("order_id").alias("orders"))
     fo = CU.first_orders(orders)
     new = fo.groupBy(F.col("first_order_date").alias("order_date")).agg(
         F.count(F.lit(1)).alias("new_customers"))
-    so = S.sold_orders(orders).filter("confirmed").filter(F.col("customer").isNotNull())
-    rep = (so.join(fo.select("customer", "first_order_id"), "customer")
+    so = placed.filter(F.col("customer").isNotNull()).select("order_id", "customer", "order_date")
+    rep = (R.join_per_key(so, fo.select("customer", "first_order_id"), "customer", "order_id", "inner")
            .filter(F.col("order_id") != F.col("first_order_id"))
            .groupBy("order_date").agg(F.count_distinct("customer").alias("repeat_customers")))
     refunds = (returns.filter(F.col("refund_amount").isNotNull())
@@ -217,9 +223,9 @@ def daily_kpis(orders: DataFrame, lines: DataFrame, returns: DataFrame, surveys:
     nps = (CU.nps_scores(CU.scored_responses(surveys, orders)
                          .withColumnRenamed("first_order_date", "order_date"), "order_date")
            .select("order_date", "nps"))
-    bounds = conf.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    bounds = placed.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("order_date"))
-    out = (spine.join(demand, "order_date", "left").join(new, "order_date", "left")
+    out = (spine.join(demand, "order_date", "left").join(counts, "order_date", "left").join(new, "order_date", "left")
            .join(rep, "order_date", "left").join(refunds, "order_date", "left")
            .join(nps, "order_date", "left"))
     return out.select(
@@ -256,7 +262,7 @@ def monthly_board_measures(orders: DataFrame, lines: DataFrame, products: DataFr
     visits = (touches.dropDuplicates(["touch_id"]).filter(F.col("touch_type") == "visit")
               .groupBy(C.year_month("created_at").alias("month"))
               .agg(F.count(F.lit(1)).cast("double").alias("visits"),
-                   F.approx_count_distinct("user_id", 0.01).cast("double").alias("visitors")))
+                   F.count_distinct("user_id").cast("double").alias("visitors")))
     nps = CU.nps_scores(CU.scored_responses(surveys, orders)
                         .withColumn("month", C.year_month("first_order_date")), "month") \
         .select("month", F.col("nps"), F.col("responses").cast("double").alias("nps_responses"))

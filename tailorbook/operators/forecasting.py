@@ -221,8 +221,8 @@ def recursive_weekly_forecast(orders: DataFrame, lines: DataFrame, products: Dat
     fitted = ols(s, "metres", ["one", "prev_metres"])
     (a, b) = fitted[0] if fitted is not None else (0.0, 0.0)
     firsts = w.withColumn("start", F.make_date("year", F.lit(1), F.lit(1))) \
-        .withColumn("first_day", F.date_add("start", (F.col("week") - 1) * 7)) \
-        .filter((F.dayofmonth("first_day") <= 7) | (F.col("week") == 1))
+        .withColumn("last_day", F.date_add("start", F.col("week") * 7 - 1)) \
+        .filter((F.dayofmonth("last_day") <= 7) & (F.year("last_day") == F.col("year")))
     f = F.col("metres")
     total = F.lit(0.0)
     for _ in range(steps):
@@ -234,7 +234,7 @@ def recursive_weekly_forecast(orders: DataFrame, lines: DataFrame, products: Dat
         part = nxt.select("fabric", (F.col("wi") - k).alias("wi"), F.col("metres").alias(f"a{k}"))
         actual = part if actual is None else actual.join(part, ["fabric", "wi"], "full")
     out = firsts.join(actual, ["fabric", "wi"], "left")
-    return out.select("fabric", "year", "week", F.month("first_day").alias("month"),
+    return out.select("fabric", "year", "week", F.month("last_day").alias("month"),
                       F.col("metres").alias("start_metres"), total.alias("forecast"),
                       sum((F.coalesce(F.col(f"a{k}"), F.lit(0.0)) for k in range(1, steps + 1)),
                           F.lit(0.0)).alias("actual_next"))

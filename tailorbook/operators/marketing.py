@@ -49,12 +49,16 @@ def touch_points(orders: DataFrame, lines: DataFrame, touches: DataFrame,
     t = unique_touches(touches).select(
         "touch_id", "touch_type", "order_id", "user_id", F.col("created_at").alias("touch_time"),
         "utm_source", "utm_medium", "utm_campaign")
-    by_order = c.join(t.filter(F.col("touch_type") == "order").drop("user_id"), "order_id")
-    by_user = c.join(t.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
-                     .drop("order_id"), "user_id")
-    touched = by_order.unionByName(by_user)
-    untouched = c.join(touched.select("order_id").distinct(), "order_id", "left_anti")
-    allrows = touched.unionByName(untouched, allowMissingColumns=True)
+    is_order = F.col("touch_type") == "order"
+    is_visit = (F.col("touch_type") == "visit") & F.col("user_id").isNotNull()
+    by_order = c.join(t.filter(is_order).drop("user_id"), "order_id")
+    by_user = c.join(t.filter(is_visit).drop("order_id"), "user_id")
+    # Whether a cart was touched takes only the keys of the touches, one row each.
+    visited = touches.filter(is_visit).select("user_id").distinct().withColumn("visited", F.lit(True))
+    untouched = R.join_per_key(
+        c.join(touches.filter(is_order).select("order_id"), "order_id", "left_anti"),
+        visited, "user_id", "order_id").filter(F.col("visited").isNull()).drop("visited")
+    allrows = by_order.unionByName(by_user).unionByName(untouched, allowMissingColumns=True)
     return allrows.select(
         "order_id", "touch_id", "touch_type", "touch_time", "utm_source", "utm_medium",
         "utm_campaign",
@@ -128,7 +132,7 @@ def first_touch_attribution(orders: DataFrame, touches: DataFrame) -> DataFrame:
          .groupBy("user_id", "visit_at").agg(F.max("utm_source").alias("utm_source")))
     o = orders.filter(F.col("completed_at").isNotNull() & (F.col("payment_state") == "paid")
                       & F.col("user_id").isNotNull())
-    j = o.join(v, "user_id").filter(F.to_date("completed_at") > F.to_date("visit_at"))
+    j = R.join_per_key(o, v, "user_id", "order_id", "inner").filter(F.to_date("completed_at") > F.to_date("visit_at"))
     return j.groupBy(C.year_month("visit_at").alias("touch_month"), "utm_source").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total").cast("decimal(38,4)").alias("revenue"),
         F.avg(F.datediff(F.to_date("completed_at"), F.to_date("visit_at"))).alias("mean_days"))
@@ -142,7 +146,7 @@ def _first_touch_times(orders: DataFrame, touches: DataFrame) -> DataFrame:
     by_user = (touches.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
                .groupBy("user_id").agg(F.min("created_at").alias("t_user")))
     o = _purchased(orders).select("order_id", "user_id", "completed_at")
-    return (o.join(by_order, "order_id", "left").join(by_user, "user_id", "left")
+    return (R.join_per_key(o.join(by_order, "order_id", "left"), by_user, "user_id", "order_id")
             .withColumn("first_touch", F.least("t_order", "t_user"))
             .filter(F.col("first_touch").isNotNull()))
 
@@ -182,7 +186,7 @@ def order_cohorts(orders: DataFrame, touches: DataFrame, rules=config.TOUCH_COHO
                .groupBy("user_id")
                .agg(F.min(F.struct(key.alias("k"), F.col("cohort").alias("c"))).alias("b")))
     o = orders.filter(F.col("completed_at").isNotNull()).select("order_id", "user_id")
-    j = o.join(by_order, "order_id", "left").join(by_user, "user_id", "left")
+    j = R.join_per_key(o.join(by_order, "order_id", "left"), by_user, "user_id", "order_id")
     c = F.least("a", "b").getField("c")
     if default is not None:
         c = F.coalesce(c, F.lit(default))
@@ -269,7 +273,7 @@ def campaign_products(ads: DataFrame, max_products: int = 7) -> DataFrame:
     pieces = F.slice(F.split(F.get(parts, len(config.AD_NAME_PARTS) - 1), "-"), 1, max_products)
     e = ads.select("ad_id", F.explode(pieces).alias("p"))
     return (e.filter(F.col("p").rlike(r"^\d+$"))
-            .select("ad_id", F.col("p").cast("bigint").alias("product_id")).distinct())
+            .select("ad_id", F.col("p").try_cast("bigint").alias("product_id")).distinct())
 
 
 def referrer_domains(touches: DataFrame, source: str = "google") -> DataFrame:

@@ -196,7 +196,7 @@ def product_page_traffic(touches: DataFrame, as_of: dt.date = config.DEFAULT_AS_
          .dropDuplicates(["touch_id"])
          .withColumn("product_id", F.regexp_extract("landing_path", r"-(\d+)$", 1)))
     return (v.filter(F.col("product_id") != "")
-            .groupBy(F.col("product_id").cast("bigint").alias("product_id"))
+            .groupBy(F.col("product_id").try_cast("bigint").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 

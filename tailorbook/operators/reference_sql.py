@@ -442,13 +442,13 @@ FROM x GROUP BY 1"""
 CONTRIBUTION_MARGIN_MONTHLY = "WITH" + SOLD_LINES_CTE + "," + REFUND_CTE + """,
 x AS (SELECT strftime(order_date, '%Y-%m') AS month, sum(CAST((price + (total - ps) / n) * fx AS DOUBLE)) AS net_usd,
         coalesce(sum(refunds), 0) AS refunds_usd,
-        sum(coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30) AS cogs_usd,
-        count(DISTINCT order_id) AS orders
+        sum(coalesce(CAST(p.unit_cost AS DOUBLE), 70.0) + 0.029 * CAST((price + (total - ps) / n) * fx AS DOUBLE) + 0.30) AS cogs_usd
       FROM sl LEFT JOIN products p USING (product_id) LEFT JOIN rf USING (line_id) WHERE confirmed GROUP BY 1),
+o AS (SELECT strftime(order_date, '%Y-%m') AS month, count(DISTINCT order_id) AS orders FROM so WHERE confirmed GROUP BY 1),
 s AS (SELECT strftime(date_start, '%Y-%m') AS month, sum(CAST(spend AS DOUBLE)) * 0.74 AS spend_usd FROM ad_insights GROUP BY 1),
 j AS (SELECT coalesce(x.month, s.month) AS month, coalesce(net_usd, 0) AS net_usd, coalesce(refunds_usd, 0) AS refunds_usd,
         coalesce(cogs_usd, 0) AS cogs_usd, coalesce(spend_usd, 0) AS spend_usd, coalesce(orders, 0) AS orders
-      FROM x FULL JOIN s USING (month))
+      FROM x FULL JOIN s USING (month) LEFT JOIN o ON o.month = coalesce(x.month, s.month))
 SELECT *, (net_usd - refunds_usd - cogs_usd - spend_usd) / NULLIF(net_usd - refunds_usd, 0) AS margin,
   spend_usd / NULLIF(orders, 0) AS cac FROM j"""
 
@@ -608,10 +608,10 @@ REFERENCE_SQL.update({
 DAILY_KPIS = "WITH" + SOLD_LINES_CTE + """,
 first_o AS (SELECT customer, arg_min(order_id, (completed_at, order_id)) AS first_id, min(order_date) AS first_date
             FROM so WHERE customer IS NOT NULL GROUP BY 1),
-bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM sl WHERE confirmed),
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM so WHERE confirmed),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS order_date FROM bounds),
-dem AS (SELECT order_date, sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS gross_usd, count(DISTINCT order_id) AS orders,
-          sum(quantity) AS units FROM sl WHERE confirmed GROUP BY 1),
+cn AS (SELECT order_date, count(DISTINCT order_id) AS orders FROM so WHERE confirmed GROUP BY 1),
+dem AS (SELECT order_date, sum(price * quantity * CAST(fx AS DECIMAL(4, 2))) AS gross_usd, sum(quantity) AS units FROM sl WHERE confirmed GROUP BY 1),
 nw AS (SELECT first_date AS order_date, count(*) AS new_customers FROM first_o GROUP BY 1),
 rp AS (SELECT so.order_date, count(DISTINCT so.customer) AS repeat_customers FROM so JOIN first_o USING (customer)
        WHERE so.confirmed AND so.order_id <> first_o.first_id GROUP BY 1),
@@ -625,7 +625,7 @@ np AS (SELECT f.first_date AS order_date,
 SELECT order_date, coalesce(gross_usd, 0) AS gross_usd, coalesce(orders, 0) AS orders, coalesce(units, 0) AS units,
   coalesce(new_customers, 0) AS new_customers, coalesce(repeat_customers, 0) AS repeat_customers,
   coalesce(refunds_usd, 0) AS refunds_usd, coalesce(nps, 0) AS nps
-FROM days LEFT JOIN dem USING (order_date) LEFT JOIN nw USING (order_date) LEFT JOIN rp USING (order_date)
+FROM days LEFT JOIN dem USING (order_date) LEFT JOIN cn USING (order_date) LEFT JOIN nw USING (order_date) LEFT JOIN rp USING (order_date)
   LEFT JOIN rf USING (order_date) LEFT JOIN np USING (order_date)"""
 
 SALES_CONCENTRATION_QUINTILES = "WITH" + SOLD_LINES_CTE + "," + REQ_CTE + """,

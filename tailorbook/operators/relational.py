@@ -47,6 +47,21 @@ def facet_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None
     return df if cond is None else df.filter(cond)
 
 
+# Over how many groups a key's rows are dealt where they meet the key's own row.
+KEY_GROUPS = 8
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str, row: str, how: str = "left") -> DataFrame:
+    """``df`` joined (``left`` or ``inner``) with ``per_key``, which holds one row per ``key``, hot keys spread.
+
+    The rows of a key are dealt over groups by the column ``row``, and the key's one row is copied to each
+    group. Rows without a key match nothing and are dealt freely, so neither fills a task.
+    """
+    dealt = F.when(F.col(key).isNull(), F.xxhash64(row)).otherwise(F.pmod(F.xxhash64(row), F.lit(KEY_GROUPS)))
+    copies = per_key.withColumn("_group", F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(KEY_GROUPS)])))
+    return df.withColumn("_group", dealt).join(copies, [key, "_group"], how).drop("_group")
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                latest: bool = False) -> DataFrame:
     """One row per key: the first (or with ``latest`` the last) by the given

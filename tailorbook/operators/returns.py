@@ -173,9 +173,9 @@ def payment_reference_index(orders: DataFrame, payments: DataFrame, returns: Dat
     return ret.unionByName(pay).distinct().withColumn("priority", F.try_element_at(prio, F.col("source")))
 
 
-def _best_match(candidates: DataFrame) -> DataFrame:
-    """One reference per refund code: by source priority, then smallest order id."""
-    return candidates.groupBy("response_code").agg(
+def _best_reference(refs: DataFrame, key: str) -> DataFrame:
+    """One reference per key, so that refunds meet a single row: by source priority, then smallest order id."""
+    return refs.groupBy(key).agg(
         F.min_by(F.struct("order_id", "source"),
                  F.struct("priority", F.coalesce("order_id", F.lit(1 << 62)))).alias("m"))
 
@@ -188,12 +188,12 @@ def reconcile_refunds(feed: DataFrame, orders: DataFrame, payments: DataFrame,
         F.sum(F.abs(C.usd_decimal("amount", "currency", rate))).cast("decimal(38,6)").alias("amount_usd"),
         F.max("event_date").alias("refund_date"), F.count(F.lit(1)).alias("rows"))
     refs = payment_reference_index(orders, payments, returns)
-    exact = _best_match(refunds.select("response_code").join(
-        refs.withColumnRenamed("code", "response_code"), "response_code"))
+    exact = refunds.select("response_code").join(
+        _best_reference(refs.withColumnRenamed("code", "response_code"), "response_code"), "response_code")
     left = refunds.select("response_code").join(exact, "response_code", "left_anti")
     by_prefix = refs.withColumn("prefix", F.substring("code", 1, PREFIX_LEN)).drop("code")
-    prefix = _best_match(left.withColumn("prefix", F.substring("response_code", 1, PREFIX_LEN))
-                         .join(by_prefix, "prefix"))
+    prefix = (left.withColumn("prefix", F.substring("response_code", 1, PREFIX_LEN))
+              .join(_best_reference(by_prefix, "prefix"), "prefix").drop("prefix"))
     matched = (exact.withColumn("match_status", F.lit("exact"))
                .unionByName(prefix.withColumn("match_status", F.lit("prefix"))))
     j = (refunds.join(matched, "response_code", "left")
