@@ -404,3 +404,47 @@ def kpi_matrix(ledger: DataFrame, months: list[str],
     wide = led.groupBy("line", "a", "b", "c", "d").pivot("month", months).agg(F.sum("value"))
     return wide.select("line", "a", "b", "c", "d",
                        *[F.col(f"`{mo}`").alias("m" + mo.replace("-", "_")) for mo in months])
+
+
+def budget_variance(orders: DataFrame, lines: DataFrame, products: DataFrame, shipments: DataFrame,
+                    returns: DataFrame, budgets: DataFrame, year: int = 2018,
+                    rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Shipped sales against budget and the year before, per month, quarter and year of ``year``.
+
+    Every ratio is recomputed from the period's sums.
+    """
+    per_order = (
+        lines.select("line_id", "order_id", "product_id", "quantity")
+        .join(S.line_returns(returns, rate).select("line_id", "refunds_usd"), "line_id", "left")
+        .join(products.select("product_id", "unit_cost"), "product_id", "left")
+        .groupBy("order_id").agg(
+            F.sum("quantity").alias("units"), F.sum("refunds_usd").alias("returns"),
+            F.sum(S.manufacturing_cost() + config.PACKAGING_COST + config.PROCESSING_FIXED).alias("made")))
+    o = (orders.filter(C.is_purchased()).select("order_id", "currency", "item_total", "total")
+         .join(S.order_ship_dates(shipments), "order_id").join(per_order, "order_id"))
+    sums = ("gross", "units", "cogs", "returns")
+    actual = o.groupBy(C.year_month("ship_date").alias("month")).agg(
+        F.sum(C.usd("item_total", "currency", rate)).alias("gross"), F.sum("units").alias("units"),
+        F.sum(F.col("made") + config.PROCESSING_RATE * C.usd("total", "currency", rate)).alias("cogs"),
+        F.sum("returns").alias("returns"))
+    budget = budgets.select("month", F.col("gross_usd").alias("gross"), "units", F.col("cogs_usd").alias("cogs"),
+                            F.col("returns_usd").alias("returns"))
+
+    def periods(monthly: DataFrame, of: int, name: str) -> DataFrame:
+        number = F.substring("month", 6, 2)
+        quarter = F.concat(F.lit("-Q"), F.ceil(number.cast("int") / 3).cast("string"))
+        grains = F.array(*[F.struct(F.lit(g).alias("grain"), F.concat(F.lit(str(year)), p).alias("period")) for g, p in (
+            ("month", F.concat(F.lit("-"), number)), ("quarter", quarter), ("year", F.lit("")))])
+        g = (monthly.filter(F.col("month").startswith(f"{of}-")).withColumn("p", F.explode(grains))
+             .groupBy("p.grain", "p.period")
+             .agg(*[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in sums]))
+        left = F.col("gross") - F.col("returns")
+        g = g.withColumns({"asp": C.ratio("gross", "units"), "unit_cogs": C.ratio("cogs", "units"),
+                           "return_rate": C.ratio("returns", "gross"), "margin": C.ratio(left - F.col("cogs"), left)})
+        return g.unpivot(["grain", "period"], [*sums, "asp", "unit_cogs", "return_rate", "margin"], "metric", name)
+
+    key = ["grain", "period", "metric"]
+    j = (periods(actual, year, "actual").join(periods(budget, year, "budget"), key)
+         .join(periods(actual, year - 1, "prior"), key, "left"))
+    return j.select(*key, "prior", "actual", "budget", C.ratio(F.col("actual") - F.col("prior"), "prior").alias("change"),
+                    C.ratio("actual", "budget").alias("budget_share"))

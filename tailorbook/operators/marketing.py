@@ -391,3 +391,31 @@ def nps_by_cohort(surveys: DataFrame, orders: DataFrame, touches: DataFrame,
         F.count_if(F.col("score") <= 6).alias("detractors"))
     nps = F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("respondents")
     return g.withColumn("nps", F.when(F.col("respondents") > min_respondents, nps))
+
+
+def funnel_by_campaign(orders: DataFrame, lines: DataFrame, touches: DataFrame) -> DataFrame:
+    """Per marketing source, medium and campaign, the carts it touched that reached at least each step.
+
+    A cart counts once under each value of its order touches and of its user's visits, at any time.
+    """
+    depth = F.array_position(F.array(*[F.lit(s) for s in config.FUNNEL_STEPS]), F.col("step"))
+    c = (carts(orders, lines).select("order_id", "user_id", depth.alias("depth")).filter(F.col("depth") > 0))
+    named = F.array(*[F.struct(F.lit(d).alias("dimension"), F.lower(F.trim(f"utm_{d}")).alias("value"))
+                      for d in ("source", "medium", "campaign")])
+    t = (touches.select("touch_type", "order_id", "user_id", F.explode(named).alias("v"))
+         .select("touch_type", "order_id", "user_id", "v.*").filter(F.col("value") != ""))
+    by_order = t.filter(F.col("touch_type") == "order").select("order_id", "dimension", "value").distinct()
+    # A user's visits are reduced to their values before they meet the user's carts.
+    by_user = (t.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
+               .select("user_id", "dimension", "value").distinct())
+    touched = (c.join(by_order, "order_id").select("order_id", "depth", "dimension", "value")
+               .union(R.join_per_key(c, by_user, "user_id", "order_id", "inner")
+                      .select("order_id", "depth", "dimension", "value")).distinct())
+    g = touched.groupBy("dimension", "value").agg(
+        F.count(F.lit(1)).alias("carts"),
+        *[F.count_if(F.col("depth") > i).alias(s) for i, s in enumerate(config.FUNNEL_STEPS)])
+    order = F.struct(-F.col("carts"), F.substring("value", 1, 4))
+    g = R.ordered_positions(g.withColumn("fewer", -F.col("carts")), ["dimension"], ["fewer", "value"],
+                            bucket=order, position="rank")
+    long = g.unpivot(["dimension", "value", "carts", "rank"], list(config.FUNNEL_STEPS), "step", "reached")
+    return long.select("dimension", "value", "step", "reached", C.ratio("reached", "carts").alias("rate"), "rank")

@@ -467,3 +467,25 @@ def customization_option_counts(orders: DataFrame, lines: DataFrame) -> DataFram
           .filter(F.col("options") > 0))
     return R.histogram(sl, "options", 1, "lines").select(
         F.col("bin").alias("options"), "lines", "share", "cumulative_share")
+
+
+def style_profitability(orders: DataFrame, lines: DataFrame, products: DataFrame, shipments: DataFrame,
+                        returns: DataFrame, rate: float = config.AUD_TO_USD, kept_if_requested: float = 0.1) -> DataFrame:
+    """Per style: sales, days to ship, and the margin after costs and expected returns, as a share and per unit.
+
+    A line with a return request keeps ``kept_if_requested`` of its sales.
+    """
+    style = F.upper(F.trim("style_number"))
+    requested = CU.requested_lines(returns).withColumn("requested", F.lit(True))
+    sl = (S.sold_lines(orders, lines, rate=rate).filter(F.col("confirmed") & (F.col("sales_usd") > 0))
+          .join(products.filter(style.isNotNull()).select("product_id", style.alias("style"), "unit_cost"), "product_id")
+          .join(S.order_ship_dates(shipments), "order_id", "left").join(requested, "line_id", "left"))
+    cost = S.manufacturing_cost() + S.processing_cost() + config.PACKAGING_COST
+    kept = F.when(F.col("requested"), F.col("sales_usd") * kept_if_requested).otherwise(F.col("sales_usd"))
+    g = sl.groupBy("style").agg(
+        F.sum("quantity").cast("bigint").alias("units"), F.sum("sales_usd").alias("sales_usd"),
+        F.sum(kept).alias("kept"), F.sum(cost).alias("cost"),
+        F.avg(F.datediff("ship_date", "order_date")).alias("days_to_ship"))
+    margin = F.col("kept") - F.col("cost")
+    return g.select("style", "units", "sales_usd", C.ratio(margin, "kept").alias("margin_share"),
+                    C.ratio(margin, "units").alias("unit_margin_usd"), "days_to_ship")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailorbook import config
 from tailorbook.functions import columns as C
+from tailorbook.operators import sales as S
 
 
 def payment_state_audit(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -95,3 +100,26 @@ def order_completeness(orders: DataFrame) -> DataFrame:
         "with_email": C.customer_key("email").isNotNull(),
         "with_city": F.nullif(F.trim("ship_city"), F.lit("")).isNotNull(),
         "with_country": F.col("ship_country").isNotNull()})
+
+
+def sales_exclusions(orders: DataFrame, lines: DataFrame, payments: DataFrame,
+                     excluded_emails: Sequence[str] = (), excluded_orders: Sequence[int] = (),
+                     rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Sold orders that must stay out of the sales reports, with a flag for each reason.
+
+    ``listed``: named by a parameter; ``no_email``; ``odd_adjustment``: adjustments below -90 % or above 100 % of
+    the items, or no item total; ``unpaid``: completed payments add up to nothing.
+    """
+    paid = payments.filter(F.col("state") == "completed").groupBy("order_id").agg(F.sum("amount").alias("paid"))
+    o = S.sold_orders(orders).join(lines.select("order_id"), "order_id", "left_semi").join(paid, "order_id", "left")
+    share = F.try_divide("adjustment_total", "item_total")
+    known = lambda condition: F.coalesce(condition, F.lit(False))
+    emails = [e.strip().lower() for e in excluded_emails]
+    reasons = {
+        "listed": F.col("order_id").isin(*excluded_orders) | known(F.col("customer").isin(*emails)),
+        "no_email": F.col("customer").isNull(),
+        "odd_adjustment": known((share < Decimal("-0.9")) | (share > 1) | (F.col("item_total") == 0)),
+        "unpaid": F.coalesce("paid", F.lit(0)) == 0}
+    flagged = o.select("order_id", *[c.alias(name) for name, c in reasons.items()],
+                       C.usd("total", "currency", rate).alias("total_usd"))
+    return flagged.filter(" or ".join(reasons))

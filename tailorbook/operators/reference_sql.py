@@ -962,3 +962,96 @@ SELECT options, lines, lines::DOUBLE / sum(lines) OVER () AS share,
 FROM g"""
 
 REFERENCE_SQL.update({"customization_option_counts": CUSTOMIZATION_OPTION_COUNTS})
+
+FUNNEL_BY_CAMPAIGN = """
+WITH c AS (SELECT order_id, user_id, CASE WHEN state = 'cart' THEN 1 WHEN state IN ('address', 'payment', 'confirm', 'canceled', 'resumed')
+             THEN 2 WHEN state IN ('complete', 'awaiting_return', 'returned') THEN 3 END AS depth
+           FROM shop_orders WHERE total > 0 AND order_id IN (SELECT order_id FROM order_lines)),
+m AS (SELECT c.order_id, depth, utm_source, utm_medium, utm_campaign FROM c JOIN touches t
+        ON (touch_type = 'order' AND t.order_id = c.order_id) WHERE depth IS NOT NULL
+      UNION SELECT c.order_id, depth, utm_source, utm_medium, utm_campaign FROM c JOIN touches t
+        ON (touch_type = 'visit' AND t.user_id = c.user_id) WHERE depth IS NOT NULL),
+v AS (SELECT order_id, depth, 'source' AS dimension, lower(trim(utm_source)) AS value FROM m
+      UNION SELECT order_id, depth, 'medium', lower(trim(utm_medium)) FROM m
+      UNION SELECT order_id, depth, 'campaign', lower(trim(utm_campaign)) FROM m),
+g AS (SELECT dimension, value, count(*) AS carts, list(depth) AS depths FROM v WHERE value <> '' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY carts DESC, value) AS rank FROM g)
+SELECT dimension, value, step, len(list_filter(depths, lambda d: d >= depth)) AS reached,
+  len(list_filter(depths, lambda d: d >= depth)) / carts AS rate, rank
+FROM r, (VALUES (1, 'Cart'), (2, 'Checkout'), (3, 'Purchase')) s(depth, step)"""
+
+STYLE_PROFITABILITY = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + "," + REQ_CTE + """,
+x AS (SELECT upper(trim(p.style_number)) AS style, quantity, CAST((price + (total - ps) / n) * fx AS DOUBLE) AS sales,
+        coalesce(CAST(p.unit_cost AS DOUBLE), 70) AS made, line_id IN (SELECT line_id FROM req) AS requested,
+        sh.ship_date - order_date AS days
+      FROM sl JOIN products p USING (product_id) LEFT JOIN sh USING (order_id) WHERE confirmed),
+g AS (SELECT style, sum(quantity) AS units, sum(sales) AS sales_usd, avg(days) AS days_to_ship,
+        sum(CASE WHEN requested THEN 0.1 ELSE 1 END * sales) AS kept, sum(made + 0.029 * sales + 2.80) AS cost
+      FROM x WHERE sales > 0 AND style IS NOT NULL GROUP BY 1)
+SELECT style, units, sales_usd, (kept - cost) / kept AS margin_share, (kept - cost) / NULLIF(units, 0) AS unit_margin_usd,
+  days_to_ship FROM g"""
+
+SALES_FACT_EXCLUSIONS = """
+WITH p AS (SELECT order_id, sum(amount) AS paid FROM payments WHERE state = 'completed' GROUP BY 1),
+x AS (SELECT order_id, false AS listed, coalesce(trim(email), '') = '' AS no_email,
+        coalesce(item_total = 0 OR adjustment_total::DOUBLE / NULLIF(item_total, 0)::DOUBLE NOT BETWEEN -0.9 AND 1, false) AS odd_adjustment,
+        coalesce(paid, 0) = 0 AS unpaid, total::DOUBLE * CASE WHEN upper(currency) = 'AUD' THEN 0.74 ELSE 1 END AS total_usd
+      FROM shop_orders LEFT JOIN p USING (order_id)
+      WHERE completed_at IS NOT NULL AND state IN ('complete', 'canceled', 'awaiting_return', 'returned')
+        AND order_id IN (SELECT order_id FROM order_lines))
+SELECT * FROM x WHERE no_email OR odd_adjustment OR unpaid"""
+
+RECEIPT_CTE = """
+rc AS (SELECT *, trim(split_part(replace(replace(replace(upper(reference), 'RA#', 'R'), 'RR', 'R'), 'A#', ''), '/', 1)) AS number
+       FROM warehouse_receipts)"""
+
+RETURN_TRANSIT_DAYS = "WITH" + RECEIPT_CTE + """,
+s AS (SELECT order_id, CAST(max(shipped_at) AS DATE) AS shipped FROM shipments WHERE state = 'shipped' AND shipped_at IS NOT NULL GROUP BY 1),
+x AS (SELECT DISTINCT number, created_on, arrived_on, created_on - shipped AS days
+      FROM rc JOIN shop_orders USING (number) JOIN s USING (order_id) WHERE created_on < arrived_on AND arrived_on < added_on),
+g AS (SELECT days, count(*) AS returns, avg(arrived_on - created_on) AS mean_transit_days FROM x WHERE days BETWEEN 0 AND 90 GROUP BY 1)
+SELECT days, returns, returns / sum(returns) OVER () AS share,
+  sum(returns) OVER (ORDER BY days) / sum(returns) OVER () AS cumulative_share, mean_transit_days, days <= 30 AS within_policy FROM g"""
+
+WAREHOUSE_RETURNS_RECONCILIATION = "WITH" + RECEIPT_CTE + """,
+g AS (SELECT order_number, count(acceptance_status) > 0 AS requested, count(refund_amount) > 0 AS refunded, count(*) AS return_rows,
+        coalesce(bool_or(contains(comments, '$') OR comments ILIKE '%refund%' OR comments ILIKE '%exchange%'), false) AS has_keywords
+      FROM returns WHERE order_number IN (SELECT number FROM shop_orders) GROUP BY 1),
+j AS (SELECT *, (SELECT count(*) FROM rc WHERE rc.number = order_number) AS receipts FROM g WHERE requested)
+SELECT order_number, CASE WHEN refunded THEN 'missing receipt' ELSE 'missing refund' END AS finding, return_rows, receipts, has_keywords
+FROM j WHERE refunded <> (receipts > 0)"""
+
+APP_MEMBER_SALES_MIX = """
+WITH u AS (SELECT user_id, min(CAST(created_at AS DATE)) AS joined FROM app_users GROUP BY 1),
+x AS (SELECT CASE WHEN CAST(o.completed_at AS DATE) >= joined THEN 'Member' ELSE 'Other' END AS buyer,
+        coalesce(p.collection, 'No collection') AS collection, l.quantity,
+        CAST(l.price * l.quantity AS DOUBLE) * CASE WHEN upper(o.currency) = 'AUD' THEN 0.74 ELSE 1 END AS usd
+      FROM order_lines l JOIN shop_orders o USING (order_id) LEFT JOIN u USING (user_id) LEFT JOIN products p USING (product_id)
+      WHERE o.completed_at IS NOT NULL AND o.state IN ('complete', 'awaiting_return', 'returned')),
+g AS (SELECT buyer, collection, sum(quantity) AS units, sum(usd) AS sales_usd FROM x GROUP BY 1, 2)
+SELECT *, sales_usd / NULLIF(sum(sales_usd) OVER (PARTITION BY buyer), 0) AS share FROM g"""
+
+CHAT_TRANSCRIPTS = """
+SELECT board_id, row_number() OVER (PARTITION BY board_id ORDER BY created_at, message_id) AS position, message_id, author, body, created_at
+FROM chat_messages WHERE message_type = 'simple' AND board_id IN (
+  SELECT board_id FROM chat_messages WHERE message_type = 'simple' AND user_id IS NOT NULL
+    AND (body ILIKE '%fabric%' OR body ILIKE '%swatch%'))"""
+
+SIGNUP_TO_PURCHASE = "WITH" + SOLD_ORDERS_CTE + """,
+u AS (SELECT lower(trim(email)) AS customer, min(CAST(created_at AT TIME ZONE 'UTC' AT TIME ZONE 'America/Los_Angeles' AS DATE)) AS joined
+      FROM app_users WHERE trim(email) <> '' GROUP BY 1),
+f AS (SELECT customer, min(order_date) - joined AS days FROM so JOIN u USING (customer) GROUP BY customer, joined),
+g AS (SELECT CASE WHEN days = 0 THEN 'Same Day' WHEN days <= 7 THEN '1 - 7 Days' WHEN days <= 14 THEN '8 - 14 Days'
+               WHEN days <= 30 THEN '15 - 30 Days' ELSE '30+ Days' END AS days_range, count(*) AS customers FROM f WHERE days >= 0 GROUP BY 1)
+SELECT *, customers / sum(customers) OVER () AS share FROM g"""
+
+REFERENCE_SQL.update({
+    "funnel_by_campaign": FUNNEL_BY_CAMPAIGN,
+    "style_profitability": STYLE_PROFITABILITY,
+    "sales_fact_exclusions": SALES_FACT_EXCLUSIONS,
+    "return_transit_days": RETURN_TRANSIT_DAYS,
+    "warehouse_returns_reconciliation": WAREHOUSE_RETURNS_RECONCILIATION,
+    "app_member_sales_mix": APP_MEMBER_SALES_MIX,
+    "chat_transcripts": CHAT_TRANSCRIPTS,
+    "signup_to_purchase": SIGNUP_TO_PURCHASE,
+})

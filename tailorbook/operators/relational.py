@@ -52,9 +52,9 @@ KEY_GROUPS = 8
 
 
 def join_per_key(df: DataFrame, per_key: DataFrame, key: str, row: str, how: str = "left") -> DataFrame:
-    """``df`` joined (``left`` or ``inner``) with ``per_key``, which holds one row per ``key``, hot keys spread.
+    """``df`` joined (``left`` or ``inner``) with ``per_key``, which holds one or a few rows per ``key``, hot keys spread.
 
-    The rows of a key are dealt over groups by the column ``row``, and the key's one row is copied to each
+    The rows of a key are dealt over groups by the column ``row``, and the key's own rows are copied to each
     group. Rows without a key match nothing and are dealt freely, so neither fills a task.
     """
     dealt = F.when(F.col(key).isNull(), F.xxhash64(row)).otherwise(F.pmod(F.xxhash64(row), F.lit(KEY_GROUPS)))

@@ -21,6 +21,7 @@ from tailorbook.operators import merchandising as MD
 from tailorbook.operators import quality as QA
 from tailorbook.operators import returns as RT
 from tailorbook.operators import sales as S
+from tailorbook.operators import warehouse as WH
 from tailorbook.sources import publish, tuning
 from tailorbook.sources.tables import Store
 
@@ -96,6 +97,14 @@ def returns_reconciliation(spark: SparkSession, folder: str, out: str | None = N
     return spark.read.parquet(publish.publish_table(df, root, "reconciled_refunds"))
 
 
+def warehouse_returns_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Orders with a parcel but no refund, or the reverse; parcels of no order are set aside in a table."""
+    s = Store(spark, folder)
+    root = output_root(spark, folder, out)
+    publish.publish_table(WH.unmatched_receipts(s.warehouse_receipts, s.orders), root, "unmatched_receipts")
+    return WH.reconcile_warehouse_returns(s.warehouse_receipts, s.returns, s.orders)
+
+
 def purge_empty_carts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the orders table without empty abandoned carts, and a one-row removal report."""
     s = Store(spark, folder)

@@ -15,10 +15,12 @@ from tailorbook.operators import finance as FI
 from tailorbook.operators import forecasting as FC
 from tailorbook.operators import marketing as MK
 from tailorbook.operators import merchandising as MD
+from tailorbook.operators import planning as PL
 from tailorbook.operators import quality as QA
 from tailorbook.operators import returns as RT
 from tailorbook.operators import sales as S
 from tailorbook.operators import statistics as ST
+from tailorbook.operators import warehouse as WH
 from tailorbook.sources.tables import Store
 
 
@@ -553,3 +555,48 @@ def units_by_length_year(spark: SparkSession, folder: str) -> DataFrame:
 def customization_option_counts(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return MD.customization_option_counts(s.orders, s.lines)
+
+
+def signup_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.signup_to_purchase(s.app_users, s.orders)
+
+
+def app_member_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.member_sales_mix(s.app_users, s.orders, s.lines, s.products)
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.chat_transcripts(s.chat_messages)
+
+
+def board_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.board_engagement(s.boards, s.chat_messages, s.app_users)
+
+
+def return_transit_days(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return WH.return_transit_days(s.warehouse_receipts, s.orders, s.shipments)
+
+
+def style_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.style_profitability(s.orders, s.lines, s.products, s.shipments, s.returns)
+
+
+def sales_fact_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return QA.sales_exclusions(s.orders, s.lines, s.payments)
+
+
+def budget_variance(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return FI.budget_variance(s.orders, s.lines, s.products, s.shipments, s.returns, s.budgets)
+
+
+def funnel_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MK.funnel_by_campaign(s.orders, s.lines, s.touches)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_TABLES = (
     "shop_orders", "order_lines", "products", "adjustments", "payments",
     "shipments", "returns", "processor_refunds", "touches", "survey_responses",
-    "ad_insights",
+    "ad_insights", "app_users", "boards", "budgets", "chat_messages", "warehouse_receipts",
 )
 
 

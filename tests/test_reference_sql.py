@@ -17,12 +17,13 @@ KEY_COLUMNS = {
     "ltv_by_city": 2, "ad_yoy_monthly": 2, "campaign_products": 2, "line_customization_ids": 2,
     "collection_sales_by_year": 3, "customization_trend_weekly": 2, "customization_margin_yearly": 2,
     "collection_share_by_cohort": 2, "nps_by_cohort": 2, "units_by_size_height": 2,
-    "units_by_length_year": 2,
+    "units_by_length_year": 2, "funnel_by_campaign": 3, "app_member_sales_mix": 2, "chat_transcripts": 2,
 }
 
 # Reports that publish a table take the folder to write into.
 WRITES = {"daily_kpis": refresh.daily_kpis_published, "product_cull": refresh.product_cull_export,
           "returns_reconciliation": refresh.returns_reconciliation,
+          "warehouse_returns_reconciliation": refresh.warehouse_returns_reconciliation,
 }
 
 
