@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from functools import cache
+from functools import cache, lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # Read as a license only behind words that name one, since "mit" is also a German word.
 BARE_MIT = r"mit(?: x11)?"
 
-# Licenses: label, a word that every mention holds, and the ways to write the name in lower-case words.
+# Licenses: label, starts of words of which every mention holds one, and the ways to write the name in lower-case words.
 LICENSES = (
     ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e(?: version)? 1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e(?: version| v)? ?2(?: 0)?|apache 2(?: 0)?"),
@@ -30,13 +30,16 @@ LICENSES = (
     ("bsd", "bsd", r"bsd(?: style)?(?: licen[sc]e)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?2(?: 0)?|gplv2"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?3(?: 0)?|gplv3"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?2(?: 1)?"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: version| v)?(?: ?[23](?: [01])?)?"),
+    ("lgpl", "lesser library", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: version| ?v)?(?: ?[23](?: [01])?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?:(?: version| v)? ?3(?: 0)?)?"),
-    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:(?: version| v)? ?3(?: 0)?)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:(?: version| ?v)? ?3(?: 0)?)?"),
+    ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?2(?: 0)?"),
+    ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e(?:(?: version| v)? ?1 [123])?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? ?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?:(?: version| v)? ?2(?: 0)?)?"),
@@ -46,7 +49,7 @@ LICENSES = (
     ("cddl-1.0", "distribution", r"common development and distribution licen[sc]e(?: 1 0)?"),
     ("eupl-1.2", "european", r"european union public licen[sc]e(?:(?: version| v)? ?1 [12])?"),
     ("artistic-2.0", "artistic", r"artistic licen[sc]e(?:(?: version| v)? ?2(?: 0)?)?"),
-    ("mit", "mit", r"(?:the )?(?:mit|expat|x11)(?: x11)? licen[sc]e"),
+    ("mit", "mit expat x11", r"(?:the )?(?:mit|expat|x11)(?: x11)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e"),
     ("boost-1.0", "boost", r"boost software licen[sc]e(?:(?: version| v)? ?1(?: 0)?)?"),
@@ -88,7 +91,7 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() el
 
 
 class Rule(NamedTuple):
-    keyword: str
+    keywords: frozenset[str]
     pattern: re.Pattern
     label: str
     statement: str
@@ -99,27 +102,33 @@ class Rule(NamedTuple):
 def rules() -> tuple[Rule, ...]:
     """All signature rules in order of priority: each statement with each license."""
     return tuple(
-        Rule(word, re.compile(f"(?<![^ ]){form.format(name=name)}(?![^ ])"), label, statement, confidence)
-        for statement, confidence, form in STATEMENTS for label, word, name in LICENSES
+        Rule(frozenset(starts.split()), re.compile(f"(?<![^ ]){form.format(name=name)}(?![^ ])"), label, statement, confidence)
+        for statement, confidence, form in STATEMENTS for label, starts, name in LICENSES
         if statement in ("tag", "grant") or name != BARE_MIT)
 
 
 @cache
 def _keywords() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for word in {rule.keyword for rule in rules()} | {max(phrase.split(), key=len) for phrase in PHRASES}:
-        found.add_word(f" {word} ", word)
+    for word in {max(phrase.split(), key=len) for phrase in PHRASES}.union(*(rule.keywords for rule in rules())):
+        found.add_word(f" {word}", word)
     found.make_automaton()
     return found
 
 
+@lru_cache(10_000)
+def _opened(hits: frozenset[str]) -> tuple[Rule, ...]:
+    """The rules that can match a text in which words start with ``hits``, in order of priority."""
+    return tuple(rule for rule in rules() if rule.keywords & hits)
+
+
 def scan(text: str | None) -> dict:
     """The license statements of a text; see ``license_scan``."""
     plain = f" {text or ''} ".encode().translate(_WORDS)
     words = plain.split(b" ")
     n_words = len(words) - words.count(b"")
     places, found = [], []
-    hits = {word for _, word in _keywords().iter(plain.decode())}
+    hits = frozenset(word for _, word in _keywords().iter(plain.decode()))
     if hits:
         line = b" ".join(filter(None, words)).decode()
         gaps = [i for i, c in enumerate(line) if c == " "]
@@ -127,15 +136,14 @@ def scan(text: str | None) -> dict:
         for phrase, label in PHRASES.items():
             places += [(word_at(m.start()), label) for m in re.finditer(f"(?<![^ ]){phrase}(?![^ ])", line)]
         starts, reach = [], [0]  # where statements start, and how far any of the first i of them reaches
-        for rule in rules():
-            if rule.keyword in hits:
-                # a statement inside one that an earlier rule found says nothing more
-                new = [(m.start(), m.end(), rule) for m in rule.pattern.finditer(line)
-                       if reach[bisect_right(starts, m.start())] < m.end()]
-                if new:
-                    found = sorted(found + new, key=lambda x: x[:2])
-                    starts = [a for a, *_ in found]
-                    reach = [0, *accumulate((b for _, b, _ in found), max)]
+        for rule in _opened(hits):
+            # a statement inside one that an earlier rule found says nothing more
+            new = [(m.start(), m.end(), rule) for m in rule.pattern.finditer(line)
+                   if reach[bisect_right(starts, m.start())] < m.end()]
+            if new:
+                found = sorted(found + new, key=lambda x: x[:2])
+                starts = [a for a, *_ in found]
+                reach = [0, *accumulate((b for _, b, _ in found), max)]
     doubt = 1.0
     for confidence in [rule.confidence for *_, rule in found] + [0.5] * len(places):
         doubt *= 1 - confidence
@@ -154,7 +162,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
 
     Words are runs of letters and digits, A-Z lower-cased. ``n_base`` counts the places of the fixed phrases,
     ``first_word`` and ``last_word`` are where the first and the last begin. ``statements`` lists what the rules
-    found: only rules whose keyword occurs are tried, in order of priority, and a match inside an earlier rule's
+    found: only rules of which a keyword starts a word are tried, in order of priority, and a match inside an earlier rule's
     match is dropped. ``labels`` joins the labels of both, ``score`` is the confidence that any holds.
 
     Null and empty texts have no words. Repeated rows are scanned each; other columns are ignored.

@@ -172,6 +172,37 @@ def test_licenses(docs):
     assert found["labels"] == "cc-by,cc-by-nc,mit" and len(licenses.rules()) > 200
 
 
+def spellings(pattern):
+    """Every text that a pattern of letters, sets, groups and options matches."""
+    def expand(parts):
+        out = [""]
+        for kind, x in parts:
+            kind = str(kind)
+            if kind == "LITERAL":
+                ways = [chr(x)]
+            elif kind == "IN":
+                ways = [chr(c) for _, c in x]
+            elif kind == "BRANCH":
+                ways = [way for branch in x[1] for way in expand(branch)]
+            elif kind == "SUBPATTERN":
+                ways = expand(x[3])
+            else:
+                assert kind == "MAX_REPEAT" and x[:2] == (0, 1)
+                ways = ["", *expand(x[2])]
+            out = [a + b for a in out for b in ways]
+        return out
+    return expand(re._parser.parse(pattern))
+
+
+def test_every_spelling_of_a_license_is_found():
+    for _, _, name in licenses.LICENSES:
+        for mention in spellings(name):
+            assert licenses.scan(f"released under the {mention}")["statements"], mention
+    labels = {"Released under the GPL": "gpl", "GPLv2": "gpl-2.0", "under GPLv3 or later": "gpl-3.0", "LGPLv3": "lgpl",
+              "Expat License": "mit", "the X11 License": "mit", "GNU Lesser General Public License": "gpl,lgpl"}
+    assert {text: licenses.scan(text)["labels"] for text in labels} == labels
+
+
 def test_maximal_segments():
     assert [(round(s, 6), a, b) for s, a, b in toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))] == [
         (4, 0, 1), (3, 2, 3), (7, 4, 11)]
