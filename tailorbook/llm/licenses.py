@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tailorbook.llm.license_texts import SENTENCES
+
 # Phrases that are reported wherever their words stand next to each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -100,8 +102,10 @@ class Rule(NamedTuple):
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All signature rules in order of priority: each statement with each license."""
+    """All signature rules in order of priority: sentences of license texts, then each statement with each license."""
     return tuple(
+        Rule(frozenset(starts.split()), re.compile(f"(?<![^ ])(?:{sentence})(?![^ ])"), label, "text", 0.9)
+        for label, starts, sentence in SENTENCES) + tuple(
         Rule(frozenset(starts.split()), re.compile(f"(?<![^ ]){form.format(name=name)}(?![^ ])"), label, statement, confidence)
         for statement, confidence, form in STATEMENTS for label, starts, name in LICENSES
         if statement in ("tag", "grant") or name != BARE_MIT)

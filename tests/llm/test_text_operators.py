@@ -10,8 +10,8 @@ import pytest
 import xxhash
 
 from tailorbook.llm import (
-    components, decontaminate, hashing, language, licenses, line_dedup, packing, quality_rules, simhash, substring_dedup,
-    toxicity, training_order)
+    components, decontaminate, hashing, language, license_texts, licenses, line_dedup, packing, quality_rules, simhash,
+    substring_dedup, toxicity, training_order)
 from tailorbook.llm.tokens import encoder
 
 
@@ -173,7 +173,7 @@ def test_licenses(docs):
 
 
 def spellings(pattern):
-    """Every text that a pattern of letters, sets, groups and options matches."""
+    """Every text that a pattern of letters, sets, groups and options matches, with one filling for gaps."""
     def expand(parts):
         out = [""]
         for kind, x in parts:
@@ -186,6 +186,8 @@ def spellings(pattern):
                 ways = [way for branch in x[1] for way in expand(branch)]
             elif kind == "SUBPATTERN":
                 ways = expand(x[3])
+            elif kind == "MIN_REPEAT":  # any words
+                ways = ["the owner"]
             else:
                 assert kind == "MAX_REPEAT" and x[:2] == (0, 1)
                 ways = ["", *expand(x[2])]
@@ -203,6 +205,19 @@ def test_every_spelling_of_a_license_is_found():
     assert {text: licenses.scan(text)["labels"] for text in labels} == labels
 
 
+def test_license_texts_without_a_name_are_found():
+    for label, _, sentence in license_texts.SENTENCES:
+        for text in spellings(sentence):
+            assert label in licenses.scan(text)["labels"].split(","), text
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated\n"
+        "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby\n"
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc"}
+    assert {text: licenses.scan(text)["labels"] for text in texts} == texts
+
+
 def test_maximal_segments():
     assert [(round(s, 6), a, b) for s, a, b in toxicity.segments(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0]))] == [
         (4, 0, 1), (3, 2, 3), (7, 4, 11)]
