@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailorbook.llm.text import fresh, lines
+from tailorbook.llm.text import fresh, lines, without_lines
 from tailorbook.sources.publish import stage
 
 
@@ -26,34 +26,36 @@ def spread_lines(found: DataFrame, *, min_sites: int = 10, log_size: int = 12) -
     return sites.where(F.col("sites") > min_sites + error).select("hash").union(exact)
 
 
-def line_dedup(docs: DataFrame, *, min_sites: int = 10, max_removed: float = 0.5,
-               log_size: int = 12) -> DataFrame:
+def line_dedup(docs: DataFrame, *, min_sites: int = 10, log_size: int = 12) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) with cross-site boilerplate lines taken out.
 
     Adds ``removed_lines``, how many lines a text lost (under another name if taken). Lines are equal
-    when their lower-cased words are. A document of which such lines hold more than ``max_removed``
-    of the words is a copy of a whole page rather than a page with boilerplate: it stays as it is, for
-    document deduplication to judge.
+    when their lower-cased words are. A text that stands on several sites counts for one of them, so copies
+    of a page do not turn its lines into boilerplate: they are left for document deduplication to judge.
 
     A null source is no site. Null and empty texts stay. Repeated rows are treated alike, and an
     empty table gives an empty result.
     """
     row = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-    parsed = stage(docs.where("text is not null").select(*row, "source", lines(F.col("text")).alias("lines")))
-    found = (parsed.where("source is not null")
-             .select(F.col("source").cast("string").alias("site"),
-                     F.explode(F.array_distinct(F.filter("lines", lambda x: x["words"] > 0)["hash"])).alias("hash")))
+    parsed = stage(docs.where("text is not null").select(
+        *row, F.col("source").cast("string").alias("site"), lines(F.col("text")).alias("lines")))
+    found = (parsed.where("site is not null")
+             .select("site", F.explode(F.array_distinct(F.filter("lines", lambda x: x["words"] > 0)["hash"])).alias("hash")))
     spread = stage(spread_lines(found, min_sites=min_sites, log_size=log_size).distinct())
-    total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
+    page = F.xxhash64(F.filter("lines", lambda x: x["words"] > 0)["hash"])
+    carried = stage(
+        parsed.select("doc_id", "text_hash", "site", page.alias("page"), F.posexplode("lines").alias("pos", "line"))
+        .select("doc_id", "text_hash", "site", "page", "pos", "line.hash")
+        .join(spread, "hash", "left_semi"))
+    # Which of its sites a text counts for is drawn by a hash, so that many copied texts still cover all their sites.
+    boilerplate = stage(
+        carried.where("site is not null").groupBy("hash", "page")
+        .agg(F.min(F.struct(F.xxhash64("site", "page").alias("draw"), "site"))["site"].alias("site"))
+        .select("hash", "site").distinct().groupBy("hash").count().where(F.col("count") >= min_sites).select("hash"))
     drop = (
-        parsed.select("doc_id", "text_hash", total.alias("n_words"), F.posexplode("lines").alias("pos", "line"))
-        .select("doc_id", "text_hash", "n_words", "pos", "line.*")
-        .join(spread, "hash", "left_semi")
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.collect_set(F.struct("pos", "words")).alias("gone"))
-        .where(F.aggregate("gone", F.lit(0), lambda n, x: n + x["words"]) <= max_removed * F.col("n_words"))
-        .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"),
-                F.sort_array("gone.pos").alias("gone_lines")))
+        carried.join(boilerplate, "hash", "left_semi").groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_set("pos")).alias("gone_lines"))
+        .select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"), "gone_lines"))
     names = {c: fresh(docs, c) for c in drop.columns}
     drop = drop.toDF(*names.values())
     gone = F.col(names["gone_lines"])
@@ -61,12 +63,7 @@ def line_dedup(docs: DataFrame, *, min_sites: int = 10, max_removed: float = 0.5
                        & (F.xxhash64(docs["text"]) == drop[names["gone_hash"]]), "left")
     split = fresh(joined, "split_lines")
     joined = joined.withColumn(split, F.when(gone.isNotNull(), F.split(docs["text"], "\n")))
-    # The stretches between removed lines: from after each one (or the start) up to the next (or the end).
-    starts = F.concat(F.array(F.lit(-1)), gone)
-    stretch = lambda last, i: F.slice(
-        split, last + 2, F.coalesce(F.get(gone, i), F.array_size(split)) - last - 1)
-    text = F.when(gone.isNull(), docs["text"]).otherwise(
-        F.array_join(F.flatten(F.transform(starts, stretch)), "\n"))
+    text = F.when(gone.isNull(), docs["text"]).otherwise(without_lines(F.col(split), gone))
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
                          F.coalesce(F.array_size(gone), F.lit(0)).alias(fresh(docs, "removed_lines")))
 

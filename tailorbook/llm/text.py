@@ -26,6 +26,15 @@ def lines(text: Column) -> Column:
     return F.transform(split, lambda w: F.struct(F.xxhash64(w).alias("hash"), F.size(w).alias("words")))
 
 
+def without_lines(split: Column, gone: Column) -> Column:
+    """The text of the lines ``split`` without those at the positions in ``gone``, which are sorted."""
+    # The stretches between removed lines: from after each one (or the start) up to the next (or the end).
+    starts = F.concat(F.array(F.lit(-1)), gone)
+    stretch = lambda last, i: F.slice(
+        split, last + 2, F.coalesce(F.get(gone, i), F.array_size(split)) - last - 1)
+    return F.array_join(F.flatten(F.transform(starts, stretch)), "\n")
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not have yet."""
     taken = {c.lower() for c in df.columns}

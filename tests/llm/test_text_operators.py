@@ -77,6 +77,13 @@ def test_cross_site_lines_go_and_copies_stay(spark):
     assert line_dedup.cleaned(docs).columns == docs.columns
 
 
+def test_cross_site_lines_go_from_pages_that_they_fill(spark):
+    notice = "we use cookies to make this site work\nread more about your choices here"
+    rows = [(i, f"{notice}\nown{i}", f"site{i}") for i in range(12)] + [(20, notice, "site1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert texts(line_dedup.line_dedup(docs)) == {i: f"own{i}" for i in range(12)} | {20: ""}
+
+
 def test_near_duplicates(docs):
     fps = {}
     for i, text in texts(docs).items():
