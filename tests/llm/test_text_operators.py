@@ -77,6 +77,19 @@ def test_cross_site_lines_go_and_copies_stay(spark):
     assert line_dedup.cleaned(docs).columns == docs.columns
 
 
+def test_host_furniture_goes_from_every_page(spark):
+    """On this host all pages are mostly template."""
+    own = lambda i, n: " ".join(f"text{i}x{k}" for k in range(n))
+    menu = "\n".join(own(f"menu{j}", 20) for j in range(3))
+    rows = [(i, f"{menu}\n{own(i, 40)}", "a", 1) for i in range(8)] + [(20, f"{menu}\n{own(20, 4)}", "a", 1), (21, own(21, 60), "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    got = {r.doc_id: r for r in quality_rules.quality_rules(docs, max_host_documents=5).collect()}
+    assert {i for i, r in got.items() if not r.kept} == {20} and got[20].n_removed_words == 60
+    kept = {r.doc_id: (r.text, r.n_chars) for r in quality_rules.passing(docs, max_host_documents=5).collect()}
+    assert kept == {i: (own(i, 40), len(own(i, 40))) for i in range(8)} | {21: (own(21, 60), 1)}
+    assert all(got[i].text == text for i, (text, _) in kept.items())
+
+
 def test_cross_site_lines_go_from_pages_that_they_fill(spark):
     notice = "we use cookies to make this site work\nread more about your choices here"
     rows = [(i, f"{notice}\nown{i}", f"site{i}") for i in range(12)] + [(20, notice, "site1")]
