@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailorbook.llm import (
-    decontaminate, language, licenses, line_dedup, packing, quality_rules, simhash, substring_dedup, toxicity,
-    training_order)
+    decontaminate, filter_audit, language, licenses, line_dedup, packing, phrases, pieces, quality_rules, simhash,
+    substring_dedup, toxicity, training_order)
 from tailorbook.sources.tables import read_table
 
 
@@ -81,3 +81,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as sequences of 2048 token ids in training order, one partition per shard."""
     return training_order.training_order(read_table(spark, folder, "documents"), word_tokenizer(), length=2048)
+
+
+def piece_model() -> str:
+    """The merge vocabulary of pieces, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pieces every document has, with hashes of their ids and of the text decoded from them."""
+    encoded = pieces.encode_and_decode(read_table(spark, folder, "documents"), piece_model())
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each order that they can run in."""
+    return filter_audit.filter_audit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
