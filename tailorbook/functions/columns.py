@@ -91,9 +91,10 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:
-    """Fractional days between two timestamps."""
-    return (F.unix_micros(col(later).cast("timestamp")) -
-            F.unix_micros(col(earlier).cast("timestamp"))) / F.lit(86400.0 * 1e6)
+    """Fractional days between two timestamps without a time zone, whatever the session's zone."""
+    span = col(later) - col(earlier)
+    part = lambda unit: F.extract(F.lit(unit), span)
+    return part("DAY") + (part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND").cast("double")) / F.lit(86400.0)
 
 
 def keyword_label(text: Column, rules) -> Column:

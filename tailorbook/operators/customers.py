@@ -220,3 +220,70 @@ def monthly_repeat_rate(orders: DataFrame, lines: DataFrame, shipments: DataFram
         F.count_distinct(F.when(later, F.col("customer"))).alias("later_customers"))
     return g.withColumn("ever_repeat_share", C.ratio("ever_repeat", "customers")).fillna(
         0.0, ["new_usd", "repeat_usd", "recent_repeat_usd"])
+
+
+def size_survey_comparison(orders: DataFrame, lines: DataFrame, surveys: DataFrame) -> DataFrame:
+    """How the lines of all customers, and of those who answered the survey, spread over dress sizes."""
+    answered = (surveys.select(C.customer_key("email").alias("customer")).filter(F.col("customer").isNotNull()).distinct()
+                .withColumn("answered", F.lit(True)))
+    sold = R.join_per_key(S.sold_orders(orders).select("order_id", "customer"), answered, "customer", "order_id")
+    samples = F.when(F.col("answered"), F.array(F.lit("Customers"), F.lit("Survey"))).otherwise(F.array(F.lit("Customers")))
+    _, us_size = S.normalize_size()
+    sizes = (lines.select("order_id", us_size.alias("us_size")).filter(F.col("us_size").isNotNull())
+             .join(sold, "order_id").groupBy("answered", "us_size").agg(F.count(F.lit(1)).alias("entries"))
+             .select(F.explode(samples).alias("sample"), "us_size", "entries")
+             .groupBy("sample", "us_size").agg(F.sum("entries").alias("entries")))
+    sizes = publish.stage(sizes)
+    middle = R.percentiles(sizes, ["sample"], "us_size", [50], weight="entries").select(
+        "sample", F.col("us_size").alias("median_size"), F.col("mean").alias("mean_size"))
+    return R.share_of_total(sizes, "entries", ["sample"]).join(middle, "sample").select(
+        "sample", "us_size", "entries", "share", "mean_size", "median_size")
+
+
+def subscriber_retention(orders: DataFrame, surveys: DataFrame, unhappy_score: int = 6) -> DataFrame:
+    """Per calendar month of their first order: customers, those who left the mailing list, and how soon they did.
+
+    Nobody records who leaves, so a survey score of ``unhappy_score`` or less stands for it, the first one counting.
+    """
+    first = (S.sold_orders(orders).filter(F.col("customer").isNotNull()).groupBy("customer")
+             .agg(F.min("order_date").alias("first_order")))
+    left = (surveys.filter(F.col("score") <= unhappy_score).groupBy(C.customer_key("email").alias("customer"))
+            .agg(F.to_date(F.min("answered_at")).alias("left_on")))
+    people = publish.stage(first.join(left, "customer", "left").select(
+        F.month("first_order").alias("month"), F.datediff("left_on", "first_order").alias("days")))
+    median = R.percentiles(people, ["month"], "days", [50]).select("month", F.col("days").alias("median_days"))
+    return (people.groupBy("month").agg(F.count(F.lit(1)).alias("customers"), F.count("days").alias("lost"))
+            .join(median, "month", "left")
+            .select("month", "customers", "lost", C.ratio(F.col("customers") - F.col("lost"), "customers").alias("retained_share"),
+                    "median_days"))
+
+
+def make_time_vs_score(surveys: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Rank correlation per year between the days that an order took and the score that its customer gave next.
+
+    A response rates the order that was shipped last before it. Ranks and their correlation come from the counts of
+    each pair of days and score, so it doesn't matter how many responses share them.
+    """
+    shipped = (shipments.filter((F.col("state") == "shipped") & F.col("shipped_at").isNotNull())
+               .groupBy("order_id").agg(F.max("shipped_at").alias("at")))
+    none = F.lit(None).cast("int")
+    sent = orders.filter(C.is_purchased()).select("order_id", "email", "completed_at").join(shipped, "order_id").select(
+        C.customer_key("email").alias("customer"), "at", F.lit(0).alias("kind"), F.col("order_id").alias("id"),
+        F.datediff(F.to_date("at"), F.to_date("completed_at")).alias("own_days"), none.alias("score"))
+    rated = surveys.filter(F.col("score").isNotNull()).select(
+        C.customer_key("email").alias("customer"), F.col("answered_at").alias("at"), F.lit(1).alias("kind"),
+        F.col("response_id").alias("id"), none.alias("own_days"), F.col("score").cast("int").alias("score"))
+    both = sent.union(rated).filter(F.col("customer").isNotNull())
+    judged = R.running_last(both, ["customer"], ["at", "kind", "id"], "own_days", "days").filter("kind = 1 and days is not null")
+    cells = publish.stage(judged.groupBy(F.year("at").alias("year"), "days", "score").agg(F.count(F.lit(1)).alias("n")))
+    ranked = cells
+    for name in ("days", "score"):
+        ranks = R.ordered_values(cells, ["year"], name, weight="n")
+        ranked = ranked.join(ranks.select("year", name, (F.col("before") + (F.col("rows") + 1) / 2).alias(f"{name}_rank")), ["year", name])
+    # The mean rank is known, so ranks are taken from it before they are multiplied.
+    middle = cells.groupBy("year").agg(F.sum("n").alias("responses"), ((F.sum("n") + 1) / 2).alias("middle"))
+    a, b, n = F.col("days_rank") - F.col("middle"), F.col("score_rank") - F.col("middle"), F.col("n")
+    together = F.try_divide(F.sum(a * b * n), F.nullif(F.sqrt(F.sum(a * a * n)) * F.sqrt(F.sum(b * b * n)), F.lit(0.0)))
+    return (ranked.join(middle, "year").groupBy("year", "responses")
+            .agg((F.sum(F.col("days") * n) / F.sum(n)).alias("mean_days"), together.alias("correlation"))
+            .withColumn("correlation", F.when(F.col("correlation").isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "correlation")))))

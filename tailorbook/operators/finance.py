@@ -31,7 +31,8 @@ def demand_kpis_daily(orders: DataFrame, lines: DataFrame, adjustments: DataFram
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.when(F.col("customized"), F.col("quantity")).otherwise(0)).cast("bigint")
         .alias("customized_units"))
-    o = S.sold_orders(orders).filter("confirmed").select("order_id", "order_date", "currency")
+    o = (S.sold_orders(orders).filter("confirmed").select("order_id", "order_date", "currency")
+         .join(lines.select("order_id"), "order_id", "left_semi"))
     a = (adjustments.filter(F.col("eligible") & F.col("originator_type").isin("Promotion", "Tax"))
          .join(o, "order_id")
          .groupBy("order_date").agg(

@@ -60,12 +60,8 @@ def seasonality_index(orders: DataFrame, lines: DataFrame) -> DataFrame:
                     (F.col("mean_units") / F.col("overall")).alias("index"))
 
 
-def ols(df: DataFrame, target: str, terms: list[str]):
-    """Least squares of target on the given term columns (include a constant term yourself).
-
-    Returns (coefficients, inverse of X'X, residual variance, n) from one Spark aggregate,
-    or None when there are no rows.
-    """
+def moments(df: DataFrame, target: str, terms: list[str]) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """What least squares needs of the rows, from one Spark aggregate: n, y'y, X'X and X'y."""
     k = len(terms)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(target) * F.col(target)).alias("yy")]
     for i in range(k):
@@ -73,21 +69,35 @@ def ols(df: DataFrame, target: str, terms: list[str]):
         for j in range(i, k):
             aggs.append(F.sum(F.col(terms[i]) * F.col(terms[j])).alias(f"xx{i}_{j}"))
     r = df.agg(*aggs).first()
-    n = int(r["n"])
-    if n == 0:
-        return None
+    if r["n"] == 0:
+        return 0, 0.0, np.zeros((k, k)), np.zeros(k)
     xtx = np.zeros((k, k))
     for i in range(k):
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = r[f"xx{i}_{j}"]
-    xty = np.array([r[f"xy{i}"] for i in range(k)])
+    return int(r["n"]), float(r["yy"]), xtx, np.array([r[f"xy{i}"] for i in range(k)], float)
+
+
+def solve(xtx: np.ndarray, xty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients and the inverse of X'X; a part of both matrices gives the model with those terms alone."""
     # Terms are brought to one scale first, so that small ones don't vanish beside large ones.
     scale = np.sqrt(np.diag(xtx))
     scale[scale == 0] = 1.0
     inv = np.linalg.pinv(xtx / np.outer(scale, scale)) / np.outer(scale, scale)
-    beta = inv @ xty
-    sse = float(r["yy"] - 2 * beta @ xty + beta @ xtx @ beta)
-    dof = max(n - k, 1)
+    return inv @ xty, inv
+
+
+def ols(df: DataFrame, target: str, terms: list[str]):
+    """Least squares of target on the given term columns (include a constant term yourself).
+
+    Returns (coefficients, inverse of X'X, residual variance, n), or None when there are no rows.
+    """
+    n, yy, xtx, xty = moments(df, target, terms)
+    if n == 0:
+        return None
+    beta, inv = solve(xtx, xty)
+    sse = float(yy - 2 * beta @ xty + beta @ xtx @ beta)
+    dof = max(n - len(terms), 1)
     return beta, inv, max(sse, 0.0) / dof, n
 
 

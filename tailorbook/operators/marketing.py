@@ -419,3 +419,55 @@ def funnel_by_campaign(orders: DataFrame, lines: DataFrame, touches: DataFrame)
                             bucket=order, position="rank")
     long = g.unpivot(["dimension", "value", "carts", "rank"], list(config.FUNNEL_STEPS), "step", "reached")
     return long.select("dimension", "value", "step", "reached", C.ratio("reached", "carts").alias("rate"), "rank")
+
+
+def cohort_plan_scorecard(orders: DataFrame, touches: DataFrame, budgets: DataFrame, year: int = 2018,
+                          rate: float = config.AUD_TO_USD) -> DataFrame:
+    """A year's retail revenue per purchase-occasion cohort against the financial plan.
+
+    The plan isn't made per cohort; each cohort is given the share of it that it had of the previous year's revenue.
+    """
+    sold = orders.filter(C.is_purchased()).withColumns({
+        "year": F.year(C.local_date("completed_at")), "customer": C.customer_key("email")}).filter(F.col("year").isin(year - 1, year))
+    sold = sold.select("order_id", "year", "customer", C.usd("item_total", "currency", rate).alias("usd")).join(
+        order_cohorts(orders, touches), "order_id")
+    now = F.col("year") == year
+    sums = sold.groupBy("cohort").agg(
+        F.count_if(now).alias("orders"), F.count_distinct(F.when(now, F.col("customer"))).alias("customers"),
+        F.sum(F.when(now, F.col("usd"))).alias("gross_usd"), F.coalesce(F.sum(F.when(~now, F.col("usd"))), F.lit(0.0)).alias("before"))
+    plan = budgets.filter(F.col("month").startswith(f"{year}-")).agg(F.coalesce(F.sum("gross_usd").cast("double"), F.lit(0.0)).alias("plan"))
+    share = F.coalesce(C.ratio("before", F.sum("before").over(Window.partitionBy())), F.lit(0.0))  # one row per cohort
+    return (sums.withColumn("share", share).crossJoin(F.broadcast(plan)).filter(F.col("orders") > 0)
+            .select("cohort", "orders", "customers", "gross_usd", (F.col("plan") * F.col("share")).alias("plan_usd"))
+            .withColumn("plan_share", C.ratio("gross_usd", "plan_usd")))
+
+
+def ad_days(ads: DataFrame) -> DataFrame:
+    """(ad_id, date, reach, impressions, clicks, spend) of every ad and day on which it was seen."""
+    seen = ads.withColumn("seen", F.regexp_replace("impressions", r'[",\s]', "").try_cast("bigint")).filter(
+        (F.col("reach") > 0) & (F.col("seen") > 0))
+    return seen.groupBy("ad_id", F.col("date_start").alias("date")).agg(
+        F.sum("reach").cast("bigint").alias("reach"), F.sum("seen").alias("impressions"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"), F.sum("spend").cast("decimal(38,4)").alias("spend"))
+
+
+def ad_page_traffic(ads: DataFrame, touches: DataFrame) -> DataFrame:
+    """(ad_id, date, visits, orders): touches on the pages of an ad's products, which are added up before they meet ads."""
+    product = F.regexp_extract("landing_path", r"-(\d+)$", 1).try_cast("bigint")
+    pages = (unique_touches(touches).select(product.alias("product_id"), F.to_date("created_at").alias("date"), "touch_type")
+             .filter(F.col("product_id").isNotNull()).groupBy("product_id", "date")
+             .agg(F.count_if(F.col("touch_type") == "visit").alias("visits"), F.count_if(F.col("touch_type") == "order").alias("orders")))
+    return (campaign_products(ads).join(pages, "product_id").groupBy("ad_id", "date")
+            .agg(F.sum("visits").alias("visits"), F.sum("orders").alias("orders")))
+
+
+def ad_spend_traffic(daily: DataFrame, traffic: DataFrame) -> DataFrame:
+    """``ad_days`` beside the ``ad_page_traffic`` of the same day, where there is both."""
+    return daily.join(traffic, ["ad_id", "date"]).withColumn("spend_per_visit", C.ratio("spend", "visits"))
+
+
+def untracked_ads(daily: DataFrame, traffic: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF, days: int = 14) -> DataFrame:
+    """(ad_id, clicks) of the ads seen in the last ``days`` days that never had a touch on a page of their products."""
+    recent = F.col("date").between(F.lit(as_of - dt.timedelta(days=days - 1)), F.lit(as_of))
+    return (daily.filter(recent).groupBy("ad_id").agg(F.sum("clicks").alias("clicks"))
+            .join(traffic.select("ad_id").distinct(), "ad_id", "left_anti"))

@@ -489,3 +489,54 @@ def style_profitability(orders: DataFrame, lines: DataFrame, products: DataFrame
     margin = F.col("kept") - F.col("cost")
     return g.select("style", "units", "sales_usd", C.ratio(margin, "kept").alias("margin_share"),
                     C.ratio(margin, "units").alias("unit_margin_usd"), "days_to_ship")
+
+
+def daily_sales_split(orders: DataFrame, lines: DataFrame, products: DataFrame, shipments: DataFrame, returns: DataFrame,
+                      rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Units and USD sales per day, once by what became of the lines and once by style.
+
+    Lines are added up per day, product and status before the products' styles are looked up.
+    """
+    returned = lines.join(S.line_returns(returns, rate).select("line_id", "requested", "refunded"), "line_id", "left")
+    sold = (S.sold_lines(orders, returned, rate=rate, keep=("requested", "refunded"))
+            .join(S.order_ship_dates(shipments), "order_id", "left"))
+    status = C.classify([(F.col("state") == "canceled", "Canceled"), (F.col("refunded"), "Returned"),
+                         (F.col("requested"), "Refund Requested"), (F.col("ship_date").isNotNull(), "Shipped")], "Paid")
+    sums = [F.sum("units").cast("bigint").alias("units"), F.sum("sales_usd").alias("sales_usd")]
+    daily = (sold.groupBy("order_date", "product_id", status.alias("status"))
+             .agg(F.sum("quantity").alias("units"), F.sum("sales_usd").alias("sales_usd"))
+             .join(products.select("product_id", F.upper(F.trim("style_number")).alias("style")), "product_id", "left"))
+    both = F.array(F.struct(F.lit("status").alias("dimension"), F.col("status").alias("value")),
+                   F.struct(F.lit("style").alias("dimension"), F.coalesce("style", F.lit("Unknown")).alias("value")))
+    return daily.select("order_date", "units", "sales_usd", F.inline(both)).groupBy("order_date", "dimension", "value").agg(*sums)
+
+
+def custom_colour_rate(orders: DataFrame, lines: DataFrame,
+                       custom_colours: Sequence[str] = ("sage", "dusty blue", "lilac", "mocha")) -> DataFrame:
+    """The value of paid and shipped lines in colours dyed to order, per month and currency, and its share."""
+    shipped = orders.filter(F.col("completed_at").isNotNull() & (F.col("state") == "complete") & (F.col("payment_state") == "paid")
+                            & (F.col("shipment_state") == "shipped"))
+    shipped = shipped.select("order_id", C.year_month(F.to_date("completed_at")).alias("month"), "currency")
+    custom = F.lower(F.trim("color")).isin(*[c.strip().lower() for c in custom_colours])
+    value = F.col("price") * F.col("quantity")
+    money = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,4)")
+    return (lines.select("order_id", "color", "price", "quantity").join(shipped, "order_id").groupBy("month", "currency")
+            .agg(money(value).alias("value"), money(F.when(custom, value)).alias("custom_value"))
+            .withColumn("rate", C.ratio("custom_value", "value")))
+
+
+def customization_revenue(orders: DataFrame, lines: DataFrame, price=lambda option: 5 * (option % 4),
+                          rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Per month: lines with paid, only free, or no customization, what was charged for it, and their sales.
+
+    ``price`` gives the price of a customization option, a column, in the currency of the order.
+    """
+    bought = orders.filter(C.is_purchased()).select(
+        "order_id", C.year_month(C.local_date("completed_at")).alias("month"), F.col("currency").alias("order_currency"))
+    prices = F.transform(F.coalesce(C.customization_ids("customization_value_ids"), F.array().cast("array<bigint>")), price)
+    kind = C.classify([(F.exists(prices, lambda p: p > 0), "Paid"), (F.size(prices) > 0, "Free")], "None")
+    extras = F.aggregate(prices, F.lit(0).cast("bigint"), lambda total, p: total + p)
+    sums = lines.join(bought, "order_id").groupBy("month", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(C.usd(extras, "order_currency", rate)).alias("extras_usd"),
+        F.sum(C.usd(F.col("price") * F.col("quantity"), "order_currency", rate)).alias("sales_usd"))
+    return R.share_of_total(sums, "lines", ["month"]).select("month", "kind", "lines", "share", "extras_usd", "sales_usd")

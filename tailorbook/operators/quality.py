@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailorbook import config
@@ -102,24 +102,55 @@ def order_completeness(orders: DataFrame) -> DataFrame:
         "with_country": F.col("ship_country").isNotNull()})
 
 
-def sales_exclusions(orders: DataFrame, lines: DataFrame, payments: DataFrame,
-                     excluded_emails: Sequence[str] = (), excluded_orders: Sequence[int] = (),
-                     rate: float = config.AUD_TO_USD) -> DataFrame:
-    """Sold orders that must stay out of the sales reports, with a flag for each reason.
+def exclusion_reasons(excluded_emails: Sequence[str] = (), excluded_orders: Sequence[int] = ()) -> dict[str, Column]:
+    """Why a sold order stays out of the sales reports, as conditions on its columns, ``customer`` and ``paid``.
 
     ``listed``: named by a parameter; ``no_email``; ``odd_adjustment``: adjustments below -90 % or above 100 % of
-    the items, or no item total; ``unpaid``: completed payments add up to nothing.
+    the items, or no item total; ``unpaid``: completed payments (``paid``) add up to nothing.
     """
-    paid = payments.filter(F.col("state") == "completed").groupBy("order_id").agg(F.sum("amount").alias("paid"))
-    o = S.sold_orders(orders).join(lines.select("order_id"), "order_id", "left_semi").join(paid, "order_id", "left")
     share = F.try_divide("adjustment_total", "item_total")
     known = lambda condition: F.coalesce(condition, F.lit(False))
     emails = [e.strip().lower() for e in excluded_emails]
-    reasons = {
+    return {
         "listed": F.col("order_id").isin(*excluded_orders) | known(F.col("customer").isin(*emails)),
         "no_email": F.col("customer").isNull(),
         "odd_adjustment": known((share < Decimal("-0.9")) | (share > 1) | (F.col("item_total") == 0)),
         "unpaid": F.coalesce("paid", F.lit(0)) == 0}
+
+
+def completed_payments(payments: DataFrame) -> DataFrame:
+    """(order_id, paid): the sum of each order's completed payments."""
+    return payments.filter(F.col("state") == "completed").groupBy("order_id").agg(F.sum("amount").alias("paid"))
+
+
+def sales_exclusions(orders: DataFrame, lines: DataFrame, payments: DataFrame,
+                     excluded_emails: Sequence[str] = (), excluded_orders: Sequence[int] = (),
+                     rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Sold orders that must stay out of the sales reports, with a flag for each of ``exclusion_reasons``."""
+    o = (S.sold_orders(orders).join(lines.select("order_id"), "order_id", "left_semi")
+         .join(completed_payments(payments), "order_id", "left"))
+    reasons = exclusion_reasons(excluded_emails, excluded_orders)
     flagged = o.select("order_id", *[c.alias(name) for name, c in reasons.items()],
                        C.usd("total", "currency", rate).alias("total_usd"))
     return flagged.filter(" or ".join(reasons))
+
+
+def reviewed_sales_lines(orders: DataFrame, lines: DataFrame, payments: DataFrame, shipments: DataFrame, returns: DataFrame,
+                         excluded_emails: Sequence[str] = (), excluded_orders: Sequence[int] = (),
+                         order_cost_usd: float = 20.0, return_cost_usd: float = 5.0,
+                         rate: float = config.AUD_TO_USD) -> DataFrame:
+    """Every sold line once, with its revenue, ship date and shipping cost, and whether reports may use it.
+
+    ``review`` is ``accepted`` or ``set_aside``; ``reasons`` names each of ``exclusion_reasons`` that holds for the
+    line's order. An order's lines share the mean cost of shipping an order; a requested return costs extra.
+    """
+    asked = returns.filter(F.col("acceptance_status").isNotNull()).groupBy("line_id").agg(F.lit(True).alias("asked"))
+    sold = (S.sold_lines(orders, lines.join(asked, "line_id", "left"), rate=rate, keep=("asked",))
+            .join(completed_payments(payments), "order_id", "left").join(S.order_ship_dates(shipments), "order_id", "left"))
+    reasons = F.array_compact(F.array(*[
+        F.when(holds, F.lit(name)) for name, holds in exclusion_reasons(excluded_emails, excluded_orders).items()]))
+    shipping = F.lit(order_cost_usd) / F.col("n_lines") + F.when(F.col("asked"), F.lit(return_cost_usd)).otherwise(0.0)
+    return sold.select(
+        "line_id", "order_id", "product_id", "order_date", "ship_date", "gross_usd", "sales_usd",
+        shipping.alias("shipping_usd"), reasons.alias("reasons"),
+        F.when(F.size(reasons) == 0, "accepted").otherwise("set_aside").alias("review"))

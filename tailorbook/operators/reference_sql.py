@@ -117,7 +117,7 @@ a AS (
   SELECT o.order_date,
     sum(CASE WHEN originator_type = 'Promotion' THEN CAST(amount AS DOUBLE) * CASE WHEN upper(o.currency) = 'AUD' THEN 0.74 ELSE 1 END END) AS discounts_usd,
     sum(CASE WHEN originator_type = 'Tax' THEN CAST(amount AS DOUBLE) * CASE WHEN upper(o.currency) = 'AUD' THEN 0.74 ELSE 1 END END) AS taxes_usd
-  FROM adjustments j JOIN so o USING (order_id) WHERE o.confirmed AND j.eligible GROUP BY 1
+  FROM adjustments j JOIN so o USING (order_id) WHERE o.confirmed AND j.eligible AND order_id IN (SELECT order_id FROM sl) GROUP BY 1
 )
 SELECT d.*, coalesce(a.discounts_usd, 0) AS discounts_usd, coalesce(a.taxes_usd, 0) AS taxes_usd
 FROM d LEFT JOIN a USING (order_date)"""
@@ -478,8 +478,7 @@ RETURN_REASON_MIX = """
 WITH r AS (SELECT DISTINCT line_id, replace(trim(reason_category), '_', ' ') AS t FROM returns WHERE acceptance_status IS NOT NULL),
 c AS (SELECT line_id, CASE WHEN t IS NULL OR t = '' OR lower(t) IN ('n/a', 'na', 'none', 'no reason', 'other')
                            THEN 'No reason' ELSE upper(t[1]) || lower(t[2:]) END AS reason FROM r),
-d AS (SELECT DISTINCT line_id, CASE reason WHEN 'Poor quality or faulty' THEN 'Poor quality'
-        WHEN 'Looks different to image shown on the website' THEN 'Looks different' ELSE reason END AS reason FROM c),
+d AS (SELECT DISTINCT line_id, reason FROM c),
 g AS (SELECT reason, count(*) AS lines,
         sum(CAST(l.price AS DOUBLE) * CASE WHEN upper(l.currency) = 'AUD' THEN 0.74 ELSE 1 END) AS value_usd
       FROM d LEFT JOIN order_lines l USING (line_id) GROUP BY reason),
@@ -1055,3 +1054,151 @@ REFERENCE_SQL.update({
     "chat_transcripts": CHAT_TRANSCRIPTS,
     "signup_to_purchase": SIGNUP_TO_PURCHASE,
 })
+
+PURCHASED = "completed_at IS NOT NULL AND state IN ('complete', 'awaiting_return', 'returned')"
+
+EVENT_LEAD_TIMES = f"""
+WITH f AS (SELECT lower(trim(email)) AS customer, min(completed_at)::DATE AS first_order FROM shop_orders
+           WHERE {PURCHASED} AND trim(email) <> '' GROUP BY 1),
+b AS (SELECT *, list_transform(items, lambda i: i.created_at) AS saved FROM boards),
+x AS (
+  SELECT 'purchase_to_event' AS measure, event_date - first_order AS days
+  FROM boards JOIN app_users u ON owner_id = u.user_id JOIN f ON lower(trim(u.email)) = customer
+  UNION ALL SELECT 'board_to_first_item', list_min(saved)::DATE - created_at::DATE FROM b
+  UNION ALL SELECT 'board_to_last_item', list_max(saved)::DATE - created_at::DATE FROM b),
+g AS (SELECT measure, count(days) AS boards, avg(days) AS mean_days,
+        quantile_cont(days, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]) AS q FROM x WHERE days IS NOT NULL GROUP BY 1)
+SELECT measure, unnest(range(0, 101, 10)) AS percent, unnest(q) AS days, boards, mean_days FROM g"""
+
+CHAT_ENGAGEMENT = f"""
+WITH m AS (SELECT * FROM chat_messages WHERE message_type = 'simple' AND user_id IS NOT NULL),
+b AS (SELECT board_id, count(DISTINCT user_id) AS people, count(*) AS n FROM m GROUP BY 1),
+u AS (SELECT user_id, CASE WHEN user_id IN (SELECT user_id FROM m) THEN 'chatted' ELSE 'silent' END AS label FROM app_users),
+x AS (
+  SELECT 'boards' AS section, CASE WHEN people > 2 THEN '3+' ELSE people::VARCHAR END AS label, n FROM b
+  UNION ALL SELECT 'members', label, NULL FROM u
+  UNION ALL SELECT 'buyers', label, NULL FROM u WHERE user_id IN (SELECT user_id FROM shop_orders WHERE {PURCHASED}))
+SELECT section, label, count(*) AS number, count(*) / sum(count(*)) OVER (PARTITION BY section) AS share, avg(n) AS mean_messages
+FROM x GROUP BY section, label"""
+
+APP_SIGNUPS_TIMELINE = f"""
+WITH p AS (SELECT unnest(generate_series(min(created_at)::DATE::TIMESTAMP, max(created_at)::DATE::TIMESTAMP, INTERVAL 1 DAY)) AS period FROM app_users),
+u AS (SELECT created_at::DATE AS day, signup_step, EXISTS (
+        SELECT 1 FROM shop_orders o WHERE o.user_id = a.user_id AND {PURCHASED} AND o.completed_at >= a.created_at) AS bought FROM app_users a),
+g AS (SELECT period, count(day) AS signups, count(*) FILTER (WHERE signup_step = 'completed') AS completed, count(*) FILTER (WHERE bought) AS buyers
+      FROM p LEFT JOIN u ON day = period GROUP BY 1)
+SELECT *, sum(signups) OVER (ORDER BY period) AS total_signups, buyers / NULLIF(signups, 0) AS buyer_share FROM g"""
+
+BOARD_ACTIVITY_DAILY = """
+WITH b AS (SELECT *, created_at::DATE AS date FROM boards),
+a AS (SELECT user_id, NULLIF(lower(trim(email)), '') AS person FROM app_users),
+i AS (SELECT date, unnest(invitations) AS i FROM b),
+g AS (SELECT DISTINCT date, lower(trim(i.email)) AS person, lower(i.role) AS role FROM i WHERE i.state = 'accepted' AND trim(i.email) <> ''),
+o AS (SELECT DISTINCT date, person FROM b JOIN a ON owner_id = user_id WHERE person IS NOT NULL),
+c AS (SELECT date, count(DISTINCT person) AS guests, count(DISTINCT person) FILTER (WHERE role IN ('bridesmaid', 'maid of honor')) AS attendants,
+        count(DISTINCT person) FILTER (WHERE person IN (SELECT person FROM a WHERE person IS NOT NULL)) AS registered,
+        count(DISTINCT person) FILTER (WHERE (date, person) NOT IN (SELECT (date, person) FROM o)) AS others FROM g GROUP BY 1),
+d AS (SELECT date, count(*) AS boards, count(DISTINCT owner_id) AS owners, sum(len(items)) AS items FROM b GROUP BY 1)
+SELECT date, boards, owners, coalesce(guests, 0) AS guests, coalesce(attendants, 0) AS attendants, coalesce(registered, 0) AS registered,
+  owners + coalesce(others, 0) AS people, items FROM d LEFT JOIN c USING (date)"""
+
+DAILY_SALES_SPLIT = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + """,
+r AS (SELECT line_id, count(refund_amount) > 0 AS refunded, count(acceptance_status) > 0 AS requested FROM returns GROUP BY 1),
+x AS (SELECT order_date, quantity, (price + (total - ps) / n) * fx AS usd, coalesce(upper(trim(style_number)), 'Unknown') AS style,
+        CASE WHEN state = 'canceled' THEN 'Canceled' WHEN refunded THEN 'Returned' WHEN requested THEN 'Refund Requested'
+          WHEN ship_date IS NOT NULL THEN 'Shipped' ELSE 'Paid' END AS status
+      FROM sl LEFT JOIN r USING (line_id) LEFT JOIN sh USING (order_id) LEFT JOIN products USING (product_id))
+SELECT order_date, 'status' AS dimension, status AS value, sum(quantity) AS units, sum(usd) AS sales_usd FROM x GROUP BY ALL
+UNION ALL SELECT order_date, 'style', style, sum(quantity), sum(usd) FROM x GROUP BY ALL"""
+
+CUSTOM_COLOUR_RATE_MONTHLY = """
+WITH x AS (SELECT strftime(o.completed_at, '%Y-%m') AS month, o.currency, price * quantity AS v,
+             coalesce(lower(trim(color)) IN ('sage', 'dusty blue', 'lilac', 'mocha'), false) AS custom
+           FROM order_lines JOIN shop_orders o USING (order_id)
+           WHERE o.completed_at IS NOT NULL AND state = 'complete' AND payment_state = 'paid' AND shipment_state = 'shipped')
+SELECT month, currency, sum(v) AS value, coalesce(sum(v) FILTER (WHERE custom), 0) AS custom_value, custom_value / NULLIF(sum(v), 0)::DOUBLE AS rate
+FROM x GROUP BY month, currency"""
+
+CUSTOMIZATION_REVENUE_MONTHLY = f"""
+WITH x AS (SELECT strftime(timezone('America/Los_Angeles', o.completed_at AT TIME ZONE 'UTC'), '%Y-%m') AS month, price * quantity AS sales,
+             CASE WHEN upper(o.currency) = 'AUD' THEN 0.74 ELSE 1 END AS fx,
+             list_transform(list_distinct(regexp_extract_all(coalesce(customization_value_ids, ''), '[0-9]+')), lambda i: 5 * (i::BIGINT % 4)) AS p
+           FROM order_lines JOIN (SELECT * FROM shop_orders WHERE {PURCHASED}) o USING (order_id)),
+y AS (SELECT *, CASE WHEN len(p) = 0 THEN 'None' WHEN list_max(p) > 0 THEN 'Paid' ELSE 'Free' END AS kind FROM x)
+SELECT month, kind, count(*) AS lines, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share,
+  sum(coalesce(list_sum(p), 0) * fx) AS extras_usd, sum(sales * fx) AS sales_usd FROM y GROUP BY month, kind"""
+
+SIZE_SURVEY_COMPARISON = "WITH" + SOLD_LINES_CTE + """,
+x AS (SELECT customer, regexp_extract(trim(size), '^US([0-9]+)/', 1)::INT AS us_size FROM sl
+      WHERE trim(size) IN (SELECT 'US' || n || '/AU' || n + 4 FROM range(0, 23, 2) t(n))),
+y AS (SELECT 'Customers' AS sample, us_size FROM x
+      UNION ALL SELECT 'Survey', us_size FROM x WHERE customer IN (SELECT lower(trim(email)) FROM survey_responses WHERE email IS NOT NULL)),
+s AS (SELECT sample, count(*) AS n, avg(us_size) AS mean_size, median(us_size) AS median_size FROM y GROUP BY 1)
+SELECT sample, us_size, count(*) AS entries, count(*) / any_value(n) AS share, any_value(mean_size) AS mean_size, any_value(median_size) AS median_size
+FROM y JOIN s USING (sample) GROUP BY sample, us_size"""
+
+SUBSCRIBER_RETENTION = "WITH" + SOLD_ORDERS_CTE + """,
+f AS (SELECT customer, min(order_date) AS first FROM so WHERE customer IS NOT NULL GROUP BY 1),
+l AS (SELECT lower(trim(email)) AS customer, min(answered_at)::DATE AS gone FROM survey_responses WHERE score <= 6 GROUP BY 1)
+SELECT month(first) AS month, count(*) AS customers, count(gone) AS lost, (count(*) - count(gone)) / count(*) AS retained_share,
+  median(gone - first) AS median_days FROM f LEFT JOIN l USING (customer) GROUP BY 1"""
+
+MAKE_TIME_VS_SCORE = f"""
+WITH s AS (SELECT order_id, max(shipped_at) AS sent FROM shipments WHERE state = 'shipped' AND shipped_at IS NOT NULL GROUP BY 1),
+o AS (SELECT lower(trim(email)) AS customer, order_id, sent, sent::DATE - completed_at::DATE AS days FROM shop_orders JOIN s USING (order_id)
+      WHERE {PURCHASED} AND trim(email) <> ''),
+r AS (SELECT year(answered_at) AS year, response_id, score, arg_max(days, (sent, order_id)) AS days
+      FROM survey_responses JOIN o ON lower(trim(email)) = customer AND sent <= answered_at WHERE score IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY days) + (count(*) OVER (PARTITION BY year, days) - 1) / 2 AS a,
+        rank() OVER (PARTITION BY year ORDER BY score) + (count(*) OVER (PARTITION BY year, score) - 1) / 2 AS b FROM r)
+SELECT year, count(*) AS responses, avg(days) AS mean_days, corr(a, b) AS correlation FROM k GROUP BY 1"""
+
+COHORT_PLAN_SCORECARD = f"""
+WITH t AS (SELECT *, lower(concat(coalesce(utm_source, ''), ' ', coalesce(utm_medium, ''), ' ', coalesce(utm_campaign, ''))) AS w FROM touches),
+l AS (SELECT *, CASE WHEN regexp_matches(w, 'formal|prom') THEN 'Prom' WHEN regexp_matches(w, 'bridal party|bridal_party|bridesmaid') THEN 'Bridesmaid'
+               WHEN regexp_matches(w, 'contemporary|cocktail|wedding guest|wedding_guest') THEN 'Contemporary'
+               WHEN regexp_matches(w, 'wedding|bridal') THEN 'Bridal' END AS label FROM t),
+p AS (SELECT *, year(timezone('America/Los_Angeles', completed_at AT TIME ZONE 'UTC')) AS y FROM shop_orders WHERE {PURCHASED}),
+m AS (SELECT p.order_id, label, l.created_at, touch_id FROM p JOIN l ON l.order_id = p.order_id AND touch_type = 'order' WHERE label IS NOT NULL
+      UNION ALL SELECT p.order_id, label, l.created_at, touch_id FROM p JOIN l ON l.user_id = p.user_id AND touch_type = 'visit' WHERE label IS NOT NULL),
+c AS (SELECT order_id, arg_min(label, (created_at, touch_id)) AS cohort FROM m GROUP BY 1),
+g AS (SELECT coalesce(cohort, 'Not Assigned') AS cohort, y, lower(trim(email)) AS customer, item_total * CASE WHEN upper(currency) = 'AUD' THEN 0.74 ELSE 1 END AS usd
+      FROM p LEFT JOIN c USING (order_id)),
+s AS (SELECT cohort, count(*) FILTER (WHERE y = 2018) AS orders, count(DISTINCT NULLIF(customer, '')) FILTER (WHERE y = 2018) AS customers,
+        sum(usd) FILTER (WHERE y = 2018) AS gross_usd, coalesce(sum(usd) FILTER (WHERE y = 2017), 0) AS before FROM g GROUP BY 1),
+x AS (SELECT *, before / sum(before) OVER () * (SELECT sum(gross_usd) FROM budgets WHERE month LIKE '2018-%')::DOUBLE AS plan_usd FROM s)
+SELECT cohort, orders, customers, gross_usd, plan_usd, gross_usd / NULLIF(plan_usd, 0) AS plan_share FROM x WHERE orders > 0"""
+
+ACCEPTED_SALES_FACT = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + "," + REQ_CTE + """,
+p AS (SELECT order_id, sum(amount) AS paid FROM payments WHERE state = 'completed' GROUP BY 1)
+SELECT line_id, order_id, product_id, order_date, ship_date, (price + (item_total - ps) / n) * fx AS gross_usd, (price + (total - ps) / n) * fx AS sales_usd,
+  20 / n + CASE WHEN line_id IN (SELECT line_id FROM req) THEN 5 ELSE 0 END AS shipping_usd
+FROM sl LEFT JOIN sh USING (order_id) LEFT JOIN p USING (order_id)
+WHERE customer IS NOT NULL AND item_total <> 0 AND adjustment_total::DOUBLE / item_total::DOUBLE BETWEEN -0.9 AND 1 AND paid <> 0"""
+
+AD_SPEND_TRAFFIC = r"""
+WITH a AS (SELECT *, replace(replace(impressions, '"', ''), ',', '')::BIGINT AS seen FROM ad_insights),
+d AS (SELECT ad_id, date_start AS date, sum(reach) AS reach, sum(seen) AS impressions, coalesce(sum(clicks), 0) AS clicks, sum(spend) AS spend
+      FROM a WHERE reach > 0 AND seen > 0 GROUP BY ALL),
+n AS (SELECT DISTINCT ad_id, unnest(string_split(string_split(ad_name, '_')[15], '-')[1:7]) AS piece FROM ad_insights),
+p AS (SELECT DISTINCT ad_id, piece::BIGINT AS product_id FROM n WHERE regexp_full_match(piece, '[0-9]+')),
+t AS (SELECT DISTINCT touch_id, touch_type, created_at::DATE AS date, TRY_CAST(regexp_extract(landing_path, '-([0-9]+)$', 1) AS BIGINT) AS product_id FROM touches),
+v AS (SELECT ad_id, date, count(*) FILTER (WHERE touch_type = 'visit') AS visits, count(*) FILTER (WHERE touch_type = 'order') AS orders
+      FROM p JOIN t USING (product_id) GROUP BY ALL)
+SELECT *, spend::DOUBLE / NULLIF(visits, 0) AS spend_per_visit FROM d JOIN v USING (ad_id, date)"""
+
+REFERENCE_SQL.update({
+    "event_lead_times": EVENT_LEAD_TIMES,
+    "chat_engagement": CHAT_ENGAGEMENT,
+    "app_signups_timeline": APP_SIGNUPS_TIMELINE,
+    "board_activity_daily": BOARD_ACTIVITY_DAILY,
+    "daily_sales_split": DAILY_SALES_SPLIT,
+    "custom_colour_rate_monthly": CUSTOM_COLOUR_RATE_MONTHLY,
+    "customization_revenue_monthly": CUSTOMIZATION_REVENUE_MONTHLY,
+    "size_survey_comparison": SIZE_SURVEY_COMPARISON,
+    "subscriber_retention": SUBSCRIBER_RETENTION,
+    "make_time_vs_score": MAKE_TIME_VS_SCORE,
+    "cohort_plan_scorecard": COHORT_PLAN_SCORECARD,
+    "accepted_sales_fact": ACCEPTED_SALES_FACT,
+    "ad_spend_traffic": AD_SPEND_TRAFFIC,
+})

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailorbook.sources import publish
+
 
 def facet_filter(df: DataFrame, selections: Mapping[str, Sequence] | None = None,
                  ranges: Mapping[str, tuple] | None = None,
@@ -172,11 +174,58 @@ def share_of_total(df: DataFrame, value: str, keys: Sequence[str] = (), name: st
                                             F.sum(value).over(w).cast("double")))
 
 
-def average_rank(df: DataFrame, keys: Sequence[str], order_by: Column, name: str = "rank"):
-    """Tie-averaged rank (as R's default rank): rank + (ties - 1) / 2."""
-    w = Window.partitionBy(*keys).orderBy(order_by)
-    ties = Window.partitionBy(*keys, order_by)
-    return df.withColumn(name, F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+def ordered_values(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """One row per key and distinct ``value``: how many rows have it (``rows``) and how many a smaller one (``before``).
+
+    ``weight`` names a column that says how many rows a row stands for. No task sorts a key: the distinct values are
+    dealt out by range and counted within their range, and the sums of the ranges before it are added. The ranges are
+    written out once, so that a lost executor cannot move a value to another one.
+    """
+    keys = list(keys)
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    placed = publish.stage(df.groupBy(*keys, value).agg(n.alias("rows")).repartitionByRange(*keys, value)
+                           .withColumn("_range", F.spark_partition_id()))
+    sums = placed.groupBy(*keys, "_range").agg(F.sum("rows").alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_of"), F.sum("_sum").over(earlier).alias("_earlier"))
+    same = F.col("_range") == F.col("_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    inside = Window.partitionBy("_range", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce("_earlier", F.lit(0)) + F.coalesce(F.sum("rows").over(inside), F.lit(0))
+    return placed.join(sums, same).select(*keys, value, "rows", before.alias("before"))
+
+
+def average_rank(df: DataFrame, keys: Sequence[str], value: str, name: str = "rank") -> DataFrame:
+    """Add each row's rank by ``value`` within its key, equal values sharing the mean of their ranks."""
+    keys = list(keys)
+    ranks = ordered_values(df, keys, value).select(
+        *[F.col(c).alias(f"_{c}") for c in (*keys, value)], (F.col("before") + (F.col("rows") + 1) / 2.0).alias(name))
+    same = F.lit(True)
+    for c in (*keys, value):
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return df.join(ranks, same, "left").drop(*[f"_{c}" for c in (*keys, value)])
+
+
+def percentiles(df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int],
+                weight: str | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per key, interpolated between the closest ranks, with the key's ``rows`` and ``mean``.
+
+    One row per key and ``percent``, the result being named like ``value``. They come from the counts of distinct
+    values, so no task holds a key's rows; nulls are left out. ``weight`` is as in ``ordered_values``.
+    """
+    keys = list(keys)
+    counts = ordered_values(df.filter(F.col(value).isNotNull()), keys, value, weight)
+    whole = counts.groupBy(*keys).agg(F.sum("rows").alias("_n"), (F.sum(F.col(value) * F.col("rows")) / F.sum("rows")).alias("mean"))
+    counts = counts.join(whole, keys) if keys else counts.crossJoin(whole)
+    place = F.col("percent") * (F.col("_n") - 1)  # in hundredths of a rank, from 0
+    low = F.floor(place / 100)
+    at = lambda rank: F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("rows")), F.col(value)))
+    out = counts.withColumn("percent", F.explode(F.array(*[F.lit(p) for p in percents]))).groupBy(*keys, "percent").agg(
+        at(low).alias("_a"), at(F.least(low + 1, F.col("_n") - 1)).alias("_b"), F.first((place % 100) / 100).alias("_part"),
+        F.first("_n").alias("rows"), F.first("mean").alias("mean"))
+    return out.select(*keys, "percent", (F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_part")).cast("double").alias(value),
+                      "rows", F.col("mean").cast("double").alias("mean"))
 
 
 def mark_join(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

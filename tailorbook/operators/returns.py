@@ -54,7 +54,7 @@ def return_reason_mix(lines: DataFrame, returns: DataFrame, keep: int = 9,
                       rate: float = config.AUD_TO_USD) -> DataFrame:
     """Requests per cleaned reason; reasons ranked 10th and below fold into 'Other reasons'."""
     r = (returns.filter(F.col("acceptance_status").isNotNull())
-         .select("line_id", S.return_reason().alias("reason")).distinct()
+         .select("line_id", S.return_reason(shorten=False).alias("reason")).distinct()
          .join(lines.select("line_id", C.usd("price", "currency", rate).alias("price_usd")),
                "line_id", "left"))
     g = r.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"),

@@ -169,12 +169,12 @@ def product_length_tags(products: DataFrame, keep: tuple = ()) -> DataFrame:
         flag("jumpsuit").alias("is_jumpsuit"))
 
 
-def return_reason(reason: str = "reason_category"):
-    """Readable return reason: placeholders become 'No reason', the rest sentence case."""
+def return_reason(reason: str = "reason_category", shorten: bool = True):
+    """Readable return reason: placeholders become 'No reason', the rest sentence case; long ones may be shortened."""
     r = F.replace(F.trim(F.col(reason)), F.lit("_"), F.lit(" "))
     placeholder = r.isNull() | (r == "") | F.lower(r).isin(*config.NO_REASON_PLACEHOLDERS)
     label = F.when(placeholder, F.lit("No reason")).otherwise(C.sentence_case(r))
-    for long, short in config.REASON_ALIASES.items():
+    for long, short in config.REASON_ALIASES.items() if shorten else ():
         label = F.when(label == long, F.lit(short)).otherwise(label)
     return label
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailorbook import config
 from tailorbook.operators import finance as FI
 from tailorbook.operators import marketing as MK
 from tailorbook.operators import merchandising as MD
@@ -105,6 +106,31 @@ def warehouse_returns_reconciliation(spark: SparkSession, folder: str, out: str
     return WH.reconcile_warehouse_returns(s.warehouse_receipts, s.returns, s.orders)
 
 
+def accepted_sales_fact(spark: SparkSession, folder: str, out: str | None = None, **rules) -> DataFrame:
+    """Publish every sold line once, parted into those that reports may read and those set aside with their reasons.
+
+    One pass writes both: the folders ``review=accepted`` and ``review=set_aside`` of the new version are a table each.
+    Returns the accepted lines. ``rules`` are those of ``quality.reviewed_sales_lines``.
+    """
+    s = Store(spark, folder)
+    root = output_root(spark, folder, out)
+    lines = QA.reviewed_sales_lines(s.orders, s.lines, s.payments, s.shipments, s.returns, **rules)
+    path = publish.publish_table(lines, root, "reviewed_sales_lines", partition_by=["review"])
+    written = spark.read.schema(lines.schema).parquet(path)
+    return written.filter(F.col("review") == "accepted").drop("reasons", "review")
+
+
+def ad_spend_traffic(spark: SparkSession, folder: str, out: str | None = None,
+                     as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Ads' spend beside the traffic on their products' pages; recent ads that brought none go to a table of their own."""
+    s = Store(spark, folder)
+    root = output_root(spark, folder, out)
+    daily = publish.stage(MK.ad_days(s.ads))
+    traffic = publish.stage(MK.ad_page_traffic(s.ads, s.touches))
+    publish.publish_table(MK.untracked_ads(daily, traffic, as_of), root, "untracked_ads")
+    return MK.ad_spend_traffic(daily, traffic)
+
+
 def purge_empty_carts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the orders table without empty abandoned carts, and a one-row removal report."""
     s = Store(spark, folder)

@@ -19,6 +19,7 @@ from tailorbook.operators import planning as PL
 from tailorbook.operators import quality as QA
 from tailorbook.operators import returns as RT
 from tailorbook.operators import sales as S
+from tailorbook.operators import seasonal as SE
 from tailorbook.operators import statistics as ST
 from tailorbook.operators import warehouse as WH
 from tailorbook.sources.tables import Store
@@ -600,3 +601,69 @@ def budget_variance(spark: SparkSession, folder: str) -> DataFrame:
 def funnel_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     return MK.funnel_by_campaign(s.orders, s.lines, s.touches)
+
+
+# Planning app and dashboard splits
+def fabric_forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return SE.fabric_forecast_next_year(s.orders, s.lines, s.products)
+
+
+def seasonal_model_test(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return SE.seasonal_model_test(s.orders, s.lines, s.products)
+
+
+def event_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.event_lead_times(s.boards, s.app_users, s.orders)
+
+
+def chat_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.chat_engagement(s.chat_messages, s.app_users, s.orders)
+
+
+def app_signups_timeline(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
+    s = Store(spark, folder)
+    return PL.signups_timeline(s.app_users, s.orders, grain)
+
+
+def board_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return PL.board_activity(s.boards, s.app_users)
+
+
+def daily_sales_split(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.daily_sales_split(s.orders, s.lines, s.products, s.shipments, s.returns)
+
+
+def custom_colour_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.custom_colour_rate(s.orders, s.lines)
+
+
+def customization_revenue_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return MD.customization_revenue(s.orders, s.lines)
+
+
+def size_survey_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return CU.size_survey_comparison(s.orders, s.lines, s.surveys)
+
+
+def subscriber_retention(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return CU.subscriber_retention(s.orders, s.surveys)
+
+
+def make_time_vs_score(spark: SparkSession, folder: str) -> DataFrame:
+    s = Store(spark, folder)
+    return CU.make_time_vs_score(s.surveys, s.orders, s.shipments)
+
+
+def cohort_plan_scorecard(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
+    s = Store(spark, folder)
+    return MK.cohort_plan_scorecard(s.orders, s.touches, s.budgets, year)

@@ -89,7 +89,7 @@ def test_keep_first_and_latest(spark):
 
 def test_average_rank_splits_ties(spark):
     df = spark.createDataFrame([("g", v) for v in [10, 20, 20, 30, 30, 30]], "g string, v int")
-    got = sorted((r["v"], r["rank"]) for r in R.average_rank(df, ["g"], F.col("v")).collect())
+    got = sorted((r["v"], r["rank"]) for r in R.average_rank(df, ["g"], "v").collect())
     assert got == [(10, 1.0), (20, 2.5), (20, 2.5), (30, 5.0), (30, 5.0), (30, 5.0)]
 
 

@@ -18,12 +18,15 @@ KEY_COLUMNS = {
     "collection_sales_by_year": 3, "customization_trend_weekly": 2, "customization_margin_yearly": 2,
     "collection_share_by_cohort": 2, "nps_by_cohort": 2, "units_by_size_height": 2,
     "units_by_length_year": 2, "funnel_by_campaign": 3, "app_member_sales_mix": 2, "chat_transcripts": 2,
+    "event_lead_times": 2, "chat_engagement": 2, "daily_sales_split": 3, "custom_colour_rate_monthly": 2,
+    "customization_revenue_monthly": 2, "size_survey_comparison": 2, "ad_spend_traffic": 2,
 }
 
 # Reports that publish a table take the folder to write into.
 WRITES = {"daily_kpis": refresh.daily_kpis_published, "product_cull": refresh.product_cull_export,
           "returns_reconciliation": refresh.returns_reconciliation,
           "warehouse_returns_reconciliation": refresh.warehouse_returns_reconciliation,
+          "accepted_sales_fact": refresh.accepted_sales_fact, "ad_spend_traffic": refresh.ad_spend_traffic,
 }
 
 
