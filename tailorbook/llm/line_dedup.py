@@ -26,15 +26,16 @@ def spread_lines(found: DataFrame, *, min_sites: int = 10, log_size: int = 12) -
     return sites.where(F.col("sites") > min_sites + error).select("hash").union(exact)
 
 
-def line_dedup(docs: DataFrame, *, min_sites: int = 10, log_size: int = 12) -> DataFrame:
+def line_dedup(docs: DataFrame, *, min_sites: int = 10, min_texts: int = 10, log_size: int = 12) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) with cross-site boilerplate lines taken out.
 
     Adds ``removed_lines``, how many lines a text lost (under another name if taken). Lines are equal
-    when their lower-cased words are. A text that stands on several sites counts for one of them, so copies
-    of a page do not turn its lines into boilerplate: they are left for document deduplication to judge.
+    when their lower-cased words are. A line is boilerplate if it stands on ``min_sites`` distinct sites or more,
+    and there in ``min_texts`` different texts or more. So copies of one page on many sites do not turn its lines
+    into boilerplate: they are left for document deduplication to judge.
 
-    A null source is no site. Null and empty texts stay. Repeated rows are treated alike, and an
-    empty table gives an empty result.
+    A null source is no site. Null and empty texts stay, and very long ones are read whole. Repeated rows are
+    treated alike, and an empty table gives an empty result.
     """
     row = [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
     parsed = stage(docs.where("text is not null").select(
@@ -47,11 +48,8 @@ def line_dedup(docs: DataFrame, *, min_sites: int = 10, log_size: int = 12) -> D
         parsed.select("doc_id", "text_hash", "site", page.alias("page"), F.posexplode("lines").alias("pos", "line"))
         .select("doc_id", "text_hash", "site", "page", "pos", "line.hash")
         .join(spread, "hash", "left_semi"))
-    # Which of its sites a text counts for is drawn by a hash, so that many copied texts still cover all their sites.
-    boilerplate = stage(
-        carried.where("site is not null").groupBy("hash", "page")
-        .agg(F.min(F.struct(F.xxhash64("site", "page").alias("draw"), "site"))["site"].alias("site"))
-        .select("hash", "site").distinct().groupBy("hash").count().where(F.col("count") >= min_sites).select("hash"))
+    boilerplate = stage(carried.where("site is not null").select("hash", "page").distinct()
+                        .groupBy("hash").count().where(F.col("count") >= min_texts).select("hash"))
     drop = (
         carried.join(boilerplate, "hash", "left_semi").groupBy("doc_id", "text_hash")
         .agg(F.sort_array(F.collect_set("pos")).alias("gone_lines"))
