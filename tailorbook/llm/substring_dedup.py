@@ -56,18 +56,20 @@ def _windows(open_: bytes | None, n: int) -> np.ndarray:
 
 
 def _candidates(state: DataFrame, size: int, window: int) -> DataFrame:
-    """(hash, key, pos): the part of each open window, once."""
+    """(hash, key, mark, pos): the part of each open window, once."""
     def run(batches):
         for whole in batches:
             for i in range(0, len(whole), 256):
                 batch, found = whole.slice(i, 256), []
-                for key, text, open_ in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "open"))):
+                for key, mark, text, open_ in zip(*(batch.column(c).to_pylist() for c in ("key", "mark", "text", "open"))):
                     runs, at = parts(word_hashes(text.encode()), size, window)
                     at = np.unique(at[_windows(open_, len(at))])
-                    found.append((runs[at].view(np.int64), np.full(len(at), key, np.int64), at.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["hash", "key", "pos"])
+                    found.append((runs[at].view(np.int64), np.full(len(at), key, np.int64), np.full(len(at), mark, np.int32),
+                                  at.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x)) for x in zip(*found)], ["hash", "key", "mark", "pos"])
 
-    return state.select("key", "text", "open").mapInArrow(run, "hash long, key long, pos int")
+    return state.select("key", "mark", "text", "open").mapInArrow(run, "hash long, key long, mark int, pos int")
 
 
 def _settle(text: str, words: np.ndarray, starts: np.ndarray, window: int) -> tuple[int, str]:
@@ -89,8 +91,8 @@ def _narrow(state: DataFrame, size: int, window: int) -> DataFrame:
     """
     unique = (
         _candidates(state.where("text is not null"), size, window)
-        .groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("pos").alias("pos"))
-        .where("n = 1").groupBy(F.col("key").alias("unique_key")).agg(F.collect_list("pos").alias("unique")))
+        .groupBy("hash").agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("key", "mark", "pos")))
+        .where("n = 1").groupBy("key", "mark").agg(F.collect_list("pos").alias("unique")))
 
     def run(batches):
         for whole in batches:
@@ -113,13 +115,13 @@ def _narrow(state: DataFrame, size: int, window: int) -> DataFrame:
                     out["n_removed"][row], out["kept_sha256"][row] = _settle(text, words, np.flatnonzero(still), window)
                     out["text"][row] = out["open"][row] = None
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("key"),
+                    [batch.column("doc_id"), batch.column("key"), batch.column("mark"),
                      *(pa.array(x, state_type) for x, state_type in zip(
                          out.values(), (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.string())))],
-                    ["doc_id", "key", *out])
+                    ["doc_id", "key", "mark", *out])
 
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in state.schema])  # all may be null
-    return state.join(unique, F.col("key") == F.col("unique_key"), "left").drop("unique_key").mapInArrow(run, schema)
+    return state.join(unique, ["key", "mark"], "left").select(*state.columns, "unique").mapInArrow(run, schema)
 
 
 def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
@@ -128,12 +130,13 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 35) -> DataFrame:
     A word is removed if it lies in ``window`` consecutive words of its document that also start anywhere else, in
     the same document or another. ``kept_sha256`` is the hash of the remaining words, joined by single spaces.
 
-    Null and empty texts have no words. Repeated rows repeat each other's words. Rows without a doc_id are told
-    apart by their text. An empty table gives an empty result; other columns are ignored.
+    Null and empty texts have no words, and very long ones are read whole. Repeated rows repeat each other's words.
+    Rows that share a doc_id or have none are told apart by their text. An empty table gives an empty result; other
+    columns are ignored.
     """
     state = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"),
-        F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast("binary").alias("open"),
+        F.hash("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"), F.lit(None).cast("binary").alias("open"),
         *(F.lit(None).cast(kind).alias(name) for name, kind in (
             ("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string"))))
     with small_batches(docs.sparkSession):
