@@ -24,6 +24,8 @@ from tailorbook.sources.publish import stage
 # A source gets a queue of its own from this share of all text; smaller ones share queue 0. So there are
 # at most 513 queues, and their totals fit on the driver.
 OWN_QUEUE = 1 / 512
+# Bytes of the small sources' text that a task brings into their queue's order.
+SPREAD_BYTES = 1 << 26
 # Tokens that a lane has in a window at least. Lanes of fewer would not advance in every window.
 LEAST_TOKENS = 4
 
@@ -51,7 +53,19 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: dict[str, int], end_id: i
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "queue int, task int, before long, n long, ids binary").fields])
-    return docs.select("doc_id", F.col("source").cast("string"), "text").mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
+
+
+def spread(docs: DataFrame, own: list[str], size: int) -> DataFrame:
+    """``docs`` (doc_id, source, text) with the documents of sources other than ``own``, ``size`` bytes, in random order.
+
+    They share a queue, which is served in the order of its documents. A hash draws each one's place, so that every
+    stretch of the queue holds the mixture of all of it, even if the table is sorted by source.
+    """
+    large = F.coalesce(F.col("source").isin(*own), F.lit(False))
+    place = F.xxhash64("doc_id", "text", "source")
+    small = docs.where(~large).withColumn("place", place).repartitionByRange(math.ceil(size / SPREAD_BYTES), "place")
+    return docs.where(large).union(small.sortWithinPartitions("place").drop("place"))
 
 
 def phases(totals: dict[int, int], weights: dict[int, float]) -> list[dict[int, tuple[int, int]]]:
@@ -91,8 +105,6 @@ def lanes(totals: dict[int, int], weights: dict[int, float], length: int) -> dic
                 at += phase[q][1] - phase[q][0]
             low = high
         first += windows
-    if first > 3_000_000_000:
-        raise ValueError("too many windows for 64-bit arithmetic; pack the table in parts")
     return {q: np.array(x, np.int64) for q, x in out.items() if x}
 
 
@@ -138,14 +150,17 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
     ``mixture`` maps sources to weights; other sources weigh what they hold, relative to all text. When a
     queue runs dry, the others share its part. By default all queues last to the end, so every window has the
     mixture of the whole table. A null source is one of the small sources, which share a queue. A null text
-    counts as empty. Repeated rows are packed as often as they occur; an empty table gives an empty result.
+    counts as empty, and very long ones are packed whole. Repeated rows are packed as often as they occur; an empty table gives an empty result.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).agg(
+    docs = docs.select("doc_id", F.col("source").cast("string").alias("source"), "text")
+    sizes = docs.groupBy("source").agg(
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
     large = sizes.where((F.col("size") >= OWN_QUEUE * total) & F.col("source").isNotNull()).collect()
     names = sorted({*(r.source for r in large), *(mixture or {})})
     queues = {source: i + 1 for i, source in enumerate(names)}
+    if rest := sizes.where(~F.coalesce(F.col("source").isin(*names), F.lit(False))).agg(F.sum("size")).first()[0]:
+        docs = spread(docs, names, rest)
     with small_batches(docs.sparkSession):
         made = stage(tokenized(docs, tokenizer, queues, end_id))
     blocks = made.groupBy("queue", "task").agg(F.sum("n").alias("n"))
@@ -155,7 +170,8 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
         queues[s]: w for s, w in (mixture or {}).items() if queues[s] in totals}
     plan = lanes(totals, weights, length)
     order = Window.partitionBy("queue").orderBy("task")
-    blocks = blocks.select("queue", "task", (F.sum("n").over(order) - F.col("n")).alias("base"))
+    # Written out, so that Spark knows their size: few are broadcast, many are joined by a shuffle.
+    blocks = stage(blocks.select("queue", "task", (F.sum("n").over(order) - F.col("n")).alias("base")))
 
     def cut(batches):
         for batch in batches:
@@ -173,5 +189,5 @@ def pack(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id: int = 2
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary").fields])
-    return made.join(F.broadcast(blocks), ["queue", "task"]).select(
+    return made.join(blocks, ["queue", "task"]).select(
         "doc_id", "queue", "base", "before", "n", "ids").mapInArrow(cut, schema)
