@@ -1,36 +1,33 @@
-"""Telling the language of a text by character models with interpolated Kneser-Ney smoothing."""
+"""Telling the language of a text by character models with interpolated Kneser-Ney smoothing.
+
+A model is a table of character grams. Only the grams that occur in the documents to judge are looked up in it, and
+each distinct one once, so neither the models nor the texts need to fit anywhere as a whole.
+"""
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailorbook.llm.text import small_batches
 from tailorbook.sources.publish import stage
 
 # Characters in a gram; four fit 64 bits at 16 bits each.
 ORDER = 4
-# Grams below this share of a language's text are left out of its model, which so has a million at most.
-LEAST_SHARE = 1e-6
 DISCOUNT = 0.75
 TEXTS_AT_ONCE = 256
+# Costs of this many grams and languages at most are sent to every task; more are joined by a shuffle.
+MOST_COSTS = 8_000_000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
-class Level(NamedTuple):
-    """One order of a model: sorted grams with their own part of the probability, sorted contexts with the part that
-    they leave to the next lower order."""
-    grams: np.ndarray
-    own: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
-
-
 def letters(text: str | None) -> str:
     """The lower-cased words of a text between single spaces; empty without a letter."""
     plain = _NO_LETTERS.sub(" ", (text or "").lower())
@@ -53,45 +50,12 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], sizes
 
 
-def _level(codes: np.ndarray, counts: np.ndarray) -> Level:
-    contexts, of, followers = np.unique(codes >> np.uint64(16), return_inverse=True, return_counts=True)
-    totals = np.bincount(of, counts)
-    return Level(codes, np.maximum(counts - DISCOUNT, 0) / totals[of], contexts, DISCOUNT * followers / totals)
-
-
-def fit(codes: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """A model of one language, from single characters up to whole grams.
-
-    Below the highest order, a gram counts as often as different characters stand before it.
-    """
-    order = np.argsort(codes)
-    levels = [_level(codes[order], counts[order].astype(float))]
-    for size in range(ORDER - 1, 0, -1):
-        codes, counts = np.unique(levels[0].grams & np.uint64((1 << 16 * size) - 1), return_counts=True)
-        levels.insert(0, _level(codes, counts.astype(float)))
-    return levels
-
-
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def cost(model: list[Level], codes: np.ndarray) -> np.ndarray:
-    """-log of the probability of each gram's last character after the others."""
-    p = np.full(len(codes), 1 / 65_536)
-    for size, level in enumerate(model, 1):
-        own = codes & np.uint64((1 << 16 * size) - 1) if size < 4 else codes
-        p = _find(level.grams, level.own, own, 0.0) + _find(level.contexts, level.rest, own >> np.uint64(16), 1.0) * p
-    return -np.log(p)
-
-
-def learn(docs: DataFrame) -> dict[str, list[Level]]:
-    """A model for each language of ``docs`` (text, lang), from the grams of all their texts."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(lang, gram, n) over all texts of ``docs`` (lang, text); ``lang`` may be null."""
     def run(batches):
         for whole in batches:
             for i in range(0, len(whole), TEXTS_AT_ONCE):
-                by: dict[str, list[str]] = {}
+                by: dict[str | None, list[str]] = {}
                 batch = whole.slice(i, TEXTS_AT_ONCE)
                 for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                     by.setdefault(lang, []).append(letters(text.as_py()))
@@ -101,43 +65,65 @@ def learn(docs: DataFrame) -> dict[str, list[Level]]:
                         [pa.array([lang] * len(codes), pa.string()), pa.array(codes.view(np.int64)), pa.array(counts)],
                         ["lang", "gram", "n"])
 
-    counted = stage(docs.where("lang is not null").select("lang", "text")
-                    .mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = counted.groupBy(F.col("lang").alias("of")).agg(F.sum("n").alias("total"))
-    table = (counted.join(F.broadcast(totals), F.col("lang") == F.col("of"))
-             .where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "gram", "n").toArrow())
-    lang, codes, n = (table.column(c).to_numpy() for c in ("lang", "gram", "n"))
-    return {x: fit(codes[lang == x].view(np.uint64), n[lang == x]) for x in sorted(set(lang))}
+    return docs.select("lang", "text").mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
 
+def probabilities(counted: DataFrame, wanted: DataFrame, langs: Sequence[str]) -> DataFrame:
+    """(lang, gram, p): the chance of the last character of each ``wanted`` gram (gram) after the others, in each of ``langs``.
 
-def cross_entropies(docs: DataFrame, models: dict[str, list[Level]]) -> DataFrame:
+    ``counted`` (lang, gram, n) is what the models are made of. From single characters up, each order gives a gram its
+    discounted share of what followed its context, and leaves the rest to the order below. There, a gram counts as
+    often as different characters stand before it.
+    """
+    levels = [counted]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, levels[0].groupBy("lang", F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1)).alias("gram"))
+                      .agg(F.count("*").alias("n")))
+    out = wanted.select("gram", F.explode(F.array(*map(F.lit, langs)).cast("array<string>")).alias("lang"), F.lit(1 / 65_536).alias("p"))
+    context = lambda gram: F.shiftrightunsigned(gram, 16)
+    for size, level in enumerate(levels, 1):
+        own = F.col("gram") if size == ORDER else F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
+        after = level.groupBy("lang", context("gram").alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+        out = (out.withColumns({"own": own, "context": context(own)})
+               .join(level.withColumnRenamed("gram", "own"), ["lang", "own"], "left").join(after, ["lang", "context"], "left")
+               .select("lang", "gram", F.when(F.col("total").isNull(), F.col("p")).otherwise(
+                   (F.greatest(F.coalesce("n", F.lit(0)) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("followers") * F.col("p"))
+                   / F.col("total")).alias("p")))
+    return out
+
+
+def cross_entropies(docs: DataFrame, costs: DataFrame, langs: Sequence[str]) -> DataFrame:
     """(doc_id, lang_pred, cost, margin) for each row of ``docs`` (doc_id, text): the language with the lowest cost
     per character, that cost, and how much the next one costs more in the whole text. ``lang_pred`` is null for texts
-    without a letter, and if there is no model."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
-        "lang_pred string, cost double, margin double").fields])
+    without a letter, and if there is no language.
 
+    ``costs`` (gram, costs) has the cost of each gram in each of ``langs``."""
     def run(batches):
-        names = np.array([*shared.value, None], object)
+        row = TaskContext.get().partitionId() << 33
         for whole in batches:
             for i in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(i, TEXTS_AT_ONCE)
                 codes, sizes = grams([letters(text.as_py()) for text in batch.column("text")])
-                some = np.flatnonzero(sizes)
-                best, low, margin = np.full(len(sizes), len(names) - 1), np.zeros(len(sizes)), np.zeros(len(sizes))
-                if len(some) and shared.value:
-                    kinds, of = np.unique(codes, return_inverse=True)
-                    starts = np.concatenate([[0], np.cumsum(sizes[some])[:-1]])
-                    costs = np.stack([np.add.reduceat(cost(model, kinds)[of], starts) for model in shared.value.values()])
-                    best[some], low[some] = costs.argmin(axis=0), costs.min(axis=0) / sizes[some]
-                    if len(costs) > 1:
-                        margin[some] = np.diff(np.partition(costs, 1, axis=0)[:2], axis=0)[0]
+                parts = [np.unique(x, return_counts=True) for x in np.split(codes, np.cumsum(sizes)[:-1])]
+                ends = pa.array(np.cumsum([0, *(len(x) for x, _ in parts)]).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x).astype(np.int64))) for x in zip(*parts)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(low), pa.array(margin)],
-                    ["doc_id", "lang_pred", "cost", "margin"])
+                    [batch.column("doc_id"), pa.array(np.arange(row, row + len(batch))), pa.array(sizes), *lists],
+                    ["doc_id", "row", "size", "gram", "n"])
+                row += len(batch)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
+        "row long, size long, gram array<long>, n array<long>").fields])
+    found = (docs.select("doc_id", "text").mapInArrow(run, schema)
+             .select("doc_id", "row", "size", F.inline_outer(F.arrays_zip("gram", "n"))))
+    sums = found.join(costs, "gram", "left").groupBy("row", "doc_id", "size").agg(
+        F.count("*").alias("grams"), *(F.sum(F.col("n") * F.col("costs")[i]).alias(f"c{i}") for i in range(len(langs))))
+    ranked = F.array_sort(F.array(*(F.struct(F.col(f"c{i}").alias("cost"), F.lit(lang).alias("lang")) for i, lang in enumerate(langs))))
+    none = F.lit(None).cast("struct<cost: double, lang: string>")
+    sums = sums.withColumn("best", F.when(F.col("size") > 0, ranked) if langs else F.array(none))
+    first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
+    return sums.select("doc_id", first["lang"].alias("lang_pred"), (first["cost"] / F.col("size")).alias("cost"),
+                       F.coalesce(second["cost"] - first["cost"], F.lit(0.0)).alias("margin"))
 
 
 def identify(docs: DataFrame, labelled: DataFrame, *, rejected: float = 0.001) -> DataFrame:
@@ -149,10 +135,20 @@ def identify(docs: DataFrame, labelled: DataFrame, *, rejected: float = 0.001) -
     those are likely in none of the languages.
 
     A text that is null or has no letter is ``und``, not accepted, with score 0; so are all if nothing is labelled.
-    Repeated rows are judged each.
+    Very long texts are read whole, and repeated rows are judged each.
     """
-    scored = stage(cross_entropies(docs, learn(labelled)))
-    known = labelled.where("lang is not null").select(F.col("doc_id").alias("known_id"), "lang")
+    with small_batches(docs.sparkSession):
+        labelled = labelled.where("lang is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
+        counted = stage(count_grams(labelled))
+        wanted = count_grams(docs.select(F.lit(None).cast("string").alias("lang"), "text")).select("gram")
+        langs = sorted(r.lang for r in counted.select("lang").distinct().collect())
+        # The costs of one gram stand side by side, in the order of the languages.
+        costs = stage(probabilities(counted, stage(wanted), langs).groupBy("gram").agg(
+            F.array_sort(F.collect_list(F.struct("lang", (-F.log("p")).alias("cost"))))["cost"].alias("costs")))
+        if costs.count() * len(langs) <= MOST_COSTS:
+            costs = F.broadcast(costs)
+        scored = stage(cross_entropies(docs, costs, langs))
+    known = labelled.select(F.col("doc_id").alias("known_id"), "lang")
     limits = (scored.join(known, (F.col("doc_id") == F.col("known_id")) & (F.col("lang") == F.col("lang_pred")))
               .groupBy("lang").agg(F.percentile_approx("cost", 1 - rejected, 10_000).alias("most")))
     return (scored.join(F.broadcast(limits), F.col("lang") == F.col("lang_pred"), "left")

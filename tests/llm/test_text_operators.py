@@ -97,6 +97,19 @@ def test_cross_site_lines_go_from_pages_that_they_fill(spark):
     assert texts(line_dedup.line_dedup(docs)) == {i: f"own{i}" for i in range(12)} | {20: ""}
 
 
+def test_boilerplate_is_what_many_sites_hold(spark):
+    """Twelve sites with twelve texts, all with one notice; a page that was copied to twelve sites; a line of one site."""
+    rows = [(12 * i + k, f"our notice\nown {i} {k}\nonly here {i}", f"site{i}") for i in range(12) for k in range(12)]
+    rows += [(500 + i, "copied page\nwith two lines", f"site{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {}
+    for i, text, _ in rows:
+        holds = lambda line: [(x, site) for _, x, site in rows if line in x.split("\n")]
+        want[i] = "\n".join(line for line in text.split("\n")
+                            if len({site for _, site in holds(line)}) < 10 or len({x for x, _ in holds(line)}) < 10)
+    assert texts(line_dedup.line_dedup(docs)) == want and want[0] == "own 0 0\nonly here 0" and "two" in want[500]
+
+
 def test_near_duplicates(docs):
     fps = {}
     for i, text in texts(docs).items():
@@ -151,6 +164,16 @@ def test_repeated_passages(docs):
             len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    draw = np.random.default_rng(3)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i // 3, " ".join(f"w{x}" for x in draw.integers(0, 10**6, n)) + (f" {passage}" if i % 2 else ""))
+            for i, n in enumerate((90, 40, 60, 0, 300, 36))]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(i, len(words(text)), 40 * text.endswith(passage)) for i, text in rows]
+    assert Counter((r.doc_id, r.n_words, r.n_removed) for r in got) == Counter(want)
+
+
 def test_word_hashes_follow_words():
     text = ("a bb  ccc\tbb é " * 50_000 + "x" * 600_000).encode()
     hashes = hashing.word_hashes(text)
@@ -175,6 +198,31 @@ def test_packing_is_a_round_trip(docs, tokenizer, mixture):
     assert 256 * len(places) - sum(len(x) // 4 for x in whole.values()) < 256 * (4 if mixture else 1)
 
 
+def test_windows_hold_the_mixture_of_a_table_sorted_by_source(spark, tokenizer):
+    """Two large sources, and 600 small ones that share a queue."""
+    text = " ".join(["word"] * 39)
+    rows = [(i, text, "a" if i < 1200 else "b" if i < 1800 else f"small{i:05}") for i in range(2400)]
+    source = {i: s for i, _, s in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    windows = {}
+    for r in packing.pack(docs, tokenizer, length=1000).collect():
+        windows.setdefault(r.sequence_id, Counter())[source[r.doc_id][:5]] += r.length
+    assert len(windows) == 96
+    assert all(abs(w["a"] - 500) <= 1 and abs(w["b"] - 250) <= 1 and abs(w["small"] - 250) <= 1 for w in windows.values())
+    first = {source[r.doc_id] for r in packing.pack(docs, tokenizer, length=1000).where("sequence_id < 10").collect()}
+    small = sorted(int(s[5:]) for s in first if s.startswith("small"))
+    assert small[0] < 1950 and small[-1] > 2250  # not in the order of the table
+
+
+def test_windows_beyond_64_bits():
+    tokens = 1 << 55
+    plan = packing.lanes({1: tokens, 2: tokens // 3}, {1: 3.0, 2: 1.0}, 4096)
+    for queue, size in ((1, tokens), (2, tokens // 3)):
+        parts = packing.pieces(size - 5000, 5000, plan[queue])
+        assert sum(n for _, n, *_ in parts) == 5000 and parts[-1][2] == -(-(tokens + tokens // 3) // 4096) - 1
+        assert all(0 <= at and at + n <= 4096 for _, n, _, at in parts)
+
+
 def test_training_order(docs, tokenizer):
     got = training_order.training_order(docs, tokenizer, length=128, shard_rows=10).collect()
     assert sorted(r.slot for r in got) == list(range(len(got))) and all(r.shard == r.slot // 10 for r in got)
@@ -261,6 +309,31 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(found[i] == lang for i, _, lang, _ in rows) and found[1000] == found[1001] == "und"
 
 
+def test_language_costs_equal_plain_kneser_ney(spark):
+    """Made-up words; the plain version follows the formula for each character."""
+    known = [(1, "Aba, abab! bab", "x"), (2, "baab éa", "x"), (3, "cdc dcdd 12 cc", "y"), (4, None, "y"), (5, "zz", None)]
+    asked = [(7, "abba cd"), (8, "éé dcd"), (8, "Q"), (9, "--"), (None, "ab")]
+    grams = {lang: Counter() for lang in "xy"}
+    cut = lambda text: [f"  {language.letters(text)}"[i: i + 4] for i in range(len(language.letters(text)) - 1)]
+    for _, text, lang in known[:4]:
+        grams[lang].update(cut(text))
+
+    def chance(counts, gram):
+        if not gram:
+            return 1 / 65_536
+        lower = Counter(g[1:] for g in counts)
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        below = chance(lower, gram[1:])
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(after) * below) / sum(after) if after else below
+
+    want = Counter()
+    for i, text in asked:
+        cost = sorted((sum(-np.log(chance(grams[lang], g)) for g in cut(text)), lang) for lang in "xy")
+        want[i, cost[0][1] if cut(text) else "und", round(1 / (1 + np.exp(cost[0][0] - cost[1][0])), 9) if cut(text) else 0] += 1
+    got = language.identify(spark.createDataFrame(asked, "doc_id long, text string"), spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    assert Counter((r.doc_id, r.lang_pred, round(r.score, 9)) for r in got.collect()) == want
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
