@@ -4,8 +4,8 @@ Phrases are counted in a trie of word numbers that is one or two levels deep. Be
 of each phrase; a container that grows too large bursts into one for each next word. When a task's trie is full, whole
 subtrees leave it as sorted runs, which Spark merges per prefix of the phrases.
 
-A phrase can only be frequent if its words and pairs are. So words are counted first, then pairs of frequent words, and
-longer phrases only where all their pairs are frequent.
+A phrase can only be frequent if its words and pairs are. So words are counted first, then the hashes of the pairs of
+frequent words, and phrases only where all their pairs may be frequent.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from tailorbook.sources.publish import stage
 LONGEST = 5
 # Words and phrases that a task holds; beyond that it spills. Phrases in a container before it bursts.
 MOST_WORDS, MOST_PHRASES, BURST = 1_000_000, 1_000_000, 20_000
+# Hashes of pairs that a task gathers before it adds them up.
+MOST_PAIRS = 4_000_000
 # Bits of a sieve, which is sent to every task: 16 for each entry, within these bounds.
 SIEVE_BITS = (1 << 16, 1 << 28)
 TEXTS_AT_ONCE = 512
@@ -51,49 +53,38 @@ class Words:
         return np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
 
     def hash(self, ids: np.ndarray) -> np.ndarray:
-        """A hash of each word and its language."""
+        """A hash of each word and its language, the same that Spark gives."""
         if len(self.hashes) < len(self.ids):
-            new = list(self.ids)[len(self.hashes):]
-            self.hashes = np.concatenate([self.hashes, word_hashes([self.lang] * len(new), new)])
+            new, seed = [*self.ids][len(self.hashes):], xxhash.xxh64_intdigest(self.lang.encode(), 42)
+            self.hashes = np.concatenate([self.hashes, np.fromiter((xxhash.xxh64_intdigest(x, seed) for x in new), np.uint64, len(new))])
         return self.hashes[ids]
 
 
-def word_hashes(langs: list[str], words: list[bytes]) -> np.ndarray:
-    seeds = {lang: xxhash.xxh32_intdigest(lang.encode()) for lang in set(langs)}
-    return np.fromiter((xxhash.xxh64_intdigest(word, seeds[lang]) for lang, word in zip(langs, words)), np.uint64, len(words))
-
-
-def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(6) & np.uint64(len(bits) - 1)
-    return (bits[at] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def sieve(phrases: DataFrame) -> np.ndarray:
-    """A bit set of the hashes of ``phrases`` (lang, phrase) of one or two words.
+def sieve(hashes: DataFrame) -> np.ndarray:
+    """A bit set of ``hashes`` (hash).
 
     Its size is bounded: with more entries it lets more others pass, which costs time, but never holds one back.
     """
     low, high = SIEVE_BITS
-    size = min(high, max(low, 1 << (16 * phrases.count()).bit_length())) // 64
-
-    def run(batches):
-        for batch in batches:
-            langs, words = batch.column("lang").to_pylist(), [x.encode().split(b" ") for x in batch.column("phrase").to_pylist()]
-            hashes = word_hashes(langs, [x[0] for x in words])
-            if words and len(words[0]) == 2:
-                hashes = mix(hashes, word_hashes(langs, [x[1] for x in words]))
-            places, of = np.unique(hashes >> np.uint64(6) & np.uint64(size - 1), return_inverse=True)
-            bits = np.zeros(len(places), np.uint64)
-            np.bitwise_or.at(bits, of, np.uint64(1) << (hashes & np.uint64(63)))
-            yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64)), pa.array(bits.view(np.int64))], ["place", "bits"])
-
-    found = (phrases.select("lang", "phrase").mapInArrow(run, "place long, bits long")
+    size = min(high, max(low, 1 << (16 * hashes.count()).bit_length())) // 64
+    found = (hashes.select(F.shiftrightunsigned("hash", 6).bitwiseAND(F.lit(size - 1)).alias("place"),
+                           F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bits"))
              .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
     out = np.zeros(size, np.uint64)
     out[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return out
 
 
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(6) & np.uint64(len(bits) - 1)
+    return (bits[at] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each two neighbours."""
+    return mix(hashes[:-1], hashes[1:]) >> np.uint64(32)
+
+
 class PhraseTrie:
     """Counts phrases of word numbers, given as rows of one width that are filled up with zeros."""
 
@@ -144,9 +135,9 @@ class PhraseTrie:
         return run[order], n[order]
 
 
-def _runs(lang: str, names: list[bytes], rows: np.ndarray, counts: np.ndarray, shortest: int):
-    """(lang, prefix, phrase, n) for each phrase of at least ``shortest`` words that begins one of the sorted rows."""
-    for size in range(shortest, rows.shape[1] + 1):
+def _runs(lang: str, names: list[bytes], rows: np.ndarray, counts: np.ndarray):
+    """(lang, prefix, rest, n) for each phrase of two or more words that begins one of the sorted rows."""
+    for size in range(2, rows.shape[1] + 1):
         full = rows[:, size - 1] > 0
         own, n = rows[full, :size], counts[full]
         starts = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]).any(axis=1)][:len(own)])
@@ -155,10 +146,10 @@ def _runs(lang: str, names: list[bytes], rows: np.ndarray, counts: np.ndarray, s
             end = starts[i + 65_536] if i + 65_536 < len(starts) else len(own)
             words = [[names[x] for x in row] for row in own[some].tolist()]
             columns = [pa.array([b" ".join(x) for x in part], pa.binary()).cast(pa.string())
-                       for part in ([x[:3] for x in words], words)]
+                       for part in ([x[:3] for x in words], [x[3:] for x in words])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(some), pa.string()), *columns, pa.array(np.add.reduceat(n[:end], some))],
-                ["lang", "prefix", "phrase", "n"])
+                ["lang", "prefix", "rest", "n"])
 
 
 def _by_lang(batches, langs: dict[str, Words]):
@@ -199,37 +190,68 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, parts: np.ndarray, *, shortest: int, longest: int) -> DataFrame:
-    """(lang, phrase, n) for phrases of ``shortest`` to ``longest`` words in ``docs`` (lang, text).
+def frequent_pairs(docs: DataFrame, words: np.ndarray, least: int) -> DataFrame:
+    """(hash): the hashes of pairs of words in ``docs`` (lang, text) that occur ``least`` times or more.
 
-    ``parts`` is the sieve of the words, for pairs, or else of the pairs that a phrase may consist of.
+    ``words`` is the sieve of the frequent words. Pairs whose hashes collide are counted together, so some rarer ones
+    are among the result. Tasks send their hashes in lists, one for each prefix of 16 bits, which take little room.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches):
+        langs, seen, size = {}, [], 0
+
+        def emit():
+            hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
+            prefixes, starts = np.unique(hashes >> np.uint64(16), return_index=True)
+            ends = pa.array(np.append(starts, len(hashes)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (hashes & np.uint64(0xFFFF), counts)]
+            for i in range(0, len(prefixes), 4096):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prefixes[i: i + 4096].astype(np.int32)), *(x.slice(i, 4096) for x in lists)], ["prefix", "rest", "n"])
+
+        for words, texts in _by_lang(batches, langs):
+            ids = words.number(texts)
+            hashes = words.hash(ids)
+            known = _holds(shared.value, hashes) & (ids > 0)
+            seen.append(_pair_hashes(hashes)[known[:-1] & known[1:]])
+            size += len(seen[-1])
+            if size > MOST_PAIRS:
+                yield from emit()
+                seen, size = [], 0
+            if sum(len(x.ids) for x in langs.values()) > MOST_WORDS:
+                langs.clear()
+        if size:
+            yield from emit()
+
+    return (docs.mapInArrow(run, "prefix int, rest array<int>, n array<int>").repartition("prefix")
+            .select("prefix", F.inline(F.arrays_zip("rest", "n"))).groupBy("prefix", "rest").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select((F.col("prefix").cast("long") * 65_536 + F.col("rest")).alias("hash")))
+
+
+def count_phrases(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """(lang, phrase, n) for the phrases in ``docs`` (lang, text) that consist of ``pairs``, which is a sieve."""
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
     def run(batches):
         langs, tries = {}, {}
 
         def emit(keep):
             for lang in [*tries]:
-                yield from _runs(lang, [*langs[lang].ids], *tries[lang].spill(keep), shortest)
+                yield from _runs(lang, [*langs[lang].ids], *tries[lang].spill(keep))
 
         for words, texts in _by_lang(batches, langs):
             ids = words.number(texts)
-            hashes = words.hash(ids)
-            inside = (ids[:-1] > 0) & (ids[1:] > 0)
-            if shortest == 2:
-                known = _holds(shared.value, hashes)
-                joined = inside & known[:-1] & known[1:]
-            else:
-                joined = inside & _holds(shared.value, mix(hashes[:-1], hashes[1:]))
-            # How far a phrase can reach from each word: as long as each two neighbours are joined.
-            reach, joined, ids = [np.ones(len(ids), bool)], np.pad(joined, (0, longest)), np.pad(ids, (0, longest))
-            for i in range(longest - 1):
-                reach.append(reach[-1] & joined[i: i + len(hashes)])
-            at = np.flatnonzero(reach[shortest - 1])
+            joined = (ids[:-1] > 0) & (ids[1:] > 0) & _holds(shared.value, _pair_hashes(words.hash(ids)))
+            at = np.flatnonzero(joined)
             if len(at):
-                rows = np.stack([ids[at + i] * reach[i][at] for i in range(longest)], axis=1)
-                tries.setdefault(words.lang, PhraseTrie(longest)).add(rows)
+                # How far a phrase can reach from each word: as long as each two neighbours are joined.
+                joined, ids = np.pad(joined, (0, LONGEST)), np.pad(ids, (0, LONGEST))
+                reach, rows = np.ones(len(at), bool), [ids[at]]
+                for i in range(LONGEST - 1):
+                    reach = reach & joined[at + i]
+                    rows.append(ids[at + i + 1] * reach)
+                tries.setdefault(words.lang, PhraseTrie(LONGEST)).add(np.stack(rows, axis=1))
             if sum(len(x.ids) for x in langs.values()) > MOST_WORDS:
                 yield from emit(0)
                 langs.clear(), tries.clear()
@@ -238,8 +260,9 @@ def count_phrases(docs: DataFrame, parts: np.ndarray, *, shortest: int, longest:
         yield from emit(0)
 
     # All phrases with the same first three words meet in one partition; tasks have added up their own before.
-    return (docs.mapInArrow(run, "lang string, prefix string, phrase string, n long").repartition("lang", "prefix")
-            .groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix"))
+    return (docs.mapInArrow(run, "lang string, prefix string, rest string, n long").repartition("lang", "prefix")
+            .groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+            .select("lang", F.rtrim(F.concat_ws(" ", "prefix", "rest")).alias("phrase"), "n"))
 
 
 def scored(frequent: DataFrame, totals: DataFrame) -> DataFrame:
@@ -280,12 +303,12 @@ def collocations(docs: DataFrame, *, least: int = 100, most: int = 2000, within:
         totals = stage(words.groupBy("lang").agg(F.sum("n").alias("total")))
         frequent = F.col("n") >= least
         words = words.where(frequent)
-        pairs = stage(count_phrases(docs, sieve(words), shortest=2, longest=2).where(frequent))
-        longer = stage(count_phrases(docs, sieve(pairs), shortest=3, longest=LONGEST).where(frequent))
-    counted = stage(words.union(pairs).union(longer))
+        pairs = stage(frequent_pairs(docs, sieve(words.select(F.xxhash64("lang", "phrase").alias("hash"))), least))
+        found = stage(count_phrases(docs, sieve(pairs)).where(frequent))
+    counted = stage(words.union(found))
     # A longer phrase is no more frequent than the phrases inside it, so those with one word more decide.
     inner = F.array(F.regexp_replace("phrase", "^[^ ]+ ", ""), F.regexp_replace("phrase", " [^ ]+$", ""))
-    around = longer.select("lang", "n", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("n").alias("around"))
+    around = found.where(F.size(F.split("phrase", " ")) > 2).select("lang", "n", F.explode(inner).alias("phrase")).groupBy("lang", "phrase").agg(F.max("n").alias("around"))
     candidates = scored(counted, totals).join(around, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("around") < within * F.col("a"), F.lit(True))).drop("around")
     # The first of each language are among the first of each of its groups.
