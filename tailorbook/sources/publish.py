@@ -37,7 +37,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the shared working folder and read it back.
 
     For a large intermediate that several branches of one plan read: it is
@@ -47,7 +47,7 @@ def stage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.parquet(path)
 
 
@@ -74,6 +74,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the data files in a folder, in the order of their names."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile() and s.getPath().getName()[0] not in "_.")
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, size: int) -> bytes:
+    """``size`` bytes of a file from ``start`` on, without reading what stands before them."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        stream.seek(start)
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream, size))
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
