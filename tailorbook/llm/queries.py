@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tailorbook.llm import (
     decontaminate, filter_audit, language, licenses, line_dedup, packing, phrases, pieces, quality_rules, simhash,
     substring_dedup, toxicity, training_order)
+from tailorbook.sources.publish import work_dir
 from tailorbook.sources.tables import read_table
 
 
@@ -79,8 +81,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as sequences of 2048 token ids in training order, one partition per shard."""
-    return training_order.training_order(read_table(spark, folder, "documents"), word_tokenizer(), length=2048)
+    """All documents as sequences of 2048 token ids, written as binary shards in training order; returns their index."""
+    path = f"{work_dir(spark)}/training-order-{uuid.uuid4().hex}"
+    return training_order.write_shards(read_table(spark, folder, "documents"), word_tokenizer(), path, length=2048)
 
 
 def piece_model() -> str:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -232,6 +233,26 @@ def test_training_order(docs, tokenizer):
         assert sorted(training_order.places(np.arange(total), total, key=7).tolist()) == list(range(total))
 
 
+def test_shards_are_read_from_the_middle(spark, docs, tokenizer, tmp_path):
+    path = str(tmp_path / "order")
+    index = training_order.write_shards(docs, tokenizer, path, length=64, shard_bytes=130 * 100).collect()
+    at = {r.slot: r for r in index}
+    assert sorted(at) == list(range(len(index))) and len(index) > 500 and max(r.shard for r in index) == (len(index) - 1) // 100
+    got = training_order.read_from(spark, path, 0, 10 ** 9)
+    assert got.shape == (len(index), 64)
+    assert (training_order.read_from(spark, path, 250, 333) == got[250:583]).all()
+    assert all(zlib.crc32(got[i].tobytes()) == at[i].ids_crc32 and at[i].position == i % 100 * 130 for i in at)
+    # The sequences hold the documents' own ids, each followed by the end id.
+    want = Counter()
+    for i, text in texts(docs).items():
+        want.update([*encoder(tokenizer).tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+    assert Counter(x for i in at for x in got[i, :at[i].tokens].tolist()) == want
+    whole = [x for i in sorted(at, key=lambda i: at[i].doc_ids[0]) if at[i].doc_ids == [7] for x in got[i].tolist()]
+    long = encoder(tokenizer).tokenizer.encode(texts(docs)[7], add_special_tokens=False).ids
+    runs = {tuple(long[i: i + 64]) for i in range(len(long))}
+    assert whole and all(tuple(whole[i: i + 64]) in runs for i in range(0, len(whole), 64))
+
+
 def test_licenses(docs):
     got = {r.doc_id: r for r in licenses.license_scan(docs).collect()}
     assert (got[9].n_words, got[9].n_base, got[9].first_word, got[9].last_word) == (15, 3, 8, 13)
