@@ -1,4 +1,4 @@
-"""tailorbook: commerce analytics for a made-to-order dress shop, on Spark.
+"""tailorbook: reporting for a made-to-order dress shop, on Spark.
 
 Raw store, feed and ad-export tables go in; line-level sales facts, finance and
 board KPIs, merchandising rankings, refund reconciliation, marketing attribution,
