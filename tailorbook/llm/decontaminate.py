@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,10 @@ from tailorbook.llm.text import flagged, words
 from tailorbook.sources.publish import stage
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-# Sketch rows that are sent to every executor at once (24 bytes each); more go in further blocks.
-BLOCK_ROWS = 1_000_000
+# Sketch rows that are sent to every executor (24 bytes each); more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+# Shingles of candidate items that are checked beside a document at once; more go in further rows.
+CHECKED_SHINGLES = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -59,14 +59,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, shingle_words: int =
         _shingles(benchmark.select("item_id", "text").where("item_id is not null"), shingle_words)
         .withColumn("shingles", F.array_distinct("shingles")).distinct()).where("shingles is not null")
     sketch = stage(sketches(items, containment))
-    blocks = max(1, math.ceil(sketch.count() / BLOCK_ROWS))
-    placed = _shingles(docs, shingle_words).select("doc_id", F.explode_outer("shingles").alias("hash"))
-    found = None
-    for block in range(blocks):
-        part = sketch.where(F.pmod("hash", F.lit(blocks)) == block)
-        hits = placed.join(F.broadcast(part), "hash").select("doc_id", "item_id").distinct()
-        found = hits if found is None else found.union(hits)
-    asked = (stage(found).distinct().join(items, "item_id").groupBy(F.col("doc_id").alias("asked_id"))
+    small = sketch.count() <= BROADCAST_ROWS
+    hits = stage(_shingles(docs, shingle_words).select("doc_id", F.explode_outer("shingles").alias("hash"))
+                 .join(F.broadcast(sketch) if small else sketch, "hash").select("doc_id", "item_id").distinct())
+    hits = hits.join(items, "item_id")
+    parts = (hits.groupBy("doc_id").agg(F.sum(F.size("shingles")).alias("asked"))
+             .select("doc_id", F.ceil(F.col("asked") / CHECKED_SHINGLES).alias("parts")))
+    asked = (hits.join(parts, "doc_id")
+             .groupBy(F.col("doc_id").alias("asked_id"), F.pmod(F.xxhash64("item_id"), "parts").alias("part"))
              .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items")))
     held = lambda item: F.struct(item["item_id"].alias("item_id"), (
         F.size(F.array_intersect(item["shingles"], F.col("shingles"))) / F.size(item["shingles"])).alias("containment"))

@@ -27,8 +27,9 @@ from tailorbook.sources.publish import stage
 SHARD_ROWS = 16_384
 SAMPLE_PER_LEAF = 16
 # Levels of the upper tree at most; larger shards are split further by the tasks that search them.
-MAX_LEVELS = 12
-LEAF_ROWS = 1_024
+MAX_LEVELS = 14
+LEAF_ROWS = 512
+HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -64,23 +65,24 @@ def fingerprints(docs: DataFrame, *, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([docs.schema["doc_id"], T.StructField("fp", T.LongType())]))
 
 
-def _distance(fps: np.ndarray, point, half: int) -> np.ndarray:
-    return np.bitwise_count(((fps ^ point) >> np.uint64(32 * half)) & np.uint64(0xFFFFFFFF))
+def _distance(fps: np.ndarray, point, mask: np.uint64) -> np.ndarray:
+    """In how many of the bits of ``mask`` each fingerprint differs from ``point``."""
+    return np.bitwise_count((fps ^ point) & mask)
 
 
-def _split(fps: np.ndarray, half: int) -> tuple[np.uint64, int]:
+def _split(fps: np.ndarray, mask: np.uint64) -> tuple[np.uint64, int]:
     """A vantage point among ``fps`` and the distance that parts them into halves."""
     point = fps[len(fps) // 2]
-    return point, int(np.median(_distance(fps, point, half)))
+    return point, int(np.median(_distance(fps, point, mask)))
 
 
 def upper_tree(sample: np.ndarray, half: int, levels: int) -> list[list[tuple[np.uint64, int]]]:
     """For each level, the vantage point and border of each of its nodes."""
     nodes, tree = [sample], []
     for _ in range(levels):
-        tree.append([_split(x if len(x) else sample, half) for x in nodes])
+        tree.append([_split(x if len(x) else sample, HALVES[half]) for x in nodes])
         nodes = [part for x, (point, border) in zip(nodes, tree[-1])
-                 for near in [_distance(x, point, half) <= border] for part in (x[near], x[~near])]
+                 for near in [_distance(x, point, HALVES[half]) <= border] for part in (x[near], x[~near])]
     return tree
 
 
@@ -89,7 +91,7 @@ def shards_of(fps: np.ndarray, tree: list, half: int, radius: int) -> tuple[np.n
     node = np.zeros(len(fps), np.int64)
     for level in tree:
         points = np.array([p for p, _ in level], np.uint64)[node]
-        beyond = _distance(fps, points, half).astype(np.int64) - np.array([b for _, b in level])[node]
+        beyond = _distance(fps, points, HALVES[half]).astype(np.int64) - np.array([b for _, b in level])[node]
         near, far = beyond <= radius, beyond > 0
         fps, node = np.concatenate([fps[near], fps[far]]), np.concatenate([2 * node[near], 2 * node[far] + 1])
     return fps, node
@@ -97,6 +99,8 @@ def shards_of(fps: np.ndarray, tree: list, half: int, radius: int) -> tuple[np.n
 
 def _grow(fps: np.ndarray, bits: int):
     """Links that join the fingerprints within ``bits`` of each other: one for each that gets joined."""
+    if len(fps) <= 4 * LEAF_ROWS:  # most have no neighbour, which a table of all distances shows at once
+        fps = fps[np.count_nonzero(np.bitwise_count(fps[:, None] ^ fps) <= bits, axis=1) > 1]
     rest, edge = fps, []
     while len(rest):
         if not edge:
@@ -109,17 +113,42 @@ def _grow(fps: np.ndarray, bits: int):
             yield np.full(len(found), point), found
 
 
+def _agreeing(fps: np.ndarray, varying: int, bits: int) -> list[np.ndarray]:
+    """Parts of ``fps`` that agree in a block of the ``varying`` bits; each close pair shares one of them."""
+    places, parts = [1 << i for i in range(64) if varying >> i & 1], []
+    for k in range(bits + 1):
+        values = fps & np.uint64(sum(places[k:: bits + 1]))
+        order = np.argsort(values)
+        parts += np.split(fps[order], np.flatnonzero(np.diff(values[order])) + 1)
+    return [part for part in parts if len(part) > 1]
+
+
+def _crowded(fps: np.ndarray, bits: int) -> bool:
+    """Whether fingerprints have so many neighbours that following links soon reaches all of them."""
+    near = [np.count_nonzero(np.bitwise_count(fps ^ x) <= bits) for x in fps[:: len(fps) // 32 + 1]]
+    return sum(near) / len(near) > len(fps) / 1000
+
+
 def search(fps: np.ndarray, half: int, bits: int):
-    """Links among the distinct fingerprints of a shard, enough to connect all that are linked."""
-    radius, todo = bits // 2, [fps]
+    """Links among the distinct fingerprints of a shard, enough to connect all that are linked.
+
+    Many fingerprints can share the shard's half of the bits, so that no vantage point splits them. These
+    are parted by the bits in which they do vary: cut into ``bits + 1`` blocks, a close pair agrees in one.
+    """
+    radius, todo = bits // 2, [(fps, True)]
     while todo:
-        part = todo.pop()
-        if len(part) > LEAF_ROWS:
-            point, border = _split(part, half)
-            beyond = _distance(part, point, half).astype(np.int64) - border
-            near, far = part[beyond <= radius], part[beyond > 0]
-            if len(near) < 0.9 * len(part):
-                todo += [near, far]
+        part, by_distance = todo.pop()
+        if len(part) > (LEAF_ROWS if by_distance else 4 * LEAF_ROWS):
+            if by_distance:
+                point, border = _split(part, HALVES[half])
+                beyond = _distance(part, point, HALVES[half]).astype(np.int64) - border
+                near, far = part[beyond <= radius], part[beyond > 0]
+                if len(near) < 0.9 * len(part):
+                    todo += [(near, True), (far, True)]
+                    continue
+            varying = int(np.bitwise_or.reduce(part ^ part[0]))
+            if varying.bit_count() > max(16, 4 * (bits + 1)) and not _crowded(part, bits):
+                todo += [(x, False) for x in _agreeing(part, varying, bits)]
                 continue
         yield from _grow(part, bits)
 

@@ -139,6 +139,30 @@ def test_tree_search_connects_all_close_fingerprints(levels):
     assert found == pairs  # no three of these lie together, so each link is needed
 
 
+def test_search_of_fingerprints_that_share_a_half():
+    """A spread-out and a dense group, both of one half; the links must give the same groups as all close pairs."""
+    rng = np.random.default_rng(8)
+    spread = np.unique(rng.integers(0, 1 << 20, 6000, np.uint64) << np.uint64(5))
+    dense = np.full(4000, 1 << 40, np.uint64)
+    for _ in range(3):
+        dense ^= np.uint64(1) << rng.integers(0, 32, len(dense), np.uint64)
+    for fps in (spread, np.unique(dense), np.unique(np.concatenate([spread, dense]))):
+        def groups(links):
+            root = {x: x for x in fps.tolist()}
+
+            def find(x):
+                while root[x] != x:
+                    root[x] = x = root[root[x]]
+                return x
+            for a, b in links:
+                for x, y in zip(a.tolist(), b.tolist()):
+                    assert (x ^ y).bit_count() <= 3
+                    root[max(find(x), find(y))] = min(find(x), find(y))
+            return [find(x) for x in fps.tolist()]
+        close = ((np.full(near.sum(), x), fps[near]) for x in fps for near in [np.bitwise_count(fps ^ x) <= 3])
+        assert groups(simhash.search(fps, 1, 3)) == groups(close)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
     got = {r.node: r.root for r in components.components(links).collect()}
@@ -154,6 +178,23 @@ def test_contamination(spark, docs):
     assert decontaminate.decontaminate(docs, items).count() == docs.count() - 5
 
 
+def test_contamination_equals_a_plain_count(spark, monkeypatch):
+    """Made-up words; with small limits, sketches are joined by a shuffle and a document's items are checked in parts."""
+    rng = np.random.default_rng(3)
+    text = lambda n: " ".join(f"v{x}" for x in rng.integers(0, 40, n))
+    items = [(i, text(int(n))) for i, n in enumerate(rng.integers(3, 40, 60))]
+    pages = [(i, " ".join([text(30), *(items[k][1][: 200 - 40 * (i % 3)] for k in rng.integers(0, 60, i % 9)), text(20)])) for i in range(80)]
+    pages.append((99, " ".join(t for _, t in items)))
+    cut = lambda t: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)}
+    want = {(d, i) for d, t in pages for i, item in items if cut(item) and len(cut(item) & cut(t)) >= 0.8 * len(cut(item))}
+    frames = spark.createDataFrame(pages, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for limit in (1_000_000, 50):
+        monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", limit)
+        monkeypatch.setattr(decontaminate, "CHECKED_SHINGLES", limit)
+        got = [(r.doc_id, r.item_id) for r in decontaminate.contaminated(*frames).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_repeated_passages(docs):
     own = {i: words(text) for i, text in texts(docs).items()}
     count = Counter(tuple(w[k:k + 35]) for w in own.values() for k in range(len(w) - 34))
