@@ -1202,3 +1202,78 @@ REFERENCE_SQL.update({
     "accepted_sales_fact": ACCEPTED_SALES_FACT,
     "ad_spend_traffic": AD_SPEND_TRAFFIC,
 })
+
+STYLE_TIER_STATS = "WITH r AS (" + QUARTERLY_STYLE_RANKS + """)
+SELECT quarter, decile, count(*) AS styles, sum(net_units) AS net_units, max(net_units) AS best, min(net_units) AS worst,
+  avg(net_units) AS mean, stddev_samp(net_units) AS sd, quantile_cont(net_units, 0.25) AS q1,
+  quantile_cont(net_units, 0.5) AS median, quantile_cont(net_units, 0.75) AS q3,
+  CAST(sum(net_units) AS DOUBLE) / NULLIF(sum(sum(net_units)) OVER (PARTITION BY quarter), 0) AS share
+FROM r GROUP BY quarter, decile"""
+
+MAKE_TIME_CURVE = "WITH" + SOLD_LINES_CTE + "," + SHIP_CTE + """,
+g AS (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+        CAST(median(date_diff('day', order_date, sh.ship_date)) AS DOUBLE) AS median_days, sum(quantity) AS units
+      FROM sl JOIN sh USING (order_id) WHERE confirmed GROUP BY 1, 2),
+b AS (SELECT g.*, (SELECT sum(p.units) FROM g p WHERE p.product_id = g.product_id
+                   AND p.month = CAST(g.month - INTERVAL 1 MONTH AS DATE)) AS prev_units,
+        coalesce((SELECT sum(p.units) FROM g p WHERE p.product_id = g.product_id AND p.month < g.month), 0) AS made_before
+      FROM g)
+SELECT *, CASE WHEN coalesce(prev_units, 0) < 25 THEN '<25' WHEN prev_units <= 50 THEN '25-50' ELSE '>50' END AS prev_units_band,
+  CASE WHEN made_before = 0 THEN '0' WHEN made_before <= 10 THEN '1-10' WHEN made_before <= 25 THEN '11-25'
+       WHEN made_before <= 50 THEN '26-50' ELSE '>50' END AS made_before_band
+FROM b"""
+
+COHORT_ORDER_MIX = "WITH c AS (" + COHORT_ASSIGNMENT + """)
+SELECT strftime(o.completed_at, '%Y-%m') AS month, cohort, count(*) AS orders,
+  count(*) / CAST(sum(count(*)) OVER (PARTITION BY strftime(o.completed_at, '%Y-%m')) AS DOUBLE) AS share
+FROM shop_orders o JOIN c USING (order_id)
+WHERE o.completed_at IS NOT NULL AND o.state IN ('complete', 'awaiting_return', 'returned')
+  AND cohort <> 'Not Assigned' GROUP BY 1, 2"""
+
+SEGMENT_CONVERSION = """
+WITH t AS (SELECT DISTINCT ON (touch_id) touch_type, strftime(created_at, '%Y-%m') AS month,
+             lower(concat_ws(' ', coalesce(utm_source, ''), coalesce(utm_medium, ''), coalesce(utm_campaign, ''))) AS x
+           FROM touches),
+s AS (SELECT *, 'Bridal' AS segment FROM t WHERE regexp_matches(x, 'bridal|wedding|bride')
+        AND NOT regexp_matches(x, 'guest|bridesmaid|bridal.party')
+      UNION ALL SELECT *, 'Bridesmaid' FROM t WHERE regexp_matches(x, 'bridesmaid|bridal.party')
+      UNION ALL SELECT *, 'Prom' FROM t WHERE x LIKE '%prom%' OR x LIKE '%formal%'
+      UNION ALL SELECT *, 'Paid social' FROM t WHERE regexp_matches(x, 'paid_social|facebook|instagram|tiktok|fb')
+      UNION ALL SELECT *, 'Search' FROM t WHERE regexp_matches(x, 'cpc|google|bing'))
+SELECT month, segment, count(*) AS touches, count(*) FILTER (WHERE touch_type = 'order') AS order_touches,
+  count(*) FILTER (WHERE touch_type = 'order') / CAST(count(*) AS DOUBLE) AS order_rate
+FROM s GROUP BY 1, 2"""
+
+MONTHLY_REPEAT_RATE = "WITH e AS (" + ENGAGEMENT_LEVELS + ")," + SOLD_LINES_CTE + "," + SHIP_CTE + """,
+f AS (SELECT customer, arg_min(order_id, (completed_at, order_id)) AS first_id FROM so WHERE customer IS NOT NULL GROUP BY 1),
+x AS (SELECT strftime(sh.ship_date, '%Y-%m') AS ship_month, sl.customer, sl.order_id, e.level, sl.order_id <> f.first_id AS later,
+        CAST(price * quantity * fx AS DOUBLE) AS usd
+      FROM sl JOIN sh USING (order_id) JOIN f ON f.customer = sl.customer LEFT JOIN e ON e.customer = sl.customer WHERE confirmed)
+SELECT ship_month, coalesce(sum(usd) FILTER (WHERE level = 'new'), 0) AS new_usd,
+  coalesce(sum(usd) FILTER (WHERE level = 'repeat'), 0) AS repeat_usd,
+  coalesce(sum(usd) FILTER (WHERE level = 'recent repeat'), 0) AS recent_repeat_usd,
+  count(DISTINCT customer) AS customers, count(DISTINCT customer) FILTER (WHERE level <> 'new') AS ever_repeat,
+  count(DISTINCT order_id) FILTER (WHERE later) AS later_orders, count(DISTINCT customer) FILTER (WHERE later) AS later_customers,
+  count(DISTINCT customer) FILTER (WHERE level <> 'new') / CAST(count(DISTINCT customer) AS DOUBLE) AS ever_repeat_share
+FROM x GROUP BY 1"""
+
+RETURN_DETAILS = "WITH" + SHIP_CTE + ", l AS (" + RETURN_REASON_LABELS + """)
+SELECT r.return_id, r.line_id, n.order_id, o.number, n.product_id, n.size,
+  regexp_matches(coalesce(n.customization_value_ids, ''), '[1-9]') AS customized,
+  lower(trim(r.requested_action)) AS requested_action, r.acceptance_status, l.reason,
+  CAST(n.price AS DOUBLE) * CASE WHEN upper(n.currency) = 'AUD' THEN 0.74 ELSE 1 END AS price_usd,
+  r.refund_amount / 100.0 * CASE WHEN upper(r.order_paid_currency) = 'AUD' THEN 0.74 ELSE 1 END AS refund_usd,
+  CAST(o.completed_at AS DATE) AS ordered_on, sh.ship_date AS shipped_on,
+  CAST(r.requested_at AS DATE) AS requested_on, CAST(r.refunded_at AS DATE) AS refunded_on
+FROM returns r JOIN l USING (return_id) LEFT JOIN order_lines n ON n.line_id = r.line_id
+LEFT JOIN shop_orders o ON o.order_id = n.order_id LEFT JOIN sh ON sh.order_id = n.order_id
+WHERE r.acceptance_status IS NOT NULL"""
+
+REFERENCE_SQL.update({
+    "style_tier_stats": STYLE_TIER_STATS,
+    "make_time_curve": MAKE_TIME_CURVE,
+    "cohort_order_mix": COHORT_ORDER_MIX,
+    "segment_conversion": SEGMENT_CONVERSION,
+    "monthly_repeat_rate": MONTHLY_REPEAT_RATE,
+    "return_details": RETURN_DETAILS,
+})

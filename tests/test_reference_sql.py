@@ -20,6 +20,7 @@ KEY_COLUMNS = {
     "units_by_length_year": 2, "funnel_by_campaign": 3, "app_member_sales_mix": 2, "chat_transcripts": 2,
     "event_lead_times": 2, "chat_engagement": 2, "daily_sales_split": 3, "custom_colour_rate_monthly": 2,
     "customization_revenue_monthly": 2, "size_survey_comparison": 2, "ad_spend_traffic": 2,
+    "style_tier_stats": 2, "make_time_curve": 2, "cohort_order_mix": 2, "segment_conversion": 2,
 }
 
 # Reports that publish a table take the folder to write into.
