@@ -19,10 +19,14 @@ from tailorbook.sources import publish
 from tailorbook.sources.tables import table_path
 
 
-def _stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+# New feed files are taken in batches of this size, so that a backlog of many small files needs few batches.
+BATCH_BYTES = 64 << 30
+
+
+def _stream(spark: SparkSession, path: str) -> DataFrame:
     """A file stream over a table folder, or over one Parquet file inside a folder."""
     schema = spark.read.parquet(path).schema
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    r = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if path.endswith(".parquet") and publish.is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return r.option("pathGlobFilter", name).parquet(folder)
