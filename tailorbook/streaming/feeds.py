@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailorbook.functions import columns as C
+from tailorbook.operators import relational as R
 from tailorbook.plans.refresh import output_root
 from tailorbook.sources import publish
 from tailorbook.sources.tables import table_path
@@ -58,14 +59,13 @@ def order_stream_daily_revenue(spark: SparkSession, folder: str, out: str | None
     name = "order_daily_revenue-" + hashlib.sha1(src.encode()).hexdigest()[:10]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        table = batch.withColumn("batch", F.lit(1))
         current = publish.latest_version(spark, root, name)
         if current:
-            old = spark.read.parquet(current)
-            merged = old.join(batch.select("day", "currency"), ["day", "currency"], "left_anti") \
-                .unionByName(batch)
-        else:
-            merged = batch
-        publish.publish_table(merged.coalesce(1), root, name)
+            table = table.unionByName(batch.sparkSession.read.parquet(current).withColumn("batch", F.lit(0)))
+        table = R.keep_first(table, ["day", "currency"], ["batch"], latest=True)
+        # A shuffle into the one file: every part of the running totals is then read and closed by a task of its own.
+        publish.publish_table(table.select(batch.columns).repartition(1), root, name)
 
     q = (daily_revenue_updates(_stream(spark, src)).writeStream.outputMode("update")
          .option("checkpointLocation", _checkpoint(root, "orders", src))
