@@ -52,7 +52,8 @@ def touch_points(orders: DataFrame, lines: DataFrame, touches: DataFrame,
     is_order = F.col("touch_type") == "order"
     is_visit = (F.col("touch_type") == "visit") & F.col("user_id").isNotNull()
     by_order = c.join(t.filter(is_order).drop("user_id"), "order_id")
-    by_user = c.join(t.filter(is_visit).drop("order_id"), "user_id")
+    by_user = R.join_all_pairs(c, t.filter(is_visit).drop("order_id"), "user_id", "order_id", "touch_id",
+                               orders, touches.filter(is_visit))
     # Whether a cart was touched takes only the keys of the touches, one row each.
     visited = touches.filter(is_visit).select("user_id").distinct().withColumn("visited", F.lit(True))
     untouched = R.join_per_key(
