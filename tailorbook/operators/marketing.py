@@ -48,7 +48,7 @@ def touch_points(orders: DataFrame, lines: DataFrame, touches: DataFrame,
                                           F.col("created_at").alias("ordered_at"), "revenue_usd")
     t = unique_touches(touches).select(
         "touch_id", "touch_type", "order_id", "user_id", F.col("created_at").alias("touch_time"),
-        "utm_source", "utm_medium", "utm_campaign")
+        "utm_source", "utm_medium", "utm_campaign", C.source_label("utm_source").alias("source_label"))
     is_order = F.col("touch_type") == "order"
     is_visit = (F.col("touch_type") == "visit") & F.col("user_id").isNotNull()
     by_order = c.join(t.filter(is_order).drop("user_id"), "order_id")
@@ -62,9 +62,7 @@ def touch_points(orders: DataFrame, lines: DataFrame, touches: DataFrame,
     allrows = by_order.unionByName(by_user).unionByName(untouched, allowMissingColumns=True)
     return allrows.select(
         "order_id", "touch_id", "touch_type", "touch_time", "utm_source", "utm_medium",
-        "utm_campaign",
-        F.when(F.col("touch_id").isNotNull(), C.source_label("utm_source")).alias("source_label"),
-        "step", "ordered_at", "revenue_usd")
+        "utm_campaign", "source_label", "step", "ordered_at", "revenue_usd")
 
 
 def conversion_funnel(orders: DataFrame, lines: DataFrame) -> DataFrame:
