@@ -398,21 +398,26 @@ def funnel_by_campaign(orders: DataFrame, lines: DataFrame, touches: DataFrame)
     A cart counts once under each value of its order touches and of its user's visits, at any time.
     """
     depth = F.array_position(F.array(*[F.lit(s) for s in config.FUNNEL_STEPS]), F.col("step"))
-    c = (carts(orders, lines).select("order_id", "user_id", depth.alias("depth")).filter(F.col("depth") > 0))
+    c = carts(orders, lines).select("order_id", "user_id", depth.alias("depth")).filter(F.col("depth") > 0).distinct()
     named = F.array(*[F.struct(F.lit(d).alias("dimension"), F.lower(F.trim(f"utm_{d}")).alias("value"))
                       for d in ("source", "medium", "campaign")])
     t = (touches.select("touch_type", "order_id", "user_id", F.explode(named).alias("v"))
          .select("touch_type", "order_id", "user_id", "v.*").filter(F.col("value") != ""))
     by_order = t.filter(F.col("touch_type") == "order").select("order_id", "dimension", "value").distinct()
-    # A user's visits are reduced to their values before they meet the user's carts.
     by_user = (t.filter((F.col("touch_type") == "visit") & F.col("user_id").isNotNull())
-               .select("user_id", "dimension", "value").distinct())
-    touched = (c.join(by_order, "order_id").select("order_id", "depth", "dimension", "value")
-               .union(R.join_per_key(c, by_user, "user_id", "order_id", "inner")
-                      .select("order_id", "depth", "dimension", "value")).distinct())
-    g = touched.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("carts"),
-        *[F.count_if(F.col("depth") > i).alias(s) for i, s in enumerate(config.FUNNEL_STEPS)])
+               .select("user_id", "dimension", "value", F.lit(True).alias("visited")).distinct())
+    # A value of a user's visits counts all carts of the user, any other value those that it touched itself. So
+    # counts meet, and no cart is copied for each value.
+    steps = config.FUNNEL_STEPS
+    reached = [F.count_if(F.col("depth") > i).alias(s) for i, s in enumerate(steps)]
+    touched = c.join(by_order, "order_id").groupBy("user_id", "dimension", "value").agg(*reached)
+    values = touched.unionByName(by_user, allowMissingColumns=True).groupBy("user_id", "dimension", "value").agg(
+        *[F.max(s).alias(s) for s in steps], F.max("visited").alias("visited"))
+    whole = c.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(*reached)
+    counts = values.join(whole.select("user_id", *[F.col(s).alias(f"all_{s}") for s in steps]), "user_id", "left")
+    g = counts.groupBy("dimension", "value").agg(
+        *[F.sum(F.when(F.col("visited"), F.col(f"all_{s}")).otherwise(F.col(s))).alias(s) for s in steps])
+    g = g.withColumn("carts", F.col(steps[0])).filter(F.col("carts") > 0)
     order = F.struct(-F.col("carts"), F.substring("value", 1, 4))
     g = R.ordered_positions(g.withColumn("fewer", -F.col("carts")), ["dimension"], ["fewer", "value"],
                             bucket=order, position="rank")

@@ -45,3 +45,20 @@ def test_pairs_of_a_large_user_are_spread_over_tasks(spark, plain_shuffles, monk
     assert got.count() == got.select("order_id", "touch_id").distinct().count() == 60 * 80 + 2
     per_task = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 60 * 80 / 2
+
+
+def _rows_made(plan) -> int:
+    """The most rows that one operator of an executed plan put out."""
+    own = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return max([own.get().value() if own.isDefined() else 0, *(_rows_made(below.apply(i)) for i in range(below.size()))])
+
+
+def test_funnel_does_not_copy_carts_for_every_campaign(spark, plain_shuffles):
+    got = MK.funnel_by_campaign(*_store(spark, 90, 100))
+    rows = {(r.dimension, r.value, r.step): (r.reached, r["rank"]) for r in got.collect()}
+    assert len(rows) == 3 * 102
+    assert [rows["source", "mail", s] for s in ("Cart", "Checkout", "Purchase")] == [(91, 1), (60, 1), (30, 1)]
+    assert [rows["campaign", "c5", s][0] for s in ("Cart", "Checkout", "Purchase")] == [90, 60, 30]
+    assert [rows["campaign", "own", s] for s in ("Cart", "Checkout", "Purchase")] == [(2, 101), (1, 101), (0, 101)]
+    assert _rows_made(got._jdf.queryExecution().executedPlan()) < 1000
