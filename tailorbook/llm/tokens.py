@@ -91,13 +91,19 @@ class Encoder:
             if len(self.known) > KNOWN_WORDS:
                 self.known = {"": b""}
             split = [text.replace("\n", " ").split(" ") for text in part]
-            found = [list(map(self.known.get, words)) for words in split]
-            gaps = [[k for k, ids in enumerate(ids_of) if ids is None] for ids_of in found]
-            self._learn({words[k] for words, at in zip(split, gaps) for k in at})
-            for words, ids_of, at in zip(split, found, gaps):
+            gaps = []
+            for words in split:
+                ids_of = list(map(self.known.get, words))
+                try:
+                    out.append(b"".join(ids_of))
+                except TypeError:  # a new word: only such texts are searched for the places of new words
+                    gaps.append((len(out), words, ids_of, [k for k, ids in enumerate(ids_of) if ids is None]))
+                    out.append(b"")
+            self._learn({words[k] for _, words, _, at in gaps for k in at})
+            for place, words, ids_of, at in gaps:
                 for k in at:
                     ids_of[k] = self.known[words[k]]
-                out.append(b"".join(ids_of))
+                out[place] = b"".join(ids_of)
         return out
 
 
