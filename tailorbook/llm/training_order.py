@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailorbook.llm.text import small_batches
-from tailorbook.llm.tokens import encoder
+from tailorbook.llm.tokens import by_size, encoder
 from tailorbook.sources.publish import list_files, read_bytes, stage
 
 ROUNDS = 6
@@ -71,15 +71,14 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
                     (pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()))],
                 ["task", "number", "tokens", "doc_ids", "ids"])
 
-        for whole in batches:
-            for i in range(0, len(whole), 512):
-                batch, parts, size = whole.slice(i, 512), [rest], len(rest)
-                for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
-                    parts += [ids, end]
-                    size += len(ids) + len(end)
-                    owners.append((doc, size))
-                rest = b"".join(parts)
-                yield cut(flush=False)
+        for batch in by_size(batches):
+            parts, size = [rest], len(rest)
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
+                parts += [ids, end]
+                size += len(ids) + len(end)
+                owners.append((doc, size))
+            rest = b"".join(parts)
+            yield cut(flush=False)
         yield cut(flush=True)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

@@ -7,13 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from tailorbook.llm import (
     components, decontaminate, hashing, language, license_texts, licenses, line_dedup, packing, quality_rules, simhash,
     substring_dedup, toxicity, training_order)
-from tailorbook.llm.tokens import encoder
+from tailorbook.llm.tokens import Encoder, by_size, encoder
 
 
 @pytest.fixture(scope="session")
@@ -274,6 +275,37 @@ def test_training_order(docs, tokenizer):
         assert sorted(training_order.places(np.arange(total), total, key=7).tolist()) == list(range(total))
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_marks(tokenizer, monkeypatch):
+    encode, whole = Encoder(tokenizer), []
+    stems = [f"{a}{b}été{c}" for a in "bcdfgh" for b in "aeiou" for c in "lmnrst"]
+    text = " ".join(word + marks for x in stems for word in (x, x.title(), x.upper()) for marks in ("", ",", "!!", "...", ")"))
+    original = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda texts, *more: whole.extend(texts) or original(texts, *more))
+    want = np.array(encode.tokenizer.encode(text, add_special_tokens=False).ids, encode.code).tobytes()
+    assert encode([text, None, text]) == [want, b"", want]
+    assert len(whole) < 10 and encode.by_word
+
+
+def test_texts_are_encoded_like_whole_ones(tokenizer, monkeypatch):
+    """Texts made up for the test: marks, special tokens, contractions, other scripts, joined accents, odd blanks."""
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "don't", "I'LL", "'s", "dogs'", "ΟΔΟΣ,", "МИР!?", "İstanbul", "e\u0301", "É.",
+             "3.14", "a1,", "字語。", "עברית", "\t", "\u3000x", "ǅ", "x<|endoftext|>y", "", "\n", "--", "…", "ß", "हिन्दी"]
+    rows = [" ".join(parts[(i * k + k) % len(parts)] for k in range(i % 40)) for i in range(400)]
+    encode = Encoder(tokenizer)
+    want = [np.array(encode.tokenizer.encode(x, add_special_tokens=False).ids, encode.code).tobytes() for x in rows]
+    monkeypatch.setattr("tailorbook.llm.tokens.KNOWN_WORDS", 9)  # forgets words all the time
+    assert [x for i in range(0, 400, 50) for x in encode(rows[i: i + 50])] == want
+
+
+def test_rows_are_dealt_by_size():
+    texts = ["x" * (i * 37 % 900) if i % 5 else None for i in range(1000)] + ["y" * 50_000, ""]
+    table = pa.table({"text": texts, "i": range(1002)})
+    for rows in (1, 7, 1002):
+        got = list(by_size(table.to_batches(max_chunksize=rows), 10_000))
+        assert pa.Table.from_batches(got) == table and 30 < len(got) < 70
+    assert list(by_size([])) == []
+
+
 def test_shards_are_read_from_the_middle(spark, docs, tokenizer, tmp_path):
     path = str(tmp_path / "order")
     index = training_order.write_shards(docs, tokenizer, path, length=64, shard_bytes=130 * 100).collect()
