@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tailorbook.llm.text import small_batches
-from tailorbook.llm.tokens import encoder
+from tailorbook.llm.tokens import by_size, encoder
 from tailorbook.sources.publish import stage
 
 # A source gets a queue of its own from this share of all text; smaller ones share queue 0. So there are
@@ -36,20 +36,18 @@ def tokenized(docs: DataFrame, tokenizer: str, queues: dict[str, int], end_id: i
     def run(batches):
         encode, made, task = encoder(tokenizer), {}, TaskContext.get().partitionId()
         end = np.array([end_id], encode.code).tobytes()
-        for whole in batches:
-            for i in range(0, len(whole), 1024):
-                batch = whole.slice(i, 1024)
-                own = [queues.get(source, 0) for source in batch.column("source").to_pylist()]
-                ids = [x + end for x in encode(batch.column("text").to_pylist())]
-                before = []
-                for queue, x in zip(own, ids):
-                    before.append(made.get(queue, 0))
-                    made[queue] = before[-1] + len(x) // len(end)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(own, pa.int32()), pa.array([task] * len(own), pa.int32()),
-                     pa.array(before, pa.int64()), pa.array([len(x) // len(end) for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary())],
-                    ["doc_id", "queue", "task", "before", "n", "ids"])
+        for batch in by_size(batches):
+            own = [queues.get(source, 0) for source in batch.column("source").to_pylist()]
+            ids = [x + end for x in encode(batch.column("text"))]
+            before = []
+            for queue, x in zip(own, ids):
+                before.append(made.get(queue, 0))
+                made[queue] = before[-1] + len(x) // len(end)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(own, pa.int32()), pa.array([task] * len(own), pa.int32()),
+                 pa.array(before, pa.int64()), pa.array([len(x) // len(end) for x in ids], pa.int64()),
+                 pa.array(ids, pa.binary())],
+                ["doc_id", "queue", "task", "before", "n", "ids"])
 
     schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(
         "queue int, task int, before long, n long, ids binary").fields])
